@@ -4,6 +4,8 @@ Spark's `date_trunc`, `hour` and `to_date` follow the session's time zone. These
 from the epoch instead, so keys and buckets are the same on every cluster.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,12 @@ MICROS_PER_SECOND = 1_000_000
 _EPOCH_WEEKDAY = 4
 
 
+def instant_literal(text: str) -> Column:
+    """A constant instant from ISO text; without a zone it is UTC."""
+    instant = datetime.fromisoformat(text)
+    return F.lit(instant if instant.tzinfo else instant.replace(tzinfo=UTC))
+
+
 def period_number(instant: Column | str, seconds: int) -> Column:
     """The number of whole periods of this length between the epoch and the instant."""
     return F.floor(F.unix_seconds(instant) / seconds)

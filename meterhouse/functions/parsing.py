@@ -6,6 +6,7 @@ send by the billion take a shortcut.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -94,3 +95,9 @@ def read_mixed_date(text: Column) -> Column:
 def read_mixed_day(text: Column) -> Column:
     """A mixed date without its time of day."""
     return read_mixed_date(text).cast("date")
+
+
+def strictly(read: Callable[[Column], Column], text: Column, *, required: bool = False) -> Column:
+    """Read the text with one of these functions, but fail the job if it is unreadable, or null and `required`."""
+    failure = F.raise_error(F.concat(F.lit("unreadable value: "), F.coalesce(text, F.lit("null"))))
+    return F.coalesce(read(text), F.when(text.isNotNull() | F.lit(required), failure))

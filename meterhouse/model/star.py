@@ -39,18 +39,22 @@ def location_dimension(rooms: DataFrame, properties: DataFrame) -> DataFrame:
     )
 
 
-def device_dimension(devices: DataFrame, firmware: DataFrame) -> DataFrame:
-    """Each device with its firmware, which is null where the release is unknown."""
-    return devices.join(firmware, "firmware_id", "left").select(
-        "device_id",
-        "device_model",
-        "mac_address",
-        "serial_number",
+def firmware_attributes(firmware: DataFrame) -> DataFrame:
+    """What each release says about the devices that run it."""
+    return firmware.select(
+        "firmware_id",
         F.col("version_string").alias("firmware_version"),
         F.col("is_critical_patch").alias("running_critical_patch"),
     )
 
 
+def device_dimension(devices: DataFrame, firmware: DataFrame) -> DataFrame:
+    """Each device with its firmware, which is null where the release is unknown."""
+    return devices.join(firmware_attributes(firmware), "firmware_id", "left").select(
+        "device_id", "device_model", "mac_address", "serial_number", "firmware_version", "running_critical_patch"
+    )
+
+
 def device_placements(devices: DataFrame, rooms: DataFrame) -> DataFrame:
     """One row per `device_id` and listed `room_id`, with the number of row pairs that say so as `matches`.
 

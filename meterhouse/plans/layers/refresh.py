@@ -6,17 +6,19 @@ from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterhouse.model.fleet import StoredFleet
+from meterhouse.model.fleet import StoredFleet, open_fleet
+from meterhouse.operators.reshape import union_all
 from meterhouse.parallel import run_together
 from meterhouse.plans.layers.core import load_core
-from meterhouse.plans.layers.staging import load_staging
+from meterhouse.plans.layers.staging import load_staging, stage_tables
 from meterhouse.plans.layers.star import load_star
 from meterhouse.plans.reports.operations import store_metrics
 from meterhouse.plans.reports.trends import store_charts
 from meterhouse.schemas import COLUMNS
 from meterhouse.sources.landing import open_delivery
-from meterhouse.sources.warehouse import Warehouse
+from meterhouse.sources.warehouse import MAIN_LAYERS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -70,3 +72,14 @@ def refresh_warehouse(
     target = Warehouse(spark, warehouse)
     run_layers(target, source, run_id=run_id, strict=strict)
     return target.facts().read()
+
+
+def build_layers(spark: SparkSession, source: str, warehouse: str | None = None, *, strict: bool = False) -> DataFrame:
+    """Build staging, core and the star schema from tables that were staged elsewhere, and list what they hold."""
+    fleet = open_fleet(spark, source, warehouse)
+    stage_tables({table: fleet.staged(table) for table in COLUMNS}, fleet.warehouse)
+    run_layers(fleet.warehouse, layers=["core", "analytics"], strict=strict)
+    return union_all(
+        fleet.warehouse.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name in fleet.warehouse.table_names(MAIN_LAYERS)
+    )

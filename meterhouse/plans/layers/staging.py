@@ -1,16 +1,20 @@
 """Landing delivered files in the all-text staging layer."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.errors import RejectedDataError
+from meterhouse.model.fleet import open_fleet
+from meterhouse.operators.reshape import row_counts
 from meterhouse.parallel import run_together
 from meterhouse.schemas import COLUMNS, READINGS, staged_name
 from meterhouse.sources import landing
+from meterhouse.sources.exports import as_text
+from meterhouse.sources.inputs import require_columns
 from meterhouse.sources.scratch import materialize
 from meterhouse.sources.warehouse import Warehouse
 
@@ -64,6 +68,14 @@ def _delivery_log(files: DataFrame, parsed: DataFrame, tables: Sequence[str]) ->
     )
 
 
+def stage_tables(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Replace staging tables by these rows as text, such as bulk exports, and return them as stored."""
+    warehouse.create_layer("staging")
+    texts = {table: as_text(require_columns(rows, COLUMNS[table], table)) for table, rows in tables.items()}
+    writes = [partial(warehouse.staged(table).replace, rows) for table, rows in texts.items()]
+    return dict(zip(map(staged_name, tables), run_together(warehouse.spark, writes), strict=True))
+
+
 def csv_fields(files: DataFrame) -> DataFrame:
     """One row per readable CSV file, record and column of the file's own header."""
     records = landing.explode_records(landing.parse_csv_files(files), "file_id", "table_name", "header")
@@ -92,3 +104,9 @@ def stage_json_readings(spark: SparkSession, source: str, warehouse: str | None
     """Replace the staged readings by those of the delivered JSON arrays, and list them by file and position."""
     parsed = load_staging(landing.open_delivery(spark, source), Warehouse(spark, warehouse), [READINGS])
     return landing.explode_records(parsed, "file_id").select("file_id", "record_no", *landing.named_fields(READINGS))
+
+
+def import_staging(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the staging layer by tables that were staged elsewhere, and count their stored rows."""
+    fleet = open_fleet(spark, source, warehouse)
+    return row_counts(stage_tables({table: fleet.staged(table) for table in COLUMNS}, fleet.warehouse))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.postcodes import compact_postcode, postcode_parts
-from meterhouse.functions.text import reads_as
 from meterhouse.model.fleet import open_fleet
+from meterhouse.model.units import with_standard_values
 from meterhouse.schemas import POWER, READINGS, TEMPERATURE
 
 
@@ -15,28 +15,6 @@ def with_postcode_parts(rows: DataFrame, column: str = "postal_code") -> DataFra
     return compacted.withColumns(postcode_parts(F.col("_compact"))).drop("_compact")
 
 
-def in_standard_units(readings: DataFrame) -> DataFrame:
-    """Temperature readings in Celsius and energy readings in kWh. An unknown unit gives no value."""
-    metric, unit, value, status = map(F.col, ("metric_type", "unit_of_measure", "metric_value", "unit_status"))
-    is_temperature = metric == TEMPERATURE
-    is_standard = F.when(is_temperature, reads_as(unit, "Celsius")).otherwise(reads_as(unit, "kWh"))
-    is_convertible = F.when(is_temperature, reads_as(unit, "Fahrenheit")).otherwise(reads_as(unit, "Wh"))
-    converted = F.when(is_temperature, (value - 32) / 1.8).otherwise(value / 1000)
-    return (
-        readings.where(metric.isin(TEMPERATURE, POWER))
-        .withColumn("unit_status", F.when(is_standard, "standard").when(is_convertible, "converted"))
-        .select(
-            "reading_id",
-            "device_id",
-            "timestamp",
-            "metric_type",
-            F.when(status == "standard", value).when(status == "converted", converted).alias("standard_value"),
-            F.when(is_temperature, "Celsius").otherwise("kWh").alias("standard_unit"),
-            F.coalesce(status, F.lit("unknown")).alias("unit_status"),
-        )
-    )
-
-
 def parse_postcodes(spark: SparkSession, source: str) -> DataFrame:
     """Check the shape of each property's postcode, and split it into area, district and sector."""
     return with_postcode_parts(open_fleet(spark, source).core("properties", "property_id", "postal_code"))
@@ -44,4 +22,5 @@ def parse_postcodes(spark: SparkSession, source: str) -> DataFrame:
 
 def normalize_units(spark: SparkSession, source: str) -> DataFrame:
     """Temperature and energy readings in Celsius and kWh, so that devices with other units can be added up."""
-    return in_standard_units(open_fleet(spark, source).core(READINGS))
+    readings = open_fleet(spark, source).core(READINGS).where(F.col("metric_type").isin(TEMPERATURE, POWER))
+    return with_standard_values(readings).drop("metric_value", "unit_of_measure")
