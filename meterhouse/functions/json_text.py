@@ -17,7 +17,9 @@ from meterhouse.schemas import text_schema
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+# Words that no text holds by chance, and that none can forge.
 _END_MARK = uuid.uuid4().hex
+_PAIR = f"pair_{_END_MARK}"
 
 
 def read_object(text: Column, keys: Sequence[str]) -> Column:
@@ -52,7 +54,7 @@ def _parse_to_end(text: Column, keys: Sequence[str], value_type: DataType, end:
     """
     names = "|".join(re.escape(key) for key in keys)
     spelled = F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])', '$1"$2"')
-    wrapped = F.concat(F.lit('{"pair":['), spelled, F.lit(f",{json.dumps(end)}]}}"))
-    schema = StructType().add("pair", ArrayType(value_type)).add("corrupt", "string")
+    wrapped = F.concat(F.lit(f'{{"{_PAIR}":['), spelled, F.lit(f",{json.dumps(end)}]}}"))
+    schema = StructType().add(_PAIR, ArrayType(value_type)).add("corrupt", "string")
     parsed = F.array(F.from_json(wrapped, schema, _STRICT))
-    return F.filter(parsed, lambda result: result["corrupt"].isNull() & (F.size(result["pair"]) == 2))["pair"]
+    return F.filter(parsed, lambda result: result["corrupt"].isNull() & (F.size(result[_PAIR]) == 2))[_PAIR]

@@ -50,15 +50,15 @@ def read_flag(text: Column) -> Column:
 
 def _is_plain_utc(text: Column) -> Column:
     """Whether the text is laid out like `2024-01-07T10:00:00[.123456]Z`; the cast checks the digits."""
-    length = F.octet_length(text)
+    # Bytes are found by their position, whereas characters are counted from the start.
+    raw, length = text.cast("binary"), F.octet_length(text)
     return (
         text.endswith("Z")
-        & (text >= "0001")
+        & ~text.startswith("0000")
         & (F.instr(text, "-") == 5)
-        & (F.instr(text, "T") == 11)
-        & (F.substring(text, 17, 1) == ":")
-        & F.substr(text, length - 1, F.lit(1)).isin(*"0123456789")
-        & ((length == 20) | ((length <= 27) & (F.substring(text, 20, 1) == ".")))
+        & (F.substring(raw, 17, 1) == b":")
+        & F.lit("0123456789").contains(F.substring(raw, -2, 1).cast("string"))
+        & ((length == 20) | ((length <= 27) & (F.substring(raw, 20, 1) == b".")))
     )
 
 

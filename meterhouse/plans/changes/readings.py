@@ -95,7 +95,8 @@ def refresh_fact_incremental(spark: SparkSession, source: str, warehouse: str |
     fleet = open_fleet(spark, source, warehouse)
     devices, rooms = fleet.core("devices", "device_id", "room_id"), fleet.core("rooms", "room_id")
     _stored_readings(fleet)
-    catch_up_facts(fleet.warehouse, devices, rooms)
+    if not fleet.warehouse.facts().exists():
+        catch_up_facts(fleet.warehouse, devices, rooms)
     merge_feed(read_input(spark, source, "telemetry_feed"), fleet.warehouse)
     catch_up_facts(fleet.warehouse, devices, rooms)
     return fleet.warehouse.facts().read()
