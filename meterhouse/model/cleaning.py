@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions import parsing, text
+from meterhouse.functions.reuse import built_once
 from meterhouse.schemas import ALERTS, MOTION, POWER, READINGS, TEMPERATURE
 
 # What the alert log holds in resolved_at while an alert is open.
@@ -31,10 +32,9 @@ class Rule:
     # Text that stands for null and is no fault.
     null_markers: tuple[str, ...] = ()
 
-    def is_fault(self, staged: Column, cleaned: Column | None = None) -> Column:
-        """Whether staged text breaks the rule. Pass its `cleaned` value if that is at hand."""
-        cleaned = self.convert(staged) if cleaned is None else cleaned
-        is_unreadable = cleaned.isNull() & ~staged.isin(*self.null_markers)
+    def is_fault(self, staged: Column, converted: Column) -> Column:
+        """Whether staged text, which gave this converted value, breaks the rule."""
+        is_unreadable = converted.isNull() & ~staged.isin(*self.null_markers)
         return F.when(staged.isNull(), self.required).otherwise(is_unreadable)
 
 
@@ -73,12 +73,16 @@ RULES = {
 }
 
 
+@built_once
+def cleaned(table: str, column: str) -> Column:
+    """What its rule makes of a staged column."""
+    return RULES[table][column].convert(F.col(column))
+
+
 def clean(staged: DataFrame, table: str) -> DataFrame:
     """Apply a table's rules to those of its columns that the rows have, in a batch or a stream."""
     present = set(staged.columns)
-    return staged.withColumns(
-        {column: rule.convert(F.col(column)) for column, rule in RULES[table].items() if column in present}
-    )
+    return staged.withColumns({column: cleaned(table, column) for column in RULES[table] if column in present})
 
 
 def typed_columns(table: str) -> dict[str, Rule]:

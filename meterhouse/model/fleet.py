@@ -1,6 +1,7 @@
 """A fleet's tables at every stage of refinement, wherever they come from."""
 
-from functools import cached_property
+from collections.abc import Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from meterhouse.model.readings import timed
 from meterhouse.model.star import device_dimension, hourly_facts, location_dimension
 from meterhouse.operators.joins import skew_join
 from meterhouse.operators.reshape import least_rows
+from meterhouse.parallel import run_together
 from meterhouse.schemas import COLUMNS, READINGS, staged_name
 from meterhouse.sources.inputs import read_input, require_columns, stream_input
 from meterhouse.sources.warehouse import Warehouse, is_warehouse
@@ -21,7 +23,6 @@ class Fleet:
         self.spark = spark
         self.source = source
         self._warehouse_root = warehouse
-        self._staged: dict[str, DataFrame] = {}
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -30,9 +31,12 @@ class Fleet:
 
     def staged(self, table: str) -> DataFrame:
         """A source table as text."""
-        if table not in self._staged:
-            self._staged[table] = read_input(self.spark, self.source, staged_name(table))
-        return self._staged[table]
+        return read_input(self.spark, self.source, staged_name(table))
+
+    def staged_for_load(self, tables: Sequence[str] = tuple(COLUMNS)) -> dict[str, DataFrame]:
+        """Source tables as text, after making sure that each is there with all its columns."""
+        reads = [partial(read_input, self.spark, self.source, staged_name(table), checked=True) for table in tables]
+        return dict(zip(tables, run_together(self.spark, reads), strict=True))
 
     def arriving(self, table: str) -> DataFrame:
         """A source table as a stream of text, from the files that arrive in the source folder."""
@@ -88,6 +92,9 @@ class StoredFleet(Fleet):
     def staged(self, table: str) -> DataFrame:
         return require_columns(self._stored.staged(table).read(), COLUMNS[table], staged_name(table))
 
+    def staged_for_load(self, tables: Sequence[str] = tuple(COLUMNS)) -> dict[str, DataFrame]:
+        return {table: self.staged(table) for table in tables}
+
     def core(self, table: str, *columns: str) -> DataFrame:
         return require_columns(self._stored.core(table).read(), columns or COLUMNS[table], table)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import day_of_week, hour_of_day, hour_start, hour_text
 from meterhouse.functions.exact import billionths_part, rounded_quotient, whole_part
+from meterhouse.functions.reuse import built_once
 from meterhouse.model.readings import value_of
 from meterhouse.operators.joins import skew_join
 from meterhouse.schemas import MOTION, POWER, TEMPERATURE
@@ -80,17 +81,8 @@ def device_hour_totals(readings: DataFrame) -> DataFrame:
     Readings are condensed here, before any join, so a device that floods the platform shrinks to
     one row per hour before it is shuffled.
     """
-    value = F.col("metric_value")
-    split = readings.withColumns({"whole": whole_part(value), "billionths": billionths_part(value)})
-    return split.groupBy("device_id", hour_start("timestamp").alias("event_hour")).agg(
-        F.count("reading_id").alias("reading_count"),
-        F.count(value_of(TEMPERATURE)).alias("temperature_count"),
-        F.sum(value_of(TEMPERATURE, "whole")).alias("temperature_whole"),
-        F.sum(value_of(TEMPERATURE, "billionths")).alias("temperature_billionths"),
-        F.sum(value_of(POWER, "whole")).alias("power_whole"),
-        F.sum(value_of(POWER, "billionths")).alias("power_billionths"),
-        F.max(value_of(MOTION)).alias("motion_peak"),
-    )
+    parts, device_hour, totals = _totalling()
+    return readings.withColumns(parts).groupBy(*device_hour).agg(*totals)
 
 
 def fact_key_text(device_id: Column | str, instant: Column | str) -> Column:
@@ -105,12 +97,41 @@ def fact_key(device_id: Column | str, instant: Column | str) -> Column:
 
 def finish_facts(totals: DataFrame, placements: DataFrame) -> DataFrame:
     """Fact rows from `device_hour_totals`, in which a reading counts once for each of its `matches`."""
+    return skew_join(totals, placements, "device_id").select(*_fact_columns())
+
+
+def hourly_facts(readings: DataFrame, devices: DataFrame, rooms: DataFrame) -> DataFrame:
+    """One row per device, listed room and UTC hour with readings; those without a time share a null hour.
+
+    Despite its name, `motion_triggered_count` is the hour's highest motion value.
+    """
+    return finish_facts(device_hour_totals(readings), device_placements(devices, rooms))
+
+
+@built_once
+def _totalling() -> tuple[dict[str, Column], list[Column], list[Column]]:
+    value = F.col("metric_value")
+    parts = {"whole": whole_part(value), "billionths": billionths_part(value)}
+    totals = [
+        F.count("reading_id").alias("reading_count"),
+        F.count(value_of(TEMPERATURE)).alias("temperature_count"),
+        F.sum(value_of(TEMPERATURE, "whole")).alias("temperature_whole"),
+        F.sum(value_of(TEMPERATURE, "billionths")).alias("temperature_billionths"),
+        F.sum(value_of(POWER, "whole")).alias("power_whole"),
+        F.sum(value_of(POWER, "billionths")).alias("power_billionths"),
+        F.max(value_of(MOTION)).alias("motion_peak"),
+    ]
+    return parts, [F.col("device_id"), hour_start("timestamp").alias("event_hour")], totals
+
+
+@built_once
+def _fact_columns() -> list[Column | str]:
     matches = F.col("matches")
     temperature = rounded_quotient(
         F.col("temperature_whole"), F.col("temperature_billionths"), F.greatest("temperature_count", F.lit(1)), 2
     )
     power = rounded_quotient(F.col("power_whole") * matches, F.col("power_billionths") * matches, 1, 4)
-    return skew_join(totals, placements, "device_id").select(
+    return [
         fact_key("device_id", "event_hour").alias("fact_key"),
         "device_id",
         "room_id",
@@ -121,12 +142,4 @@ def finish_facts(totals: DataFrame, placements: DataFrame) -> DataFrame:
         temperature.alias("avg_temperature_c"),
         power.alias("total_power_kwh"),
         F.col("motion_peak").alias("motion_triggered_count"),
-    )
-
-
-def hourly_facts(readings: DataFrame, devices: DataFrame, rooms: DataFrame) -> DataFrame:
-    """One row per device, listed room and UTC hour with readings; those without a time share a null hour.
-
-    Despite its name, `motion_triggered_count` is the hour's highest motion value.
-    """
-    return finish_facts(device_hour_totals(readings), device_placements(devices, rooms))
+    ]

@@ -72,7 +72,7 @@ def describe_columns(rows: DataFrame, table: str) -> DataFrame:
 def build_core(spark: SparkSession, source: str, warehouse: str | None = None, *, strict: bool = False) -> DataFrame:
     """Rebuild all nine core tables from staging, and describe what is stored column by column."""
     fleet = open_fleet(spark, source, warehouse)
-    load_core({table: fleet.staged(table) for table in COLUMNS}, fleet.warehouse, strict=strict)
+    load_core(fleet.staged_for_load(), fleet.warehouse, strict=strict)
     return union_all(describe_columns(fleet.warehouse.core(table).read(), table) for table in COLUMNS)
 
 
@@ -123,5 +123,5 @@ def clean_alerts(spark: SparkSession, source: str, warehouse: str | None = None)
 
 def _rebuild(spark: SparkSession, source: str, warehouse: str | None, table: str) -> DataFrame:
     fleet = open_fleet(spark, source, warehouse)
-    load_core({table: fleet.staged(table)}, fleet.warehouse)
+    load_core(fleet.staged_for_load([table]), fleet.warehouse)
     return fleet.warehouse.core(table).read()

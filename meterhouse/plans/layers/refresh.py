@@ -16,7 +16,6 @@ from meterhouse.plans.layers.staging import load_staging, stage_tables
 from meterhouse.plans.layers.star import load_star
 from meterhouse.plans.reports.operations import store_metrics
 from meterhouse.plans.reports.trends import store_charts
-from meterhouse.schemas import COLUMNS
 from meterhouse.sources.landing import open_delivery
 from meterhouse.sources.warehouse import MAIN_LAYERS, Warehouse
 
@@ -50,7 +49,7 @@ def run_layers(
     stored = StoredFleet(spark, warehouse.root.path)
     steps = {
         "staging": lambda: load_staging(open_delivery(spark, source), warehouse, strict=strict),
-        "core": lambda: load_core({table: stored.staged(table) for table in COLUMNS}, warehouse, strict=strict),
+        "core": lambda: load_core(stored.staged_for_load(), warehouse, strict=strict),
         "analytics": lambda: load_star(stored),
         "reports": lambda: run_together(spark, [partial(store_metrics, stored), partial(store_charts, stored)]),
     }
@@ -77,7 +76,7 @@ def refresh_warehouse(
 def build_layers(spark: SparkSession, source: str, warehouse: str | None = None, *, strict: bool = False) -> DataFrame:
     """Build staging, core and the star schema from tables that were staged elsewhere, and list what they hold."""
     fleet = open_fleet(spark, source, warehouse)
-    stage_tables({table: fleet.staged(table) for table in COLUMNS}, fleet.warehouse)
+    stage_tables(fleet.staged_for_load(), fleet.warehouse)
     run_layers(fleet.warehouse, layers=["core", "analytics"], strict=strict)
     return union_all(
         fleet.warehouse.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))

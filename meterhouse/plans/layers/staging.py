@@ -109,4 +109,4 @@ def stage_json_readings(spark: SparkSession, source: str, warehouse: str | None
 def import_staging(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Replace the staging layer by tables that were staged elsewhere, and count their stored rows."""
     fleet = open_fleet(spark, source, warehouse)
-    return row_counts(stage_tables({table: fleet.staged(table) for table in COLUMNS}, fleet.warehouse))
+    return row_counts(stage_tables(fleet.staged_for_load(), fleet.warehouse))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.errors import RejectedDataError
-from meterhouse.model.cleaning import typed_columns
+from meterhouse.model.cleaning import cleaned, typed_columns
 from meterhouse.model.fleet import open_fleet
 from meterhouse.operators.reshape import literal_rows, union_all
 from meterhouse.schemas import COLUMNS, staged_name
@@ -19,7 +19,7 @@ VERDICTS = "quality.staging_verdicts"
 def faulty_rows(staged: DataFrame, table: str) -> DataFrame:
     """The rows that break a cleaning rule, each as a JSON `record` with an array of its `faults`."""
     rules = typed_columns(table)
-    is_fault = {column: rule.is_fault(F.col(column)) for column, rule in rules.items()}
+    is_fault = {column: rule.is_fault(F.col(column), cleaned(table, column)) for column, rule in rules.items()}
     faults = [
         F.when(
             is_fault[column],
@@ -76,5 +76,5 @@ def require_valid(staged: Mapping[str, DataFrame], warehouse: Warehouse) -> None
 def validate_staging(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """List the staged values that can't be typed, quarantine their rows and give each table a verdict."""
     fleet = open_fleet(spark, source, warehouse)
-    staged = {table: fleet.staged(table) for table in COLUMNS if typed_columns(table)}
+    staged = fleet.staged_for_load([table for table in COLUMNS if typed_columns(table)])
     return fault_counts(store_validation(staged, fleet.warehouse))

@@ -9,10 +9,16 @@ from meterhouse.schemas import INPUT_SCHEMAS
 from meterhouse.sources.folders import Folder
 
 
-def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """An input table with its declared columns. A missing table or column is an error."""
-    rows = spark.read.parquet(_existing(spark, source, name).path)
-    return require_columns(rows, INPUT_SCHEMAS[name].names, name)
+def read_input(spark: SparkSession, source: str, name: str, *, checked: bool = False) -> DataFrame:
+    """An input table with its declared columns. A missing table is an error.
+
+    A missing column reads as null, unless the files are `checked`, which costs a small job.
+    """
+    schema = INPUT_SCHEMAS[name]
+    path = _existing(spark, source, name).path
+    if checked:
+        return require_columns(spark.read.parquet(path), schema.names, name)
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_input(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
