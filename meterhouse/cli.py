@@ -12,7 +12,7 @@ from meterhouse.plans.layers.refresh import LAYERS, run_layers
 from meterhouse.session import open_session
 from meterhouse.sources.warehouse import Warehouse
 
-_JOB_OPTIONS = ("warehouse", "strict", "cutoff")
+_JOB_OPTIONS = ("warehouse", "strict", "cutoff", "quoted_line_breaks")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -45,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--warehouse", help="where a job that stores tables keeps them")
     run.add_argument("--strict", action="store_true", help="stop a load on unreadable files or blocking values")
     run.add_argument("--cutoff", help="the ISO day from which a model predicts")
+    run.add_argument("--quoted-line-breaks", action="store_true", help="fields of CSV exports may span lines")
     run.add_argument("--output", help="a new folder for the whole result as Parquet")
     run.add_argument("--rows", type=int, default=20, help="how many rows to print without --output")
 
@@ -80,7 +81,7 @@ def _run_job(options: argparse.Namespace) -> None:
     given = {name: getattr(options, name) for name in _JOB_OPTIONS if getattr(options, name)}
     unknown = sorted(given.keys() - inspect.signature(job).parameters.keys())
     if unknown:
-        raise WarehouseError(f"{options.job} takes no --{unknown[0]}")
+        raise WarehouseError(f"{options.job} takes no --{unknown[0].replace('_', '-')}")
     result = job(open_session(), options.source, **given)
     if options.output:
         result.write.parquet(options.output)

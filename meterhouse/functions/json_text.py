@@ -8,6 +8,8 @@ import json
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,22 +18,35 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from meterhouse.schemas import text_schema
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# How `from_json` writes the numbers whose spelling it may have changed.
+_RESPELLED_NUMBER = r'\A"?-?(?:0|\d++\.[-\dE]++|Infinity)"?\z'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 # Words that no text holds by chance, and that none can forge.
 _END_MARK = uuid.uuid4().hex
 _PAIR = f"pair_{_END_MARK}"
 
 
-def read_object(text: Column, keys: Sequence[str]) -> Column:
-    """A struct of these keys, or null unless the text is exactly one valid JSON object."""
-    parsed = _parse_to_end(text, keys, text_schema(keys), {keys[0]: _END_MARK})
-    whole = F.filter(parsed, lambda pair: F.get(pair, 1)[keys[0]] == _END_MARK)
-    return F.get(F.get(whole, 0), 0)
+def read_object(text: Column, keys: Sequence[str], verbatim: Sequence[str]) -> Column:
+    """A struct of these keys, or null unless the text is exactly one valid JSON object.
+
+    Numbers keep their value, and under the `verbatim` keys their spelling too. As that doubles the
+    work, it is done only for objects in which a first reading finds a number there.
+    """
+
+    def only_object(source: Column) -> Column:
+        pairs = _parse_to_end(source, text_schema(keys), {keys[0]: _END_MARK})
+        return F.get(F.get(F.filter(pairs, lambda pair: F.get(pair, 1)[keys[0]] == _END_MARK), 0), 0)
+
+    def as_spelled(fields: Column) -> Column:
+        doubts = [fields[key].rlike(_RESPELLED_NUMBER) for key in verbatim]
+        return F.when(reduce(or_, doubts), only_object(_quote_numbers(text, verbatim))).otherwise(fields)
+
+    return F.get(F.transform(F.array(only_object(text)), as_spelled), 0) if verbatim else only_object(text)
 
 
 def read_objects(text: Column, keys: Sequence[str]) -> Column:
     """An array of structs of these keys, or null unless the text is exactly one valid array of objects."""
-    parsed = _parse_to_end(text, keys, ArrayType(text_schema(keys)), [{keys[0]: _END_MARK}])
+    parsed = _parse_to_end(_quote_numbers(text, keys), ArrayType(text_schema(keys)), [{keys[0]: _END_MARK}])
     whole = F.filter(
         parsed,
         lambda pair: (F.get(F.get(pair, 1), 0)[keys[0]] == _END_MARK)
@@ -46,15 +61,20 @@ def keys_of_objects(text: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(objects, F.map_keys)))
 
 
-def _parse_to_end(text: Column, keys: Sequence[str], value_type: DataType, end: object) -> Column:
+def _quote_numbers(text: Column, keys: Sequence[str]) -> Column:
+    """Turn the numbers under these keys into strings. The cheap test for a number comes before that for a key."""
+    names = "|".join(re.escape(key) for key in keys)
+    member = rf'"(?=\s*+:\s*+[-\d])(?<="(?:{names})")(\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
+    return F.regexp_replace(text, member, '"$1"$2"')
+
+
+def _parse_to_end(text: Column, value_type: DataType, end: object) -> Column:
     """Parse the text and an end mark as a pair; the mark comes second only if the text is one value.
 
     The pair is wrapped in an array, empty on failure, so that checks can filter it without
     making Spark parse the text once more for each of them.
     """
-    names = "|".join(re.escape(key) for key in keys)
-    spelled = F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])', '$1"$2"')
-    wrapped = F.concat(F.lit(f'{{"{_PAIR}":['), spelled, F.lit(f",{json.dumps(end)}]}}"))
+    wrapped = F.concat(F.lit(f'{{"{_PAIR}":['), text, F.lit(f",{json.dumps(end)}]}}"))
     schema = StructType().add(_PAIR, ArrayType(value_type)).add("corrupt", "string")
     parsed = F.array(F.from_json(wrapped, schema, _STRICT))
     return F.filter(parsed, lambda result: result["corrupt"].isNull() & (F.size(result[_PAIR]) == 2))[_PAIR]

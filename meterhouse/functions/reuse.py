@@ -15,10 +15,10 @@ def built_once(build: Callable[..., T]) -> Callable[..., T]:
     Every operator in an expression is a call into the JVM, which a stream would otherwise pay for
     again in each batch. Expressions hold no data and never change, so they are safe to share.
     """
-    remembered = lru_cache(maxsize=64)(lambda _application, *arguments: build(*arguments))
+    remembered = lru_cache(maxsize=64)(lambda _application, *args, **kwargs: build(*args, **kwargs))
 
     @wraps(build)
-    def recall(*arguments: Hashable) -> T:
-        return remembered(SparkContext.getOrCreate(), *arguments)
+    def recall(*args: Hashable, **kwargs: Hashable) -> T:
+        return remembered(SparkContext.getOrCreate(), *args, **kwargs)
 
     return recall

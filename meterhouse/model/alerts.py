@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.parsing import read_instant
 from meterhouse.functions.text import reads_as
+from meterhouse.model.cleaning import cleaned
+from meterhouse.schemas import ALERTS
 
 # An alert is logged when it is raised and may be logged again when it is resolved. Rows whose
 # staged text agrees in these columns are the same alert.
@@ -13,8 +14,8 @@ ALERT_IDENTITY = ("alert_id", "device_id", "timestamp", "error_code", "security_
 
 def distinct_alerts(staged_alerts: DataFrame) -> DataFrame:
     """One row per alert: its staged identity, its latest readable `resolved_at`, and `raised_at`."""
-    alerts = staged_alerts.groupBy(*ALERT_IDENTITY).agg(F.max(read_instant(F.col("resolved_at"))).alias("resolved_at"))
-    return alerts.withColumn("raised_at", read_instant(F.col("timestamp")))
+    alerts = staged_alerts.groupBy(*ALERT_IDENTITY).agg(F.max(cleaned(ALERTS, "resolved_at")).alias("resolved_at"))
+    return alerts.withColumn("raised_at", cleaned(ALERTS, "timestamp"))
 
 
 def is_unresolved() -> Column:

@@ -74,15 +74,21 @@ RULES = {
 
 
 @built_once
-def cleaned(table: str, column: str) -> Column:
+def cleaned(table: str, column: str, strict: bool = False) -> Column:
     """What its rule makes of a staged column."""
-    return RULES[table][column].convert(F.col(column))
+    rule, staged = RULES[table][column], F.col(column)
+    if strict and rule.blocking:
+        return parsing.strictly(rule.convert, text.null_if_in(staged, rule.null_markers), required=rule.required)
+    return rule.convert(staged)
 
 
-def clean(staged: DataFrame, table: str) -> DataFrame:
-    """Apply a table's rules to those of its columns that the rows have, in a batch or a stream."""
+def clean(staged: DataFrame, table: str, *, strict: bool = False) -> DataFrame:
+    """Apply a table's rules to those of its columns that the rows have, in a batch or a stream.
+
+    Unreadable text becomes null. With `strict`, a blocking fault fails the job that meets it.
+    """
     present = set(staged.columns)
-    return staged.withColumns({column: cleaned(table, column) for column in RULES[table] if column in present})
+    return staged.withColumns({column: cleaned(table, column, strict) for column in RULES[table] if column in present})
 
 
 def typed_columns(table: str) -> dict[str, Rule]:

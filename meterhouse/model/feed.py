@@ -1,19 +1,26 @@
 """Messages of the live feed, each of which carries one reading as a JSON object."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.json_text import read_object
-from meterhouse.model.cleaning import clean
+from meterhouse.functions.reuse import built_once
+from meterhouse.model.cleaning import clean, typed_columns
 from meterhouse.operators.reshape import pin
 from meterhouse.schemas import COLUMNS, READINGS
 
 
 def decode_feed(feed: DataFrame) -> DataFrame:
-    """Add `is_readable` and the typed columns of a reading to each message, in a batch or a stream.
+    """Add `is_readable` and the typed columns of a reading to each message.
 
     A payload is readable if it is one valid JSON object. Otherwise the reading's columns are null.
     """
-    parsed = pin(feed.withColumn("reading", read_object(F.col("payload"), COLUMNS[READINGS])), "reading")
+    parsed = pin(feed.withColumn("reading", _reading()), "reading")
     fields = parsed.select(*feed.columns, F.col("reading").isNotNull().alias("is_readable"), "reading.*")
     return clean(fields, READINGS)
+
+
+@built_once
+def _reading() -> Column:
+    stay_text = [column for column in COLUMNS[READINGS] if column not in typed_columns(READINGS)]
+    return read_object(F.col("payload"), COLUMNS[READINGS], verbatim=stay_text)

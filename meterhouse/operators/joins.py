@@ -21,3 +21,13 @@ def skew_join(
     partners = (right if nulls_match else right.dropna(subset=keys)).withColumnsRenamed(renamed)
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(partners, same_keys, how).drop(*renamed.values())
+
+
+def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """A left join in which the key may be hot on the right.
+
+    Adaptive execution can't split the right side of a left join. It can split that of an inner
+    join, so the parents without children are found apart.
+    """
+    childless = skew_join(parents, children.select(key).distinct(), key, "left_anti")
+    return skew_join(parents, children, key).unionByName(childless, allowMissingColumns=True)

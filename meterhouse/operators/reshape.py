@@ -14,6 +14,15 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal freshly read rows out to all cores if their few files would leave most idle.
+
+    This pays where a row costs far more to parse than to move. Large inputs aren't shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
 def pin(rows: DataFrame, *columns: str) -> DataFrame:
     """The same rows, with these columns computed once however they are filtered later.
 

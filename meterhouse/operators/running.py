@@ -10,13 +10,6 @@ from meterhouse.operators.reshape import union_all
 
 Aggregate = Callable[[Column], Column]
 
-# How the results of an aggregate over two sets of rows, null for an empty set, are merged.
-_MERGE = {
-    F.min: F.least,
-    F.max: F.greatest,
-    F.sum: lambda one, other: F.coalesce(one + other, one, other),
-}
-
 
 class Running(NamedTuple):
     """`F.min`, `F.max` or `F.sum` of a value over the rows on one side of each row."""
@@ -26,10 +19,10 @@ class Running(NamedTuple):
     backwards: bool
     inclusive: bool
 
-    def over(self, groups: Sequence[str], order: Sequence[str]) -> Column:
-        """This aggregate as a plain window function."""
+    def over(self, groups: Sequence[str], order: Sequence[str], leading: Sequence[Column] = ()) -> Column:
+        """This aggregate as a plain window function. `leading` sorts ahead of the order in either direction."""
         # A frame that grows is linear. One that shrinks is quadratic, so later rows are reached in reverse.
-        window = Window.partitionBy(*groups).orderBy(*map(F.desc if self.backwards else F.asc, order))
+        window = Window.partitionBy(*groups).orderBy(*leading, *map(F.desc if self.backwards else F.asc, order))
         frame = window.rowsBetween(Window.unboundedPreceding, 0 if self.inclusive else -1)
         return self.aggregate(self.value).over(frame)
 
@@ -62,7 +55,8 @@ def with_running(
     if slice_of is None:
         return rows.withColumns({name: running.over(keys, order) for name, running in columns.items()})
 
-    sliced, slices = rows.withColumn("_slice", slice_of), [*keys, "_slice"]
+    # The slice leads because sorting is fastest when the first column differs, and ids share a prefix.
+    sliced, slices = rows.withColumn("_slice", slice_of), ["_slice", *keys]
     carries = {name: f"_carry_{name}" for name in columns}
     totals = sliced.groupBy(*slices).agg(
         *(running.aggregate(running.value).alias(name) for name, running in columns.items())
@@ -75,16 +69,13 @@ def with_running(
             for name, running in columns.items()
         ),
     )
-    whole_slice = (
-        Window.partitionBy(*slices).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+    # Each slice starts with a summary row, which stands in for the rows of all slices on that side.
     is_row = F.col("_is_summary").isNull()
-    merged = {
-        name: _MERGE[running.aggregate](
-            F.max(carries[name]).over(whole_slice),
-            running._replace(value=F.when(is_row, running.value)).over(slices, order),
-        )
+    seeded = {
+        name: running._replace(value=F.when(is_row, running.value).otherwise(F.col(carries[name])))
         for name, running in columns.items()
     }
-    together = union_all([sliced, from_other_slices]).withColumns(merged)
+    together = union_all([sliced, from_other_slices]).withColumns(
+        {name: running.over(slices, order, leading=[F.desc("_is_summary")]) for name, running in seeded.items()}
+    )
     return together.where(is_row).drop("_slice", "_is_summary", *carries.values())

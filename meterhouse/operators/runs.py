@@ -21,7 +21,7 @@ def equal_value_runs(
     `run_end`, `point_count` and the value. Runs are found within slices of time, and only the first
     and last run of each slice meet those of other slices.
     """
-    slices = [*keys, "_slice"]
+    slices = ["_slice", *keys]
     in_slice = Window.partitionBy(*slices).orderBy(time)
     distinct = points.groupBy(*keys, time).agg(F.max(value).alias(value))
     pieces = (

@@ -34,7 +34,7 @@ def trailing_totals(
     )
     edges = asked.withColumn("_at", F.explode(F.array(shifted(time, -seconds), time)))
 
-    in_block = Window.partitionBy(*keys, "block")
+    in_block = Window.partitionBy("block", *keys)
     head, tail = in_block.orderBy("_at"), in_block.orderBy(F.desc("_at"))
     merges = {"count": F.sum, "total": F.sum, "highest": F.max}
     is_end = F.col("_at") == F.col(time)

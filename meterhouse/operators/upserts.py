@@ -18,7 +18,7 @@ def winning_changes(
     change where these are null. The struct `replaced` holds the stored row's order and `recalled`
     columns, and is null for a new key.
     """
-    affected = skew_join(stored.select(key, *order, *recalled), changes.select(key), key, "left_semi")
+    affected = skew_join(stored.select(key, *order, *recalled), changes.select(key).distinct(), key, "left_semi")
     replaced = affected.groupBy(key).agg(F.max(F.struct(*order, *recalled)).alias("replaced"))
     stored_order = F.struct(*(F.col("replaced")[column].alias(column) for column in order))
     return latest_rows(changes, [key], order).join(replaced, key, "left").where(F.struct(*order) > stored_order)

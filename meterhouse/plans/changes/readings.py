@@ -14,7 +14,7 @@ from meterhouse.model.feed import decode_feed
 from meterhouse.model.fleet import Fleet, open_fleet
 from meterhouse.model.star import hourly_facts
 from meterhouse.operators.joins import skew_join
-from meterhouse.operators.reshape import union_all
+from meterhouse.operators.reshape import spread, union_all
 from meterhouse.operators.upserts import winning_changes, with_null_columns
 from meterhouse.parallel import run_together
 from meterhouse.schemas import COLUMNS, READINGS
@@ -85,7 +85,7 @@ def merge_feed_readings(spark: SparkSession, source: str, warehouse: str | None
     """Upsert new, late and corrected readings from the feed into the core table, and return it with each row's origin."""
     fleet = open_fleet(spark, source, warehouse)
     readings = _stored_readings(fleet)
-    merge_feed(read_input(spark, source, "telemetry_feed"), fleet.warehouse)
+    merge_feed(spread(read_input(spark, source, "telemetry_feed")), fleet.warehouse)
     origin = F.coalesce("origin", F.lit("staged"))
     return _with_lineage(readings.read()).select(*COLUMNS[READINGS], origin.alias("origin"))
 
@@ -97,7 +97,7 @@ def refresh_fact_incremental(spark: SparkSession, source: str, warehouse: str |
     _stored_readings(fleet)
     if not fleet.warehouse.facts().exists():
         catch_up_facts(fleet.warehouse, devices, rooms)
-    merge_feed(read_input(spark, source, "telemetry_feed"), fleet.warehouse)
+    merge_feed(spread(read_input(spark, source, "telemetry_feed")), fleet.warehouse)
     catch_up_facts(fleet.warehouse, devices, rooms)
     return fleet.warehouse.facts().read()
 
@@ -106,7 +106,7 @@ def _stored_readings(fleet: Fleet) -> Table:
     """The core readings, which a first run fills from the fleet's own."""
     readings = fleet.warehouse.core(READINGS)
     if not readings.exists():
-        readings.replace(fleet.core(READINGS), in_time_order=True)
+        readings.replace(fleet.core(READINGS), few_days=True)
     return readings
 
 

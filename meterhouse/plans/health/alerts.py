@@ -87,7 +87,7 @@ def with_last_readings(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     # Of an hour without alerts, only its last reading can matter.
     candidates = (
         with_moment(measured(readings, *metrics.values()), "timestamp", raised, ["device_id"])
-        .groupBy("device_id", "moment")
+        .groupBy("moment", "device_id")
         .agg(*(F.max(F.when(F.col("metric_type") == metric, reading)).alias(name) for name, metric in metrics.items()))
     )
     return asof_join(raised, materialize(candidates), ["device_id"], "moment").select(

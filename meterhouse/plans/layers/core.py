@@ -17,7 +17,7 @@ from meterhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# For each typed column, how many values its latest load couldn't read.
+# For each typed column, how many values its latest load couldn't read. `validate_staging` lists them all.
 FAULT_COUNTS = "quality.unreadable_values"
 
 
@@ -31,26 +31,29 @@ def load_core(staged: Mapping[str, DataFrame], warehouse: Warehouse, *, strict:
         require_valid(staged, warehouse)
     warehouse.create_layer("core")
     loads = [partial(_load_table, rows, table, warehouse) for table, rows in staged.items()]
-    counts = [count for table_counts in run_together(warehouse.spark, loads) for count in table_counts]
-    for table, column, faults in counts:
-        if faults:
-            log.warning("%s.%s: %d values couldn't be read and are null", table, column, faults)
-    if counts:
-        report = literal_rows(warehouse.spark, counts, "table_name string, column_name string, fault_count bigint")
-        warehouse.table(FAULT_COUNTS, key=["table_name", "column_name"]).upsert(report)
-
-
-def _load_table(staged: DataFrame, table: str, warehouse: Warehouse) -> list[tuple[str, str, int]]:
-    """Store one core table, counting the faults of each typed column in the same pass."""
-    rules = typed_columns(table)
-    originals = {column: f"_staged_{column}" for column in rules}
-    rows = clean(staged.withColumns({original: F.col(column) for column, original in originals.items()}), table)
-    faults = Observation()
+    reports = [report for table_reports in run_together(warehouse.spark, loads) for report in table_reports]
+    for table, column, count, _ in reports:
+        if count:
+            log.warning("%s.%s: %d values couldn't be read and are null", table, column, count)
+    if reports:
+        schema = "table_name string, column_name string, fault_count bigint, example string"
+        rows = literal_rows(warehouse.spark, reports, schema)
+        warehouse.table(FAULT_COUNTS, key=["table_name", "column_name"]).upsert(rows)
+
+
+def _load_table(staged: DataFrame, table: str, warehouse: Warehouse) -> list[tuple[str, str, int, str | None]]:
+    """Store one core table. The same pass counts the faults of each typed column and keeps an example."""
+    rules, seen = typed_columns(table), Observation()
+    rows = clean(staged.withColumn("_staged", F.struct(*rules)), table)
     if rules:
-        is_fault = {column: rule.is_fault(F.col(originals[column]), F.col(column)) for column, rule in rules.items()}
-        rows = rows.observe(faults, *(F.count_if(flag).alias(column) for column, flag in is_fault.items()))
-    warehouse.core(table).replace(rows.drop(*originals.values()), in_time_order=True)
-    return [(table, column, faults.get[column]) for column in rules]
+        faults, findings = {}, []
+        for column, rule in rules.items():
+            text, fault = F.col("_staged")[column], f"_fault_{column}"
+            faults[fault] = F.when(rule.is_fault(text, F.col(column)), F.struct(text.alias("text")))
+            findings += [F.count(fault).alias(f"{column}_count"), F.max(f"{fault}.text").alias(f"{column}_example")]
+        rows = rows.withColumns(faults).drop("_staged").observe(seen, *findings)
+    warehouse.core(table).replace(rows.select(*staged.columns), few_days=True)
+    return [(table, column, seen.get[f"{column}_count"], seen.get[f"{column}_example"]) for column in rules]
 
 
 def describe_columns(rows: DataFrame, table: str) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from meterhouse.errors import RejectedDataError
 from meterhouse.model.fleet import open_fleet
-from meterhouse.operators.reshape import row_counts
+from meterhouse.operators.reshape import literal_rows, row_counts
 from meterhouse.parallel import run_together
 from meterhouse.schemas import COLUMNS, READINGS, staged_name
 from meterhouse.sources import landing
-from meterhouse.sources.exports import as_text
+from meterhouse.sources.exports import as_text, open_exports
 from meterhouse.sources.inputs import require_columns
 from meterhouse.sources.scratch import materialize
 from meterhouse.sources.warehouse import Warehouse
@@ -32,8 +32,7 @@ def load_staging(
     A table none of whose files is present keeps its old rows. With `strict`, an unreadable file
     stops the load before any table is replaced. Either way, `DELIVERY_LOG` has the reasons.
     """
-    wanted = files.where(F.col("file_name").isin([landing.MANIFEST[table] for table in tables]))
-    counted = landing.parse_files(wanted).drop("header").withColumn("row_count", F.array_size("records"))
+    counted = landing.parse_files(files, tables).drop("header").withColumn("row_count", F.array_size("records"))
     parsed = materialize(counted, partition_by="table_name")
     unreadable = dict(parsed.groupBy("table_name").agg(F.count("problem")).collect())
     refused = sum(unreadable.values())
@@ -110,3 +109,15 @@ def import_staging(spark: SparkSession, source: str, warehouse: str | None = Non
     """Replace the staging layer by tables that were staged elsewhere, and count their stored rows."""
     fleet = open_fleet(spark, source, warehouse)
     return row_counts(stage_tables(fleet.staged_for_load(), fleet.warehouse))
+
+
+def ingest_exports(
+    spark: SparkSession, source: str, warehouse: str | None = None, *, quoted_line_breaks: bool = False
+) -> DataFrame:
+    """Replace staging tables by bulk exports whose files are too large for one task, and count their rows.
+
+    Tables without an export keep their rows.
+    """
+    stored = stage_tables(open_exports(spark, source, quoted_line_breaks=quoted_line_breaks), Warehouse(spark, warehouse))
+    counts = [(name, rows.count()) for name, rows in stored.items()]
+    return literal_rows(spark, counts, "table_name string, row_count bigint")

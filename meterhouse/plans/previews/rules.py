@@ -18,7 +18,8 @@ from meterhouse.model.cleaning import UNRESOLVED_MARKERS
 from meterhouse.model.fleet import open_fleet
 from meterhouse.model.readings import value_of
 from meterhouse.model.star import fact_key, fact_key_text, firmware_attributes
-from meterhouse.schemas import ALERTS, MOTION, POWER, READINGS, TEMPERATURE
+from meterhouse.schemas import ALERTS, JSON_NULL_TEXT, MOTION, POWER, READINGS, TEMPERATURE
+from meterhouse.sources.exports import as_text
 
 
 def preview(rows: DataFrame, column: Column | str, rule: Callable[[Column], Column]) -> DataFrame:
@@ -132,6 +133,11 @@ def preview_firmware_attributes(spark: SparkSession, source: str) -> DataFrame:
     return firmware_attributes(open_fleet(spark, source).core("firmware_releases"))
 
 
+def preview_as_text(spark: SparkSession, source: str) -> DataFrame:
+    """The typed rooms turned back into text, as a JSON export of them would be staged."""
+    return as_text(open_fleet(spark, source).core("rooms"), JSON_NULL_TEXT)
+
+
 def _alert_times(spark: SparkSession, source: str) -> DataFrame:
     return open_fleet(spark, source).core(ALERTS, "timestamp")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.clock import HOUR, elapsed, hour_start
 from meterhouse.model.feed import decode_feed
 from meterhouse.operators.quantiles import exact_percentiles
-from meterhouse.operators.reshape import having
+from meterhouse.operators.reshape import having, spread
 from meterhouse.sources import landing
 from meterhouse.sources.inputs import read_input
 from meterhouse.sources.scratch import materialize
@@ -59,4 +59,4 @@ def landing_schema_drift(spark: SparkSession, source: str) -> DataFrame:
 
 def feed_delay_profile(spark: SparkSession, source: str) -> DataFrame:
     """How late and how broken feed messages are, hour by hour, to decide how long to wait for late data."""
-    return hourly_delays(decode_feed(read_input(spark, source, "telemetry_feed")))
+    return hourly_delays(decode_feed(spread(read_input(spark, source, "telemetry_feed"))))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import utc_day
+from meterhouse.model.cleaning import clean
 from meterhouse.model.fleet import open_fleet
 from meterhouse.operators.joins import skew_join
 from meterhouse.operators.reshape import union_all
@@ -87,11 +88,11 @@ def audit_repeated_keys(spark: SparkSession, source: str) -> DataFrame:
 def reconcile_readings(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Account per day for readings that the fact table drops, loads or multiplies, and quarantine the dropped."""
     fleet = open_fleet(spark, source, warehouse)
-    readings = fleet.core(READINGS)
-    outcomes = materialize(reading_outcomes(readings, fleet.core("devices"), fleet.core("rooms")))
+    staged = fleet.staged(READINGS)
+    outcomes = materialize(reading_outcomes(clean(staged, READINGS), fleet.core("devices"), fleet.core("rooms")))
     unplaced = outcomes.where(F.col("outcome").isin("unknown_device", "unknown_room")).select("device_id", "outcome")
     # Once written, the few unplaced devices are known to be few, and the readings needn't be shuffled.
-    dropped = skew_join(readings, materialize(unplaced.distinct()), "device_id", nulls_match=True)
+    dropped = skew_join(staged, materialize(unplaced.distinct()), "device_id", nulls_match=True)
     fleet.warehouse.table(DROPPED_READINGS).replace(dropped)
     return outcomes.groupBy("event_day", "outcome").agg(
         F.sum("reading_rows").alias("reading_rows"), F.sum("counted_in_fact").alias("counted_in_fact")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.text import strip
 from meterhouse.model.fleet import open_fleet
 from meterhouse.operators.reshape import literal_rows, union_all
-from meterhouse.schemas import COLUMNS, staged_name
-from meterhouse.sources.landing import JSON_NULL_TEXT
+from meterhouse.schemas import COLUMNS, JSON_NULL_TEXT, staged_name
 
 
 def profile_text(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.model.alerts import is_unresolved
 from meterhouse.model.fleet import Fleet, open_fleet
-from meterhouse.operators.joins import skew_join
+from meterhouse.operators.joins import skew_join, with_children
 from meterhouse.operators.reshape import row_counts, union_all
 from meterhouse.operators.running import through, with_running
 from meterhouse.parallel import run_together
@@ -27,12 +27,9 @@ INVENTORY = {
 
 def installed_assets(properties: DataFrame, rooms: DataFrame, devices: DataFrame) -> DataFrame:
     """Every property with its rooms and their devices, keeping those that have none."""
-    return (
-        properties.select("property_id", "postal_code")
-        .join(rooms, "property_id", "left")
-        .join(devices, "room_id", "left")
-        .select("property_id", "postal_code", "room_id", "room_name", "device_id", "device_model")
-    )
+    equipped_rooms = with_children(rooms, devices, "room_id")
+    assets = with_children(properties, equipped_rooms, "property_id")
+    return assets.select("property_id", "postal_code", "room_id", "room_name", "device_id", "device_model")
 
 
 def assets_per_postcode(properties: DataFrame, rooms: DataFrame, devices: DataFrame) -> DataFrame:

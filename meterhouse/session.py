@@ -14,6 +14,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Staged text compresses so well that even a small file is worth splitting among the cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Jobs and micro-batches share most of their stages, which then are compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Unlike the default INT96, this encoding has statistics that time filters can skip on.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows down planning.

@@ -4,14 +4,37 @@ CSV without quoted line breaks and JSON Lines are split over many tasks however
 All files of an export must have the same layout.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.errors import MissingInputError
 from meterhouse.functions.csv_text import MISSING_VALUE_TOKENS
 from meterhouse.functions.text import null_if_in
-from meterhouse.schemas import text_schema
+from meterhouse.operators.reshape import union_all
+from meterhouse.schemas import COLUMNS, JSON_NULL_TEXT, text_schema
+from meterhouse.sources.folders import Folder
+
+
+def open_exports(spark: SparkSession, source: str, *, quoted_line_breaks: bool = False) -> dict[str, DataFrame]:
+    """The source tables that a folder holds as `<table>.csv`, `.json` (arrays) or `.jsonl` (lines).
+
+    Each may be a single file or a folder of parts.
+    """
+    folder = Folder(spark, source)
+    if not folder.exists():
+        raise MissingInputError(f"the source {folder.path} is missing")
+    parts = defaultdict(list)
+    for name in folder.names():
+        (table, _, ending), path = name.partition("."), (folder / name).path
+        if table in COLUMNS and ending == "csv":
+            parts[table].append(read_csv_export(spark, path, quoted_line_breaks=quoted_line_breaks))
+        elif table in COLUMNS and ending in ("json", "jsonl"):
+            rows = read_json_export(spark, path, COLUMNS[table], arrays=ending == "json")
+            parts[table].append(as_text(rows, JSON_NULL_TEXT))
+    return {table: union_all(exports) for table, exports in parts.items()}
 
 
 def read_csv_export(spark: SparkSession, path: str, *, quoted_line_breaks: bool = False) -> DataFrame:

@@ -4,7 +4,7 @@ A delivery is many small files, each of which is accepted or refused whole. Bulk
 too large for one task are read with `meterhouse.sources.exports` instead.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from meterhouse.errors import MissingInputError
 from meterhouse.functions.csv_text import MISSING_VALUE_TOKENS, has_unclosed_quote, split_fields, split_records
 from meterhouse.functions.json_text import keys_of_objects, read_objects
 from meterhouse.functions.text import null_if_in
-from meterhouse.operators.reshape import union_all
-from meterhouse.schemas import ALERTS, COLUMNS, INPUT_SCHEMAS, READINGS, staged_name
+from meterhouse.operators.reshape import spread, union_all
+from meterhouse.schemas import ALERTS, COLUMNS, INPUT_SCHEMAS, JSON_NULL_TEXT, READINGS, staged_name
 from meterhouse.sources.folders import Folder
 from meterhouse.sources.inputs import read_input, require_columns
 
@@ -24,9 +24,6 @@ CSV_TABLES = tuple(table for table in COLUMNS if table not in JSON_TABLES)
 # The file in which each table is delivered. Names match exactly; other files are ignored.
 MANIFEST = {table: f"{table}.json" if table in JSON_TABLES else f"{table}.csv" for table in COLUMNS}
 
-# How a null or absent JSON value is staged.
-JSON_NULL_TEXT = "None"
-
 _FILE = ("file_id", "folder", "file_name")
 _NOT_UTF8 = "not UTF-8 text"
 
@@ -41,9 +38,9 @@ def open_delivery(spark: SparkSession, source: str) -> DataFrame:
     if not location.exists():
         raise MissingInputError(f"the source {location.path} is missing")
     if location.path.endswith(".parquet"):
-        return require_columns(spark.read.parquet(location.path), INPUT_SCHEMAS["landing_files"].names, location.path)
+        return spread(require_columns(spark.read.parquet(source), INPUT_SCHEMAS["landing_files"].names, source))
     if (location / "landing_files.parquet").exists():
-        return read_input(spark, source, "landing_files")
+        return spread(read_input(spark, source, "landing_files"))
     return _read_raw_files(spark, location.path)
 
 
@@ -87,12 +84,15 @@ def parse_json_files(files: DataFrame, table: str) -> DataFrame:
     return _parsed(split.withColumn("problem", problem), keys_of_objects(content), records)
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """All manifest files, with their `records` matched by name to their table's columns."""
+def parse_files(files: DataFrame, tables: Collection[str] = tuple(MANIFEST)) -> DataFrame:
+    """The files of these tables, with their `records` matched by name to their table's columns."""
     places = F.transform(expected_columns(), lambda column: F.array_position("header", column).cast("int") - 1)
     matched = F.transform("records", lambda fields: F.transform("places", lambda place: F.get(fields, place)))
-    csv_files = parse_csv_files(files).withColumn("places", places).withColumn("records", matched).drop("places")
-    return union_all([csv_files, *(parse_json_files(files, table) for table in JSON_TABLES)])
+    parsed = [parse_json_files(files, table) for table in JSON_TABLES if table in tables]
+    if set(tables) & set(CSV_TABLES):
+        csv_files = parse_csv_files(_files_of(files, tables))
+        parsed.append(csv_files.withColumn("places", places).withColumn("records", matched).drop("places"))
+    return union_all(parsed)
 
 
 def explode_records(parsed: DataFrame, *kept: str) -> DataFrame:
@@ -113,7 +113,7 @@ def expected_columns() -> Column:
     return F.split(F.map_from_arrays(F.lit(list(MANIFEST.values())), columns)[F.col("file_name")], ",")
 
 
-def _files_of(files: DataFrame, tables: Iterable[str]) -> DataFrame:
+def _files_of(files: DataFrame, tables: Collection[str]) -> DataFrame:
     return files.where(F.col("file_name").isin([MANIFEST[table] for table in tables]))
 
 

@@ -42,7 +42,8 @@ class Table:
     """A stored table.
 
     A table with a `key` is changed by `upsert`, one without by `append`. `day_of` names a
-    timestamp column by whose UTC day the files are partitioned.
+    timestamp column by whose UTC day the files are partitioned. Rows are gathered by day first, to
+    keep files large, unless the writer knows that each task holds only a `few_days`.
 
     A write may carry a `label`, such as the number of a micro-batch. An append or upsert that
     repeats the latest label stores nothing, which makes it safe to replay a step after a stop.
@@ -82,20 +83,19 @@ class Table:
         """Whether anything has been published."""
         return bool(self.writes())
 
-    def replace(self, rows: DataFrame, label: str = "", *, in_time_order: bool = False) -> DataFrame:
-        """Make these rows the whole table, and return them as stored.
+    def replace(self, rows: DataFrame, label: str = "", *, few_days: bool = False) -> DataFrame:
+        """Make these rows the whole table, and return them as stored."""
+        return self._write(rows, "replace", label, few_days)
 
-        Rows that come roughly `in_time_order` needn't be shuffled to fill their days' files.
-        """
-        return self._write(rows, "replace", label, in_time_order)
-
-    def append(self, rows: DataFrame, label: str = "", *, in_time_order: bool = False) -> DataFrame:
+    def append(self, rows: DataFrame, label: str = "", *, few_days: bool = False) -> DataFrame:
         """Add these rows, and return them as stored."""
         if self.key:
             raise ValueError(f"{self.folder.path} has a key and takes upserts")
-        return self._write(rows, "append", label, in_time_order)
+        return self._write(rows, "append", label, few_days)
 
-    def upsert(self, rows: DataFrame, label: str = "", *, instead_of: DataFrame | None = None) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, label: str = "", *, instead_of: DataFrame | None = None, few_days: bool = False
+    ) -> DataFrame:
         """Let each row supersede all stored rows with its key, and return the new rows as stored.
 
         Stored rows given as `instead_of` are deleted unless a new row has their key. Only the
@@ -108,7 +108,7 @@ class Table:
             rows = self._first_per_key(rows.unionByName(removals, allowMissingColumns=True), F.asc_nulls_first(DELETED))
         elif DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        return _undeleted(self._write(rows, "upsert", label))
+        return _undeleted(self._write(rows, "upsert", label, few_days))
 
     def read(self, days: Column | None = None, *, with_deleted: bool = False) -> DataFrame:
         """The current rows; with `days_of` or `days_since`, only the files of those days are opened."""
@@ -162,7 +162,7 @@ class Table:
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*(self.path_of(write.version) for write in writes))
 
-    def _write(self, rows: DataFrame, kind: str, label: str, in_time_order: bool = False) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, label: str, few_days: bool = False) -> DataFrame:
         write = self._latest_labelled() if label and kind != "replace" else None
         if not write or write.label != label:
             # Folders left by stopped writes keep their numbers, so no write ever lands on another.
@@ -170,7 +170,7 @@ class Table:
             writer = rows.write
             if self.day_of:
                 by_day = rows.withColumn(_DAY, utc_day(self.day_of))
-                writer = (by_day if in_time_order else by_day.hint("rebalance", _DAY)).write.partitionBy(_DAY)
+                writer = (by_day if few_days else by_day.hint("rebalance", _DAY)).write.partitionBy(_DAY)
             writer.parquet(self.path_of(write.version))
             note = {"schema": rows.schema.jsonValue(), "key": self.key, "day_of": self.day_of}
             (self.folder / _NOTES).write_note(write.note_name, note)

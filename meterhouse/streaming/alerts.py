@@ -1,7 +1,5 @@
 """Streams over the alert log."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +12,6 @@ from meterhouse.model.readings import measured
 from meterhouse.operators.joins import skew_join
 from meterhouse.operators.reshape import having, union_all
 from meterhouse.operators.trailing import trailing_blocks, trailing_totals
-from meterhouse.parallel import run_together
 from meterhouse.schemas import ALERTS, POWER, READINGS
 from meterhouse.sources.scratch import materialize
 from meterhouse.sources.tables import Table, days_of
@@ -72,30 +69,22 @@ def start_alert_contexts(
 
     A batch computes the contexts of its new alerts, and of the stored ones that its readings reach.
     """
-    energy = warehouse.table("live.energy_readings", day_of="timestamp")
+    events = warehouse.table("live.context_events", day_of="timestamp")
     contexts = warehouse.table(ALERT_CONTEXTS, _CONTEXT_KEY, "raised_at")
-    reading = ["device_id", "timestamp", "metric_value"]
+    is_reading = F.col("metric_value").isNotNull()
 
     def update(batch: DataFrame, label: str) -> None:
-        readings, alerts = run_together(
-            warehouse.spark,
-            [
-                partial(energy.append, batch.dropna(subset="timestamp").select(*reading), label, in_time_order=True),
-                partial(materialize, batch.dropna(subset="raised_at").select(*_CONTEXT_KEY).distinct()),
-            ],
-        )
+        fresh = events.append(batch, label, few_days=True)
+        alerts = fresh.where(~is_reading).select("alert_id", "device_id", "timestamp").toDF(*_CONTEXT_KEY)
         if contexts.exists():
-            alerts = materialize(alerts.union(_alerts_reached_by(readings, contexts)).distinct())
-        days = days_of(alerts, "raised_at", shifted("raised_at", -CONTEXT_SECONDS))
-        contexts.upsert(alert_contexts(alerts, energy.read(days)), label)
+            alerts = alerts.union(_alerts_reached_by(fresh.where(is_reading), contexts))
+        alerts = materialize(alerts.distinct())
+        energy = events.read(days_of(alerts, "raised_at", shifted("raised_at", -CONTEXT_SECONDS))).where(is_reading)
+        contexts.upsert(alert_contexts(alerts, energy), label)
 
     critical = clean(staged_alerts.where(is_critical()).select("alert_id", "device_id", "timestamp"), ALERTS)
-    both = union_all(
-        [
-            having(critical, "timestamp").toDF(*_CONTEXT_KEY),
-            measured(clean(staged_readings, READINGS), POWER).select(*reading),
-        ]
-    )
+    readings = measured(clean(staged_readings, READINGS), POWER).select("device_id", "timestamp", "metric_value")
+    both = union_all([having(critical, "timestamp"), readings])
     return start_stream(both, warehouse, "alert_contexts", update, every)
 
 

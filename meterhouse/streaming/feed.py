@@ -10,7 +10,7 @@ from meterhouse.functions.clock import HOUR, hour_start, shifted
 from meterhouse.model.feed import decode_feed
 from meterhouse.model.fleet import open_fleet
 from meterhouse.model.readings import climate_measures, climate_totals, summed_climate_totals
-from meterhouse.operators.reshape import union_all
+from meterhouse.operators.reshape import spread, union_all
 from meterhouse.parallel import run_together
 from meterhouse.schemas import COLUMNS, READINGS
 from meterhouse.sources.inputs import stream_input
@@ -35,23 +35,24 @@ _MESSAGE = ("message_id", "received_at")
 def start_feed_ingest(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append timed readings to `ACCEPTED_READINGS`, and all else with its payload to `REJECTED_MESSAGES`."""
     status = F.when(~F.col("is_readable"), "bad_payload").when(F.col("timestamp").isNull(), "bad_time")
-    messages = decode_feed(feed).select(
+    columns = [
         *_MESSAGE,
         status.otherwise("accepted").alias("status"),
         *COLUMNS[READINGS],
         F.when(status.isNotNull(), F.col("payload")).alias("payload"),
-    )
+    ]
     readings, quarantine = warehouse.table(ACCEPTED_READINGS, day_of="received_at"), warehouse.table(REJECTED_MESSAGES)
 
     def store(batch: DataFrame, label: str) -> None:
-        batch = materialize(batch)
-        accepted, rejected = batch.where("status = 'accepted'").drop("payload"), batch.where("status != 'accepted'")
+        messages = materialize(decode_feed(spread(batch)).select(*columns))
+        accepted = messages.where("status = 'accepted'").drop("payload")
+        rejected = messages.where("status != 'accepted'")
         run_together(
             warehouse.spark,
-            [partial(readings.append, accepted, label, in_time_order=True), partial(quarantine.append, rejected, label)],
+            [partial(readings.append, accepted, label, few_days=True), partial(quarantine.append, rejected, label)],
         )
 
-    return start_stream(messages, warehouse, "feed_ingest", store, every)
+    return start_stream(feed, warehouse, "feed_ingest", store, every)
 
 
 def start_closed_hours(
@@ -70,9 +71,9 @@ def start_closed_hours(
         # The open hours are replaced last, so a replay finds either the batch done or their old state.
         if open_hours.latest_label() == label:
             return
-        batch = materialize(batch)
-        earlier, now = _advance_clock(warehouse.table(_FEED_CLOCK), batch, label)
-        readings = batch.dropna(subset=["device_id", "timestamp"]).withColumn("event_hour", hour_start("timestamp"))
+        messages = materialize(decode_feed(spread(batch)).select(*_MESSAGE, *COLUMNS[READINGS]))
+        earlier, now = _advance_clock(warehouse.table(_FEED_CLOCK), messages, label)
+        readings = messages.dropna(subset=["device_id", "timestamp"]).withColumn("event_hour", hour_start("timestamp"))
         is_late = closing <= F.greatest(F.unix_micros("received_at"), earlier)
         totals = readings.where(~is_late).groupBy("device_id", "event_hour").agg(*climate_totals())
         if open_hours.exists():
@@ -82,14 +83,13 @@ def start_closed_hours(
         run_together(
             warehouse.spark,
             [
-                partial(warehouse.table(CLOSED_HOURS, day_of="event_hour").append, closed, label, in_time_order=True),
+                partial(warehouse.table(CLOSED_HOURS, day_of="event_hour").append, closed, label, few_days=True),
                 partial(warehouse.table(LATE_READINGS).append, readings.where(is_late), label),
             ],
         )
         open_hours.replace(totals.where(closing > now), label)
 
-    messages = decode_feed(feed).select(*_MESSAGE, *COLUMNS[READINGS])
-    return start_stream(messages, warehouse, "closed_hours", publish, every)
+    return start_stream(feed, warehouse, "closed_hours", publish, every)
 
 
 def _advance_clock(clock: Table, batch: DataFrame, label: str) -> tuple[Column, Column]:

@@ -46,7 +46,7 @@ def start_hourly_facts(
 
     def update(batch: DataFrame, label: str) -> None:
         changed = accumulate(totals, star.device_hour_totals(timed(clean(batch, READINGS))), star.TOTAL_MERGES, label)
-        facts.upsert(star.finish_facts(changed, placements), label)
+        facts.upsert(star.finish_facts(changed, placements), label, few_days=True)
 
     def store(batch: DataFrame, label: str) -> None:
         set_aside = partial(warehouse.table(UNTIMED_FACT_READINGS).append, untimed(batch), label)
@@ -68,7 +68,7 @@ def start_deduplication(staged: DataFrame, warehouse: Warehouse, every: str | No
             fresh = materialize(fresh)
             seen = table.read(days_of(fresh, "timestamp"))
             fresh = skew_join(fresh, seen, COLUMNS[READINGS], "left_anti", nulls_match=True)
-        table.append(fresh, label)
+        table.append(fresh, label, few_days=True)
 
     def store(batch: DataFrame, label: str) -> None:
         set_aside = partial(warehouse.table(UNTIMED_UNIQUE_READINGS).append, untimed(batch), label)

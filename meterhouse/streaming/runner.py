@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterhouse.functions.parsing import read_instant
+from meterhouse.model.cleaning import cleaned
 from meterhouse.operators.joins import skew_join
 from meterhouse.operators.running import Aggregate
+from meterhouse.schemas import READINGS
 from meterhouse.sources.scratch import materialize, scratch_scope
 from meterhouse.sources.tables import Table, days_of
 from meterhouse.sources.warehouse import Warehouse
@@ -49,4 +50,4 @@ def accumulate(table: Table, totals: DataFrame, merges: Mapping[str, Aggregate],
 
 def untimed(staged_readings: DataFrame) -> DataFrame:
     """The staged readings that have no readable time, as they came."""
-    return staged_readings.where(read_instant(F.col("timestamp")).isNull())
+    return staged_readings.where(cleaned(READINGS, "timestamp").isNull())

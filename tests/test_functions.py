@@ -66,15 +66,16 @@ def test_integers_and_numbers(spark, ansi):
         assert_agrees(spark, parsing.read_number, plain.number, values)
 
 
-@pytest.mark.parametrize("ansi", ["true", "false"])
-def test_instants_and_mixed_dates(spark, ansi):
+@pytest.mark.parametrize(("ansi", "zone"), [("true", "UTC"), ("false", "UTC"), ("true", "America/St_Johns")])
+def test_instants_and_mixed_dates(spark, ansi, zone):
     originals = [
         *("2026-03-08T02:30:59Z", "2024-02-29 23:59:09.123456Z", "2026-11-01T01:30:00.5Z", "0000-01-01T00:00:00Z"),
         *("2026-03-04T01:00:00+02:00", "2026-03-04 01:00-23:59", "2026-03-04T01:00-00:30", "2026-03-04T01:00Z"),
+        *("2026-03-04T01:00:00.1+01Z", "2026-3-4T1:1:1+1:00Z", "2026-3-4T1:1:1.0:00Z"),
         *("1582-10-10", "1905-01-01 00:00:00", "03/04/2021 09:00", "04/23/2021 9:00:07", "1/2/2023", "10:30"),
     ]
     values = mutations(originals, "01269+-:./TZN \n\xa0", 40_000)
-    with building.settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with building.settings(spark, {"spark.sql.ansi.enabled": ansi, "spark.sql.session.timeZone": zone}):
         assert_agrees(spark, parsing.read_instant, plain.instant, values)
         assert_agrees(spark, parsing.read_utc_clock_time, plain.instant, values)
         assert_agrees(spark, parsing.read_mixed_date, plain.mixed_date, values)
@@ -143,6 +144,7 @@ OBJECTS = [
     '{"a": 1.50, "b": "x\\"b\\": 1,\\u00e9\\n"}',
     '{"b":-0,"other":{"a":[1,{"b":2}]},"a":1E+3 }',
     ' {"a": 1, "b": true, "a": null}\n',
+    '{"a": 1e999, "b": 123456789012345678901234567890}',
     "{}",
 ]
 JSON_NOISE = '{}[]",:\\ 01.e-\t\'x'
@@ -164,7 +166,7 @@ def test_json_objects_are_strict_and_keep_their_spelling(spark):
         item = plain.json_value(value)
         return fields_of(item) if isinstance(item, dict) else None
 
-    assert_agrees(spark, lambda value: json_text.read_object(value, ["a", "b"]), expected, values)
+    assert_agrees(spark, lambda value: json_text.read_object(value, ["a", "b"], verbatim=["a", "b"]), expected, values)
 
 
 def test_json_arrays_are_accepted_or_refused_whole(spark):

@@ -187,6 +187,19 @@ def test_json_exports_as_arrays_and_as_lines(spark, tmp_path):
     assert_rows(read_json_export(spark, lines, ["b", "a"]), [("3.10", None), (None, "x")])
 
 
+def test_bulk_exports_replace_only_their_own_tables(spark, warehouse, tmp_path):
+    files = {
+        "telemetry_readings.jsonl/part-1": b'{"reading_id": "r1", "metric_value": 1.50}\n',
+        "telemetry_readings.jsonl/part-2": b'{"reading_id": "r2", "metric_value": null}\n',
+        "rooms.csv": ",".join(reversed(COLUMNS["rooms"])).encode() + b"\nZ1,90,NA,Hall,P1,R1\n",
+    }
+    counts = staging.ingest_exports(spark, deliver(tmp_path / "in", files), warehouse.root.path)
+    assert_rows(counts, [("stg_telemetry_readings", 2), ("stg_rooms", 1)])
+    assert_rows(warehouse.staged("rooms").read(), [("R1", "P1", "Hall", None, "90", "Z1")])
+    readings = warehouse.staged(READINGS).read()
+    assert_rows(readings.select("reading_id", "metric_value"), [("r1", "1.50"), ("r2", "None")])
+
+
 def test_any_table_can_be_turned_into_text(spark):
     rows = frame(spark, "count long, flag boolean", [(1, None)])
     assert_rows(as_text(rows), [("1", None)])

@@ -8,12 +8,13 @@ import pytest
 from meterhouse.definitions import definition
 from meterhouse.errors import MissingInputError, RejectedDataError
 from meterhouse.jobs import all_jobs
+from meterhouse.model.cleaning import clean
 from meterhouse.plans.layers import core, star
 from meterhouse.plans.layers.refresh import build_layers, run_layers
 from meterhouse.plans.quality import integrity, validation
 from meterhouse.plans.reports import trends
 from meterhouse.sources.warehouse import MAIN_LAYERS, Warehouse
-from tests.building import device, reading, room, stopped_before_publishing, write_source
+from tests.building import device, frame, reading, room, stopped_before_publishing, write_source
 from tests.comparing import assert_rows, assert_same, at, rows_of, run_sql
 
 
@@ -59,7 +60,7 @@ def test_a_lenient_load_reports_faults_but_not_open_alerts(spark, warehouse, tmp
     source = write_source(tmp_path, stg_device_alert_logs=alerts, stg_rooms=[room("R1", area=None)])
     core.build_core(spark, source, warehouse.root.path)
     faults = warehouse.read(core.FAULT_COUNTS).where("fault_count > 0")
-    assert_rows(faults, [("device_alert_logs", "resolved_at", 2), ("rooms", "square_footage", 1)])
+    assert_rows(faults, [("device_alert_logs", "resolved_at", 2, "pending"), ("rooms", "square_footage", 1, None)])
     assert "device_alert_logs.resolved_at: 2 values" in caplog.text
 
 
@@ -79,6 +80,16 @@ def test_a_strict_load_stops_only_on_blocking_values(spark, warehouse, tmp_path)
     assert quarantined.faults == [("square_footage", "1.5", True, "no readable integer")]
 
 
+def test_strict_cleaning_fails_on_the_first_blocking_value(spark):
+    def cleaned(*resolutions):
+        staged = frame(spark, "resolved_at string", [(resolution,) for resolution in resolutions])
+        return rows_of(clean(staged, "device_alert_logs", strict=True))
+
+    assert cleaned("None", "", None, "2026-01-01") == [(None,), (None,), (None,), (at("2026-01-01"),)]
+    with pytest.raises(Exception, match="unreadable value: pending"):
+        cleaned("pending")
+
+
 def test_a_missing_staging_table_or_column_stops_the_core_load(spark, warehouse):
     warehouse.create_layer("staging")
     with pytest.raises(MissingInputError, match="stg_customers"):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterhouse.operators import timeseries
 from meterhouse.operators.asof import asof_join
 from meterhouse.operators.components import least_connected
-from meterhouse.operators.joins import skew_join
+from meterhouse.operators.joins import skew_join, with_children
 from meterhouse.operators.quantiles import exact_percentiles
 from meterhouse.operators.reshape import least_rows
 from meterhouse.operators.running import after, before, through, with_running
@@ -53,6 +53,8 @@ def test_skew_join_gives_the_rows_of_a_plain_join(spark, how):
     left = frame(spark, "key string, x int", [("a", 1), ("a", 1), ("", 2), ("c", 3), (None, 4)])
     right = frame(spark, "key string, y int", [("a", 5), ("a", 6), (None, 7)])
     assert_same(skew_join(left, right, "key", how), left.join(right, "key", how))
+    if how == "left":
+        assert_same(with_children(left, right, "key"), left.join(right, "key", how))
 
 
 @pytest.mark.parametrize("width", [None, 1, 7, 1000])
