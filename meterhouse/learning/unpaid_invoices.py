@@ -55,9 +55,9 @@ def predict_invoice_risks(invoices: DataFrame, customers: DataFrame, warehouse:
     risks = warehouse.table(RISKS).replace(
         examples.where("is_recent").select("invoice_id", "customer_id", "period_start", risk, "unpaid")
     )
-    guesses = {"model": F.col("risk"), "baseline": training.agg(F.avg("known")).scalar()}
-    errors = risks.select(*(((guess - F.col("unpaid").cast("int")) ** 2).alias(name) for name, guess in guesses.items()))
-    mean_errors = errors.agg(*(F.avg(name).alias(name) for name in guesses))
+    guesses = risks.withColumns({"model": F.col("risk"), "baseline": training.agg(F.avg("known")).scalar()})
+    outcome = F.col("unpaid").cast("int")
+    mean_errors = guesses.agg(*(F.avg((F.col(name) - outcome) ** 2).alias(name) for name in ("model", "baseline")))
     report_score(warehouse, "unpaid_invoices", "mean squared error", mean_errors)
     return risks
 

@@ -1,13 +1,15 @@
 """Selecting, stacking and counting rows."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+Aggregate = Callable[[Column], Column]
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null in its rows."""
@@ -60,6 +62,11 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 
+def merge_totals(rows: DataFrame, keys: Sequence[str], merges: Mapping[str, Aggregate]) -> DataFrame:
+    """Combine partial totals into one row per key, each column by its own aggregate."""
+    return rows.groupBy(*keys).agg(*(merge(F.col(column)).alias(column) for column, merge in merges.items()))
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row with a column for each table that holds its number of rows."""
     counts = union_all(rows.agg(F.count("*").alias(name)) for name, rows in tables.items())

@@ -1,14 +1,12 @@
 """Running minima, maxima and sums over a key's rows, without sorting the whole key in one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.operators.reshape import union_all
-
-Aggregate = Callable[[Column], Column]
+from meterhouse.operators.reshape import Aggregate, union_all
 
 
 class Running(NamedTuple):

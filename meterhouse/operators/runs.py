@@ -15,7 +15,7 @@ _FOREVER = 2**62
 def equal_value_runs(
     points: DataFrame, keys: Sequence[str], time: str, value: str, min_points: int = 1, slice_seconds: int = HOUR
 ) -> DataFrame:
-    """The longest stretches of a key's consecutive points with one value.
+    """The longest stretches of a key's consecutive points with one value. No time or value may be null.
 
     Rows at one instant are one point with their highest value. Gives the keys, `run_start`,
     `run_end`, `point_count` and the value. Runs are found within slices of time, and only the first

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import period_number, shifted
 from meterhouse.operators.joins import skew_join
-from meterhouse.operators.reshape import union_all
+from meterhouse.operators.reshape import merge_totals, union_all
 
 
 def trailing_blocks(probes: DataFrame, time: str, seconds: int) -> DataFrame:
@@ -41,12 +41,6 @@ def trailing_totals(
     parts = {
         name: F.when(is_end, merge(name).over(head)).otherwise(merge(name).over(tail)) for name, merge in merges.items()
     }
-    return (
-        union_all([points, edges])
-        .withColumn("block", period_number("_at", seconds))
-        .withColumns(parts)
-        .where(F.col(time).isNotNull())
-        .groupBy(*keys, time)
-        .agg(*(merge(name).alias(name) for name, merge in merges.items()))
-        .fillna({"count": 0})
-    )
+    timeline = union_all([points, edges]).withColumn("block", period_number("_at", seconds))
+    halves = timeline.withColumns(parts).where(F.col(time).isNotNull())
+    return merge_totals(halves, [*keys, time], merges).fillna({"count": 0})

@@ -24,16 +24,20 @@ def customer_totals(
     Customers, properties and invoices have one row per id, and `homes` gives each device's customer.
     Every subject is reduced to one row per customer before they meet, so nothing is counted twice.
     """
-    per_device = readings.groupBy("device_id").agg(F.sum(value_of(POWER)).alias("kwh"), F.max("timestamp").alias("last"))
+    per_device = readings.groupBy("device_id").agg(
+        F.sum(value_of(POWER)).alias("kwh"), F.max("timestamp").alias("last")
+    )
+    owned = properties.groupBy("customer_id")
+    metered = homes.join(per_device, "device_id", "left").groupBy("customer_id")
+    alerted = skew_join(alerts, homes, "device_id").groupBy("customer_id")
+    billed = invoices.groupBy("customer_id")
     subjects = [
-        properties.groupBy("customer_id").agg(F.count("*").alias("property_count")),
-        homes.join(per_device, "device_id", "left")
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("device_count"), F.sum("kwh").alias("total_kwh"), F.max("last").alias("last_reading_at")),
-        skew_join(alerts, homes, "device_id")
-        .groupBy("customer_id")
-        .agg(F.count_distinct("alert_id").alias("alert_count")),
-        invoices.groupBy("customer_id").agg(F.count("*").alias("invoice_count"), F.sum("amount_due").alias("total_due")),
+        owned.agg(F.count("*").alias("property_count")),
+        metered.agg(
+            F.count("*").alias("device_count"), F.sum("kwh").alias("total_kwh"), F.max("last").alias("last_reading_at")
+        ),
+        alerted.agg(F.count_distinct("alert_id").alias("alert_count")),
+        billed.agg(F.count("*").alias("invoice_count"), F.sum("amount_due").alias("total_due")),
     ]
     overview = reduce(lambda wide, subject: wide.join(subject, "customer_id", "left"), subjects, customers)
     return overview.fillna(0, ["property_count", "device_count", "alert_count", "invoice_count"])

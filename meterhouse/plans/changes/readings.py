@@ -82,7 +82,7 @@ def catch_up_facts(warehouse: Warehouse, devices: DataFrame, rooms: DataFrame) -
 
 
 def merge_feed_readings(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Upsert new, late and corrected readings from the feed into the core table, and return it with each row's origin."""
+    """Upsert new, late and corrected readings from the feed into the core table, and give each row's origin."""
     fleet = open_fleet(spark, source, warehouse)
     readings = _stored_readings(fleet)
     merge_feed(spread(read_input(spark, source, "telemetry_feed")), fleet.warehouse)

@@ -24,7 +24,8 @@ def unusual_hours(energy: DataFrame, hours: int = 24, min_hours: int = 12, max_s
         "baseline_mean": F.avg("hour_kwh").over(earlier),
         "baseline_stddev": F.stddev_samp("hour_kwh").over(earlier),
     }
-    spread = F.when((F.col("baseline_hours") >= min_hours) & (F.col("baseline_stddev") > _FLAT), F.col("baseline_stddev"))
+    is_telling = (F.col("baseline_hours") >= min_hours) & (F.col("baseline_stddev") > _FLAT)
+    spread = F.when(is_telling, F.col("baseline_stddev"))
     return (
         energy.withColumn("_hour", period_number("event_hour", HOUR))
         .withColumns(baseline)

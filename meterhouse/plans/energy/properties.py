@@ -108,7 +108,8 @@ def most_intense(readings: DataFrame, homes: DataFrame, rooms: DataFrame, count:
     """
     per_device = measured(readings, POWER).groupBy("device_id").agg(F.sum("metric_value").alias("kwh"))
     energy = per_device.join(homes, "device_id").groupBy("property_id", "city").agg(F.sum("kwh").alias("total_kwh"))
-    areas = rooms.where("square_footage > 0").groupBy("property_id").agg(F.try_sum("square_footage").alias("floor_area"))
+    sized_rooms = rooms.where("square_footage > 0")
+    areas = sized_rooms.groupBy("property_id").agg(F.try_sum("square_footage").alias("floor_area"))
     # Spark applies the limit on the row number in each task first, so a large city isn't sorted in one.
     ranking = Window.partitionBy("city").orderBy(F.round("kwh_per_sqft", 9).desc(), "property_id")
     return (

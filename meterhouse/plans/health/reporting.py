@@ -55,7 +55,9 @@ def coverage(devices: DataFrame, readings: DataFrame, silent_after_seconds: int
         readings.groupBy("device_id", period_number("timestamp", HOUR).alias("hour"))
         .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
         .groupBy("device_id")
-        .agg(F.min("first").alias("first_seen"), F.max("last").alias("last_seen"), F.count("hour").alias("active_hours"))
+        .agg(
+            F.min("first").alias("first_seen"), F.max("last").alias("last_seen"), F.count("hour").alias("active_hours")
+        )
     )
     silence = elapsed("last_seen", activity.agg(F.max("last_seen")).scalar())
     reporting = F.when(F.col("last_seen").isNull(), "never").when(silence > silent_after_seconds, "silent")

@@ -118,6 +118,7 @@ def ingest_exports(
 
     Tables without an export keep their rows.
     """
-    stored = stage_tables(open_exports(spark, source, quoted_line_breaks=quoted_line_breaks), Warehouse(spark, warehouse))
+    exports = open_exports(spark, source, quoted_line_breaks=quoted_line_breaks)
+    stored = stage_tables(exports, Warehouse(spark, warehouse))
     counts = [(name, rows.count()) for name, rows in stored.items()]
     return literal_rows(spark, counts, "table_name string, row_count bigint")

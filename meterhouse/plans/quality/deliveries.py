@@ -32,7 +32,9 @@ def hourly_delays(messages: DataFrame, late_after_seconds: int = LATE_AFTER_SECO
     """Per hour of arrival, how many decoded messages are broken, early or late, with exact delay percentiles."""
     delay, is_readable = F.col("delay"), F.col("is_readable")
     arrivals = messages.select(
-        hour_start("received_at").alias("received_hour"), is_readable, elapsed("timestamp", "received_at").alias("delay")
+        hour_start("received_at").alias("received_hour"),
+        is_readable,
+        elapsed("timestamp", "received_at").alias("delay"),
     )
     counts = materialize(arrivals.groupBy(*arrivals.columns).agg(F.count("*").alias("messages")))
 

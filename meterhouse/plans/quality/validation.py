@@ -57,7 +57,8 @@ def verdicts(quarantine: DataFrame, tables: Sequence[str]) -> DataFrame:
 
 def store_validation(staged: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Replace `QUARANTINE` and `VERDICTS` for tables that have typed columns, and return the quarantine."""
-    quarantine = warehouse.table(QUARANTINE).replace(union_all(faulty_rows(rows, name) for name, rows in staged.items()))
+    faulty = union_all(faulty_rows(rows, table) for table, rows in staged.items())
+    quarantine = warehouse.table(QUARANTINE).replace(faulty)
     warehouse.table(VERDICTS).replace(verdicts(quarantine, list(staged)))
     return quarantine
 

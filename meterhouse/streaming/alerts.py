@@ -10,7 +10,7 @@ from meterhouse.model.cleaning import clean
 from meterhouse.model.fleet import open_fleet
 from meterhouse.model.readings import measured
 from meterhouse.operators.joins import skew_join
-from meterhouse.operators.reshape import having, union_all
+from meterhouse.operators.reshape import having, merge_totals, union_all
 from meterhouse.operators.trailing import trailing_blocks, trailing_totals
 from meterhouse.schemas import ALERTS, POWER, READINGS
 from meterhouse.sources.scratch import materialize
@@ -47,8 +47,8 @@ def start_alert_summary(staged: DataFrame, warehouse: Warehouse, every: str | No
             )
         )
         days.upsert(recounted, label)
-        totals = {"alert_count": F.sum, "open_count": F.sum, "oldest_open_at": F.min}
-        summary = days.read().groupBy("security_level").agg(*(merge(name).alias(name) for name, merge in totals.items()))
+        merges = {"alert_count": F.sum, "open_count": F.sum, "oldest_open_at": F.min}
+        summary = merge_totals(days.read(), ["security_level"], merges)
         warehouse.table(ALERT_SUMMARY).replace(summary)
 
     return start_stream(staged, warehouse, "alert_summary", update, every)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.model.cleaning import cleaned
 from meterhouse.operators.joins import skew_join
-from meterhouse.operators.running import Aggregate
+from meterhouse.operators.reshape import Aggregate, merge_totals
 from meterhouse.schemas import READINGS
 from meterhouse.sources.scratch import materialize, scratch_scope
 from meterhouse.sources.tables import Table, days_of
@@ -43,8 +43,7 @@ def accumulate(table: Table, totals: DataFrame, merges: Mapping[str, Aggregate],
         fresh = materialize(totals)
         stored = table.read(days_of(fresh, table.day_of))
         touched = skew_join(stored, fresh.select(*table.key), table.key, "left_semi", nulls_match=True)
-        merged = [merge(F.col(column)).alias(column) for column, merge in merges.items()]
-        totals = touched.unionByName(fresh).groupBy(*table.key).agg(*merged).select(*fresh.columns)
+        totals = merge_totals(touched.unionByName(fresh), table.key, merges).select(*fresh.columns)
     return table.upsert(totals, label)
 
 

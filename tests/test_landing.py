@@ -46,7 +46,7 @@ def read_plainly(file_name, content):
     if items is None:
         return None
     columns = COLUMNS[TABLE_OF[file_name]]
-    texts = [{name: "None" if item.get(name) is None else plain.json_text(item[name]) for name in columns} for item in items]
+    texts = [{name: str(plain.json_text(item.get(name))) for name in columns} for item in items]
     return {key for item in items for key in item}, texts
 
 

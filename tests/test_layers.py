@@ -65,9 +65,9 @@ def test_a_lenient_load_reports_faults_but_not_open_alerts(spark, warehouse, tmp
 
 
 def test_a_strict_load_stops_only_on_blocking_values(spark, warehouse, tmp_path):
-    junk_number = [reading("D1", "2026-01-01", value="junk")]
-    harmless = write_source(tmp_path / "harmless", stg_telemetry_readings=junk_number, stg_rooms=[room("R1")])
-    blocking = write_source(tmp_path / "blocking", stg_telemetry_readings=junk_number, stg_rooms=[room("R2", area="1.5")])
+    junk = [reading("D1", "2026-01-01", value="junk")]
+    harmless = write_source(tmp_path / "harmless", stg_telemetry_readings=junk, stg_rooms=[room("R1")])
+    blocking = write_source(tmp_path / "blocking", stg_telemetry_readings=junk, stg_rooms=[room("R2", area="1.5")])
     core.build_core(spark, harmless, warehouse.root.path, strict=True)
     with pytest.raises(RejectedDataError, match="stg_rooms"):
         core.build_core(spark, blocking, warehouse.root.path, strict=True)

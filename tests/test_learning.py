@@ -42,7 +42,8 @@ def test_the_forecast_beats_each_devices_mean(spark, warehouse, source):
     assert_same(result.drop("predicted_kwh"), expected.drop_columns("mean_kwh"))
 
     rows, known = result.toArrow().to_pandas(), expected.to_pandas()
-    error, baseline = (rows.predicted_kwh - rows.actual_kwh).abs().mean(), (known.mean_kwh - known.actual_kwh).abs().mean()
+    error = (rows.predicted_kwh - rows.actual_kwh).abs().mean()
+    baseline = (known.mean_kwh - known.actual_kwh).abs().mean()
     assert (rows.predicted_kwh >= 0).all()
     assert error <= 0.6 * baseline
     assert_rows(warehouse.read(SCORES).select("model", "baseline"), [(error, baseline)])

@@ -40,7 +40,8 @@ def draw():
 
 
 def random_points(draw, count, values=range(100)):
-    return [(draw.choice([*"aaab", None]), minute(draw.randrange(600)), float(draw.choice(values))) for _ in range(count)]
+    keys = draw.choices([*"aaab", None], k=count)
+    return [(key, minute(draw.randrange(600)), float(draw.choice(values))) for key in keys]
 
 
 def test_least_rows_sort_nulls_last_and_by_code_point(spark):
@@ -87,7 +88,8 @@ def test_running_aggregates_do_not_depend_on_slices(spark, draw, width):
 def test_asof_join_finds_the_latest_and_then_greatest_version(spark, draw):
     versions = [*random_points(draw, 12), ("a", minute(60), 1.0), ("a", minute(60), 2.0), ("a", minute(61), None)]
     probes = [(key, time) for key, time, _ in random_points(draw, 300) + versions] + [("c", minute(5))]
-    result = asof_join(frame(spark, "key string, time timestamp", probes), frame(spark, POINTS, versions), ["key"], "time")
+    asked = frame(spark, "key string, time timestamp", probes)
+    result = asof_join(asked, frame(spark, POINTS, versions), ["key"], "time")
 
     def latest(key, time):
         known = [row for row in versions if key and row[0] == key and row[1] <= time and row[2] is not None]
@@ -117,7 +119,8 @@ def test_periods_chain_through_long_touching_and_open_intervals(spark):
 
 @pytest.mark.parametrize("bucket_width", [0.1, 7, 1e9])
 def test_exact_percentiles(spark, draw, bucket_width):
-    groups = {key: [draw.randrange(-50, 50) / 2 for _ in range(size)] for key, size in [("a", 100), ("b", 1), (None, 7)]}
+    sizes = {"a": 100, "b": 1, None: 7}
+    groups = {key: [draw.randrange(-50, 50) / 2 for _ in range(size)] for key, size in sizes.items()}
     rows = [(key, value, values.count(value)) for key, values in groups.items() for value in set(values)]
     counts = frame(spark, "key string, value double, weight long", [*rows, ("a", None, 5)])
     percents = {"low": 1, "median": 50, "high": 90, "top": 100}
