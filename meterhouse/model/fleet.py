@@ -83,7 +83,10 @@ class Fleet:
 
 
 class StoredFleet(Fleet):
-    """The tables of a warehouse. Each is read from its own layer, and nothing is derived again."""
+    """The tables of a warehouse. Each is read from its own layer, and nothing is derived again.
+
+    `unique` and `homes` choose by staged text, so they don't show changes that were merged into core.
+    """
 
     def __init__(self, spark: SparkSession, source: str, warehouse: str | None = None):
         super().__init__(spark, source, warehouse or source)

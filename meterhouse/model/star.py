@@ -12,6 +12,7 @@ from meterhouse.functions.reuse import built_once
 from meterhouse.model.readings import value_of
 from meterhouse.operators.joins import skew_join
 from meterhouse.schemas import MOTION, POWER, TEMPERATURE
+from meterhouse.sources.scratch import materialize
 
 # How the `device_hour_totals` of separate sets of readings add up.
 TOTAL_MERGES = {
@@ -69,7 +70,8 @@ def device_placements(devices: DataFrame, rooms: DataFrame) -> DataFrame:
 
 def readings_in_rooms(readings: DataFrame, devices: DataFrame, rooms: DataFrame) -> DataFrame:
     """Each reading with the `room_id` of its device. Readings of unknown devices or rooms drop out."""
-    placed = devices.select("device_id", "room_id").join(rooms.select("room_id"), "room_id")
+    # The planner overrates the size of a join. Given the true one, it spares the readings a shuffle if it can.
+    placed = materialize(devices.select("device_id", "room_id").join(rooms.select("room_id"), "room_id"))
     return skew_join(readings, placed, "device_id").select(
         "reading_id", "device_id", "room_id", "timestamp", "metric_type", "metric_value", "unit_of_measure"
     )

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import HOUR, hour_start, period_number
+from meterhouse.functions.clock import hour_start, period_number
 from meterhouse.operators.joins import skew_join
 from meterhouse.operators.reshape import union_all
-from meterhouse.operators.running import through, with_running
+from meterhouse.operators.running import SLICE_SECONDS, through, with_running
 
 
 def asof_join(
-    probes: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, slice_seconds: int = HOUR
+    probes: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, slice_seconds: int = SLICE_SECONDS
 ) -> DataFrame:
     """Give each probe the latest version of its key at or before its `time`, however old.
 

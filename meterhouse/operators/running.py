@@ -6,8 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterhouse.functions.clock import MINUTE
 from meterhouse.operators.reshape import Aggregate, union_all
 
+# The usual length of a slice of time. It cuts even an hour's flood from one key into many tasks,
+# while a year of that key still has only half a million summaries.
+SLICE_SECONDS = MINUTE
+
 
 class Running(NamedTuple):
     """`F.min`, `F.max` or `F.sum` of a value over the rows on one side of each row."""

@@ -5,15 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import HOUR, MICROS_PER_SECOND, period_number
-from meterhouse.operators.running import before, through, with_running
+from meterhouse.functions.clock import MICROS_PER_SECOND, period_number
+from meterhouse.operators.running import SLICE_SECONDS, before, through, with_running
 
 # Later than any instant, in microseconds, with room left to add a gap.
 _FOREVER = 2**62
 
 
 def equal_value_runs(
-    points: DataFrame, keys: Sequence[str], time: str, value: str, min_points: int = 1, slice_seconds: int = HOUR
+    points: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    min_points: int = 1,
+    slice_seconds: int = SLICE_SECONDS,
 ) -> DataFrame:
     """The longest stretches of a key's consecutive points with one value. No time or value may be null.
 
@@ -66,7 +71,7 @@ def with_period_start(
     start: str,
     end: str,
     gap_seconds: int = 0,
-    slice_seconds: int | None = HOUR,
+    slice_seconds: int | None = SLICE_SECONDS,
 ) -> DataFrame:
     """Add `period_start`, shared by a key's intervals that are chained by gaps of at most `gap_seconds`.
 

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import HOUR, hour_start, period_number
+from meterhouse.functions.clock import hour_start, period_number
 from meterhouse.model.cleaning import clean
 from meterhouse.model.fleet import open_fleet
 from meterhouse.model.readings import climate_measures, climate_totals, summed_climate_totals, timed
 from meterhouse.operators.asof import asof_join, with_moment
 from meterhouse.operators.reshape import latest_rows, union_all
-from meterhouse.operators.running import after, before, through, with_running
+from meterhouse.operators.running import SLICE_SECONDS, after, before, through, with_running
 from meterhouse.operators.upserts import winning_changes, with_null_columns
 from meterhouse.schemas import COLUMNS, READINGS
 from meterhouse.sources.inputs import read_input
@@ -43,7 +43,7 @@ def device_versions(devices: DataFrame, changes: DataFrame) -> DataFrame:
     time, state = F.col("changed_at"), F.col("state")
     edits = _deciding(changes).select("device_id", time, F.when(~_is_delete(), F.struct(*TRACKED)).alias("state"))
     events = union_all([edits, devices.select("device_id", F.struct(*TRACKED).alias("state"))])
-    per_device = (["device_id"], ["changed_at"], period_number(time, HOUR))
+    per_device = (["device_id"], ["changed_at"], period_number(time, SLICE_SECONDS))
 
     compared = with_running(events, *per_device, previous=before(F.max, F.struct(time, state)))
     turns = materialize(compared.where(~state.eqNullSafe(F.col("previous.state"))).drop("previous"))

@@ -50,7 +50,7 @@ def hourly_delays(messages: DataFrame, late_after_seconds: int = LATE_AFTER_SECO
         F.max(delay).alias("max_delay_s"),
     )
     percents = {"median_delay_s": 50, "p99_delay_s": 99}
-    percentiles = exact_percentiles(counts, ["received_hour"], "delay", "messages", percents, bucket_width=10)
+    percentiles = exact_percentiles(counts, ["received_hour"], "delay", "messages", percents, bucket_width=1)
     return totals.join(percentiles, "received_hour", "left").select(*totals.columns[:-1], *percents, "max_delay_s")
 
 

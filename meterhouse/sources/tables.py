@@ -98,8 +98,8 @@ class Table:
     ) -> DataFrame:
         """Let each row supersede all stored rows with its key, and return the new rows as stored.
 
-        Stored rows given as `instead_of` are deleted unless a new row has their key. Only the
-        changes are written, so the cost follows them and not the size of the table.
+        The new rows must have different keys. Stored rows given as `instead_of` are deleted unless a
+        new row has their key. Only the changes are written, so the cost doesn't follow the table's size.
         """
         if not self.key:
             raise ValueError(f"{self.folder.path} has no key to upsert by")
@@ -116,10 +116,7 @@ class Table:
         writes = self.live_writes()
         upserts = [write for write in writes if write.kind == "upsert"]
         base = [write for write in writes if write.kind != "upsert"]
-        rows = self._scan(upserts or base)
-        if upserts:
-            # A row can move to another day unless its time is part of its key.
-            rows = self._overlay(rows.where(days) if self.day_of in self.key else rows, len(upserts), base)
+        rows = self._overlay(base, upserts, days) if upserts else self._scan(base)
         rows = rows.where(days).drop(_VERSION, _DAY)
         return rows if with_deleted else _undeleted(rows)
 
@@ -143,8 +140,12 @@ class Table:
         unneeded = sorted(set(self._versions()) - needed)
         return [self.path_of(version) for version in unneeded if version < live[-1].version]
 
-    def _overlay(self, changes: DataFrame, upsert_count: int, base: Sequence[Write]) -> DataFrame:
-        latest = self._first_per_key(changes, F.desc(_VERSION)) if upsert_count > 1 else changes
+    def _overlay(self, base: Sequence[Write], upserts: Sequence[Write], days: Column) -> DataFrame:
+        changes = self._scan(upserts)
+        # Changes of other days can supersede rows of the wanted ones, unless the time is part of the key.
+        if self.day_of in self.key:
+            changes = changes.where(days)
+        latest = self._first_per_key(changes, F.desc(_VERSION)) if len(upserts) > 1 else changes
         if not base:
             return latest
         untouched = skew_join(self._scan(base), changes.select(*self.key), self.key, "left_anti", nulls_match=True)

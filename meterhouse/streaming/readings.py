@@ -39,6 +39,7 @@ def start_hourly_facts(
     """Upsert into `LIVE_FACTS` the hours that each batch touches, however old they are.
 
     Unrounded totals are stored beside the facts, so that rounding never compounds over batches.
+    Devices and rooms are taken to stand still for the life of the table.
     """
     placements = star.device_placements(devices, rooms)
     totals = warehouse.table("live.device_hour_totals", ["device_id", "event_hour"], "event_hour")

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
     """A session in a zone with a half-hour offset and summer time, on which no result may depend."""
     settings = {
         "spark.driver.memory": "6g",
+        # The tests spend their time planning tiny queries, which never repays the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
