@@ -62,13 +62,16 @@ def with_running(
     sliced, slices = rows.withColumn("_slice", slice_of), ["_slice", *keys]
     carries = {name: f"_carry_{name}" for name in columns}
     totals = sliced.groupBy(*slices).agg(
-        *(running.aggregate(running.value).alias(name) for name, running in columns.items())
+        (F.count("*") > 0).alias("_is_summary"),
+        *(running.aggregate(running.value).alias(name) for name, running in columns.items()),
     )
+    # A key's summaries are few and meet in one task. Without keys, the flag serves as the only key.
+    series = [*keys, "_is_summary"]
     from_other_slices = totals.select(
-        *slices,
-        F.lit(True).alias("_is_summary"),
+        "_slice",
+        *series,
         *(
-            running._replace(value=F.col(name), inclusive=False).over(keys, ["_slice"]).alias(carries[name])
+            running._replace(value=F.col(name), inclusive=False).over(series, ["_slice"]).alias(carries[name])
             for name, running in columns.items()
         ),
     )

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.errors import MissingInputError, WarehouseError
 from meterhouse.model.fleet import StoredFleet, open_fleet
 from meterhouse.operators.reshape import union_all
 from meterhouse.parallel import run_together
@@ -41,9 +42,9 @@ def run_layers(
     if not set(layers) <= set(LAYERS):
         raise ValueError(f"the layers are {', '.join(LAYERS)}")
     if "staging" in layers and source is None:
-        raise ValueError("the staging layer needs a source")
+        raise MissingInputError("the staging layer needs a source")
     if run_id and not re.fullmatch(r"\w[\w.-]*", run_id):
-        raise ValueError("a run id consists of letters, digits, dots, hyphens and underscores")
+        raise WarehouseError("a run id consists of letters, digits, dots, hyphens and underscores")
 
     spark = warehouse.spark
     stored = StoredFleet(spark, warehouse.root.path)

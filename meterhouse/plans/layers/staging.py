@@ -34,8 +34,8 @@ def load_staging(
     """
     counted = landing.parse_files(files, tables).drop("header").withColumn("row_count", F.array_size("records"))
     parsed = materialize(counted, partition_by="table_name")
-    unreadable = dict(parsed.groupBy("table_name").agg(F.count("problem")).collect())
-    refused = sum(unreadable.values())
+    refused_per_table = dict(parsed.groupBy("table_name").agg(F.count("problem")).collect())
+    refused = sum(refused_per_table.values())
 
     write_log = partial(warehouse.table(DELIVERY_LOG).replace, _delivery_log(files, parsed, tables))
     if refused and strict:
@@ -49,7 +49,11 @@ def load_staging(
         warehouse.staged(table).replace(records.select(*landing.named_fields(table)))
 
     warehouse.create_layer("staging")
-    due = [table for table in tables if staged_name(table) in unreadable or not warehouse.staged(table).exists()]
+    delivered = [table for table in tables if staged_name(table) in refused_per_table]
+    due = [table for table in tables if table in delivered or not warehouse.staged(table).exists()]
+    for table in tables:
+        if table not in due:
+            log.warning("no %s was delivered, so %s keeps its rows", landing.MANIFEST[table], staged_name(table))
     run_together(warehouse.spark, [write_log, *(partial(stage, table) for table in due)])
     return parsed
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.model.alerts import is_unresolved
@@ -49,9 +49,11 @@ def assets_per_postcode(properties: DataFrame, rooms: DataFrame, devices: DataFr
 
 def busiest_postcodes(postcodes: DataFrame, count: int = TOP_POSTCODES) -> DataFrame:
     """The rows of `assets_per_postcode` with most devices, in order and with their `position`."""
-    order = [F.desc("device_count"), F.asc_nulls_last("postal_code")]
-    top = postcodes.orderBy(*order).limit(count)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    ranking = _ranking("device_count", "postal_code")
+    top = postcodes.withColumns(ranking).orderBy(*ranking).limit(count)
+    in_order = top.agg(F.sort_array(F.collect_list(F.struct(*ranking, *postcodes.columns))).alias("rows"))
+    places = in_order.select(F.posexplode("rows").alias("place", "row"))
+    return places.select((F.col("place") + 1).alias("position"), "row.*").drop(*ranking)
 
 
 def alerts_per_level(alerts: DataFrame) -> DataFrame:
@@ -63,9 +65,9 @@ def alerts_per_level(alerts: DataFrame) -> DataFrame:
 
 def ranked_levels(levels: DataFrame) -> DataFrame:
     """The rows of `alerts_per_level` from the most to the least frequent, with their `position`."""
-    keyed = levels.withColumns({"_rarity": -F.col("alert_count"), "_unnamed": F.col("security_level").isNull()})
-    order = ["_rarity", "_unnamed", "security_level"]
-    ranked = with_running(keyed, [], order, F.col("_rarity"), position=through(F.sum, F.lit(1)))
+    ranking = _ranking("alert_count", "security_level")
+    keyed = levels.withColumns(ranking)
+    ranked = with_running(keyed, [], list(ranking), F.col("_rarity"), position=through(F.sum, F.lit(1)))
     return ranked.select(F.col("position").cast("int"), *levels.columns).orderBy("position")
 
 
@@ -130,6 +132,11 @@ def alerts_by_volume(spark: SparkSession, source: str) -> DataFrame:
     return ranked_levels(alert_summary(spark, source))
 
 
+def _ranking(count: str, label: str) -> dict[str, Column]:
+    """Columns that sort the highest count first, and then by label with null last."""
+    return {"_rarity": -F.col(count), "_unnamed": F.col(label).isNull(), "_label": F.col(label)}
+
+
 def _inventory(fleet: Fleet) -> DataFrame:
     return row_counts({label: fleet.core(table) for label, table in INVENTORY.items()})
 

@@ -41,4 +41,5 @@ def test_jobs_are_listed_with_what_they_do(run):
 
 def test_failures_give_a_message_and_an_exit_status(run, tmp_path):
     assert "is missing" in run("refresh", tmp_path, "--source", tmp_path / "nowhere", status=1)
+    assert "needs a source" in run("refresh", tmp_path, status=1)
     assert "takes no --strict" in run("run", "hourly_trend", tmp_path, "--strict", status=1)
