@@ -12,13 +12,11 @@ WHITESPACE = (
 )
 
 
-def strip(text: Column, usual: Sequence[str] = ()) -> Column:
-    """Remove white space of any kind from both ends.
-
-    `usual` lists unpadded values that fill most of the column, which then skip the work.
-    """
-    stripped = F.btrim(text, F.lit(WHITESPACE))
-    return F.when(text.isin(*usual), text).otherwise(stripped) if usual else stripped
+def strip(text: Column) -> Column:
+    """Remove white space of any kind from both ends."""
+    # Trimming by a long list is slow, and needless when both ends are visible ASCII characters.
+    is_bare = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
 def strip_lower(text: Column) -> Column:

@@ -5,14 +5,13 @@ Cleaning keeps every row and needs no shuffle. Columns without a rule pass throu
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions import parsing, text
 from meterhouse.functions.reuse import built_once
-from meterhouse.schemas import ALERTS, MOTION, POWER, READINGS, TEMPERATURE
+from meterhouse.schemas import ALERTS, READINGS
 
 # What the alert log holds in resolved_at while an alert is open.
 UNRESOLVED_MARKERS = ("None", "")
@@ -66,7 +65,7 @@ RULES = {
     },
     READINGS: {
         "timestamp": _INSTANT,
-        "metric_type": Rule(partial(text.strip, usual=(POWER, TEMPERATURE, MOTION))),
+        "metric_type": Rule(text.strip),
         "metric_value": _NUMBER,
     },
     ALERTS: {"timestamp": _INSTANT, "resolved_at": replace(_INSTANT, null_markers=UNRESOLVED_MARKERS)},

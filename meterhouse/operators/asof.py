@@ -2,17 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import hour_start, period_number
+from meterhouse.functions.clock import MINUTE, hour_start, period_number, period_start
 from meterhouse.operators.joins import skew_join
 from meterhouse.operators.reshape import union_all
 from meterhouse.operators.running import SLICE_SECONDS, through, with_running
+from meterhouse.sources.scratch import materialize
+
+# A key with more rows than this is sorted in slices of time.
+HOT_KEY_ROWS = 20_000
 
 
 def asof_join(
-    probes: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, slice_seconds: int = SLICE_SECONDS
+    probes: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """Give each probe the latest version of its key at or before its `time`, however old.
 
@@ -20,8 +24,8 @@ def asof_join(
     on its own, skipping nulls; to keep several fields together, pack them into a struct. Of values
     at one instant the greatest wins. Null keys match nothing, and every probe stays.
 
-    The sides are merged into one timeline, so no pairs are formed, and a task sorts only one slice
-    of time of a key.
+    The sides are merged into one timeline, so no pairs are formed, and hot keys are cut into
+    slices. Both are read more than once, so costly ones should be materialized first.
     """
     values = [column for column in versions.columns if column not in (*keys, time)]
     timeline = union_all(
@@ -30,20 +34,37 @@ def asof_join(
             versions.dropna(subset=[*keys, time]).withColumn("_is_probe", F.lit(False)),
         ]
     )
+    sizes = timeline.groupBy(*keys).agg((F.count("*") > hot_key_rows).alias("_is_hot"))
+    marked = skew_join(timeline, materialize(sizes.where("_is_hot")), keys, "left", nulls_match=True)
+    slice_of = F.when(F.col("_is_hot"), period_number(time, SLICE_SECONDS))
     latest = {
         f"_latest_{value}": through(F.max, F.when(F.col(value).isNotNull(), F.struct(time, value))) for value in values
     }
-    found = with_running(timeline, keys, [time, "_is_probe"], period_number(time, slice_seconds), **latest)
+    found = with_running(marked, keys, [time, "_is_probe"], slice_of, **latest)
     return found.where("_is_probe").select(*probes.columns, *(f"_latest_{value}.{value}" for value in values))
 
 
-def with_moment(rows: DataFrame, time: str, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add a `moment` by which the rows can be grouped before they are compared with the events' `moment`s.
+def eventful_hours(events: DataFrame, time: str, keys: Sequence[str] = ()) -> DataFrame:
+    """For `with_moment`: the hours in which each key has events, with one bit for each eventful minute."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _minute_of_hour(time))
+    return events.groupBy(*keys, hour_start(time).alias("_hour")).agg(F.bit_or(bit).alias("_minutes"))
+
+
+def with_moment(rows: DataFrame, time: str, eventful: DataFrame) -> DataFrame:
+    """Add a `moment` by which the rows can be grouped before they are compared with some events.
 
-    It is the row's own `time` in hours in which its key has an event, and otherwise the start of
-    its hour: all rows of such an hour lie on the same side of every event.
+    It is the start of the row's hour, or else of its minute, if the key has no event in that
+    period: all its rows then lie on the same side of every event. Otherwise it is the row's `time`.
     """
-    eventful = events.select(*keys, hour_start("moment").alias("_hour"), F.lit(True).alias("_eventful")).distinct()
-    marked = skew_join(rows.withColumn("_hour", hour_start(time)), eventful, [*keys, "_hour"], "left")
-    moment = F.when(F.col("_eventful"), F.col(time)).otherwise(F.col("_hour"))
-    return marked.withColumn("moment", moment).drop("_hour", "_eventful")
+    hour_keys = eventful.drop("_minutes").columns
+    marked = skew_join(rows.withColumn("_hour", hour_start(time)), eventful, hour_keys, "left")
+    moment = (
+        F.when(F.col("_minutes").isNull(), F.col("_hour"))
+        .when(F.getbit("_minutes", _minute_of_hour(time)) == 0, period_start(time, MINUTE))
+        .otherwise(F.col(time))
+    )
+    return marked.withColumn("moment", moment).drop("_hour", "_minutes")
+
+
+def _minute_of_hour(time: str) -> Column:
+    return F.pmod(period_number(time, MINUTE), F.lit(60)).cast("int")

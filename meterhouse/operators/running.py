@@ -52,8 +52,8 @@ def with_running(
 
     `slice_of` must never decrease along the order, like the hour of a time. Each slice of a key is
     sorted on its own, and learns about the others from a summary with one row per slice. The rows
-    are read twice for that, so costly ones should be materialized first. Pass None where the
-    calendar bounds the rows of a key, and a plain window does.
+    are read twice for that, so costly ones should be materialized first. A key whose slice is
+    null throughout is sorted whole; pass None where the calendar bounds the rows of every key.
     """
     if slice_of is None:
         return rows.withColumns({name: running.over(keys, order) for name, running in columns.items()})
@@ -61,7 +61,8 @@ def with_running(
     # The slice leads because sorting is fastest when the first column differs, and ids share a prefix.
     sliced, slices = rows.withColumn("_slice", slice_of), ["_slice", *keys]
     carries = {name: f"_carry_{name}" for name in columns}
-    totals = sliced.groupBy(*slices).agg(
+    totals = sliced.dropna(subset="_slice").groupBy(*slices)
+    totals = totals.agg(
         (F.count("*") > 0).alias("_is_summary"),
         *(running.aggregate(running.value).alias(name) for name, running in columns.items()),
     )

@@ -7,7 +7,7 @@ from meterhouse.functions.clock import hour_start, utc_day, utc_instant
 from meterhouse.functions.postcodes import compact_postcode
 from meterhouse.model.fleet import open_fleet
 from meterhouse.model.readings import measured
-from meterhouse.operators.asof import asof_join, with_moment
+from meterhouse.operators.asof import asof_join, eventful_hours, with_moment
 from meterhouse.operators.joins import skew_join
 from meterhouse.schemas import POWER, READINGS
 from meterhouse.sources.scratch import materialize
@@ -30,9 +30,9 @@ def daily_costs(readings: DataFrame, homes: DataFrame, tariffs: DataFrame) -> Da
     priced, except in hours in the middle of which some tariff begins.
     """
     rates = materialize(tariff_rates(tariffs))
-    mid_hour = rates.where(F.col("moment") != hour_start("moment")).select(hour_start("moment").alias("moment"))
+    mid_hour = materialize(eventful_hours(rates.where(F.col("moment") != hour_start("moment")), "moment"))
     usage = (
-        with_moment(measured(readings, POWER), "timestamp", materialize(mid_hour.distinct()), keys=[])
+        with_moment(measured(readings, POWER), "timestamp", mid_hour)
         .groupBy("device_id", "moment")
         .agg(F.sum("metric_value").alias("kwh"))
     )

@@ -7,7 +7,7 @@ from meterhouse.functions.clock import hour_start, period_number
 from meterhouse.model.cleaning import clean
 from meterhouse.model.fleet import open_fleet
 from meterhouse.model.readings import climate_measures, climate_totals, summed_climate_totals, timed
-from meterhouse.operators.asof import asof_join, with_moment
+from meterhouse.operators.asof import asof_join, eventful_hours, with_moment
 from meterhouse.operators.reshape import latest_rows, union_all
 from meterhouse.operators.running import SLICE_SECONDS, after, before, through, with_running
 from meterhouse.operators.upserts import winning_changes, with_null_columns
@@ -43,7 +43,7 @@ def device_versions(devices: DataFrame, changes: DataFrame) -> DataFrame:
     time, state = F.col("changed_at"), F.col("state")
     edits = _deciding(changes).select("device_id", time, F.when(~_is_delete(), F.struct(*TRACKED)).alias("state"))
     events = union_all([edits, devices.select("device_id", F.struct(*TRACKED).alias("state"))])
-    per_device = (["device_id"], ["changed_at"], period_number(time, SLICE_SECONDS))
+    per_device = (["device_id"], ["changed_at"], F.coalesce(period_number(time, SLICE_SECONDS), F.lit(_EVER)))
 
     compared = with_running(events, *per_device, previous=before(F.max, F.struct(time, state)))
     turns = materialize(compared.where(~state.eqNullSafe(F.col("previous.state"))).drop("previous"))
@@ -62,8 +62,8 @@ def room_hours(readings: DataFrame, devices: DataFrame, changes: DataFrame) -> D
     first_places = devices.select(
         "device_id", F.timestamp_seconds(F.lit(_EVER)).alias("moment"), F.struct("room_id").alias("place")
     )
-    edits = changes.withColumnRenamed("changed_at", "moment")
-    totals = with_moment(timed(readings), "timestamp", edits, ["device_id"]).groupBy("device_id", "moment")
+    edited = eventful_hours(changes, "changed_at", ["device_id"])
+    totals = with_moment(timed(readings), "timestamp", edited).groupBy("device_id", "moment")
     placed = asof_join(materialize(totals.agg(*climate_totals())), moves.union(first_places), ["device_id"], "moment")
     return (
         placed.where(F.col("place.room_id").isNotNull())

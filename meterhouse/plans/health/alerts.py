@@ -7,7 +7,7 @@ from meterhouse.functions.clock import HOUR, MINUTE, elapsed, period_number
 from meterhouse.model.alerts import distinct_alerts, is_unresolved
 from meterhouse.model.fleet import open_fleet
 from meterhouse.model.readings import measured
-from meterhouse.operators.asof import asof_join, with_moment
+from meterhouse.operators.asof import asof_join, eventful_hours, with_moment
 from meterhouse.operators.joins import skew_join
 from meterhouse.operators.quantiles import exact_percentiles
 from meterhouse.operators.reshape import having
@@ -84,9 +84,10 @@ def with_last_readings(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     raised = having(alerts, "timestamp").select("alert_id", "device_id", F.col("timestamp").alias("moment"))
     raised = materialize(raised.distinct())
     reading = F.struct(F.col("timestamp").alias("at"), F.col("metric_value").alias("value"))
-    # Of an hour without alerts, only its last reading can matter.
+    alerted = eventful_hours(raised, "moment", ["device_id"])
+    # Of an hour or minute without alerts, only its last reading can matter.
     candidates = (
-        with_moment(measured(readings, *metrics.values()), "timestamp", raised, ["device_id"])
+        with_moment(measured(readings, *metrics.values()), "timestamp", alerted)
         .groupBy("moment", "device_id")
         .agg(*(F.max(F.when(F.col("metric_type") == metric, reading)).alias(name) for name, metric in metrics.items()))
     )

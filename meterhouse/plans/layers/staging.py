@@ -27,13 +27,14 @@ DELIVERY_LOG = "quality.delivered_files"
 def load_staging(
     files: DataFrame, warehouse: Warehouse, tables: Sequence[str] = tuple(COLUMNS), *, strict: bool = False
 ) -> DataFrame:
-    """Replace staging tables by the records of the readable files, and return the parsed files.
+    """Replace staging tables by the records of the readable files, and return those records.
 
     A table none of whose files is present keeps its old rows. With `strict`, an unreadable file
     stops the load before any table is replaced. Either way, `DELIVERY_LOG` has the reasons.
     """
     counted = landing.parse_files(files, tables).drop("header").withColumn("row_count", F.array_size("records"))
-    parsed = materialize(counted, partition_by="table_name")
+    exploded = materialize(landing.explode_records(counted), partition_by="table_name")
+    parsed, records = exploded.where("record_no IS NULL OR record_no = 1"), exploded.dropna(subset="record_no")
     refused_per_table = dict(parsed.groupBy("table_name").agg(F.count("problem")).collect())
     refused = sum(refused_per_table.values())
 
@@ -45,8 +46,8 @@ def load_staging(
         log.warning("skipped %d unreadable files; %s has the reasons", refused, DELIVERY_LOG)
 
     def stage(table: str) -> None:
-        records = landing.explode_records(parsed.where(F.col("table_name") == staged_name(table)))
-        warehouse.staged(table).replace(records.select(*landing.named_fields(table)))
+        own_records = records.where(F.col("table_name") == staged_name(table))
+        warehouse.staged(table).replace(own_records.select(*landing.named_fields(table)))
 
     warehouse.create_layer("staging")
     delivered = [table for table in tables if staged_name(table) in refused_per_table]
@@ -55,7 +56,7 @@ def load_staging(
         if table not in due:
             log.warning("no %s was delivered, so %s keeps its rows", landing.MANIFEST[table], staged_name(table))
     run_together(warehouse.spark, [write_log, *(partial(stage, table) for table in due)])
-    return parsed
+    return records
 
 
 def _delivery_log(files: DataFrame, parsed: DataFrame, tables: Sequence[str]) -> DataFrame:
@@ -81,7 +82,7 @@ def stage_tables(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[
 
 def csv_fields(files: DataFrame) -> DataFrame:
     """One row per readable CSV file, record and column of the file's own header."""
-    records = landing.explode_records(landing.parse_csv_files(files), "file_id", "table_name", "header")
+    records = landing.explode_records(landing.parse_csv_files(files)).dropna(subset="record_no")
     fields = F.inline(F.arrays_zip("header", "fields")).alias("column_name", "field_value")
     return records.select("file_id", "table_name", "record_no", fields)
 
@@ -105,8 +106,8 @@ def stage_csv_records(spark: SparkSession, source: str) -> DataFrame:
 
 def stage_json_readings(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Replace the staged readings by those of the delivered JSON arrays, and list them by file and position."""
-    parsed = load_staging(landing.open_delivery(spark, source), Warehouse(spark, warehouse), [READINGS])
-    return landing.explode_records(parsed, "file_id").select("file_id", "record_no", *landing.named_fields(READINGS))
+    records = load_staging(landing.open_delivery(spark, source), Warehouse(spark, warehouse), [READINGS])
+    return records.select("file_id", "record_no", *landing.named_fields(READINGS))
 
 
 def import_staging(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

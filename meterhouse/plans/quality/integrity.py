@@ -1,5 +1,7 @@
 """Keys and the links between tables, which nothing upstream enforces."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from meterhouse.model.cleaning import clean
 from meterhouse.model.fleet import open_fleet
 from meterhouse.operators.joins import skew_join
 from meterhouse.operators.reshape import union_all
+from meterhouse.parallel import run_together
 from meterhouse.schemas import ALERTS, COLUMNS, READINGS, staged_name
 from meterhouse.sources.scratch import materialize
 
@@ -33,11 +36,18 @@ def orphans(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame) -> DataFrame:
-    """The values of the first column that are null or repeated, and whether their rows agree."""
+    """The values of the first column that are null or repeated, and whether their rows agree.
+
+    Hashes of the keys are counted first, so that whole rows are compared only for the few suspects.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(rows.columns[0]))
+    counts = hashed.groupBy("_hash").agg(F.count("*").alias("total"), F.count(rows.columns[0]).alias("keyed"))
+    suspects = materialize(counts.where("total > 1 OR keyed = 0").select("_hash"))
     key, versions = F.col("key_value"), F.col("version_count")
     problem = F.when(key.isNull(), "null_key").when(versions == 1, "copies").otherwise("conflict")
     return (
-        rows.groupBy(*rows.columns)
+        skew_join(hashed, suspects, "_hash", "left_semi")
+        .groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(F.col(rows.columns[0]).alias("key_value"))
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("version_count"))
@@ -79,10 +89,11 @@ def audit_orphans(spark: SparkSession, source: str) -> DataFrame:
 def audit_repeated_keys(spark: SparkSession, source: str) -> DataFrame:
     """Missing and repeated keys in all staged tables, with plain copies told from conflicting versions."""
     fleet = open_fleet(spark, source)
-    return union_all(
-        repeated_keys(fleet.staged(table)).select(F.lit(staged_name(table)).alias("table_name"), "*")
-        for table in COLUMNS
-    )
+
+    def audit(table: str) -> DataFrame:
+        return repeated_keys(fleet.staged(table)).select(F.lit(staged_name(table)).alias("table_name"), "*")
+
+    return union_all(run_together(spark, [partial(audit, table) for table in COLUMNS]))
 
 
 def reconcile_readings(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

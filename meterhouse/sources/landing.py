@@ -95,11 +95,13 @@ def parse_files(files: DataFrame, tables: Collection[str] = tuple(MANIFEST)) ->
     return union_all(parsed)
 
 
-def explode_records(parsed: DataFrame, *kept: str) -> DataFrame:
-    """One row per record of the parsed files: the kept columns, `record_no` from 1, and `fields`."""
-    # An inner explode would add a filter on the records, and with it a second parse of each file.
-    records = parsed.select(*kept, F.posexplode_outer("records").alias("place", "fields")).where("place IS NOT NULL")
-    return records.select(*kept, (F.col("place") + 1).cast("long").alias("record_no"), "fields")
+def explode_records(parsed: DataFrame) -> DataFrame:
+    """One row per record of the parsed files, with its `record_no` from 1 and its `fields`.
+
+    A file without records keeps one row, in which both are null.
+    """
+    records = parsed.select("*", F.posexplode_outer("records").alias("record_no", "fields")).drop("records")
+    return records.withColumn("record_no", (F.col("record_no") + 1).cast("long"))
 
 
 def named_fields(table: str) -> list[Column]:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from meterhouse.operators import timeseries
-from meterhouse.operators.asof import asof_join
+from meterhouse.operators.asof import asof_join, eventful_hours, with_moment
 from meterhouse.operators.components import least_connected
 from meterhouse.operators.joins import skew_join, with_children
 from meterhouse.operators.quantiles import exact_percentiles
@@ -85,11 +85,12 @@ def test_running_aggregates_do_not_depend_on_slices(spark, draw, width):
     )
 
 
-def test_asof_join_finds_the_latest_and_then_greatest_version(spark, draw):
+@pytest.mark.parametrize("hot_key_rows", [0, 100, 10_000])
+def test_asof_join_finds_the_latest_and_then_greatest_version(spark, draw, hot_key_rows):
     versions = [*random_points(draw, 12), ("a", minute(60), 1.0), ("a", minute(60), 2.0), ("a", minute(61), None)]
     probes = [(key, time) for key, time, _ in random_points(draw, 300) + versions] + [("c", minute(5))]
     asked = frame(spark, "key string, time timestamp", probes)
-    result = asof_join(asked, frame(spark, POINTS, versions), ["key"], "time")
+    result = asof_join(asked, frame(spark, POINTS, versions), ["key"], "time", hot_key_rows)
 
     def latest(key, time):
         known = [row for row in versions if key and row[0] == key and row[1] <= time and row[2] is not None]
@@ -98,6 +99,14 @@ def test_asof_join_finds_the_latest_and_then_greatest_version(spark, draw):
     assert_rows(result, [(*probe, latest(*probe)) for probe in probes])
 
 
+def test_moments_are_as_coarse_as_the_events_allow(spark):
+    events = frame(spark, POINTS, [("a", minute(59.5), None), ("a", minute(0), None)])
+    moments = [("a", 59.25, 59.25), ("a", 27.5, 27), ("a", 0.5, 0.5), ("a", 119.5, 60), ("b", 59.75, 0)]
+    expected = [(key, minute(time), minute(moment)) for key, time, moment in moments]
+    rows = frame(spark, "key string, time timestamp", [row[:2] for row in expected])
+    assert_rows(with_moment(rows, "time", eventful_hours(events, "time", ["key"])), expected)
+
+
 @pytest.mark.parametrize(("min_points", "slice_seconds"), [(1, 60), (4, 600), (4, 7200)])
 def test_equal_value_runs_cross_slices(spark, draw, min_points, slice_seconds):
     rows = random_points(draw, 900, values=[1, 1, 1, 1, 2])
