@@ -18,6 +18,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path in full, with the scheme of its file system."""
+        system, path = self._hadoop()
+        return system.makeQualified(path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether a folder or a file is there."""
         system, path = self._hadoop()
@@ -43,11 +48,15 @@ class Folder:
             stream.close()
 
     def write_note(self, name: str, content: dict) -> None:
-        """Add a small JSON file to this folder. It appears whole or not at all."""
+        """Add a small JSON file to this folder."""
+        self.write_file(name, json.dumps(content).encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Add a small file to this folder. It appears whole or not at all."""
         system, draft = (self / f".{uuid.uuid4().hex}")._hadoop()
         stream = system.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not system.rename(draft, (self / name)._hadoop()[1]):
