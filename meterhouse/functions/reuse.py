@@ -1,10 +1,12 @@
-"""Building large column expressions only once."""
+"""Building and computing large column expressions only once."""
 
 from collections.abc import Callable, Hashable
 from functools import lru_cache, wraps
 from typing import TypeVar
 
 from pyspark import SparkContext
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -22,3 +24,8 @@ def built_once(build: Callable[..., T]) -> Callable[..., T]:
         return remembered(SparkContext.getOrCreate(), *args, **kwargs)
 
     return recall
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once per row for all its uses. Spark would compute it again in every call of a lambda."""
+    return F.get(F.transform(F.array(value), use), 0)
