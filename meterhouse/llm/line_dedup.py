@@ -5,56 +5,68 @@ are therefore cut at the same lines wherever they stand, and share all chunks bu
 Chunks are first counted by hash. Only those whose hash repeats are then compared byte by byte.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions.reuse import once
 from meterhouse.llm.documents import KEY, boxed, doc_id, key
 from meterhouse.llm.steps import settle
 from meterhouse.operators.joins import skew_join
 
+_BLANKS = " \t\x0b\x0c\r"
+
 
 @dataclass(frozen=True)
 class Chunking:
-    """How texts are cut, and which chunks may go.
+    """How texts are cut. Blank lines play no part in it, and go with the chunk before them.
 
-    A chunk ends after every `mean_lines`-th line on average, judging by the last `window` lines, and
-    at the end of the text. Only chunks with `min_lines` lines that aren't blank count as repeats.
+    The rolling hash covers `window` lines. A chunk ends where it is lower than at all other lines
+    that are fewer than `min_lines` away. So every chunk has at least `min_lines` lines, about twice
+    as many on average, and a text with fewer has none.
     """
 
     window: int = 2
-    mean_lines: int = 3
     min_lines: int = 2
 
     def __post_init__(self):
-        if not 0 < self.window < 64 or self.mean_lines < 1 or self.min_lines < 1:
-            raise ValueError("the window holds 1 to 63 lines, and chunks at least one")
+        if not 0 < self.window < 64 or self.min_lines < 1:
+            raise ValueError("the window holds 1 to 63 lines, and a chunk at least one")
 
     def chunks(self, lines: Column) -> Column:
-        """The chunks that may go, each with its `first` line (from 1), its `n_lines` and a `hash`."""
+        """Each chunk with its `first` line (from 1), its `n_lines` and a `hash`."""
+
+        def describe(first: Column, following: Column) -> Column:
+            size = following - first
+            return F.struct(first.alias("first"), size.alias("n_lines"), F.xxhash64(F.slice(lines, first, size)).alias("hash"))
+
+        def between(cuts: Column) -> Column:
+            return F.zip_with(F.array_prepend(cuts, 1), F.array_append(cuts, F.size(lines) + 1), describe)
+
+        def of_filled(numbers: Column) -> Column:
+            hashes = F.transform(numbers, lambda number: F.xxhash64(F.get(lines, number - 1)))
+            cuts = once(once(hashes, self._rolling), lambda rolling: F.filter(numbers, partial(self._follows_end, rolling)))
+            return F.when(F.size(numbers) >= self.min_lines, once(cuts, between))
 
-        def describe(first: Column, last: Column) -> Column:
-            own = F.slice(lines, first, last - first + 1)
-            filled = F.size(F.filter(own, lambda line: F.btrim(line, F.lit(" \t\x0b\x0c\r")) != ""))
-            chunk = F.struct(first.alias("first"), F.size(own).alias("n_lines"), F.xxhash64(own).alias("hash"))
-            return F.when(filled >= self.min_lines, chunk)
+        numbered = F.transform(lines, lambda line, place: F.when(F.btrim(line, F.lit(_BLANKS)) != "", place + 1))
+        return once(F.array_compact(numbered), of_filled)
 
-        def between(ends: Column) -> Column:
-            return F.transform(ends, lambda last, place: describe(F.coalesce(F.get(ends, place - 1), F.lit(0)) + 1, last))
+    def _rolling(self, hashes: Column) -> Column:
+        """A cyclic polynomial: each hash is rotated by its age, and lines before the first are zero."""
 
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return F.array_compact(_once(_once(hashes, self._last_lines), between))
+        def at(_hash: Column, place: Column) -> Column:
+            recent = (_rotated(F.coalesce(F.get(hashes, place - age), F.lit(0)), age) for age in range(self.window))
+            return reduce(lambda mixed, other: mixed.bitwiseXOR(other), recent)
 
-    def _last_lines(self, hashes: Column) -> Column:
-        def is_last(line: Column) -> Column:
-            # A cyclic polynomial: each hash is rotated by its age, and lines before the first are zero.
-            recent = [_rotated(F.coalesce(F.get(hashes, line - 1 - age), F.lit(0)), age) for age in range(self.window)]
-            return (F.pmod(reduce(Column.bitwiseXOR, recent), self.mean_lines) == 0) | (line == F.size(hashes))
+        return F.transform(hashes, at)
 
-        return F.filter(F.sequence(F.lit(1), F.size(hashes)), is_last)
+    def _follows_end(self, rolling: Column, _number: Column, place: Column) -> Column:
+        steps = [sign * distance for distance in range(1, self.min_lines) for sign in (-1, 1)]
+        lower = [F.get(rolling, place - 1) < F.get(rolling, place - 1 + step) for step in steps]
+        return reduce(and_, lower, place.between(self.min_lines, F.size(rolling) - self.min_lines))
 
 
 def dedup_lines(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -80,7 +92,7 @@ def _deduplicated(docs: DataFrame, chunking: Chunking) -> DataFrame:
     text, chunks = F.col("row.text").cast("string"), F.coalesce("chunks", F.array())
     removed_lines = F.aggregate(chunks, F.lit(0).cast("long"), lambda total, chunk: total + chunk.n_lines)
     result = F.struct(
-        F.when(F.size(chunks) > 0, _once(_lines(text), _remaining_text)).otherwise(text).alias("text"),
+        F.when(F.size(chunks) > 0, once(_lines(text), _remaining_text)).otherwise(text).alias("text"),
         F.when(text != "", F.size(_lines(text))).otherwise(0).cast("long").alias("n_lines"),
         removed_lines.alias("n_removed_lines"),
         F.size(chunks).cast("long").alias("n_removed_chunks"),
@@ -91,16 +103,18 @@ def _deduplicated(docs: DataFrame, chunking: Chunking) -> DataFrame:
 def _later_copies(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """Per document that has any, the `chunks` that equal an earlier one, in order."""
     texts = docs.select(*key(), F.col("text").cast("string"))
-    chunks = texts.select(*KEY, F.inline_outer(_once(_lines(F.col("text")), chunking.chunks)))
+    chunks = texts.select(*KEY, F.inline_outer(once(_lines(F.col("text")), chunking.chunks)))
     chunks = settle(chunks.dropna(subset="hash"))
     repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
     suspects = settle(_by_document(skew_join(chunks, repeated, "hash", "left_semi")))
 
     def with_bytes(lines: Column) -> Column:
-        own_text = lambda chunk: F.array_join(F.slice(lines, chunk.first, chunk.n_lines), "\n")
-        return F.transform("chunks", lambda chunk: chunk.withField("bytes", own_text(chunk).cast("binary")))
+        def spell(chunk: Column) -> Column:
+            return chunk.withField("bytes", F.array_join(F.slice(lines, chunk.first, chunk.n_lines), "\n").cast("binary"))
 
-    spelled = skew_join(texts, suspects, KEY).select(*KEY, F.inline_outer(_once(_lines(F.col("text")), with_bytes)))
+        return F.transform("chunks", spell)
+
+    spelled = skew_join(texts, suspects, KEY).select(*KEY, F.inline_outer(once(_lines(F.col("text")), with_bytes)))
     # Grouping by the bytes compares them. Each task sends one row for all its copies of a chunk.
     originals = spelled.groupBy("bytes").agg(F.min(F.struct(*KEY, "first")).alias("place")).select("place.*")
     copies = suspects.select(*KEY, F.inline("chunks")).join(originals, [*KEY, "first"], "left_anti")
@@ -123,8 +137,3 @@ def _lines(text: Column) -> Column:
 
 def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute a value once for all its uses. Spark would compute it again in every call of a lambda."""
-    return F.transform(F.array(value), use)[0]
