@@ -1,5 +1,6 @@
 """Numpy views of a batch of texts: their bytes, words and n-grams, without an object per word."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -125,12 +126,12 @@ class Texts:
         hashes[longer] += np.add.reduceat(mix(blocks + offsets.astype(np.uint64) * GOLDEN), bounds_of(further)[:-1])
         return hashes
 
-    def runs(self, marked: np.ndarray, longest: int | None = None) -> Ragged:
-        """Per text, the hashes of its runs of marked bytes, or of their first `longest` bytes."""
+    def runs(self, marked: np.ndarray, stems: Sequence[int] = ()) -> Ragged:
+        """Per text, the hash of each run of marked bytes, followed by those of its first `stems` bytes."""
         edges = np.flatnonzero(np.diff(marked, prepend=False))
         starts, lengths = edges[::2], edges[1::2] - edges[::2]
-        hashes = self.hashes(starts, np.minimum(lengths, longest) if longest else lengths)
-        return Ragged(hashes, np.searchsorted(starts, self.bounds))
+        hashes = [self.hashes(starts, lengths), *(self.hashes(starts, np.minimum(lengths, stem)) for stem in stems)]
+        return Ragged(np.column_stack(hashes).ravel(), len(hashes) * np.searchsorted(starts, self.bounds))
 
 
 def folded_words(texts: pa.Array) -> Ragged:
@@ -139,7 +140,7 @@ def folded_words(texts: pa.Array) -> Ragged:
     return folded.runs(~folded.spaces())
 
 
-def terms(texts: pa.Array, longest: int | None = None) -> Ragged:
+def terms(texts: pa.Array, stems: Sequence[int] = ()) -> Ragged:
     """The hashes of each text's runs of letters and digits, in lower case and so without punctuation."""
     folded = Texts(pc.utf8_lower(texts))
     data = folded.data
@@ -147,7 +148,7 @@ def terms(texts: pa.Array, longest: int | None = None) -> Ragged:
     # The lead bytes of the Latin-1 signs (U+0080 to U+00BF) and of punctuation and symbols (U+2000 to U+2FFF).
     for lead, width in ((0xC2, 2), (0xE2, 3)):
         letters[np.flatnonzero(data == lead)[:, None] + np.arange(width)] = False
-    return folded.runs(letters, longest)
+    return folded.runs(letters, stems)
 
 
 def ngrams(words: Ragged, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,6 +164,13 @@ def ngrams(words: Ragged, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashes), remaining >= size
 
 
+def shingles(words: Ragged, size: int) -> Ragged:
+    """The hashes of each row's runs of `size` words. A row with fewer words is one shingle."""
+    hashes, counted = ngrams(words, size)
+    counted[words.bounds[:-1][words.lengths > 0]] = True
+    return Ragged(hashes, words.bounds).where(counted)
+
+
 class HashIndex:
     """Finds many 64-bit hashes at once among a fixed set of distinct ones."""
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.llm.arrays import Ragged, folded_words, mix, ngrams
+from meterhouse.llm.arrays import Ragged, folded_words, mix, shingles
 from meterhouse.llm.documents import KEY, boxed, doc_id, key, whole_text
 from meterhouse.llm.steps import settle
 from meterhouse.llm.tasks import Columns, map_partitions, text_slices
@@ -49,12 +49,9 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.percent <= 100 or self.orders < 1:
             raise ValueError("shingle_words and orders must be positive, and percent from 1 to 100")
 
-    def shingles(self, texts: pa.Array) -> Ragged:
+    def sets(self, texts: pa.Array) -> Ragged:
         """Each text's sorted set. Fewer words than a shingle has make one shingle."""
-        words = folded_words(texts)
-        hashes, counts = ngrams(words, self.shingle_words)
-        counts[words.bounds[:-1][words.lengths > 0]] = True
-        return Ragged(hashes, words.bounds).where(counts).distinct()
+        return shingles(folded_words(texts), self.shingle_words).distinct()
 
     def slack(self, size: np.ndarray | int) -> np.ndarray | int:
         """How many shingles of a set of this size a partner may lack. A prefix has one more."""
@@ -100,7 +97,7 @@ def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches):
-            sets = similarity.shingles(batch["text"])
+            sets = similarity.sets(batch["text"])
             hopeful = batch["own"].fill_null(0).to_numpy() <= similarity.slack(sets.lengths)
             kept = sets.where(np.repeat(hopeful, sets.lengths))
             digests = [hashlib.blake2b(row, digest_size=16).digest() if len(row) else None for row in kept.rows()]
@@ -122,7 +119,7 @@ def _own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def low_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches):
-            sets = similarity.shingles(batch["text"])
+            sets = similarity.sets(batch["text"])
             yield {name: batch[name] for name in KEY} | {"shingles": sets.where(sets.values <= limit).to_arrow()}
 
     sets = map_partitions(texts, low_shingles, "key_id long, key_text int, shingles array<long>")
@@ -143,11 +140,11 @@ def _profiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     shared = shared.agg(F.collect_list("shingle").alias("shared"), F.collect_list("frequency").alias("frequencies"))
     hopeful = shared.where(100 * F.size("shared").cast("long") >= similarity.percent * F.col("size"))
 
-    def prefixes(size: int, shingles: np.ndarray, frequency: np.ndarray) -> Iterator[np.ndarray]:
-        length = similarity.slack(size) + 1 - (size - len(shingles))
+    def prefixes(size: int, shared: np.ndarray, frequency: np.ndarray) -> Iterator[np.ndarray]:
+        length = similarity.slack(size) + 1 - (size - len(shared))
         for order in range(similarity.orders):
             classes = np.frexp(frequency)[1] // order**2 if order else frequency
-            yield shingles[np.lexsort((mix(shingles.view(np.uint64) + np.uint64(order)), classes))[:length]]
+            yield shared[np.lexsort((mix(shared.view(np.uint64) + np.uint64(order)), classes))[:length]]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:

@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.llm.arrays import HashIndex, Ragged, bounds_of, ranges, terms
+from meterhouse.llm.arrays import HashIndex, Ragged, bounds_of, ranges, shingles, terms
 from meterhouse.llm.documents import doc_id, whole_text
 from meterhouse.llm.steps import settle
 from meterhouse.llm.tasks import Columns, map_partitions, text_function, text_slices
 
-_STEM_BYTES = 6
-_TEXT_PER_COUNT = 8 << 20
+_STEM_BYTES = 4, 5, 6
+_TEXT_PER_COUNT = 4 << 20
 # The learning rates of the bias, the weights and the factors.
 _RATES = 1.0, 2.0, 0.2
 
@@ -76,32 +76,33 @@ class FactorizationMachine(NamedTuple):
 def fit_toxicity(docs: DataFrame, labels: DataFrame, fitting: Fitting = Fitting()) -> FactorizationMachine:
     """Learn from the documents for whose `doc_id` the `labels` have `toxic` as 0 or 1.
 
-    Null labels and ids teach nothing. Equal texts count once, as toxic if any label says so. Without
-    labels every score is one half.
+    Null labels and ids teach nothing. Copies and most near copies with one label count once, or the
+    words of a much copied text would all seem telling. Without labels every score is one half.
     """
     labelled = labels.dropna(subset="toxic").groupBy(doc_id()).agg(F.max(F.col("toxic") == 1).alias("toxic"))
     labelled = labelled.join(docs.select(doc_id()).distinct(), "doc_id", "left_semi")
     sample = labelled.orderBy(F.xxhash64("doc_id", F.lit(fitting.seed))).limit(fitting.max_examples)
     examples = docs.select(doc_id(), whole_text()).join(F.broadcast(sample), "doc_id")
-    examples = settle(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    alike = examples.withColumn("likeness", text_function(_min_hashes, "min_hash long")(F.col("text")).min_hash)
+    examples = settle(alike.groupBy("likeness", "toxic").agg(F.min("text").alias("text")).drop("likeness"))
 
     telling = _telling_terms(examples, fitting)
     index = HashIndex(telling)
     features = text_function(lambda texts: {"places": _features(texts, index).to_arrow()}, "places array<int>")
-    rows = examples.select(F.xxhash64("text").alias("order"), "toxic", features(F.col("text")).places.alias("places"))
+    rows = examples.select(F.xxhash64("text", "toxic").alias("order"), "toxic", features(F.col("text")).places.alias("places"))
     rows = settle(rows).orderBy("order").limit(fitting.max_examples).toArrow()
     toxic = rows["toxic"].to_numpy().astype(float)
     return _fit(telling, Ragged.from_arrow(rows["places"].combine_chunks()), toxic, fitting)
 
 
-def _hashed_terms(texts: pa.Array) -> Ragged:
-    """Each text's words and stems, with repeats. A short word is its own stem."""
-    words, stems = terms(texts), terms(texts, _STEM_BYTES)
-    return Ragged(np.column_stack([words.values, stems.values]).ravel(), 2 * words.bounds)
+def _min_hashes(texts: pa.Array) -> Columns:
+    """The least hash of each text's five-word shingles, which near copies mostly share."""
+    words = terms(texts)
+    return {"min_hash": [row.view(np.int64).min() if len(row) else 0 for row in shingles(words, 5).rows()]}
 
 
 def _features(texts: pa.Array, index: HashIndex) -> Ragged:
-    hashed = _hashed_terms(texts)
+    hashed = terms(texts, _STEM_BYTES)
     places = index.find(hashed.values).astype(np.int32)
     return Ragged(places, hashed.bounds).where(places >= 0).distinct()
 
@@ -109,7 +110,7 @@ def _features(texts: pa.Array, index: HashIndex) -> Ragged:
 def _telling_terms(examples: DataFrame, fitting: Fitting) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches, _TEXT_PER_COUNT):
-            sets = [_hashed_terms(part["text"]).distinct() for part in text_slices([batch])]
+            sets = [terms(part["text"], _STEM_BYTES).distinct() for part in text_slices([batch])]
             hashes, lengths = (np.concatenate(each) for each in zip(*((s.values, s.lengths) for s in sets), strict=True))
             distinct, texts = np.unique(hashes, return_counts=True)
             in_toxic = np.searchsorted(distinct, hashes[np.repeat(batch["toxic"].to_numpy(False), lengths)])
