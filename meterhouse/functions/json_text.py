@@ -1,26 +1,43 @@
-"""Flat JSON objects that are held in a column, read with every value as text.
+"""JSON objects that are held in a column, read with every value as text.
 
-Two things are added to `from_json`: numbers keep their spelling (`1.50` doesn't become `1.5`), and
-text that goes on after its first value is refused. Of a repeated key the last counts.
+Three things are added to `from_json`. Values keep their spelling, less white space between tokens,
+so `[1.50, 1e3]` gives `[1.50,1e3]`. Text that goes on after its first value is refused. And there
+is no limit to the length of keys, strings and numbers, or to nesting. Of a repeated key the last counts.
+
+Ordinary text is read by `from_json` directly. What that might get wrong is cut into tokens, and the
+parser is only asked whether the structure is valid and which tokens lie directly in each object.
 """
 
 import json
 import re
 import uuid
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from meterhouse.functions.reuse import once
 from meterhouse.schemas import text_schema
 
+# The options that lift those limits of Spark's JSON parser that can be lifted.
+UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-# How `from_json` writes the numbers whose spelling it may have changed.
-_RESPELLED_NUMBER = r'\A"?-?(?:0|\d++\.[-\dE]++|Infinity)"?\z'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^\s\[\]{},:]++'
+# A string as far as it is valid, and its closing quote if that comes next.
+_VALID_STRING_START = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+("?)'
+# How `from_json` writes the values whose spelling it may have changed.
+_RESPELLED = r'\A(?:[\[{]|"?-?(?:0|\d++\.[-\dE]++|Infinity)"?\z)'
+_NESTING_OR_ESCAPED_ASCII = r":\s*+[\[{]|\\u00[2-7]"
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+    **UNLIMITED,
+}
 # Words that no text holds by chance, and that none can forge.
 _END_MARK = uuid.uuid4().hex
 _PAIR = f"pair_{_END_MARK}"
@@ -29,36 +46,106 @@ _PAIR = f"pair_{_END_MARK}"
 def read_object(text: Column, keys: Sequence[str], verbatim: Sequence[str]) -> Column:
     """A struct of these keys, or null unless the text is exactly one valid JSON object.
 
-    Numbers keep their value, and under the `verbatim` keys their spelling too. As that doubles the
-    work, it is done only for objects in which a first reading finds a number there.
+    Values keep their meaning, and under the `verbatim` keys their spelling too. That costs more, but
+    only for objects in which a first reading finds something else than a string there.
     """
 
-    def only_object(source: Column) -> Column:
-        pairs = _parse_to_end(source, text_schema(keys), {keys[0]: _END_MARK})
-        return F.get(F.get(F.filter(pairs, lambda pair: F.get(pair, 1)[keys[0]] == _END_MARK), 0), 0)
-
     def as_spelled(fields: Column) -> Column:
-        doubts = [fields[key].rlike(_RESPELLED_NUMBER) for key in verbatim]
-        return F.when(reduce(or_, doubts), only_object(_quote_numbers(text, verbatim))).otherwise(fields)
+        doubts = [fields.isNull(), *(fields[key].rlike(_RESPELLED) for key in verbatim)]
+        return F.when(reduce(or_, doubts), _only(_by_tokens(_bracketed(text), keys))).otherwise(fields)
 
-    return F.get(F.transform(F.array(only_object(text)), as_spelled), 0) if verbatim else only_object(text)
+    pairs = _parse_to_end(text, text_schema(keys), {keys[0]: _END_MARK})
+    return once(F.get(_only(F.filter(pairs, lambda pair: F.get(pair, 1)[keys[0]] == _END_MARK)), 0), as_spelled)
+
+
+def read_line(text: Column, keys: Sequence[str]) -> Column:
+    """Like `read_object` with all keys verbatim, but faster where numbers are the rule."""
+    return _only(read_objects(_bracketed(text), keys))
 
 
 def read_objects(text: Column, keys: Sequence[str]) -> Column:
     """An array of structs of these keys, or null unless the text is exactly one valid array of objects."""
-    parsed = _parse_to_end(_quote_numbers(text, keys), ArrayType(text_schema(keys)), [{keys[0]: _END_MARK}])
-    whole = F.filter(
-        parsed,
-        lambda pair: (F.get(F.get(pair, 1), 0)[keys[0]] == _END_MARK)
-        & F.forall(F.get(pair, 0), lambda element: element.isNotNull()),
-    )
-    return F.get(F.get(whole, 0), 0)
+    direct = F.when(~text.rlike(_NESTING_OR_ESCAPED_ASCII), _parse_objects(_quote_numbers(text, keys), keys))
+    return F.coalesce(direct, _by_tokens(text, keys))
 
 
 def keys_of_objects(text: Column) -> Column:
     """The different keys that occur in a valid JSON array of objects."""
-    objects = F.from_json(text, "array<map<string, string>>")
-    return F.array_distinct(F.flatten(F.transform(objects, F.map_keys)))
+    direct = F.flatten(F.transform(F.from_json(text, "array<map<string, string>>"), F.map_keys))
+    by_tokens = F.flatten(members_of_objects(text))["key"]
+    keys = F.coalesce(F.when(~text.rlike(_NESTING_OR_ESCAPED_ASCII), direct), by_tokens)
+    return F.array_distinct(keys)
+
+
+def members_of_objects(text: Column) -> Column:
+    """For each object of a valid JSON array, the `key` and `value` of its members in order."""
+
+    def members(tokens: Column) -> Column:
+        return F.transform(_outline(tokens), partial(_members, tokens))
+
+    return once(F.regexp_extract_all(text, F.lit(_TOKEN), 0), members)
+
+
+def member_value(members: Column, key: Column | str) -> Column:
+    """The value of the last of an object's members with this key."""
+    return F.try_element_at(F.filter(members, lambda member: member["key"] == key), F.lit(-1))["value"]
+
+
+def _by_tokens(text: Column, keys: Sequence[str]) -> Column:
+    is_valid = _parse_objects(F.regexp_replace(text, _VALID_STRING_START, '"$1'), keys[:1]).isNotNull()
+    objects = F.transform(
+        members_of_objects(text), lambda members: F.struct(*(member_value(members, key).alias(key) for key in keys))
+    )
+    return F.when(is_valid, objects)
+
+
+def _outline(tokens: Column) -> Column:
+    """For each object of an array, the places of the tokens directly in it, its closing brace last.
+
+    Each token becomes a key that is its place, and brackets nest them as they nest the tokens. The
+    parser then lists the keys of the outer levels and skips all that lies deeper.
+    """
+
+    def entry(token: Column, place: Column) -> Column:
+        value = F.when(token.isin("[", "{"), '":{').when(token.isin("]", "}"), '":{}},').otherwise('":{},')
+        return F.concat(F.lit('"'), place.cast("string"), value)
+
+    nested = F.concat(F.lit("{"), F.array_join(F.transform(tokens, entry), ""), F.lit('"end":{}}'))
+    in_array = F.from_json(nested, "map<string, map<string, map<string, struct<none: string>>>>", _OPTIONS)["0"]
+    objects = F.filter(F.map_values(in_array), lambda inner: F.size(inner) > 0)
+    return F.transform(objects, lambda inner: F.map_keys(inner).cast("array<int>"))
+
+
+def _members(tokens: Column, places: Column) -> Column:
+    """The members of an outlined object. Each has four places: its key, a colon, its value and what follows."""
+
+    def member(key: Column, number: Column) -> Column:
+        following = F.get(places, number + 3)
+        value = F.array_join(F.slice(tokens, key + 3, following - key - 2), "")
+        pair = F.struct(_content(F.get(tokens, key)).alias("key"), _content(value).alias("value"))
+        return F.when((number % 4 == 0) & following.isNotNull(), pair)
+
+    return F.array_compact(F.transform(places, member))
+
+
+def _content(spelled: Column) -> Column:
+    """A string's content, null for `null`, and any other value as it is."""
+
+    def read(value: Column) -> Column:
+        decoded = F.get(F.from_json(_bracketed(value), "array<string>", _OPTIONS), 0)
+        plain = F.substring(value, 2, F.length(value) - 2)
+        string = F.when(value.contains("\\"), decoded).otherwise(plain)
+        return F.when(value.startswith('"'), string).when(value != "null", value)
+
+    return once(spelled, read)
+
+
+def _bracketed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
+def _only(items: Column) -> Column:
+    return once(items, lambda found: F.when(F.array_size(found) == 1, F.get(found, 0)))
 
 
 def _quote_numbers(text: Column, keys: Sequence[str]) -> Column:
@@ -68,6 +155,16 @@ def _quote_numbers(text: Column, keys: Sequence[str]) -> Column:
     return F.regexp_replace(text, member, '"$1"$2"')
 
 
+def _parse_objects(text: Column, keys: Sequence[str]) -> Column:
+    parsed = _parse_to_end(text, ArrayType(text_schema(keys)), [{keys[0]: _END_MARK}])
+    whole = F.filter(
+        parsed,
+        lambda pair: (F.get(F.get(pair, 1), 0)[keys[0]] == _END_MARK)
+        & F.forall(F.get(pair, 0), lambda element: element.isNotNull()),
+    )
+    return F.get(F.get(whole, 0), 0)
+
+
 def _parse_to_end(text: Column, value_type: DataType, end: object) -> Column:
     """Parse the text and an end mark as a pair; the mark comes second only if the text is one value.
 
@@ -76,5 +173,5 @@ def _parse_to_end(text: Column, value_type: DataType, end: object) -> Column:
     """
     wrapped = F.concat(F.lit(f'{{"{_PAIR}":['), text, F.lit(f",{json.dumps(end)}]}}"))
     schema = StructType().add(_PAIR, ArrayType(value_type)).add("corrupt", "string")
-    parsed = F.array(F.from_json(wrapped, schema, _STRICT))
+    parsed = F.array(F.from_json(wrapped, schema, _OPTIONS))
     return F.filter(parsed, lambda result: result["corrupt"].isNull() & (F.size(result[_PAIR]) == 2))[_PAIR]

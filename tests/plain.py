@@ -5,6 +5,7 @@ import io
 import json
 import math
 import re
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
 from meterhouse.functions.csv_text import MISSING_VALUE_TOKENS
@@ -13,6 +14,8 @@ _INSTANT = re.compile(
     r"(\d{4})-(\d\d)-(\d\d)(?:[T ](\d\d):(\d\d)(?::(\d\d)(?:\.(\d{1,6}))?)?(Z|[+-]\d\d:\d\d)?)?", re.ASCII
 )
 _SLASH_DATE = re.compile(r"(\d\d?)/(\d\d?)/(\d{4})(?: (\d\d?):(\d\d)(?::(\d\d))?)?", re.ASCII)
+_DECODER = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=int)
+_JSON_GAP = re.compile(r"[\s,:]*")
 
 
 def integer(text: str) -> int | None:
@@ -61,22 +64,33 @@ def csv_file(content: str) -> tuple[list[str], list[dict]] | None:
     return header, [{name: field for name, field in record if field not in MISSING_VALUE_TOKENS} for record in pairs]
 
 
-def json_value(content: str) -> object:
-    """Strict JSON with numbers as they are spelled; None if it is invalid."""
+def json_file(content: str) -> list[dict] | None:
+    """A JSON file's objects with their values as spelled, or None if it is unreadable."""
     try:
-        return json.loads(content, parse_int=str, parse_float=str, parse_constant=int)
+        value = _DECODER.decode(content)
     except ValueError:
         return None
+    if not isinstance(value, list) or not all(isinstance(item, dict) for item in value):
+        return None
+    objects = [[_json_text(part) for part in _json_parts(item)] for item in _json_parts(content.strip())]
+    return [dict(zip(parts[::2], parts[1::2], strict=True)) for parts in objects]
 
 
-def json_text(value: object) -> str | None:
-    return value if value is None or isinstance(value, str) else json.dumps(value)
+def json_object(content: str) -> dict | None:
+    objects = json_file(f"[{content}]") or []
+    return objects[0] if len(objects) == 1 else None
 
 
-def json_file(content: str) -> list[dict] | None:
-    """A JSON file's objects, or None if it is unreadable."""
-    value = json_value(content)
-    return value if isinstance(value, list) and all(isinstance(item, dict) for item in value) else None
+def _json_parts(text: str) -> Iterator[str]:
+    """The source of the elements of a valid array, or of the keys and values of a valid object."""
+    end = 1
+    while (start := _JSON_GAP.match(text, end).end()) < len(text) - 1:
+        end = _DECODER.raw_decode(text, start)[1]
+        yield text[start:end]
+
+
+def _json_text(source: str) -> str | None:
+    return json.loads(source) if source[0] in '"n' else re.sub(r'("(?:[^"\\]|\\.)*")|\s+', r"\1", source)
 
 
 def _existing(*parts: str | None) -> datetime | None:
