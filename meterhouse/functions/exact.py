@@ -2,49 +2,85 @@
 
 As doubles, 20.00 and 20.01 average to just below 20.005, and the last digit of a sum depends on
 the order of its rows. Decimal columns cure that, but are slow to add up and overflow on spikes.
-Here a value is split into whole units and billionths instead. Both are whole numbers, which
-doubles add without error up to 2**53, so values with up to nine decimals give exact results.
-Finer or larger ones still count, with the ordinary precision of a double.
+Here a value is split into its whole units and three groups of nine decimals, which are added as
+integers. That holds every digit of any double from 1e-10 on. Results are exact for up to four
+billion values whose whole units add up to less than 2**53, and beyond that size as exact as a double.
 """
 
+import sys
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BILLION = 1e9
+PARTS = ("whole", "nanos", "attos", "rontos")
+
+_BILLION = 10**9
+# Whole units are kept this many times smaller, which changes no digit and keeps every sum finite.
+_HEADROOM = 2.0**64
 # Below this size, a double tells neighbouring billionths apart.
 _HOLDS_BILLIONTHS = 1e6
-# From this size on, a double has no decimals to speak of.
-_HOLDS_NO_DECIMALS = 1e15
+# From this size on, a double has no decimals.
+_HOLDS_NO_DECIMALS = 2.0**52
 
 
-def whole_part(value: Column) -> Column:
-    """The whole number nearest to the value."""
-    return F.rint(value)
+def parts(value: Column) -> dict[str, Column]:
+    """The value's `PARTS` by name. Each is to be summed on its own."""
+    size, whole = F.abs(value), F.rint(value)
+    is_short = (size < _HOLDS_BILLIONTHS) & (F.rint(value * _BILLION) / _BILLION == value)
+    large_rest = value.cast("decimal(34,17)") - whole.cast("decimal(17,0)")
+    rest = F.when(size < 1, value.cast("decimal(28,27)") - whole.cast("decimal(1,0)"))
+    rest = rest.otherwise(large_rest.cast("decimal(28,27)")).cast("decimal(27,27)")
+    nanos = (rest * F.lit(_BILLION).cast("decimal(10,0)")).cast("decimal(27,18)")
+    finer = ((nanos % 1).cast("decimal(18,18)") * F.lit(_BILLION**2).cast("decimal(19,0)")).cast("long")
 
+    def digits(of_short: Column, of_long: Column) -> Column:
+        return F.when(is_short, of_short).when(size < _HOLDS_NO_DECIMALS, of_long).otherwise(0).cast("long")
+
+    return {
+        "whole": whole / _HEADROOM,
+        "nanos": digits(F.rint((value - whole) * _BILLION).cast("long"), nanos.cast("long")),
+        "attos": digits(F.lit(0), _divided(finer, _BILLION)),
+        "rontos": digits(F.lit(0), finer % _BILLION),
+    }
+
+
+def rounded_sum(sums: Mapping[str, Column], places: int, times: Column | int = 1) -> Column:
+    """The summed parts, taken a whole number of `times`, to `places` decimals with halves away from zero."""
+    return _rounded(sums["whole"] * times, _half_billionths(sums, times), F.lit(1), places)
 
-def billionths_part(value: Column) -> Column:
-    """What the value's decimal spelling adds to its whole part, in billionths."""
-    size, whole = F.abs(value), whole_part(value)
-    is_short = (size < _HOLDS_BILLIONTHS) & (F.rint(value * _BILLION) / _BILLION == value)
-    spelled = (value.cast("decimal(34,18)") - whole.cast("decimal(16,0)")).cast("decimal(19,18)")
-    return (
-        F.when(is_short, F.rint((value - whole) * _BILLION))
-        .when(size < _HOLDS_NO_DECIMALS, (spelled * int(_BILLION)).cast("double"))
-        .otherwise(value * 0)
-    )
-
-
-def rounded_quotient(whole: Column, billionths: Column, divisor: Column | int, places: int) -> Column:
-    """Summed parts over a whole divisor, to `places` decimals with halves away from zero."""
-    scale = 10.0**places
-    quotient = F.rint(whole / divisor)
-    last_places = ((whole - quotient * divisor) * _BILLION + billionths) / (divisor * (_BILLION / scale))
-    sign = F.signum(quotient * scale + last_places)
-    rounded = (quotient * scale + sign * F.floor(sign * last_places + 0.5)) / scale
-    # Adding zero turns a negative zero into a plain one.
-    return F.when(F.abs(quotient) < _HOLDS_NO_DECIMALS, rounded + 0.0).otherwise(quotient)
+
+def rounded_mean(sums: Mapping[str, Column], count: Column, places: int) -> Column:
+    """The summed parts over their count, to `places` decimals with halves away from zero. It is always finite."""
+    mean = _rounded(sums["whole"], _half_billionths(sums, 1), F.greatest(count, F.lit(1)), places)
+    return F.when(count > 0, F.least(F.greatest(mean, F.lit(-sys.float_info.max)), F.lit(sys.float_info.max)))
 
 
 def round_half_away(value: Column, places: int) -> Column:
     """Round a single value as it is spelled: 1.005 gives 1.01, and -1.005 gives -1.01."""
-    return rounded_quotient(whole_part(value), billionths_part(value), 1, places)
+    return F.round(value, places) + 0.0
+
+
+def _half_billionths(sums: Mapping[str, Column], times: Column | int) -> Column:
+    """The sum of the decimals. An odd number stands for anything between its neighbours, where no tie lies."""
+    finer = (sums["attos"].cast("decimal(19,0)") * _BILLION + sums["rontos"]) * times
+    carried = 2 * _divided(finer, _BILLION**2) + F.signum(finer % _BILLION**2).cast("long")
+    return 2 * sums["nanos"] * times + F.when((sums["attos"] == 0) & (sums["rontos"] == 0), 0).otherwise(carried)
+
+
+def _rounded(whole: Column, half_billionths: Column, divisor: Column, places: int) -> Column:
+    scale = 10**places
+    quotient = F.rint(whole / divisor * _HEADROOM)
+    rest = (whole * _HEADROOM - quotient * divisor).cast("long") * (2 * _BILLION) + half_billionths
+    half_step = divisor.cast("long") * (_BILLION // scale)
+    # Halves go up in a positive result and down in a negative one.
+    shifted = rest + half_step - (quotient * scale + rest / (2 * half_step) < 0).cast("long")
+    last_places = _divided(shifted - F.pmod(shifted, 2 * half_step), 2 * half_step)
+    # Adding zero turns a negative zero into a plain one.
+    rounded = (quotient * scale + last_places) / scale + 0.0
+    return F.when(F.abs(quotient) < _HOLDS_NO_DECIMALS, rounded).otherwise(quotient)
+
+
+def _divided(dividend: Column, divisor: Column | int) -> Column:
+    """The quotient of whole numbers, cut towards zero."""
+    return F.call_function("div", dividend, F.lit(divisor))

@@ -6,22 +6,21 @@ Ids match exactly and null matches nothing. Nothing is merged, so repeated keys
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions import exact
 from meterhouse.functions.clock import day_of_week, hour_of_day, hour_start, hour_text
-from meterhouse.functions.exact import billionths_part, rounded_quotient, whole_part
 from meterhouse.functions.reuse import built_once
 from meterhouse.model.readings import value_of
 from meterhouse.operators.joins import skew_join
 from meterhouse.schemas import MOTION, POWER, TEMPERATURE
 from meterhouse.sources.scratch import materialize
 
+_SUMMED = {"temperature": TEMPERATURE, "power": POWER}
+
 # How the `device_hour_totals` of separate sets of readings add up.
 TOTAL_MERGES = {
     "reading_count": F.sum,
     "temperature_count": F.sum,
-    "temperature_whole": F.sum,
-    "temperature_billionths": F.sum,
-    "power_whole": F.sum,
-    "power_billionths": F.sum,
+    **{f"{measure}_{part}": F.sum for measure in _SUMMED for part in exact.PARTS},
     "motion_peak": F.max,
 }
 
@@ -77,14 +76,15 @@ def readings_in_rooms(readings: DataFrame, devices: DataFrame, rooms: DataFrame)
     )
 
 
-def device_hour_totals(readings: DataFrame) -> DataFrame:
+def device_hour_totals(readings: DataFrame, *further_keys: str, **further_totals: Column) -> DataFrame:
     """Unrounded totals per `device_id` and `event_hour`, from which the facts are finished.
 
     Readings are condensed here, before any join, so a device that floods the platform shrinks to
     one row per hour before it is shuffled.
     """
     parts, device_hour, totals = _totalling()
-    return readings.withColumns(parts).groupBy(*device_hour).agg(*totals)
+    further = [total.alias(name) for name, total in further_totals.items()]
+    return readings.withColumns(parts).groupBy(*device_hour, *further_keys).agg(*totals, *further)
 
 
 def fact_key_text(device_id: Column | str, instant: Column | str) -> Column:
@@ -112,15 +112,11 @@ def hourly_facts(readings: DataFrame, devices: DataFrame, rooms: DataFrame) -> D
 
 @built_once
 def _totalling() -> tuple[dict[str, Column], list[Column], list[Column]]:
-    value = F.col("metric_value")
-    parts = {"whole": whole_part(value), "billionths": billionths_part(value)}
+    parts = exact.parts(F.col("metric_value"))
     totals = [
         F.count("reading_id").alias("reading_count"),
         F.count(value_of(TEMPERATURE)).alias("temperature_count"),
-        F.sum(value_of(TEMPERATURE, "whole")).alias("temperature_whole"),
-        F.sum(value_of(TEMPERATURE, "billionths")).alias("temperature_billionths"),
-        F.sum(value_of(POWER, "whole")).alias("power_whole"),
-        F.sum(value_of(POWER, "billionths")).alias("power_billionths"),
+        *(F.sum(value_of(metric, part)).alias(f"{name}_{part}") for name, metric in _SUMMED.items() for part in parts),
         F.max(value_of(MOTION)).alias("motion_peak"),
     ]
     return parts, [F.col("device_id"), hour_start("timestamp").alias("event_hour")], totals
@@ -129,10 +125,9 @@ def _totalling() -> tuple[dict[str, Column], list[Column], list[Column]]:
 @built_once
 def _fact_columns() -> list[Column | str]:
     matches = F.col("matches")
-    temperature = rounded_quotient(
-        F.col("temperature_whole"), F.col("temperature_billionths"), F.greatest("temperature_count", F.lit(1)), 2
-    )
-    power = rounded_quotient(F.col("power_whole") * matches, F.col("power_billionths") * matches, 1, 4)
+    sums = {measure: {part: F.col(f"{measure}_{part}") for part in exact.PARTS} for measure in _SUMMED}
+    temperature = exact.rounded_mean(sums["temperature"], F.col("temperature_count"), 2)
+    power = exact.rounded_sum(sums["power"], 4, times=matches)
     return [
         fact_key("device_id", "event_hour").alias("fact_key"),
         "device_id",
