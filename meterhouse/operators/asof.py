@@ -13,6 +13,9 @@ from meterhouse.sources.scratch import materialize
 
 # A key with more rows than this is sorted in slices of time.
 HOT_KEY_ROWS = 20_000
+# The array of eventful hours has at most this many slots of eight bytes.
+MAX_SLOTS = 1 << 22
+_SLOTS_PER_HOUR = 3
 
 
 def asof_join(
@@ -50,14 +53,27 @@ def eventful_hours(events: DataFrame, time: str, keys: Sequence[str] = ()) -> Da
     return events.groupBy(*keys, hour_start(time).alias("_hour")).agg(F.bit_or(bit).alias("_minutes"))
 
 
-def with_moment(rows: DataFrame, time: str, eventful: DataFrame) -> DataFrame:
+def with_moment(rows: DataFrame, time: str, eventful: DataFrame, max_slots: int = MAX_SLOTS) -> DataFrame:
     """Add a `moment` by which the rows can be grouped before they are compared with some events.
 
     It is the start of the row's hour, or else of its minute, if the key has no event in that
     period: all its rows then lie on the same side of every event. Otherwise it is the row's `time`.
+
+    The eventful hours are hashed into an array that every task gets, so rows are condensed where
+    they are read. A collision only makes a moment finer than it need be. If the hours would crowd
+    an array of `max_slots`, they are joined instead.
     """
-    hour_keys = eventful.drop("_minutes").columns
-    marked = skew_join(rows.withColumn("_hour", hour_start(time)), eventful, hour_keys, "left")
+    eventful = materialize(eventful)
+    hour_keys, slots = eventful.drop("_minutes").columns, _SLOTS_PER_HOUR * (eventful.count() + 256)
+    rows = rows.withColumn("_hour", hour_start(time))
+    if slots <= max_slots:
+        slot = F.pmod(F.hash(*hour_keys), F.lit(slots))
+        filled = union_all([eventful.select(slot.alias("id"), "_minutes"), rows.sparkSession.range(slots)])
+        filled = filled.groupBy("id").agg(F.bit_or("_minutes").alias("bits"))
+        array = filled.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]).scalar()
+        marked = rows.withColumn("_minutes", F.get(array, slot))
+    else:
+        marked = skew_join(rows, eventful, hour_keys, "left")
     moment = (
         F.when(F.col("_minutes").isNull(), F.col("_hour"))
         .when(F.getbit("_minutes", _minute_of_hour(time)) == 0, period_start(time, MINUTE))

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import period_number, shifted
 from meterhouse.operators.joins import skew_join
 from meterhouse.operators.reshape import merge_totals, union_all
+from meterhouse.operators.running import SLICE_SECONDS, after, before, with_running
+from meterhouse.sources.scratch import materialize
 
 
 def trailing_blocks(probes: DataFrame, time: str, seconds: int) -> DataFrame:
@@ -24,6 +26,7 @@ def trailing_totals(
     Both sides name their keys and their time alike; there is one row per different probe. Time is
     cut into blocks as long as the window, so a window is the tail of one block and the head of the
     next. Two running totals per block answer all its probes, and events are never paired with them.
+    A block is sorted minute by minute, so a key that floods it is spread over many tasks.
     """
     asked = probes.select(*keys, time).distinct()
     needed = trailing_blocks(asked, time, seconds).select(*keys, "block").distinct()
@@ -32,15 +35,16 @@ def trailing_totals(
         .groupBy(*keys, F.col(time).alias("_at"))
         .agg(F.count(value).alias("count"), F.sum(value).alias("total"), F.max(value).alias("highest"))
     )
-    edges = asked.withColumn("_at", F.explode(F.array(shifted(time, -seconds), time)))
+    # At one instant, a window's start comes before the events and its end after them.
+    edges = asked.select("*", F.posexplode(F.array(shifted(time, -seconds), time)).alias("_is_end", "_at"))
+    timeline = union_all([points, edges]).withColumn("_rank", F.coalesce(2 * F.col("_is_end"), F.lit(1)))
+    timeline = materialize(timeline.withColumn("block", period_number("_at", seconds)))
 
-    in_block = Window.partitionBy("block", *keys)
-    head, tail = in_block.orderBy("_at"), in_block.orderBy(F.desc("_at"))
     merges = {"count": F.sum, "total": F.sum, "highest": F.max}
-    is_end = F.col("_at") == F.col(time)
-    parts = {
-        name: F.when(is_end, merge(name).over(head)).otherwise(merge(name).over(tail)) for name, merge in merges.items()
-    }
-    timeline = union_all([points, edges]).withColumn("block", period_number("_at", seconds))
-    halves = timeline.withColumns(parts).where(F.col(time).isNotNull())
+    sides = {f"before_{name}": before(merge, F.col(name)) for name, merge in merges.items()}
+    sides |= {f"after_{name}": after(merge, F.col(name)) for name, merge in merges.items()}
+    running = with_running(timeline, ["block", *keys], ["_at", "_rank"], period_number("_at", SLICE_SECONDS), **sides)
+    is_end = F.col("_is_end") == 1
+    parts = {name: F.when(is_end, F.col(f"before_{name}")).otherwise(F.col(f"after_{name}")) for name in merges}
+    halves = running.dropna(subset=time).withColumns(parts)
     return merge_totals(halves, [*keys, time], merges).fillna({"count": 0})

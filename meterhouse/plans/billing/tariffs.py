@@ -27,16 +27,18 @@ def daily_costs(readings: DataFrame, homes: DataFrame, tariffs: DataFrame) -> Da
     """Per property and UTC day: its energy, the part that no tariff covers, and the cost of the rest.
 
     `homes` gives each device's property and postcode. Readings are summed per hour before they are
-    priced, except in hours in the middle of which some tariff begins.
+    priced, except in hours in the middle of which a tariff of their own postcode begins.
     """
     rates = materialize(tariff_rates(tariffs))
-    mid_hour = materialize(eventful_hours(rates.where(F.col("moment") != hour_start("moment")), "moment"))
+    postcode = compact_postcode(F.col("postal_code")).alias("postcode")
+    places = materialize(homes.select("device_id", "property_id", postcode))
+    starts = eventful_hours(rates.where(F.col("moment") != hour_start("moment")), "moment", ["postcode"])
+    mid_hour = skew_join(places, starts, "postcode").drop("property_id", "postcode")
     usage = (
         with_moment(measured(readings, POWER), "timestamp", mid_hour)
         .groupBy("device_id", "moment")
         .agg(F.sum("metric_value").alias("kwh"))
     )
-    places = homes.select("device_id", "property_id", compact_postcode(F.col("postal_code")).alias("postcode"))
     located = materialize(skew_join(usage, places, "device_id").drop("device_id"))
     kwh, rate = F.col("kwh"), F.col("rate")
     return (

@@ -1,8 +1,10 @@
 """Building small inputs, and disturbing jobs on purpose."""
 
+import random
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from decimal import Decimal
 from pathlib import Path
 from unittest import mock
 
@@ -39,6 +41,25 @@ def write_source(source: Path, **tables: Sequence[Sequence]) -> str:
     return str(source)
 
 
+def deliver(folder: Path, files: dict[str, bytes]) -> str:
+    """A folder tree with these files."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def rounding_ties() -> list[list[Decimal]]:
+    """Groups of values with 10 to 15 decimals whose sum or mean is a tie, or one last digit off."""
+    draw = random.Random(4)
+    groups = [list(map(Decimal, ["0.0169632780", "0.1591543771", "0.0151443405", "0.6201880044"]))]
+    for places in list(range(10, 16)) * 60:
+        values = [Decimal(draw.randrange(-(10**places), 10**places) // 8).scaleb(-places) for _ in range(3)]
+        total = draw.choice([Decimal("0.00005"), Decimal("0.02")]) * draw.randrange(-15, 16, 2)
+        groups.append([*values, total - sum(values) + Decimal(draw.choice([-1, 0, 0, 1])).scaleb(-places)])
+    return groups
+
+
 def reading(device, time, metric="Power_Usage", value="1", reading_id="r", unit=None) -> tuple:
     """A row of the staged readings."""
     return reading_id, device, time, metric, value, unit
@@ -67,6 +88,14 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def rows_moved(spark: SparkSession) -> tuple[int, int]:
+    """How many rows the session's tasks have read from files and written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    counters = context.env().metricsSystem().getSourcesByName("executor").head().metricRegistry().getCounters()
+    return counters["recordsRead"].getCount(), counters["shuffleRecordsWritten"].getCount()
+
+
 @contextmanager
 def stopped_before_publishing(table: str) -> Iterator[None]:
     """Make the job in the block fail when it has written this table's files but not yet published them."""

@@ -104,7 +104,9 @@ def test_moments_are_as_coarse_as_the_events_allow(spark):
     moments = [("a", 59.25, 59.25), ("a", 27.5, 27), ("a", 0.5, 0.5), ("a", 119.5, 60), ("b", 59.75, 0)]
     expected = [(key, minute(time), minute(moment)) for key, time, moment in moments]
     rows = frame(spark, "key string, time timestamp", [row[:2] for row in expected])
-    assert_rows(with_moment(rows, "time", eventful_hours(events, "time", ["key"])), expected)
+    eventful = eventful_hours(events, "time", ["key"])
+    assert_rows(with_moment(rows, "time", eventful), expected)
+    assert_rows(with_moment(rows, "time", eventful, max_slots=0), expected)
 
 
 @pytest.mark.parametrize(("min_points", "slice_seconds"), [(1, 60), (4, 600), (4, 7200)])

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from meterhouse.model.fleet import open_fleet
 from meterhouse.model.readings import hourly_energy
 from meterhouse.operators.joins import skew_join
+from meterhouse.plans.billing.tariffs import daily_costs
 from meterhouse.plans.energy.properties import top_energy_intensity
 from meterhouse.schemas import COLUMNS, READINGS
-from tests.building import settings
+from tests.building import frame, rows_moved, settings
+from tests.comparing import assert_rows, at
 
 
 @pytest.fixture
@@ -60,3 +62,25 @@ def test_a_hot_key_is_split_even_when_joined_with_its_own_aggregate(spark, plan_
         joined = skew_join(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.max("id"), F.max("count"))
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_readings_are_condensed_before_they_meet_the_tariffs(spark):
+    # D2 floods the platform for an hour. Only the postcode of D1 gets a new tariff every minute.
+    readings = spark.range(360_000, numPartitions=2).selectExpr(
+        "if(id % 100 = 0, 'D1', 'D2') AS device_id",
+        "timestamp_millis(id * 10) AS timestamp",
+        "'Power_Usage' AS metric_type",
+        "1d AS metric_value",
+    )
+    homes = frame(
+        spark, "device_id string, property_id string, postal_code string", [("D1", "P1", "A"), ("D2", "P2", "B")]
+    )
+    starts = [("A", f"{minute:02d}:30") for minute in range(60)] + [("B", "30:30")]
+    tariffs = [(postcode, at(f"1970-01-01 00:{time}"), 2.0) for postcode, time in starts]
+    tariffs = frame(spark, "postal_code string, effective_from timestamp_ntz, rate_per_kwh double", tariffs)
+    before = rows_moved(spark)[1]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        costs = daily_costs(readings, homes, tariffs).select("property_id", "unpriced_kwh")
+        assert_rows(costs, [("P1", 30.0), ("P2", 1830 * 99.0)])
+    eventful_readings = 3600 + 60 * 99
+    assert rows_moved(spark)[1] - before < 6 * eventful_readings
