@@ -1,6 +1,6 @@
 """Device days that depart from what is normal for the device's model."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import utc_day
@@ -31,21 +31,26 @@ SIGNS = {
 # A day is abnormal if some sign lies at least this many spreads from its model's median.
 ABNORMAL_SCORE = 4.0
 
-# A day's temperature range says something only if it has this many readings.
+# A narrow temperature range points to a frozen sensor only on a day with this many readings.
 _MIN_RANGE_READINGS = 12
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_DISTANCE = 1.349
 
 
 def device_day_signs(readings: DataFrame, alerts: DataFrame, devices: DataFrame) -> DataFrame:
-    """The `SIGNS` of each UTC day on which one of the unique `devices` reported; null where one doesn't apply."""
+    """The `SIGNS` of the unique `devices` on each UTC day; null where one doesn't apply.
+
+    A device has a day if it sent readings, or if it raised alerts between the first and the last day
+    of the fleet's readings. In that case it counts as having sent none, which is itself a sign.
+    """
     day = ["device_id", utc_day("timestamp").alias("event_day")]
     degrees, kwh = value_of(TEMPERATURE, "standard_value"), value_of(POWER, "standard_value")
     # A frozen thermometer is as suspect as a wild one, which the logarithm brings out.
-    temperature_range = F.when(F.count(degrees) >= _MIN_RANGE_READINGS, F.log(F.max(degrees) - F.min(degrees) + 0.05))
+    temperature_range = F.log(F.max(degrees) - F.min(degrees) + 0.05)
     reported = with_standard_values(timed(readings)).groupBy(*day)
     reported = reported.agg(
-        F.log(F.count("*")).alias("log_readings"),
+        F.log1p(F.count("*")).alias("log_readings"),
+        F.count(degrees).alias("temperatures"),
         F.avg(F.col("metric_value").isNull().cast("int")).alias("unreadable_share"),
         F.avg(degrees).alias("mean_temperature_c"),
         temperature_range.alias("log_temperature_range"),
@@ -59,12 +64,15 @@ def device_day_signs(readings: DataFrame, alerts: DataFrame, devices: DataFrame)
         .groupBy("device_id", "event_day")
         .agg(F.log1p(F.count("*")).alias("log_alerts"), F.log1p(F.count_if("critical")).alias("log_critical_alerts"))
     )
-    days = reported.join(raised, ["device_id", "event_day"], "left").fillna(0, ["log_alerts", "log_critical_alerts"])
-    return days.join(devices, "device_id")
+    reported = materialize(reported)
+    span = (reported.agg(edge("event_day")).scalar() for edge in (F.min, F.max))
+    days = reported.join(raised.where(F.col("event_day").between(*span)), ["device_id", "event_day"], "full")
+    return days.fillna(0, ["log_readings", "log_alerts", "log_critical_alerts"]).join(devices, "device_id")
 
 
 def fit_norms(days: DataFrame) -> DataFrame:
     """Per device model, each sign's median and spread. Quartiles keep faults from passing as normal."""
+    days = days.withColumn("log_temperature_range", F.when(F.col("temperatures") > 1, F.col("log_temperature_range")))
     quartiles = days.groupBy("device_model").agg(
         *(F.percentile_approx(sign, [0.25, 0.5, 0.75]).alias(sign) for sign in SIGNS)
     )
@@ -82,7 +90,7 @@ def rank_abnormal_days(days: DataFrame, norms: DataFrame, min_score: float = ABN
     """The abnormal days with their most extreme sign, ranked from 1 by its `score`; equal scores share a rank."""
     departures = (
         F.struct(
-            (F.abs(F.col(sign) - F.col(f"normal_{sign}.median")) / F.col(f"normal_{sign}.spread")).alias("score"),
+            (_departure(sign) / F.col(f"normal_{sign}.spread")).alias("score"),
             F.lit(sign).alias("sign"),
             F.col(sign).alias("observed"),
             F.col(f"normal_{sign}.median").alias("normal"),
@@ -106,3 +114,10 @@ def detect_abnormal_device_days(spark: SparkSession, source: str, warehouse: str
     alerts = fleet.core(ALERTS, "alert_id", "device_id", "timestamp", "security_level")
     days = materialize(device_day_signs(fleet.core(READINGS), alerts, fleet.unique("devices", "device_model")))
     return rank_abnormal_days(days, fleet.warehouse.table(NORMS).replace(fit_norms(days)))
+
+
+def _departure(sign: str) -> Column:
+    above = F.col(sign) - F.col(f"normal_{sign}.median")
+    if sign != "log_temperature_range":
+        return F.abs(above)
+    return F.when((above > 0) | (F.col("temperatures") >= _MIN_RANGE_READINGS), F.abs(above))

@@ -1,5 +1,7 @@
 """Which devices are likely to raise a critical alert in the coming week."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,36 +13,44 @@ from meterhouse.model.fleet import open_fleet
 from meterhouse.model.readings import timed
 from meterhouse.operators.joins import skew_join
 from meterhouse.schemas import ALERTS
-from meterhouse.sources.scratch import materialize
+from meterhouse.sources.scratch import materialize, releasing_scratch
 from meterhouse.sources.warehouse import Warehouse
 
 MODEL = "models.critical_alert_weights"
 RISKS = "models.critical_alert_risks"
 
 FEATURES = ("log_alerts", "log_critical_share")
-LOOK_BACK_WEEKS = 4
 
 # A device's own critical share weighs as much as its model's once it has this many alerts.
 _PRIOR_ALERTS = 20
 
 
-def weekly_examples(devices: DataFrame, alerts: DataFrame, cutoff: str) -> DataFrame:
-    """Each device as it looked at the start of `week` 0, which the cutoff opens, and of week -1.
+class Weeks(NamedTuple):
+    """How many weeks before the cutoff are `labelled` examples, and how many each one's features `look_back`."""
+
+    labelled: int = 1
+    look_back: int = 4
+
+
+def weekly_examples(devices: DataFrame, alerts: DataFrame, cutoff: str, weeks: Weeks = Weeks()) -> DataFrame:
+    """Each device as it looked at the start of `week` 0, which the cutoff opens, and of each labelled week before.
 
     The features use only alerts from before that week, and `had_critical` only the week itself. So
-    the rows of week -1 hold nothing from after the cutoff.
+    the rows of negative weeks hold nothing from after the cutoff.
     """
+    starts, seen = range(-weeks.labelled, 1), range(-weeks.labelled - weeks.look_back, 1)
     distinct = (
         timed(alerts)
         .withColumn("week", F.floor(elapsed(instant_literal(cutoff), "timestamp", 7 * DAY)))
         .where("week <= 0")
         .groupBy("device_id", "alert_id")
-        .agg(F.min("week").alias("raised"), *(_critical_in(week) for week in range(-LOOK_BACK_WEEKS - 1, 1)))
+        .agg(F.min("week").alias("raised"), *(_critical_in(week) for week in seen))
     )
-    per_device = distinct.groupBy("device_id").agg(F.create_map(*_snapshot(-1), *_snapshot(0)).alias("snapshots"))
+    entries = (part for week in starts for part in _snapshot(week, weeks.look_back))
+    per_device = distinct.groupBy("device_id").agg(F.create_map(*entries).alias("snapshots"))
     snapshots = materialize(
         devices.join(per_device, "device_id", "left")
-        .withColumn("week", F.explode(F.lit([-1, 0])))
+        .withColumn("week", F.explode(F.lit(list(starts))))
         .withColumn("snapshot", F.col("snapshots")[F.col("week")])
         .select("device_id", "device_model", "week", "snapshot.*")
         .fillna({"earlier_alerts": 0, "alerts": 0, "critical": 0, "had_critical": False})
@@ -54,10 +64,12 @@ def weekly_examples(devices: DataFrame, alerts: DataFrame, cutoff: str) -> DataF
     )
 
 
-def predict_alert_risks(devices: DataFrame, alerts: DataFrame, warehouse: Warehouse, cutoff: str) -> DataFrame:
-    """Learn from the last week before the cutoff, and store the model, each device's risk and the score."""
-    examples = weekly_examples(devices, alerts, cutoff)
-    model = warehouse.table(MODEL).replace(fit_logistic(examples.where("week = -1"), FEATURES, "had_critical"))
+def predict_alert_risks(
+    devices: DataFrame, alerts: DataFrame, warehouse: Warehouse, cutoff: str, weeks: Weeks = Weeks()
+) -> DataFrame:
+    """Learn from the labelled weeks before the cutoff, and store the model, each device's risk and the score."""
+    examples = weekly_examples(devices, alerts, cutoff, weeks)
+    model = warehouse.table(MODEL).replace(fit_logistic(examples.where("week < 0"), FEATURES, "had_critical"))
     risk = probability(model).alias("risk")
     risks = warehouse.table(RISKS).replace(
         examples.where("week = 0").select("device_id", "earlier_alerts", risk, "had_critical")
@@ -67,24 +79,30 @@ def predict_alert_risks(devices: DataFrame, alerts: DataFrame, warehouse: Wareho
     return risks
 
 
+@releasing_scratch
 def predict_critical_alerts(
-    spark: SparkSession, source: str, warehouse: str | None = None, *, cutoff: str = "2026-03-28"
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    *,
+    cutoff: str = "2026-03-28",
+    weeks: Weeks = Weeks(),
 ) -> DataFrame:
     """Each device's risk of a critical alert in the week from the cutoff, to plan maintenance."""
     fleet = open_fleet(spark, source, warehouse)
     alerts = fleet.core(ALERTS, "alert_id", "device_id", "timestamp", "security_level")
-    return predict_alert_risks(fleet.unique("devices", "device_model"), alerts, fleet.warehouse, cutoff)
+    return predict_alert_risks(fleet.unique("devices", "device_model"), alerts, fleet.warehouse, cutoff, weeks)
 
 
 def _critical_in(week: int) -> Column:
     return F.bool_or(is_critical() & (F.col("week") == week)).alias(f"critical_{-week}")
 
 
-def _snapshot(week: int) -> tuple[Column, Column]:
+def _snapshot(week: int, look_back: int) -> tuple[Column, Column]:
     """A map entry from a week to the counts of a device's alerts before it and its outcome in it."""
     is_earlier = F.col("alert_id").isNotNull() & (F.col("raised") < week)
-    is_recent = is_earlier & (F.col("raised") >= week - LOOK_BACK_WEEKS)
-    was_critical = F.greatest(*(f"critical_{back - week}" for back in range(1, LOOK_BACK_WEEKS + 1)))
+    is_recent = is_earlier & (F.col("raised") >= week - look_back)
+    was_critical = F.array_max(F.array(*(f"critical_{back - week}" for back in range(1, look_back + 1))))
     return F.lit(week), F.struct(
         F.count_if(is_earlier).alias("earlier_alerts"),
         F.count_if(is_recent).alias("alerts"),

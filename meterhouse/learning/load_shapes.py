@@ -6,7 +6,6 @@ pass is one aggregation, from which only the centres come back.
 """
 
 import json
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -19,8 +18,6 @@ from meterhouse.operators.reshape import literal_rows
 from meterhouse.schemas import READINGS
 from meterhouse.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 CENTRES = "models.load_shapes"
 SHAPE_COUNT = 4
 
@@ -29,7 +26,6 @@ Centres = Mapping[int, list[float]]
 _HOURS = 24
 # The search ends once at most this share of the devices would move to another cluster.
 _SETTLED_SHARE = 0.002
-_MAX_PASSES = 200
 # Squared distances below this are the noise of floating point.
 _NOISE = 1e-28
 
@@ -52,15 +48,14 @@ def cluster_profiles(profiles: DataFrame, count: int = SHAPE_COUNT) -> tuple[Dat
     peak_hour = F.array_position("profile", F.array_max("profile")) - 1
     cluster = F.floor(peak_hour * count / _HOURS).cast("int")
     groups = _summarise(profiles, cluster, cluster)
-    for _ in range(_MAX_PASSES):
+    # Every pass that moves a device lowers the total distance, so the search ends.
+    while True:
         candidate = _nearest(_with_split(profiles, cluster, groups, count))["cluster_id"]
         regrouped = _summarise(profiles, candidate, cluster)
         moved, size = sum(group.moved for group in regrouped), sum(group.size for group in regrouped)
         if len(regrouped) == len(groups) and moved <= size * _SETTLED_SHARE:
             break
         cluster, groups = candidate, regrouped
-    else:
-        log.warning("the load shapes hadn't settled after %d passes", _MAX_PASSES)
 
     centres = _means(groups)
     assigned = profiles.withColumn("cluster_id", cluster)

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache, wraps
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +33,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+def releasing_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a `scratch_scope`. What it returns must be read from stored tables alone."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return run
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once and read them back, for results that are used repeatedly.
 
@@ -49,5 +62,9 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise MissingInputError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="meterhouse-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="meterhouse-")).as_uri()

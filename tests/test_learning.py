@@ -173,3 +173,23 @@ def test_planted_faults_are_the_abnormal_days(spark, tmp_path):
             (3, "D3", date(2026, 1, 2), "log_alerts"),
         ],
     )
+
+
+def test_silence_and_a_wild_range_of_few_readings_are_abnormal(spark, tmp_path):
+    days = [(f"D{number}", f"2026-01-0{day}") for number in range(5) for day in range(1, 4)]
+    readings = [reading(*day, "Temperature", value, unit="Celsius") for day in days for value in ("19", "20", "21")]
+    readings += [reading("wild", "2026-01-02", "Temperature", value, unit="Celsius") for value in ("-20", "20", "60")]
+    alerts = [
+        (f"A{number}", "silent", day, "E", "Critical", None)
+        for number in range(50)
+        for day in ("2026-01-02", "2025-12-01")
+    ]
+    devices = [device(name, "R1") for name in ["wild", "silent", *(f"D{number}" for number in range(5))]]
+    source = write_source(tmp_path, stg_devices=devices, stg_telemetry_readings=readings, stg_device_alert_logs=alerts)
+    assert_rows(
+        abnormal_days.detect_abnormal_device_days(spark, source).select("rank", "device_id", "event_day", "sign"),
+        [
+            (1, "wild", date(2026, 1, 2), "log_temperature_range"),
+            (2, "silent", date(2026, 1, 2), "log_critical_alerts"),
+        ],
+    )
