@@ -7,12 +7,13 @@ import sys
 from collections.abc import Sequence
 
 from meterhouse.errors import WarehouseError
+from meterhouse.functions.dates import DateSpelling
 from meterhouse.jobs import all_jobs, summary
 from meterhouse.plans.layers.refresh import LAYERS, run_layers
 from meterhouse.session import open_session
 from meterhouse.sources.warehouse import Warehouse
 
-_JOB_OPTIONS = ("warehouse", "strict", "cutoff", "quoted_line_breaks")
+_JOB_OPTIONS = ("warehouse", "strict", "cutoff", "spellings")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -45,7 +46,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--warehouse", help="where a job that stores tables keeps them")
     run.add_argument("--strict", action="store_true", help="stop a load on unreadable files or blocking values")
     run.add_argument("--cutoff", help="the ISO day from which a model predicts")
-    run.add_argument("--quoted-line-breaks", action="store_true", help="fields of CSV exports may span lines")
     run.add_argument("--output", help="a new folder for the whole result as Parquet")
     run.add_argument("--rows", type=int, default=20, help="how many rows to print without --output")
 
@@ -55,6 +55,19 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
     refresh.add_argument("--run-id", help="repeat it after a stop to skip the layers that were finished")
     refresh.add_argument("--strict", action="store_true", help="stop on unreadable files or blocking values")
+    refresh.add_argument("--extra-columns", action="store_true", help="keep the columns that files have gained")
+    for loading in (run, refresh):
+        loading.add_argument(
+            "--spellings",
+            nargs="+",
+            default=(),
+            type=lambda layout: DateSpelling(layout, layout),
+            help="further layouts of dates, such as 'd MMM yyyy'",
+        )
+
+    catalog = add("catalog", _register)
+    catalog.add_argument("warehouse")
+    catalog.add_argument("--prefix", default="", help="what the names of the three databases start with")
 
     show = add("show", _show)
     show.add_argument("warehouse")
@@ -91,7 +104,13 @@ def _run_job(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Rebuild some or all layers of a warehouse."""
-    run_layers(_warehouse(options), options.source, options.layers, run_id=options.run_id, strict=options.strict)
+    given = {name: getattr(options, name) for name in ("run_id", "strict", "extra_columns", "spellings")}
+    run_layers(_warehouse(options), options.source, options.layers, **given)
+
+
+def _register(options: argparse.Namespace) -> None:
+    """Name the main layers' tables in Spark's catalog, and have all later jobs keep those names current."""
+    print("\n".join(_warehouse(options).register_in_catalog(options.prefix)))
 
 
 def _show(options: argparse.Namespace) -> None:

@@ -32,8 +32,9 @@ MISSING_VALUE_TOKENS = (
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?![ \t]*+(?:[\r\n]|\z)){_FIELD}(?:,{_FIELD})*+"
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,]*+'
+_FIELD_OF_LINE = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
+_RECORD = rf"(?![ \t]*+(?:[\r\n]|\z)){_FIELD_OF_LINE}(?:,{_FIELD_OF_LINE})*+"
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 
 
@@ -49,10 +50,15 @@ def split_fields(record: Column) -> Column:
 
 
 def has_unclosed_quote(record: Column) -> Column:
-    """Whether the record ends inside a quoted field, which only a file's last record can."""
+    """Whether the record ends inside a quoted field."""
     return record.rlike(rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z')
 
 
+def breaks_off_quotes(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field closes it, but goes on with something else than a comma."""
+    return line.rlike(rf'\A{_INSIDE_QUOTES}"[^,]')
+
+
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED_FIELD, 2))).otherwise(field)

@@ -92,11 +92,6 @@ def read_mixed_date(text: Column) -> Column:
     return F.coalesce(*(spelling.try_cast("timestamp_ntz") for spelling in spellings))
 
 
-def read_mixed_day(text: Column) -> Column:
-    """A mixed date without its time of day."""
-    return read_mixed_date(text).cast("date")
-
-
 def strictly(read: Callable[[Column], Column], text: Column, *, required: bool = False) -> Column:
     """Read the text with one of these functions, but fail the job if it is unreadable, or null and `required`."""
     failure = F.raise_error(F.concat(F.lit("unreadable value: "), F.coalesce(text, F.lit("null"))))

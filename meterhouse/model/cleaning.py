@@ -3,13 +3,15 @@
 Cleaning keeps every row and needs no shuffle. Columns without a rule pass through unchanged.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions import parsing, text
+from meterhouse.functions.dates import DateSpelling, read_date, read_day
 from meterhouse.functions.reuse import built_once
 from meterhouse.schemas import ALERTS, READINGS
 
@@ -42,7 +44,7 @@ _CODE = Rule(text.strip_upper)
 _NUMBER = Rule(parsing.read_number, "number")
 _FLAG = Rule(parsing.read_flag, "flag")
 _INTEGER = Rule(parsing.read_integer, "integer", blocking=True, required=True)
-_DAY = Rule(parsing.read_mixed_day, "date", blocking=True)
+_DAY = Rule(read_day, "date", blocking=True)
 _INSTANT = Rule(parsing.read_instant, "instant", blocking=True)
 
 RULES = {
@@ -50,7 +52,7 @@ RULES = {
         "first_name": _NAME,
         "last_name": _NAME,
         "email": Rule(text.strip_lower),
-        "signup_date": replace(_DAY, convert=parsing.read_mixed_date),
+        "signup_date": replace(_DAY, convert=read_date),
     },
     "properties": {"property_name": Rule(text.strip), "postal_code": _CODE},
     "rooms": {"floor_number": _INTEGER, "square_footage": _INTEGER},
@@ -73,21 +75,23 @@ RULES = {
 
 
 @built_once
-def cleaned(table: str, column: str, strict: bool = False) -> Column:
+def cleaned(table: str, column: str, strict: bool = False, spellings: tuple[DateSpelling, ...] = ()) -> Column:
     """What its rule makes of a staged column."""
     rule, staged = RULES[table][column], F.col(column)
+    convert = partial(rule.convert, spellings=spellings) if rule.form == "date" else rule.convert
     if strict and rule.blocking:
-        return parsing.strictly(rule.convert, text.null_if_in(staged, rule.null_markers), required=rule.required)
-    return rule.convert(staged)
+        return parsing.strictly(convert, text.null_if_in(staged, rule.null_markers), required=rule.required)
+    return convert(staged)
 
 
-def clean(staged: DataFrame, table: str, *, strict: bool = False) -> DataFrame:
+def clean(staged: DataFrame, table: str, *, strict: bool = False, spellings: Sequence[DateSpelling] = ()) -> DataFrame:
     """Apply a table's rules to those of its columns that the rows have, in a batch or a stream.
 
-    Unreadable text becomes null. With `strict`, a blocking fault fails the job that meets it.
+    Unreadable text becomes null. With `strict`, a blocking fault fails the job that meets it. Dates
+    that aren't mixed dates are tried with the further `spellings`, in their order.
     """
-    present = set(staged.columns)
-    return staged.withColumns({column: cleaned(table, column, strict) for column in RULES[table] if column in present})
+    ruled = [column for column in RULES[table] if column in staged.columns]
+    return staged.withColumns({column: cleaned(table, column, strict, tuple(spellings)) for column in ruled})
 
 
 def typed_columns(table: str) -> dict[str, Rule]:

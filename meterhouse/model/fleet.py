@@ -6,13 +6,16 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.model.cleaning import clean
+from meterhouse.model.progress import Progress
 from meterhouse.model.readings import timed
 from meterhouse.model.star import device_dimension, hourly_facts, location_dimension
 from meterhouse.operators.joins import skew_join
 from meterhouse.operators.reshape import least_rows
 from meterhouse.parallel import run_together
 from meterhouse.schemas import COLUMNS, READINGS, staged_name
+from meterhouse.sources.folders import Folder
 from meterhouse.sources.inputs import read_input, require_columns, stream_input
+from meterhouse.sources.tables import DELETED
 from meterhouse.sources.warehouse import Warehouse, is_warehouse
 
 
@@ -47,7 +50,11 @@ class Fleet:
         return clean(self.staged(table).select(*(columns or COLUMNS[table])), table)
 
     def unique(self, table: str, *columns: str) -> DataFrame:
-        """A table's id and these typed columns, with one row per non-null id.
+        """A table's id and these typed columns, with one row per non-null id."""
+        return self.unique_as_staged(table, *columns)
+
+    def unique_as_staged(self, table: str, *columns: str) -> DataFrame:
+        """The `unique` rows before any change was merged.
 
         Of rows that share an id, the one whose staged text sorts first counts.
         """
@@ -77,16 +84,17 @@ class Fleet:
         """The hourly fact table without the null hour."""
         return hourly_facts(timed(self.core(READINGS)), self.core("devices"), self.core("rooms"))
 
-    def readings_version(self) -> int:
-        """Which write of the warehouse's core readings `core` gives; 0 if they come from elsewhere."""
-        return 0
+    def readings_origin(self) -> str:
+        """What tells the source's staged readings from others, or nothing if `core` may give other rows."""
+        return (Folder(self.spark, self.source) / f"{staged_name(READINGS)}.parquet").fingerprint()
 
+    def progress(self) -> Progress:
+        """The state of the readings that `core` gives, as the fleet's warehouse knows it."""
+        return Progress(self.readings_origin())
 
-class StoredFleet(Fleet):
-    """The tables of a warehouse. Each is read from its own layer, and nothing is derived again.
 
-    `unique` and `homes` choose by staged text, so they don't show changes that were merged into core.
-    """
+class StoredFleet(Fleet):
+    """The tables of a warehouse. Each is read from its own layer, and nothing is derived again."""
 
     def __init__(self, spark: SparkSession, source: str, warehouse: str | None = None):
         super().__init__(spark, source, warehouse or source)
@@ -96,7 +104,19 @@ class StoredFleet(Fleet):
         return require_columns(self._stored.staged(table).read(), COLUMNS[table], staged_name(table))
 
     def staged_for_load(self, tables: Sequence[str] = tuple(COLUMNS)) -> dict[str, DataFrame]:
-        return {table: self.staged(table) for table in tables}
+        def with_extras(table: str) -> DataFrame:
+            rows = self._stored.staged(table).read()
+            return require_columns(rows, list(dict.fromkeys([*COLUMNS[table], *rows.columns])), staged_name(table))
+
+        return {table: with_extras(table) for table in tables}
+
+    def unique(self, table: str, *columns: str) -> DataFrame:
+        staged, core = self.unique_as_staged(table, *columns), self._stored.core(table)
+        if not core.exists() or core.writes()[-1].kind == "replace":
+            return staged
+        # Only rows that a merge wrote say whether they are deleted.
+        merged = core.read(with_deleted=True).dropna(subset=[DELETED, *core.key])
+        return staged.join(merged, core.key, "left_anti").union(merged.where(f"NOT {DELETED}").select(*staged.columns))
 
     def core(self, table: str, *columns: str) -> DataFrame:
         return require_columns(self._stored.core(table).read(), columns or COLUMNS[table], table)
@@ -113,9 +133,11 @@ class StoredFleet(Fleet):
     def timed_facts(self) -> DataFrame:
         return self.facts().dropna(subset="event_hour")
 
-    def readings_version(self) -> int:
-        is_own = self._stored.root.path == self.warehouse.root.path
-        return self._stored.core(READINGS).live_writes()[-1].version if is_own else 0
+    def readings_origin(self) -> str:
+        return ""
+
+    def progress(self) -> Progress:
+        return Progress.of_readings(self._stored) if self._stored.root.path == self.warehouse.root.path else Progress()
 
 
 def open_fleet(spark: SparkSession, source: str, warehouse: str | None = None) -> Fleet:

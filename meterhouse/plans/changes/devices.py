@@ -13,7 +13,7 @@ from meterhouse.operators.running import SLICE_SECONDS, after, before, through,
 from meterhouse.operators.upserts import winning_changes, with_null_columns
 from meterhouse.schemas import COLUMNS, READINGS
 from meterhouse.sources.inputs import read_input
-from meterhouse.sources.scratch import materialize
+from meterhouse.sources.scratch import materialize, releasing_scratch
 from meterhouse.sources.tables import DELETED, Table
 
 # A change of any of these columns starts a new version in the history.
@@ -83,10 +83,12 @@ def apply_device_changes(spark: SparkSession, source: str, warehouse: str | None
     return devices.read().select(*COLUMNS["devices"], "changed_at")
 
 
+@releasing_scratch
 def device_history(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the history dimension of each device's room, firmware and status, with the period of each version."""
     fleet = open_fleet(spark, source, warehouse)
-    versions = device_versions(fleet.unique("devices", *TRACKED), read_input(spark, source, "device_changes"))
+    devices = fleet.unique_as_staged("devices", *TRACKED)
+    versions = device_versions(devices, read_input(spark, source, "device_changes"))
     return fleet.warehouse.table("analytics.dim_device_history").replace(versions)
 
 
@@ -94,7 +96,7 @@ def room_hours_as_of(spark: SparkSession, source: str) -> DataFrame:
     """Hourly room measures that credit each reading to the room its device was in at that moment."""
     fleet = open_fleet(spark, source)
     changes = read_input(spark, source, "device_changes")
-    return room_hours(fleet.core(READINGS), fleet.unique("devices", "room_id"), changes)
+    return room_hours(fleet.core(READINGS), fleet.unique_as_staged("devices", "room_id"), changes)
 
 
 def _is_delete() -> Column:

@@ -1,7 +1,8 @@
 """Merging the live feed into the core readings, and carrying the changes on to the fact table.
 
-Each step can be repeated: a stored reading remembers the message that it came from, the ledger is
-written last, and the fact table's label says which version of the readings it reflects.
+Each step can be repeated: the hours that a merge touches are logged first, a stored reading
+remembers the message that it came from, the ledger is written last, and the fact table's label says
+how much of the log it reflects.
 """
 
 from functools import partial
@@ -9,18 +10,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import hour_start
+from meterhouse.functions.clock import HOUR, hour_start
 from meterhouse.model.feed import decode_feed
 from meterhouse.model.fleet import Fleet, open_fleet
+from meterhouse.model.progress import TOUCHED_HOURS, Progress
 from meterhouse.model.star import hourly_facts
 from meterhouse.operators.joins import skew_join
-from meterhouse.operators.reshape import spread, union_all
+from meterhouse.operators.reshape import spread
 from meterhouse.operators.upserts import winning_changes, with_null_columns
 from meterhouse.parallel import run_together
 from meterhouse.schemas import COLUMNS, READINGS
 from meterhouse.sources.inputs import read_input
-from meterhouse.sources.scratch import materialize
-from meterhouse.sources.tables import Table, Write, days_of
+from meterhouse.sources.periods import periods_of
+from meterhouse.sources.scratch import materialize, releasing_scratch
+from meterhouse.sources.tables import Table
 from meterhouse.sources.warehouse import Warehouse
 
 # The ledger of applied messages. A rebuild of the readings voids the entries of earlier loads.
@@ -34,7 +37,7 @@ _DEVICE_HOUR = ("device_id", "event_hour")
 def merge_feed(feed: DataFrame, warehouse: Warehouse) -> None:
     """Upsert the readings of all messages not yet applied; per `reading_id` the last to arrive wins."""
     readings, ledger = warehouse.core(READINGS), warehouse.table(APPLIED_MESSAGES)
-    load = readings.live_writes()[0].version
+    load = readings.load().version
     if ledger.exists():
         feed = feed.join(ledger.read().where(F.col("load") == load), "message_id", "left_anti")
     reason = F.when(~F.col("is_readable"), "unreadable").when(F.col("reading_id").isNull(), "no_reading_id")
@@ -45,7 +48,13 @@ def merge_feed(feed: DataFrame, warehouse: Warehouse) -> None:
         return
 
     usable = messages.where("reason IS NULL").select(*COLUMNS[READINGS], *_ARRIVAL)
-    winners = winning_changes(usable, _with_lineage(readings.read()), "reading_id", _ARRIVAL, recalled=["origin"])
+    stored = _with_lineage(readings.read(keys=usable.select("reading_id")))
+    stored = materialize(stored.select("reading_id", "device_id", "timestamp", "origin", *_ARRIVAL))
+    winners = materialize(winning_changes(usable, stored, "reading_id", _ARRIVAL, recalled=["origin"]))
+    replaced = skew_join(stored, winners.select("reading_id"), "reading_id", "left_semi")
+    device_hour = ["device_id", hour_start("timestamp").alias("event_hour")]
+    warehouse.table(TOUCHED_HOURS).append(winners.select(*device_hour).union(replaced.select(*device_hour)).distinct())
+
     origin = F.when(F.col("replaced").isNull(), "inserted").otherwise(F.coalesce("replaced.origin", F.lit("updated")))
     unusable = messages.where("reason IS NOT NULL").select(*_ARRIVAL, "payload", "reason")
     run_together(
@@ -63,24 +72,19 @@ def catch_up_facts(warehouse: Warehouse, devices: DataFrame, rooms: DataFrame) -
 
     It is built in full if there is none yet, or if the readings were replaced in the meantime.
     """
-    readings, facts = warehouse.core(READINGS), warehouse.facts()
-    reflected = int(facts.latest_label() or 0)
-    pending = [write for write in readings.live_writes() if write.version > reflected]
-    if not pending:
-        return
-    label = str(pending[-1].version)
-    if pending[0].kind == "replace":
-        facts.replace(hourly_facts(readings.read(), devices, rooms), label)
-        return
-
-    touched = materialize(_touched_hours(readings, pending))
-    days = days_of(touched, "event_hour")
-    current = readings.read(days).withColumn("event_hour", hour_start("timestamp"))
-    fresh = hourly_facts(skew_join(current, touched, _DEVICE_HOUR, "left_semi", nulls_match=True), devices, rooms)
-    stale = skew_join(facts.read(days), touched, _DEVICE_HOUR, "left_semi", nulls_match=True)
-    facts.upsert(fresh, label, instead_of=stale)
-
-
+    readings, facts, log = warehouse.core(READINGS), warehouse.facts(), warehouse.table(TOUCHED_HOURS)
+    now, reflected = Progress.of_readings(warehouse), Progress.of_facts(warehouse)
+    if not now.descends_from(reflected):
+        facts.replace(hourly_facts(readings.read(), devices, rooms), now.label)
+    elif pending := [write for write in log.writes() if write.kind == "append" and write.version > reflected.merge]:
+        touched = log.read_writes(pending)
+        hours = periods_of(touched, "event_hour", seconds=HOUR)
+        current = readings.read(hours).withColumn("event_hour", hour_start("timestamp"))
+        fresh = hourly_facts(skew_join(current, touched, _DEVICE_HOUR, "left_semi", nulls_match=True), devices, rooms)
+        facts.upsert(fresh, now.label, instead_of=facts.read(hours, keys=touched))
+
+
+@releasing_scratch
 def merge_feed_readings(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Upsert new, late and corrected readings from the feed into the core table, and give each row's origin."""
     fleet = open_fleet(spark, source, warehouse)
@@ -90,6 +94,7 @@ def merge_feed_readings(spark: SparkSession, source: str, warehouse: str | None
     return _with_lineage(readings.read()).select(*COLUMNS[READINGS], origin.alias("origin"))
 
 
+@releasing_scratch
 def refresh_fact_incremental(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Bring the stored hourly fact table up to date with the feed without rebuilding it, and return it."""
     fleet = open_fleet(spark, source, warehouse)
@@ -106,17 +111,9 @@ def _stored_readings(fleet: Fleet) -> Table:
     """The core readings, which a first run fills from the fleet's own."""
     readings = fleet.warehouse.core(READINGS)
     if not readings.exists():
-        readings.replace(fleet.core(READINGS), few_days=True)
+        readings.replace(fleet.core(READINGS), fleet.readings_origin(), in_time_order=True)
     return readings
 
 
 def _with_lineage(readings: DataFrame) -> DataFrame:
     return with_null_columns(readings, received_at="timestamp", message_id="long", origin="string")
-
-
-def _touched_hours(readings: Table, pending: list[Write]) -> DataFrame:
-    """Every device hour in which a reading of the pending upserts lies or once lay."""
-    load, *upserts = readings.live_writes()
-    versions = union_all([readings.read_writes([load]), readings.read_writes(upserts)])
-    changed = skew_join(versions, readings.read_writes(pending).select("reading_id"), "reading_id", "left_semi")
-    return changed.select("device_id", hour_start("timestamp").alias("event_hour")).distinct()

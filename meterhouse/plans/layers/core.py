@@ -1,12 +1,14 @@
 """Rebuilding the typed core layer from staging."""
 
 import logging
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.functions.dates import DateSpelling
 from meterhouse.model.cleaning import clean, typed_columns
 from meterhouse.model.fleet import open_fleet
 from meterhouse.operators.reshape import literal_rows, union_all
@@ -20,17 +22,38 @@ log = logging.getLogger(__name__)
 # For each typed column, how many values its latest load couldn't read. `validate_staging` lists them all.
 FAULT_COUNTS = "quality.unreadable_values"
 
-
-def load_core(staged: Mapping[str, DataFrame], warehouse: Warehouse, *, strict: bool = False) -> None:
+# The fields in which values are counted, and how a value of each type gets into its field unharmed.
+_SLOT_TYPES = {"text": "string", "whole": "bigint", "real": "double"}
+_SLOTS = {
+    "bigint": ("whole", "{}"),
+    "date": ("whole", "unix_date({})"),
+    "timestamp": ("whole", "unix_micros({})"),
+    "double": ("real", "{}"),
+}
+
+
+def load_core(
+    staged: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    *,
+    strict: bool = False,
+    spellings: Sequence[DateSpelling] = (),
+    origin: str = "",
+    in_time_order: bool = True,
+) -> None:
     """Replace the core form of each staged table, and report unreadable values in `FAULT_COUNTS`.
 
     Unreadable values become null. With `strict`, a blocking one stops the load before any table
-    is replaced.
+    is replaced. `spellings` are further spellings of dates, and `origin` is `Fleet.readings_origin`.
+    Readings are staged as they arrive and so `in_time_order`, roughly. If they are not, say so: they
+    are then gathered by day, where otherwise every task would write a file for every day.
     """
     if strict:
-        require_valid(staged, warehouse)
+        require_valid(staged, warehouse, spellings)
     warehouse.create_layer("core")
-    loads = [partial(_load_table, rows, table, warehouse) for table, rows in staged.items()]
+    options = {"label": origin, "in_time_order": in_time_order}
+    stores = {table: partial(warehouse.core(table).replace, **options) for table in staged}
+    loads = [partial(_load_table, rows, table, stores[table], spellings) for table, rows in staged.items()]
     reports = [report for table_reports in run_together(warehouse.spark, loads) for report in table_reports]
     for table, column, count, _ in reports:
         if count:
@@ -41,10 +64,12 @@ def load_core(staged: Mapping[str, DataFrame], warehouse: Warehouse, *, strict:
         warehouse.table(FAULT_COUNTS, key=["table_name", "column_name"]).upsert(rows)
 
 
-def _load_table(staged: DataFrame, table: str, warehouse: Warehouse) -> list[tuple[str, str, int, str | None]]:
+def _load_table(
+    staged: DataFrame, table: str, store: Callable[[DataFrame], object], spellings: Sequence[DateSpelling]
+) -> list[tuple[str, str, int, str | None]]:
     """Store one core table. The same pass counts the faults of each typed column and keeps an example."""
     rules, seen = typed_columns(table), Observation()
-    rows = clean(staged.withColumn("_staged", F.struct(*rules)), table)
+    rows = clean(staged.withColumn("_staged", F.struct(*rules)), table, spellings=spellings)
     if rules:
         faults, findings = {}, []
         for column, rule in rules.items():
@@ -52,31 +77,50 @@ def _load_table(staged: DataFrame, table: str, warehouse: Warehouse) -> list[tup
             faults[fault] = F.when(rule.is_fault(text, F.col(column)), F.struct(text.alias("text")))
             findings += [F.count(fault).alias(f"{column}_count"), F.max(f"{fault}.text").alias(f"{column}_example")]
         rows = rows.withColumns(faults).drop("_staged").observe(seen, *findings)
-    warehouse.core(table).replace(rows.select(*staged.columns), few_days=True)
+    store(rows.select(*staged.columns))
     return [(table, column, seen.get[f"{column}_count"], seen.get[f"{column}_example"]) for column in rules]
 
 
-def describe_columns(rows: DataFrame, table: str) -> DataFrame:
-    """One row per column with its type and its exact numbers of rows, nulls and different values."""
-    descriptions = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(column)).alias("null_count"),
-            F.count_distinct(column).alias("distinct_count"),
-        )
-        for column, data_type in rows.dtypes
-    ]
-    return rows.agg(F.array(*descriptions).alias("columns")).select(F.inline("columns"))
-
+def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and column with its type and its exact numbers of rows, nulls and different values.
 
-def build_core(spark: SparkSession, source: str, warehouse: str | None = None, *, strict: bool = False) -> DataFrame:
+    Each value goes on as a narrow row of its column's number and one typed field, and all tables
+    share the two aggregations. The readings are scanned one column at a time.
+    """
+    described = [(table, column, kind) for table, rows in tables.items() for column, kind in rows.dtypes]
+    scans = defaultdict(list)
+    for number, (table, column, kind) in enumerate(described):
+        slot, value = _SLOTS.get(kind, ("text", "string({})"))
+        values = {name: value.format(f"`{column}`") if name == slot else "NULL" for name in _SLOT_TYPES}
+        fields = ", ".join(f"CAST({values[name]} AS {slot_type}) AS {name}" for name, slot_type in _SLOT_TYPES.items())
+        scans[table, column if table == READINGS else None].append(f"struct({number} AS number, {fields})")
+    cells = union_all(
+        tables[table].selectExpr(f"inline(array({', '.join(structs)}))") for (table, _), structs in scans.items()
+    )
+    is_null = F.expr(" AND ".join(f"{name} IS NULL" for name in _SLOT_TYPES))
+    counts = cells.groupBy("number", *_SLOT_TYPES).count().groupBy("number").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+    )
+    schema = "number int, table_name string, column_name string, data_type string"
+    columns = literal_rows(cells.sparkSession, [(number, *column) for number, column in enumerate(described)], schema)
+    return columns.join(counts, "number", "left").drop("number").fillna(0)
+
+
+def build_core(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    *,
+    strict: bool = False,
+    spellings: Sequence[DateSpelling] = (),
+) -> DataFrame:
     """Rebuild all nine core tables from staging, and describe what is stored column by column."""
     fleet = open_fleet(spark, source, warehouse)
-    load_core(fleet.staged_for_load(), fleet.warehouse, strict=strict)
-    return union_all(describe_columns(fleet.warehouse.core(table).read(), table) for table in COLUMNS)
+    staged = fleet.staged_for_load()
+    load_core(staged, fleet.warehouse, strict=strict, spellings=spellings, origin=fleet.readings_origin())
+    return describe_columns({table: fleet.warehouse.core(table).read() for table in COLUMNS})
 
 
 def clean_customers(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -126,5 +170,6 @@ def clean_alerts(spark: SparkSession, source: str, warehouse: str | None = None)
 
 def _rebuild(spark: SparkSession, source: str, warehouse: str | None, table: str) -> DataFrame:
     fleet = open_fleet(spark, source, warehouse)
-    load_core(fleet.staged_for_load([table]), fleet.warehouse)
+    staged = fleet.staged_for_load([table])
+    load_core(staged, fleet.warehouse, origin=fleet.readings_origin() if table == READINGS else "")
     return fleet.warehouse.core(table).read()

@@ -2,13 +2,14 @@
 
 import logging
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.errors import MissingInputError, WarehouseError
+from meterhouse.functions.dates import DateSpelling
 from meterhouse.model.fleet import StoredFleet, open_fleet
 from meterhouse.operators.reshape import union_all
 from meterhouse.parallel import run_together
@@ -18,6 +19,7 @@ from meterhouse.plans.layers.star import load_star
 from meterhouse.plans.reports.operations import store_metrics
 from meterhouse.plans.reports.trends import store_charts
 from meterhouse.sources.landing import open_delivery
+from meterhouse.sources.scratch import scratch_scope
 from meterhouse.sources.warehouse import MAIN_LAYERS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,12 +34,15 @@ def run_layers(
     *,
     run_id: str | None = None,
     strict: bool = False,
+    extra_columns: bool = False,
+    spellings: Sequence[DateSpelling] = (),
 ) -> list[str]:
     """Rebuild some or all layers in order, and return those that ran. A failing layer stops the run.
 
     Only staging reads the delivered files in `source`; each later layer reads what the earlier ones
     stored. Every table is replaced whole or not at all, so a stopped run can always be started
-    again. Under the same `run_id` it also skips the layers that it had finished.
+    again. Under the same `run_id` it also skips the layers that it had finished. The other
+    options are those of `load_staging` and `load_core`.
     """
     if not set(layers) <= set(LAYERS):
         raise ValueError(f"the layers are {', '.join(LAYERS)}")
@@ -49,8 +54,10 @@ def run_layers(
     spark = warehouse.spark
     stored = StoredFleet(spark, warehouse.root.path)
     steps = {
-        "staging": lambda: load_staging(open_delivery(spark, source), warehouse, strict=strict),
-        "core": lambda: load_core(stored.staged_for_load(), warehouse, strict=strict),
+        "staging": lambda: load_staging(
+            open_delivery(spark, source), warehouse, strict=strict, extra_columns=extra_columns
+        ),
+        "core": lambda: load_core(stored.staged_for_load(), warehouse, strict=strict, spellings=spellings),
         "analytics": lambda: load_star(stored),
         "reports": lambda: run_together(spark, [partial(store_metrics, stored), partial(store_charts, stored)]),
     }
@@ -58,7 +65,8 @@ def run_layers(
     finished = progress.names() if progress else []
     due = [layer for layer in LAYERS if layer in layers and layer not in finished]
     for layer in due:
-        steps[layer]()
+        with scratch_scope(spark):
+            steps[layer]()
         log.info("rebuilt the %s layer of %s", layer, warehouse.root.path)
         if progress:
             progress.write_note(layer, {"source": source})

@@ -1,6 +1,7 @@
 """Landing delivered files in the all-text staging layer."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -9,54 +10,91 @@ from pyspark.sql import functions as F
 
 from meterhouse.errors import RejectedDataError
 from meterhouse.model.fleet import open_fleet
-from meterhouse.operators.reshape import literal_rows, row_counts
+from meterhouse.operators.reshape import literal_rows, row_counts, union_all
 from meterhouse.parallel import run_together
-from meterhouse.schemas import COLUMNS, READINGS, staged_name
+from meterhouse.schemas import COLUMNS, READINGS, staged_name, text_schema
 from meterhouse.sources import landing
-from meterhouse.sources.exports import as_text, open_exports
+from meterhouse.sources.exports import Exports, as_text, open_exports
+from meterhouse.sources.folders import Folder, TemporaryFolder
 from meterhouse.sources.inputs import require_columns
-from meterhouse.sources.scratch import materialize
+from meterhouse.sources.scratch import materialize, releasing_scratch
 from meterhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 # What the latest load did with each expected file, and why it refused the unreadable ones.
 DELIVERY_LOG = "quality.delivered_files"
+# The records of the latest bulk load that couldn't be staged, with the reasons.
+REFUSED_RECORDS = "quality.refused_export_records"
+
+_FILE_FACTS = ("folder", "file_name", "table_name", "problem", "row_count")
 
 
 def load_staging(
-    files: DataFrame, warehouse: Warehouse, tables: Sequence[str] = tuple(COLUMNS), *, strict: bool = False
-) -> DataFrame:
-    """Replace staging tables by the records of the readable files, and return those records.
+    files: DataFrame,
+    warehouse: Warehouse,
+    tables: Sequence[str] = tuple(COLUMNS),
+    *,
+    strict: bool = False,
+    extra_columns: bool = False,
+) -> dict[str, DataFrame]:
+    """Replace staging tables by the records of the readable files, and return these with `_file_id` and `_record_no`.
 
     A table none of whose files is present keeps its old rows. With `strict`, an unreadable file
-    stops the load before any table is replaced. Either way, `DELIVERY_LOG` has the reasons.
+    stops the load before any table is replaced. Either way, `DELIVERY_LOG` has the reasons. With
+    `extra_columns`, whatever else the files hold is kept as text, under its `landing.stored_name`.
     """
-    counted = landing.parse_files(files, tables).drop("header").withColumn("row_count", F.array_size("records"))
-    exploded = materialize(landing.explode_records(counted), partition_by="table_name")
-    parsed, records = exploded.where("record_no IS NULL OR record_no = 1"), exploded.dropna(subset="record_no")
-    refused_per_table = dict(parsed.groupBy("table_name").agg(F.count("problem")).collect())
-    refused = sum(refused_per_table.values())
-
-    write_log = partial(warehouse.table(DELIVERY_LOG).replace, _delivery_log(files, parsed, tables))
-    if refused and strict:
-        write_log()
-        raise RejectedDataError(f"{refused} delivered files are unreadable; {DELIVERY_LOG} has the reasons")
-    if refused:
-        log.warning("skipped %d unreadable files; %s has the reasons", refused, DELIVERY_LOG)
-
-    def stage(table: str) -> None:
-        own_records = records.where(F.col("table_name") == staged_name(table))
-        warehouse.staged(table).replace(own_records.select(*landing.named_fields(table)))
-
-    warehouse.create_layer("staging")
-    delivered = [table for table in tables if staged_name(table) in refused_per_table]
-    due = [table for table in tables if table in delivered or not warehouse.staged(table).exists()]
-    for table in tables:
-        if table not in due:
-            log.warning("no %s was delivered, so %s keeps its rows", landing.MANIFEST[table], staged_name(table))
-    run_together(warehouse.spark, [write_log, *(partial(stage, table) for table in due)])
-    return records
+    spark = warehouse.spark
+    columns = landing.delivered_columns(files, tables) if extra_columns else {table: COLUMNS[table] for table in tables}
+    formats = [landing.CSV_TABLES, *([table] for table in landing.JSON_TABLES)]
+    groups = [group for kind in formats if (group := {table: columns[table] for table in kind if table in tables})]
+    incoming = TemporaryFolder(warehouse.root / "_incoming")
+    try:
+        writes = [partial(_write_records, files, group, incoming / str(number)) for number, group in enumerate(groups)]
+        parsed = union_all(run_together(spark, writes))
+        refused_per_table = dict(parsed.groupBy("table_name").agg(F.count("problem")).collect())
+        warehouse.table(DELIVERY_LOG).replace(_delivery_log(files, parsed, tables))
+        refused = sum(refused_per_table.values())
+        if refused and strict:
+            raise RejectedDataError(f"{refused} delivered files are unreadable; {DELIVERY_LOG} has the reasons")
+        if refused:
+            log.warning("skipped %d unreadable files; %s has the reasons", refused, DELIVERY_LOG)
+
+        warehouse.create_layer("staging")
+        records = {}
+        for number, table in ((number, table) for number, group in enumerate(groups) for table in group):
+            schema, paths = text_schema(map(landing.stored_name, columns[table])), []
+            if staged_name(table) in refused_per_table or not warehouse.staged(table).exists():
+                paths = [warehouse.staged(table).adopt(incoming, f"{number}/_part={staged_name(table)}", schema)]
+            else:
+                log.warning("no %s was delivered, so %s keeps its rows", landing.MANIFEST[table], staged_name(table))
+            with_places = schema.add("_file_id", "long").add("_record_no", "integer")
+            records[table] = spark.read.schema(with_places).parquet(*paths)
+        return records
+    finally:
+        incoming.discard()
+
+
+def _write_records(files: DataFrame, columns: Mapping[str, Sequence[str]], folder: Folder) -> DataFrame:
+    """Parse some tables' files once, write each table's records in their final form, and describe the files."""
+    parsed = landing.parse_files(files, columns).withColumn("row_count", F.array_size("records"))
+    # Record 0 stands for the file itself.
+    records = F.concat(F.array(F.array()), F.coalesce("records", F.array()))
+    numbered = F.posexplode(records).alias("_record_no", "fields")
+    is_file, table_name = F.col("_record_no") == 0, F.col("table_name")
+    places = defaultdict(list)
+    for table, names in columns.items():
+        for place, name in enumerate(names):
+            places[name].append(F.when(table_name == staged_name(table), place))
+    rows = parsed.select("file_id", *_FILE_FACTS, numbered).select(
+        F.when(is_file, "files").otherwise(table_name).alias("_part"),
+        F.when(is_file, F.struct(*_FILE_FACTS)).alias("_file"),
+        F.col("file_id").alias("_file_id"),
+        "_record_no",
+        *(F.get("fields", F.coalesce(*where)).alias(landing.stored_name(name)) for name, where in places.items()),
+    )
+    rows.write.parquet(folder.path, partitionBy="_part")
+    return folder.spark.read.schema(rows.schema).parquet(folder.path).where("_part = 'files'").select("_file.*")
 
 
 def _delivery_log(files: DataFrame, parsed: DataFrame, tables: Sequence[str]) -> DataFrame:
@@ -80,6 +118,33 @@ def stage_tables(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[
     return dict(zip(map(staged_name, tables), run_together(warehouse.spark, writes), strict=True))
 
 
+def load_exports(
+    exports: Exports, warehouse: Warehouse, *, strict: bool = False, replace_all: bool = False
+) -> DataFrame:
+    """Replace staging tables by the exports' records, and count per table those staged and those refused.
+
+    The refused go to `REFUSED_RECORDS`, and with `strict` they stop the load before any table is
+    replaced. A table without records keeps its rows, or with `replace_all` is emptied.
+    """
+    records = materialize(exports.records(), partition_by="table")
+    counts = sorted(records.groupBy("table").agg(F.count_if(F.isnull("problem")), F.count("problem")).collect())
+    warehouse.table(REFUSED_RECORDS).replace(records.dropna(subset="problem").drop("fields"))
+    refused = sum(count for *_, count in counts)
+    if refused and strict:
+        raise RejectedDataError(f"{refused} exported records are unreadable; {REFUSED_RECORDS} has them")
+    if refused:
+        log.warning("refused %d exported records; %s has them", refused, REFUSED_RECORDS)
+
+    def staged(table: str) -> DataFrame:
+        own = records.where((F.col("table") == table) & F.isnull("problem"))
+        return own.select(*(F.get("fields", place).alias(column) for place, column in enumerate(COLUMNS[table])))
+
+    due = COLUMNS if replace_all else [row.table for row in counts]
+    stage_tables({table: staged(table) for table in due}, warehouse)
+    rows = [(staged_name(table), *numbers) for table, *numbers in counts]
+    return literal_rows(warehouse.spark, rows, "table_name string, row_count bigint, refused_count bigint")
+
+
 def csv_fields(files: DataFrame) -> DataFrame:
     """One row per readable CSV file, record and column of the file's own header."""
     records = landing.explode_records(landing.parse_csv_files(files)).dropna(subset="record_no")
@@ -87,6 +152,7 @@ def csv_fields(files: DataFrame) -> DataFrame:
     return records.select("file_id", "table_name", "record_no", fields)
 
 
+@releasing_scratch
 def ingest_raw_files(
     spark: SparkSession, source: str, warehouse: str | None = None, *, strict: bool = False
 ) -> DataFrame:
@@ -104,10 +170,12 @@ def stage_csv_records(spark: SparkSession, source: str) -> DataFrame:
     return csv_fields(landing.open_delivery(spark, source))
 
 
+@releasing_scratch
 def stage_json_readings(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Replace the staged readings by those of the delivered JSON arrays, and list them by file and position."""
     records = load_staging(landing.open_delivery(spark, source), Warehouse(spark, warehouse), [READINGS])
-    return records.select("file_id", "record_no", *landing.named_fields(READINGS))
+    place = [F.col("_file_id").alias("file_id"), F.col("_record_no").cast("long").alias("record_no")]
+    return records[READINGS].select(*place, *COLUMNS[READINGS])
 
 
 def import_staging(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -116,14 +184,12 @@ def import_staging(spark: SparkSession, source: str, warehouse: str | None = Non
     return row_counts(stage_tables(fleet.staged_for_load(), fleet.warehouse))
 
 
+@releasing_scratch
 def ingest_exports(
-    spark: SparkSession, source: str, warehouse: str | None = None, *, quoted_line_breaks: bool = False
+    spark: SparkSession, source: str, warehouse: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Replace staging tables by bulk exports whose files are too large for one task, and count their rows.
+    """Replace staging tables by bulk exports of any size, and count the staged and the refused records.
 
     Tables without an export keep their rows.
     """
-    exports = open_exports(spark, source, quoted_line_breaks=quoted_line_breaks)
-    stored = stage_tables(exports, Warehouse(spark, warehouse))
-    counts = [(name, rows.count()) for name, rows in stored.items()]
-    return literal_rows(spark, counts, "table_name string, row_count bigint")
+    return load_exports(open_exports(spark, source), Warehouse(spark, warehouse), strict=strict)

@@ -27,11 +27,10 @@ def store_devices(fleet: Fleet) -> DataFrame:
 def store_facts(fleet: Fleet) -> DataFrame:
     """Replace the hourly fact table, and return it as stored.
 
-    The write is labelled with the version of the readings, from which incremental refreshes go on.
+    The write is labelled with the state of the readings, from which incremental refreshes go on.
     """
-    version = fleet.readings_version()
     rows = star.hourly_facts(fleet.core(READINGS), fleet.core("devices"), fleet.core("rooms"))
-    return fleet.warehouse.facts().replace(rows, str(version))
+    return fleet.warehouse.facts().replace(rows, fleet.progress().label)
 
 
 def load_star(fleet: Fleet) -> DataFrame:

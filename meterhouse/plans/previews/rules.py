@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions import clock, parsing, text
+from meterhouse.functions import clock, dates, parsing, text
 from meterhouse.functions.exact import round_half_away
 from meterhouse.model.alerts import is_unresolved
 from meterhouse.model.cleaning import UNRESOLVED_MARKERS
@@ -70,7 +70,7 @@ def preview_mixed_dates(spark: SparkSession, source: str) -> DataFrame:
 
 def preview_days(spark: SparkSession, source: str) -> DataFrame:
     """The starts of billing periods as days."""
-    return preview(open_fleet(spark, source).staged("invoices"), "billing_period_start", parsing.read_mixed_day)
+    return preview(open_fleet(spark, source).staged("invoices"), "billing_period_start", dates.read_day)
 
 
 def preview_instants(spark: SparkSession, source: str) -> DataFrame:

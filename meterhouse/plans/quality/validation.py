@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.errors import RejectedDataError
+from meterhouse.functions.dates import DateSpelling
 from meterhouse.model.cleaning import cleaned, typed_columns
 from meterhouse.model.fleet import open_fleet
 from meterhouse.operators.reshape import literal_rows, union_all
@@ -16,10 +17,11 @@ QUARANTINE = "quality.quarantined_rows"
 VERDICTS = "quality.staging_verdicts"
 
 
-def faulty_rows(staged: DataFrame, table: str) -> DataFrame:
+def faulty_rows(staged: DataFrame, table: str, spellings: Sequence[DateSpelling] = ()) -> DataFrame:
     """The rows that break a cleaning rule, each as a JSON `record` with an array of its `faults`."""
     rules = typed_columns(table)
-    is_fault = {column: rule.is_fault(F.col(column), cleaned(table, column)) for column, rule in rules.items()}
+    typed = {column: cleaned(table, column, spellings=tuple(spellings)) for column in rules}
+    is_fault = {column: rule.is_fault(F.col(column), typed[column]) for column, rule in rules.items()}
     faults = [
         F.when(
             is_fault[column],
@@ -55,20 +57,22 @@ def verdicts(quarantine: DataFrame, tables: Sequence[str]) -> DataFrame:
     return names.join(counts, "table_name", "left").fillna(0).withColumn("verdict", verdict)
 
 
-def store_validation(staged: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+def store_validation(
+    staged: Mapping[str, DataFrame], warehouse: Warehouse, spellings: Sequence[DateSpelling] = ()
+) -> DataFrame:
     """Replace `QUARANTINE` and `VERDICTS` for tables that have typed columns, and return the quarantine."""
-    faulty = union_all(faulty_rows(rows, table) for table, rows in staged.items())
+    faulty = union_all(faulty_rows(rows, table, spellings) for table, rows in staged.items())
     quarantine = warehouse.table(QUARANTINE).replace(faulty)
     warehouse.table(VERDICTS).replace(verdicts(quarantine, list(staged)))
     return quarantine
 
 
-def require_valid(staged: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
+def require_valid(staged: Mapping[str, DataFrame], warehouse: Warehouse, spellings: Sequence[DateSpelling]) -> None:
     """Validate the tables, and stop with an error if any of them fails."""
     checked = {table: rows for table, rows in staged.items() if typed_columns(table)}
     if not checked:
         return
-    store_validation(checked, warehouse)
+    store_validation(checked, warehouse, spellings)
     failed = sorted(row.table_name for row in warehouse.read(VERDICTS).where("verdict = 'fail'").collect())
     if failed:
         raise RejectedDataError(f"blocking values in {', '.join(failed)}; {QUARANTINE} has the rows")

@@ -43,6 +43,9 @@ COLUMNS = {
     ALERTS: ("alert_id", "device_id", "timestamp", "error_code", "security_level", "resolved_at"),
 }
 
+# What merges add to a core table, to remember where a row came from.
+LINEAGE_COLUMNS = ("origin", "received_at", "message_id", "changed_at", "change_id")
+
 # How a null or absent JSON value is staged.
 JSON_NULL_TEXT = "None"
 
@@ -66,6 +69,7 @@ def text_schema(columns: Iterable[str]) -> StructType:
 INPUT_SCHEMAS = {
     **{staged_name(table): text_schema(columns) for table, columns in COLUMNS.items()},
     "landing_files": StructType([StructField("file_id", LongType()), *text_schema(["folder", "file_name", "content"])]),
+    "export_lines": StructType([StructField("line_id", LongType()), *text_schema(["folder", "file_name", "line"])]),
     "telemetry_feed": StructType(
         [StructField("message_id", LongType()), StructField("received_at", TimestampType()), *text_schema(["payload"])]
     ),

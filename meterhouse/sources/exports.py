@@ -1,49 +1,107 @@
-"""Bulk CSV and JSON exports, read as text by Spark's own file readers.
+"""Bulk CSV and JSON exports, read as text.
 
-CSV without quoted line breaks and JSON Lines are split over many tasks however large a file is.
-All files of an export must have the same layout.
+CSV and JSON Lines are split over many tasks however large a file is, unless its compression forbids.
 """
 
-from collections import defaultdict
+import logging
+import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.errors import MissingInputError
-from meterhouse.functions.csv_text import MISSING_VALUE_TOKENS
-from meterhouse.functions.text import null_if_in
-from meterhouse.operators.reshape import union_all
+from meterhouse.errors import MissingInputError, RejectedDataError
+from meterhouse.functions.json_text import UNLIMITED
+from meterhouse.operators.reshape import literal_rows, spread, union_all
 from meterhouse.schemas import COLUMNS, JSON_NULL_TEXT, text_schema
+from meterhouse.sources.export_records import csv_records, json_records
 from meterhouse.sources.folders import Folder
+from meterhouse.sources.inputs import read_input
+from meterhouse.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
 
-def open_exports(spark: SparkSession, source: str, *, quoted_line_breaks: bool = False) -> dict[str, DataFrame]:
-    """The source tables that a folder holds as `<table>.csv`, `.json` (arrays) or `.jsonl` (lines).
+# The name of an export, with the endings of the codecs that Spark reads.
+_EXPORT_NAME = re.compile(rf"({'|'.join(COLUMNS)})\.(csv|jsonl|json)(\.(gz|bz2|deflate|lz4|snappy|zst))?")
 
-    Each may be a single file or a folder of parts.
+
+class Exports(NamedTuple):
+    """The `lines` of all CSV and JSON Lines files, and the table and path of each export of JSON `arrays`."""
+
+    lines: DataFrame
+    arrays: Sequence[tuple[str, str]] = ()
+
+    def records(self) -> DataFrame:
+        """Each record with its `table`, its file and `line_id`, and `fields` that follow the table's columns.
+
+        One that can't be loaded has a `problem` and its text as `record` instead.
+        """
+        names = [f"{table}.{kind}" for table in COLUMNS for kind in ("csv", "jsonl")]
+        name, table = F.col("file_name"), F.substring_index("file_name", ".", 1)
+        kinds = dict(self.lines.groupBy(F.when(name.isin(names), name)).agg(F.min(name)).collect())
+        if None in kinds:
+            log.warning("skipped the files that are no export, such as %s", kinds[None])
+
+        columns = F.create_map(*(F.lit(part) for known, own in COLUMNS.items() for part in (known, ",".join(own))))
+        by_name = F.transform(F.split(columns[table], ","), _field)
+        csv_lines = self.lines.where(name.isin(names) & name.endswith(".csv"))
+        parts = [csv_records(csv_lines).withColumn("fields", by_name).drop("header")]
+        for known in (known for known in COLUMNS if f"{known}.jsonl" in kinds):
+            parts.append(json_records(self.lines.where(name == f"{known}.jsonl"), COLUMNS[known]))
+        for known, path in self.arrays:
+            rows = as_text(read_json_export(self.lines.sparkSession, path, COLUMNS[known], arrays=True), JSON_NULL_TEXT)
+            parts.append(rows.select(F.lit(f"{known}.json").alias("file_name"), F.array(*rows.columns).alias("fields")))
+        return union_all(parts).withColumns({"table": table, "record": F.when(F.isnotnull("problem"), F.col("record"))})
+
+
+def open_exports(spark: SparkSession, source: str) -> Exports:
+    """The exports in a folder, as `<table>.csv`, `.jsonl` (lines) or `.json` (arrays), or as `export_lines.parquet`.
+
+    Each may be a single file or a folder of parts, and be compressed. Other entries are reported and skipped.
     """
     folder = Folder(spark, source)
     if not folder.exists():
         raise MissingInputError(f"the source {folder.path} is missing")
-    parts = defaultdict(list)
+    if (folder / "export_lines.parquet").exists():
+        return Exports(spread(read_input(spark, source, "export_lines")))
+    lines, arrays = [literal_rows(spark, [], "folder string, file_name string, line_id long, line string")], []
     for name in folder.names():
-        (table, _, ending), path = name.partition("."), (folder / name).path
-        if table in COLUMNS and ending == "csv":
-            parts[table].append(read_csv_export(spark, path, quoted_line_breaks=quoted_line_breaks))
-        elif table in COLUMNS and ending in ("json", "jsonl"):
-            rows = read_json_export(spark, path, COLUMNS[table], arrays=ending == "json")
-            parts[table].append(as_text(rows, JSON_NULL_TEXT))
-    return {table: union_all(exports) for table, exports in parts.items()}
+        export, path = _EXPORT_NAME.fullmatch(name), (folder / name).path
+        if not export:
+            log.warning("skipped %s, which is no export", path)
+        elif export[2] == "json":
+            arrays.append((export[1], path))
+        else:
+            lines.append(read_lines(spark, path, f"{export[1]}.{export[2]}"))
+    return Exports(union_all(lines), arrays)
+
+
+def read_lines(spark: SparkSession, path: str, file_name: str) -> DataFrame:
+    """The lines of a text file or a folder of parts. Each part is a `folder` that holds this `file_name`."""
+    # A split's offset in its file comes first, and then the number of the row within its task.
+    offset = F.col("_metadata.file_block_start").cast("decimal(19,0)")
+    line_id = offset * 2**33 + F.monotonically_increasing_id() % 2**33
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("folder"),
+        F.lit(file_name).alias("file_name"),
+        line_id.alias("line_id"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+    return materialize(lines)
 
 
-def read_csv_export(spark: SparkSession, path: str, *, quoted_line_breaks: bool = False) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Headed CSV with every column as text. Padding stays, and missing-value tokens become null.
 
-    With `quoted_line_breaks`, a field may span lines, and each file is read by a single task.
+    Fields are matched to `columns` by name, by default to those of the first file. A record that is
+    cut off or longer than its header stops the job.
     """
-    rows = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=quoted_line_breaks)
-    return rows.select(*(null_if_in(_named(name), MISSING_VALUE_TOKENS).alias(name) for name in rows.columns))
+    records = materialize(csv_records(read_lines(spark, path, "")))
+    if broken := records.dropna(subset="problem").first():
+        raise RejectedDataError(f"{broken.folder}: {broken.problem}: {broken.record[:200]}")
+    columns = columns or records.agg(F.min_by("header", "folder")).first()[0] or []
+    return records.select(*(_field(F.lit(column)).alias(column) for column in columns))
 
 
 def read_json_export(
@@ -54,8 +112,8 @@ def read_json_export(
     A file holds one object per line, or with `arrays` one array of objects, which a single task
     reads. Without `columns`, an extra pass over the files finds the union of their keys.
     """
-    schema = text_schema(columns) if columns else None
-    return spark.read.json(path, schema=schema, multiLine=arrays, primitivesAsString=True, mode="FAILFAST")
+    schema, reader = text_schema(columns) if columns else None, spark.read.options(**UNLIMITED)
+    return reader.json(path, schema=schema, multiLine=arrays, primitivesAsString=True, mode="FAILFAST")
 
 
 def as_text(rows: DataFrame, null_text: str | None = None) -> DataFrame:
@@ -65,6 +123,11 @@ def as_text(rows: DataFrame, null_text: str | None = None) -> DataFrame:
     )
 
 
+def _field(name: Column) -> Column:
+    """The field of a CSV record under this name in its header."""
+    return F.get("fields", F.array_position("header", name).cast("int") - 1)
+
+
 def _named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

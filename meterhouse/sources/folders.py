@@ -1,5 +1,6 @@
 """Folders and small files on any file system that Spark can reach."""
 
+import hashlib
 import json
 import uuid
 
@@ -36,7 +37,19 @@ class Folder:
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it is absent."""
         system, path = self._hadoop()
-        return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
+        if not system.exists(path):
+            return []
+        # Joining the paths in the JVM spares two calls into it for every entry.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        joined = getattr(self.spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
+
+    def fingerprint(self) -> str:
+        """A short text that changes when files are added to this folder, removed from it or written anew."""
+        system, path = self._hadoop()
+        content, status = system.getContentSummary(path), system.getFileStatus(path)
+        state = self.uri(), content.getLength(), content.getFileCount(), status.getModificationTime()
+        return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
     def read_note(self, name: str) -> dict:
         """The content of a small JSON file in this folder."""
@@ -76,6 +89,14 @@ class TemporaryFolder(Folder):
         system.mkdirs(path)
         system.deleteOnExit(path)
 
+    def hand_over(self, name: str, target: Folder) -> None:
+        """Move one of the folders in here, or else an empty one, to a new place where it will last."""
+        (self / name).create()
+        system, path = target._hadoop()
+        system.mkdirs(path.getParent())
+        if system.exists(path) or not system.rename((self / name)._hadoop()[1], path):
+            raise WarehouseError(f"could not write {target.path}")
+
     def discard(self) -> None:
         """Delete the folder now."""
         system, path = self._hadoop()

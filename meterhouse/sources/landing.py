@@ -4,19 +4,25 @@ A delivery is many small files, each of which is accepted or refused whole. Bulk
 too large for one task are read with `meterhouse.sources.exports` instead.
 """
 
-from collections.abc import Collection
+import json
+import re
+from collections.abc import Collection, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.errors import MissingInputError
+from meterhouse.errors import MissingInputError, RejectedDataError
 from meterhouse.functions.csv_text import MISSING_VALUE_TOKENS, has_unclosed_quote, split_fields, split_records
-from meterhouse.functions.json_text import keys_of_objects, read_objects
+from meterhouse.functions.json_text import keys_of_objects, member_value, members_of_objects, read_objects
+from meterhouse.functions.reuse import built_once
 from meterhouse.functions.text import null_if_in
 from meterhouse.operators.reshape import spread, union_all
-from meterhouse.schemas import ALERTS, COLUMNS, INPUT_SCHEMAS, JSON_NULL_TEXT, READINGS, staged_name
+from meterhouse.schemas import ALERTS, COLUMNS, INPUT_SCHEMAS, JSON_NULL_TEXT, LINEAGE_COLUMNS, READINGS, staged_name
 from meterhouse.sources.folders import Folder
 from meterhouse.sources.inputs import read_input, require_columns
+from meterhouse.sources.listing import read_tree
+from meterhouse.sources.tables import RESERVED_COLUMNS
 
 JSON_TABLES = (READINGS, ALERTS)
 CSV_TABLES = tuple(table for table in COLUMNS if table not in JSON_TABLES)
@@ -24,6 +30,9 @@ CSV_TABLES = tuple(table for table in COLUMNS if table not in JSON_TABLES)
 # The file in which each table is delivered. Names match exactly; other files are ignored.
 MANIFEST = {table: f"{table}.json" if table in JSON_TABLES else f"{table}.csv" for table in COLUMNS}
 
+# More extra columns than this are taken for a fault of the sender, such as values used as keys.
+MAX_EXTRA_COLUMNS = 2000
+
 _FILE = ("file_id", "folder", "file_name")
 _NOT_UTF8 = "not UTF-8 text"
 
@@ -41,7 +50,7 @@ def open_delivery(spark: SparkSession, source: str) -> DataFrame:
         return spread(require_columns(spark.read.parquet(source), INPUT_SCHEMAS["landing_files"].names, source))
     if (location / "landing_files.parquet").exists():
         return spread(read_input(spark, source, "landing_files"))
-    return _read_raw_files(spark, location.path)
+    return read_tree(location, MANIFEST.values()).select(F.xxhash64("folder", "file_name").alias("file_id"), "*")
 
 
 def parse_csv_files(files: DataFrame) -> DataFrame:
@@ -70,31 +79,70 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
     return _parsed(split.withColumn("problem", problem), header, with_nulls)
 
 
-def parse_json_files(files: DataFrame, table: str) -> DataFrame:
+def parse_json_files(files: DataFrame, table: str, extras: Sequence[str] = ()) -> DataFrame:
     """A table's JSON files in the form of `parse_csv_files`.
 
-    `records` follows the table's columns, and `header` lists the keys that occur in the file.
+    `records` follows the table's columns and then the `extras`, which are null in a file that never
+    names them. `header` lists the keys that occur in the file.
     """
-    content, objects = F.col("content"), F.col("objects")
+    content, objects, header = F.col("content"), F.col("objects"), F.col("header")
     problem = F.when(~F.is_valid_utf8(content), _NOT_UTF8).when(objects.isNull(), "not one valid JSON array of objects")
     records = F.transform(
         objects, lambda item: F.array(*(F.coalesce(item[column], F.lit(JSON_NULL_TEXT)) for column in COLUMNS[table]))
     )
-    split = _files_of(files, [table]).withColumn("objects", read_objects(content, COLUMNS[table]))
-    return _parsed(split.withColumn("problem", problem), keys_of_objects(content), records)
 
+    def with_extras(fields: Column, members: Column) -> Column:
+        def value(key: Column) -> Column:
+            return F.when(F.array_contains(header, key), F.coalesce(member_value(members, key), F.lit(JSON_NULL_TEXT)))
+
+        return F.concat(fields, F.transform(F.lit(list(extras)), value))
+
+    if extras:
+        has_extras = F.arrays_overlap(header, F.lit(list(extras)))
+        members = F.when(has_extras, members_of_objects(content)).otherwise(F.array())
+        records = F.zip_with(records, members, with_extras)
+    split = _files_of(files, [table]).withColumns(_json_columns(table))
+    return _parsed(split.withColumn("problem", problem), header, records)
 
-def parse_files(files: DataFrame, tables: Collection[str] = tuple(MANIFEST)) -> DataFrame:
-    """The files of these tables, with their `records` matched by name to their table's columns."""
-    places = F.transform(expected_columns(), lambda column: F.array_position("header", column).cast("int") - 1)
+
+def parse_files(files: DataFrame, columns: Mapping[str, Sequence[str]] = COLUMNS) -> DataFrame:
+    """The files of some tables, with `records` that follow each table's own and then any extra `columns`."""
+    places = F.transform(expected_columns(columns), lambda column: F.array_position("header", column).cast("int") - 1)
     matched = F.transform("records", lambda fields: F.transform("places", lambda place: F.get(fields, place)))
-    parsed = [parse_json_files(files, table) for table in JSON_TABLES if table in tables]
-    if set(tables) & set(CSV_TABLES):
-        csv_files = parse_csv_files(_files_of(files, tables))
+    extras = {table: columns[table][len(COLUMNS[table]) :] for table in JSON_TABLES if table in columns}
+    parsed = [parse_json_files(files, table, keys) for table, keys in extras.items()]
+    if set(columns) & set(CSV_TABLES):
+        csv_files = parse_csv_files(_files_of(files, columns))
         parsed.append(csv_files.withColumn("places", places).withColumn("records", matched).drop("places"))
     return union_all(parsed)
 
 
+def delivered_columns(files: DataFrame, tables: Collection[str]) -> dict[str, tuple[str, ...]]:
+    """Each table's own columns, followed by the extra ones of its readable files in sorted order."""
+    parsed = parse_files(files, {table: COLUMNS[table] for table in tables})
+    extras = parsed.select("file_name", F.explode_outer(F.array_except("header", expected_columns()))).dropna()
+    found = sorted(extras.distinct().limit(MAX_EXTRA_COLUMNS + 1).collect())
+    if len(found) > MAX_EXTRA_COLUMNS:
+        raise RejectedDataError(f"the delivery has more than {MAX_EXTRA_COLUMNS} extra columns")
+    return {table: (*COLUMNS[table], *(name for file, name in found if file == MANIFEST[table])) for table in tables}
+
+
+def stored_name(column: str) -> str:
+    """The name under which a delivered column is stored.
+
+    Spark ignores case and reads meaning into dots, so all but lower-case letters, digits and inner
+    underscores is percent-encoded. A name that the warehouse uses itself, or none, gains a `%`.
+    """
+    if column in ("", *RESERVED_COLUMNS, *LINEAGE_COLUMNS):
+        return f"{column}%"
+    return re.sub(r"\A_|[^a-z0-9_]+", lambda odd: "".join(f"%{byte:02x}" for byte in odd[0].encode()), column)
+
+
+def delivered_name(column: str) -> str:
+    """The reverse of `stored_name`."""
+    return unquote(column.removesuffix("%"))
+
+
 def explode_records(parsed: DataFrame) -> DataFrame:
     """One row per record of the parsed files, with its `record_no` from 1 and its `fields`.
 
@@ -104,15 +152,15 @@ def explode_records(parsed: DataFrame) -> DataFrame:
     return records.withColumn("record_no", (F.col("record_no") + 1).cast("long"))
 
 
-def named_fields(table: str) -> list[Column]:
-    """The `fields` of a record that follows the table's columns, each under its name."""
-    return [F.get("fields", place).alias(column) for place, column in enumerate(COLUMNS[table])]
+def expected_columns(columns: Mapping[str, Sequence[str]] = COLUMNS) -> Column:
+    """The columns that a manifest file should have, by its `file_name`."""
+    by_file = json.dumps({MANIFEST[table]: names for table, names in columns.items()})
+    return F.from_json(F.lit(by_file), "map<string, array<string>>")[F.col("file_name")]
 
 
-def expected_columns() -> Column:
-    """The columns that a manifest file should have, by its `file_name`."""
-    columns = F.lit([",".join(COLUMNS[table]) for table in MANIFEST])
-    return F.split(F.map_from_arrays(F.lit(list(MANIFEST.values())), columns)[F.col("file_name")], ",")
+@built_once
+def _json_columns(table: str) -> dict[str, Column]:
+    return {"objects": read_objects(F.col("content"), COLUMNS[table]), "header": keys_of_objects(F.col("content"))}
 
 
 def _files_of(files: DataFrame, tables: Collection[str]) -> DataFrame:
@@ -128,22 +176,3 @@ def _parsed(files: DataFrame, header: Column, records: Column) -> DataFrame:
         F.when(is_readable, header).alias("header"),
         F.when(is_readable, records).alias("records"),
     )
-
-
-def _read_raw_files(spark: SparkSession, path: str) -> DataFrame:
-    filled = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    # Spark lists files of length zero but gives no row for them, and they must not pass for missing.
-    listed = spark.createDataFrame([(uri,) for uri in filled.inputFiles()], "uri string")
-    listed = listed.select(_plain_path(F.col("uri")).alias("path"))
-    filled = filled.select(_plain_path(F.col("_metadata.file_path")).alias("path"), F.col("content").cast("string"))
-    empty = listed.join(filled.select("path"), "path", "left_anti").withColumn("content", F.lit(""))
-    return filled.unionByName(empty).select(
-        F.xxhash64("path").alias("file_id"),
-        F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "content",
-    )
-
-
-def _plain_path(uri: Column) -> Column:
-    return F.url_decode(F.replace(F.regexp_replace(uri, "^file:/+", "/"), F.lit("+"), F.lit("%2B")))

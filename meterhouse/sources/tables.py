@@ -5,7 +5,7 @@ only published folders, so the old rows stay in force until the new ones are com
 may read the table that it is changing. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,20 +13,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.errors import MissingInputError
-from meterhouse.functions.clock import utc_day
+from meterhouse.functions.clock import MINUTE, period_number, utc_day
 from meterhouse.operators.joins import skew_join
-from meterhouse.sources.folders import Folder
+from meterhouse.sources.folders import Folder, TemporaryFolder
+from meterhouse.sources.periods import DAY_COLUMN, MINUTE_COLUMN, Periods
 
 # An upserted row in which this column is true removes its key from the table.
 DELETED = "is_deleted"
 
 _VERSION = "version"
-_DAY = "utc_day"
 _NOTES = "_published"
 
+# The columns that a table keeps for itself.
+RESERVED_COLUMNS = (DELETED, _VERSION, DAY_COLUMN, MINUTE_COLUMN)
+
 
 class Write(NamedTuple):
-    """One published write: its number, whether it replaced, appended or upserted, and its label."""
+    """One published write: its number, whether it did replace, compact, append or upsert, and its label."""
 
     version: int
     kind: str
@@ -38,28 +41,42 @@ class Write(NamedTuple):
         return f"{self.version:010d}+{self.kind}+{self.label}"
 
 
+class Part(NamedTuple):
+    """The files of one write in the folder of one `day`, or in none. They were merged `tier` times over."""
+
+    version: int
+    day: str
+    tier: int = 0
+
+
 class Table:
     """A stored table.
 
     A table with a `key` is changed by `upsert`, one without by `append`. `day_of` names a
-    timestamp column by whose UTC day the files are partitioned. Rows are gathered by day first, to
-    keep files large, unless the writer knows that each task holds only a `few_days`.
+    timestamp column by whose UTC day the files are partitioned. Rows are gathered by day and sorted
+    by minute first, unless the writer knows that they are `in_time_order` already.
 
     A write may carry a `label`, such as the number of a micro-batch. An append or upsert that
     repeats the latest label stores nothing, which makes it safe to replay a step after a stop.
+    `on_publish` is told of every write.
     """
 
-    def __init__(self, folder: Folder, key: Sequence[str] = (), day_of: str | None = None):
+    def __init__(
+        self,
+        folder: Folder,
+        key: Sequence[str] = (),
+        day_of: str | None = None,
+        on_publish: Callable[["Table"], None] = lambda _table: None,
+    ):
         self.folder = folder
         self.key = list(key)
         self.day_of = day_of
+        self._on_publish = on_publish
 
-    @classmethod
-    def open(cls, folder: Folder) -> "Table":
-        """An existing table, with the key and partitioning that it was last written with."""
-        latest = cls(folder).live_writes()[-1]
-        note = (folder / _NOTES).read_note(latest.note_name)
-        return cls(folder, note["key"], note["day_of"])
+    def as_written(self) -> "Table":
+        """This existing table, with the key and partitioning that it was last written with."""
+        note = self._note(self.live_writes()[-1])
+        return Table(self.folder, note["key"], note["day_of"], self._on_publish)
 
     def writes(self) -> list[Write]:
         """All published writes, oldest first."""
@@ -67,12 +84,20 @@ class Table:
         return [Write(int(version), kind, label) for version, kind, label in notes]
 
     def live_writes(self) -> list[Write]:
-        """The writes that make up the current rows: the last replacement and all after it."""
-        writes = self.writes()
-        if not writes:
-            raise MissingInputError(f"no table is stored at {self.folder.path}")
-        start = max((place for place, write in enumerate(writes) if write.kind == "replace"), default=0)
-        return writes[start:]
+        """The writes that make up the current rows: the last replacement or compaction, and all after it."""
+        return self._writes_since("replace", "compact")
+
+    def load(self) -> Write:
+        """The write from which the current rows descend. A compaction doesn't change it."""
+        return self._writes_since("replace")[0]
+
+    def parts(self) -> list[Part]:
+        """The files that hold the current rows, oldest first."""
+        *earlier, latest = self.live_writes()
+        listed = self._note(latest).get("parts")
+        if listed is None:
+            return [part for write in (*earlier, latest) for part in self._parts_of(write.version)]
+        return [Part(*part) for part in listed]
 
     def latest_label(self) -> str | None:
         """The label of the latest write that has one."""
@@ -83,18 +108,25 @@ class Table:
         """Whether anything has been published."""
         return bool(self.writes())
 
-    def replace(self, rows: DataFrame, label: str = "", *, few_days: bool = False) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "", *, in_time_order: bool = False) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        return self._write(rows, "replace", label, few_days)
+        return self._write(rows, "replace", label, in_time_order)
 
-    def append(self, rows: DataFrame, label: str = "", *, few_days: bool = False) -> DataFrame:
+    def adopt(self, written: TemporaryFolder, name: str, schema: StructType) -> str:
+        """Make these columns of Parquet that a job has just written the whole table, and return its new path."""
+        write = Write(self._next_version(), "replace", "")
+        written.hand_over(name, Folder(self.folder.spark, self.path_of(write.version)))
+        self._publish(write, schema, self._parts_of(write.version))
+        return self.path_of(write.version)
+
+    def append(self, rows: DataFrame, label: str = "", *, in_time_order: bool = False) -> DataFrame:
         """Add these rows, and return them as stored."""
         if self.key:
             raise ValueError(f"{self.folder.path} has a key and takes upserts")
-        return self._write(rows, "append", label, few_days)
+        return self._write(rows, "append", label, in_time_order)
 
     def upsert(
-        self, rows: DataFrame, label: str = "", *, instead_of: DataFrame | None = None, few_days: bool = False
+        self, rows: DataFrame, label: str = "", *, instead_of: DataFrame | None = None, in_time_order: bool = False
     ) -> DataFrame:
         """Let each row supersede all stored rows with its key, and return the new rows as stored.
 
@@ -108,26 +140,32 @@ class Table:
             rows = self._first_per_key(rows.unionByName(removals, allowMissingColumns=True), F.asc_nulls_first(DELETED))
         elif DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        return _undeleted(self._write(rows, "upsert", label, few_days))
-
-    def read(self, days: Column | None = None, *, with_deleted: bool = False) -> DataFrame:
-        """The current rows; with `days_of` or `days_since`, only the files of those days are opened."""
-        days = F.lit(True) if days is None else days
-        writes = self.live_writes()
-        upserts = [write for write in writes if write.kind == "upsert"]
-        base = [write for write in writes if write.kind != "upsert"]
-        rows = self._overlay(base, upserts, days) if upserts else self._scan(base)
-        rows = rows.where(days).drop(_VERSION, _DAY)
+        return _undeleted(self._write(rows, "upsert", label, in_time_order))
+
+    def read(
+        self, during: Periods | None = None, *, keys: DataFrame | None = None, with_deleted: bool = False
+    ) -> DataFrame:
+        """The current rows.
+
+        With `during`, only the files of those periods are opened. `keys` holds the wanted values of
+        some key columns, and other rows are dropped before their versions are compared.
+        """
+        parts = [part for part in self.parts() if during is None or part.day in during.days]
+        # Changes of other days can supersede rows of the wanted ones, unless the time is part of the key.
+        wanted = during.condition() if during else F.lit(True)
+        changes = (parts, wanted) if self.day_of in self.key or not self.key else (self.parts(), F.lit(True))
+        rows = self._merged(parts, *changes, keys).where(wanted).drop(_VERSION, DAY_COLUMN, MINUTE_COLUMN)
         return rows if with_deleted else _undeleted(rows)
 
     def read_writes(self, writes: Sequence[Write]) -> DataFrame:
         """The rows that some writes of one kind stored, whether or not they are still current."""
-        return self._scan(writes).drop(_VERSION, _DAY)
+        rows = self._scan([Part(write.version, "") for write in writes], writes[-1])
+        return rows.drop(_VERSION, DAY_COLUMN, MINUTE_COLUMN)
 
     def compact(self) -> None:
         """Fold all appends and upserts into one folder, so that reading needs no merge."""
-        if [write.kind for write in self.live_writes()] != ["replace"]:
-            self.replace(self.read(with_deleted=True))
+        if [write.kind for write in self.live_writes()] not in (["replace"], ["compact"]):
+            self._write(self.read(with_deleted=True), "compact", "")
 
     def path_of(self, version: int) -> str:
         """The plain Parquet folder that holds the rows of one write."""
@@ -135,48 +173,88 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that no reader needs any more. Removing them is left to the owner's retention job."""
-        live = self.live_writes()
-        needed = {write.version for write in (*live, self._latest_labelled()) if write}
+        needed = {entry.version for entry in (*self.parts(), self._latest_labelled()) if entry}
         unneeded = sorted(set(self._versions()) - needed)
-        return [self.path_of(version) for version in unneeded if version < live[-1].version]
+        return [self.path_of(version) for version in unneeded if version < self.writes()[-1].version]
 
-    def _overlay(self, base: Sequence[Write], upserts: Sequence[Write], days: Column) -> DataFrame:
-        changes = self._scan(upserts)
-        # Changes of other days can supersede rows of the wanted ones, unless the time is part of the key.
-        if self.day_of in self.key:
-            changes = changes.where(days)
-        latest = self._first_per_key(changes, F.desc(_VERSION)) if len(upserts) > 1 else changes
-        if not base:
+    def _merged(
+        self, base: Sequence[Part], changed: Sequence[Part], relevant: Column, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The plain parts among `base`, overlaid with the `relevant` rows of the upserted ones among `changed`."""
+
+        def scan(parts: Sequence[Part], upserts: bool) -> DataFrame | None:
+            writes = {write.version: write for write in live if (write.kind == "upsert") == upserts}
+            if not writes:
+                return None
+            rows = self._scan([part for part in parts if part.version in writes], writes[max(writes)])
+            return rows if keys is None else skew_join(rows, keys, keys.columns, "left_semi", nulls_match=True)
+
+        live = self.live_writes()
+        plain, changes = scan(base, upserts=False), scan(changed, upserts=True)
+        if changes is None:
+            return plain
+        latest = changes = changes.where(relevant)
+        if sum(write.kind == "upsert" for write in live) > 1:
+            latest = self._first_per_key(changes, F.desc(_VERSION))
+        if plain is None:
             return latest
-        untouched = skew_join(self._scan(base), changes.select(*self.key), self.key, "left_anti", nulls_match=True)
+        untouched = skew_join(plain, changes.select(*self.key), self.key, "left_anti", nulls_match=True)
         return untouched.unionByName(latest, allowMissingColumns=True)
 
     def _first_per_key(self, rows: DataFrame, order: Column) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*self.key).orderBy(order))
         return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
-    def _scan(self, writes: Sequence[Write]) -> DataFrame:
-        note = (self.folder / _NOTES).read_note(writes[-1].note_name)
+    def _scan(self, parts: Sequence[Part], like: Write) -> DataFrame:
+        note = self._note(like)
         schema = StructType.fromJson(note["schema"]).add(_VERSION, "long")
         if note["day_of"]:
-            schema = schema.add(_DAY, "date")
+            schema = schema.add(MINUTE_COLUMN, "long").add(DAY_COLUMN, "date")
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(self.path_of(write.version) for write in writes))
+        return reader.parquet(*(f"{self.path_of(part.version)}/{part.day}" for part in parts))
 
-    def _write(self, rows: DataFrame, kind: str, label: str, few_days: bool = False) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, label: str, in_time_order: bool = False) -> DataFrame:
         write = self._latest_labelled() if label and kind != "replace" else None
         if not write or write.label != label:
-            # Folders left by stopped writes keep their numbers, so no write ever lands on another.
-            write = Write(max(self._versions(), default=0) + 1, kind, label)
-            writer = rows.write
-            if self.day_of:
-                by_day = rows.withColumn(_DAY, utc_day(self.day_of))
-                writer = (by_day if few_days else by_day.hint("rebalance", _DAY)).write.partitionBy(_DAY)
-            writer.parquet(self.path_of(write.version))
-            note = {"schema": rows.schema.jsonValue(), "key": self.key, "day_of": self.day_of}
-            (self.folder / _NOTES).write_note(write.note_name, note)
+            kept = self.parts() if kind in ("append", "upsert") and self.exists() else []
+            write = Write(self._store(rows, in_time_order), kind, label)
+            self._publish(write, rows.schema, kept + self._parts_of(write.version))
         return self.read_writes([write])
 
+    def _store(self, rows: DataFrame, in_time_order: bool = False) -> int:
+        """Write the files of a new version, and return its number."""
+        version, writer = self._next_version(), rows.write
+        if self.day_of:
+            minute = period_number(self.day_of, MINUTE)
+            rows = rows.withColumns({DAY_COLUMN: utc_day(self.day_of), MINUTE_COLUMN: minute})
+            if not in_time_order:
+                rows = rows.hint("rebalance", DAY_COLUMN).sortWithinPartitions(DAY_COLUMN, MINUTE_COLUMN)
+            writer = rows.write.partitionBy(DAY_COLUMN)
+        writer.parquet(self.path_of(version))
+        return version
+
+    def _publish(self, write: Write, schema: StructType, parts: Sequence[Part]) -> None:
+        note = {"schema": schema.jsonValue(), "key": self.key, "day_of": self.day_of, "parts": parts}
+        (self.folder / _NOTES).write_note(write.note_name, note)
+        self._on_publish(self)
+
+    def _note(self, write: Write) -> dict:
+        return (self.folder / _NOTES).read_note(write.note_name)
+
+    def _parts_of(self, version: int) -> list[Part]:
+        names = [name for name in (self.folder / f"{_VERSION}={version}").names() if name[0] not in "._"]
+        return [Part(version, day) for day in names] if self.day_of else [Part(version, "")] * bool(names)
+
+    def _writes_since(self, *kinds: str) -> list[Write]:
+        writes = self.writes()
+        if not writes:
+            raise MissingInputError(f"no table is stored at {self.folder.path}")
+        return writes[max((place for place, write in enumerate(writes) if write.kind in kinds), default=0) :]
+
+    def _next_version(self) -> int:
+        # Folders left by stopped writes keep their numbers, so no write ever lands on another.
+        return max(self._versions(), default=0) + 1
+
     def _versions(self) -> list[int]:
         return [int(name.partition("=")[2]) for name in self.folder.names() if name.startswith(f"{_VERSION}=")]
 
@@ -184,19 +262,5 @@ class Table:
         return next((write for write in reversed(self.writes()) if write.label), None)
 
 
-def days_of(rows: DataFrame, *instants: Column | str) -> Column:
-    """For `Table.read`: the UTC days on which these instants fall, a list that only the calendar can lengthen."""
-    found = rows.select(F.explode(F.array(*(utc_day(instant) for instant in instants))).alias(_DAY)).distinct()
-    days = [day for (day,) in found.select(F.unix_date(_DAY)).collect()]
-    wanted = F.unix_date(_DAY).isin([day for day in days if day is not None])
-    return wanted | F.col(_DAY).isNull() if None in days else wanted
-
-
-def days_since(rows: DataFrame, instant: Column | str) -> Column:
-    """For `Table.read`: the UTC days from that of the earliest instant on."""
-    (first,) = rows.agg(F.unix_date(F.min(utc_day(instant)))).first()
-    return F.unix_date(_DAY) >= F.lit(first)
-
-
 def _undeleted(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED) if DELETED in rows.columns else rows

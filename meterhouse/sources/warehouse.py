@@ -1,19 +1,26 @@
 """A warehouse: a root folder with a folder for each layer, and the layer's tables inside."""
 
+import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.errors import WarehouseError
 from meterhouse.schemas import COLUMNS, READINGS, staged_name
+from meterhouse.sources.catalog import point_view_at
 from meterhouse.sources.folders import Folder
 from meterhouse.sources.scratch import scratch_folder
-from meterhouse.sources.tables import DELETED, Table
+from meterhouse.sources.tables import Table
 
 MAIN_LAYERS = ("staging", "core", "analytics")
 TABLE_LAYERS = (*MAIN_LAYERS, "reports", "quality", "live", "models")
 
 FACT_KEY = ("device_id", "room_id", "event_hour")
 
+# Holds a note for each prefix under which the main layers are named in the catalog.
+_CATALOG = "_catalog"
+
 
 class Warehouse:
     """The tables under one root, named `<layer>.<table>`.
@@ -31,7 +38,7 @@ class Warehouse:
 
     def table(self, name: str, key: Sequence[str] = (), day_of: str | None = None) -> Table:
         """A table to write to, which needn't exist yet."""
-        return Table(self.root / name.replace(".", "/"), key, day_of)
+        return Table(self.root / name.replace(".", "/"), key, day_of, partial(self._renew_views, name))
 
     def staged(self, table: str) -> Table:
         """The all-text form of a source table."""
@@ -47,7 +54,7 @@ class Warehouse:
 
     def open(self, name: str) -> Table:
         """Any existing table, as it was written."""
-        return Table.open(self.table(name).folder)
+        return self.table(name).as_written()
 
     def read(self, name: str) -> DataFrame:
         """The current rows of any existing table."""
@@ -59,30 +66,29 @@ class Warehouse:
         return [name for name in names if self.table(name).exists()]
 
     def register_in_catalog(self, prefix: str = "") -> list[str]:
-        """Let SQL users query the main layers as they are now, for example as `core.devices`.
+        """Let SQL users query the main layers by name, for example as `core.devices`, and return the names.
 
-        Each layer becomes a database and each table a view. Tables with upserts are compacted first.
+        Each layer becomes a database and each table a view. The warehouse remembers this, and every
+        later write of any job renews its table's view. Call it again to give the names to a session
+        with another catalog; no rows are read or written for that.
         """
+        if not re.fullmatch(r"\w*", prefix, re.ASCII):
+            raise WarehouseError("a catalog prefix consists of letters, digits and underscores")
+        if not (self.root / _CATALOG / f"prefix={prefix}").exists():
+            (self.root / _CATALOG).write_note(f"prefix={prefix}", {})
         for layer in MAIN_LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer}")
         names = self.table_names(MAIN_LAYERS)
         for name in names:
-            table = self.open(name)
-            table.compact()
-            self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS {_select_statement(table)}")
+            point_view_at(self.open(name), prefix + name)
         return [prefix + name for name in names]
 
+    def _renew_views(self, name: str, table: Table) -> None:
+        notes = (self.root / _CATALOG).names() if name.partition(".")[0] in MAIN_LAYERS else []
+        for prefix in (note.removeprefix("prefix=") for note in notes if note.startswith("prefix=")):
+            point_view_at(table, prefix + name)
+
 
 def is_warehouse(spark: SparkSession, path: str) -> bool:
     """Whether the folder holds any of the main layers."""
     return any((Folder(spark, path) / layer).exists() for layer in MAIN_LAYERS)
-
-
-def _select_statement(table: Table) -> str:
-    rows = table.read()
-    if not rows.inputFiles():
-        nulls = ", ".join(f"CAST(NULL AS {data_type}) AS `{column}`" for column, data_type in rows.dtypes)
-        return f"SELECT {nulls} WHERE false"
-    columns = ", ".join(f"`{column}`" for column in rows.columns)
-    kept = f" WHERE {DELETED} IS NOT TRUE" if DELETED in table.read(with_deleted=True).columns else ""
-    return f"SELECT {columns} FROM parquet.`{table.path_of(table.writes()[-1].version)}`{kept}"

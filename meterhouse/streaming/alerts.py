@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterhouse.functions.clock import DAY, MINUTE, period_number, period_start, shifted
+from meterhouse.functions.clock import HOUR, MINUTE, hour_start, period_number, shifted
 from meterhouse.model.alerts import ALERT_IDENTITY, distinct_alerts, is_critical, is_unresolved
 from meterhouse.model.cleaning import clean
 from meterhouse.model.fleet import open_fleet
@@ -13,10 +13,12 @@ from meterhouse.operators.joins import skew_join
 from meterhouse.operators.reshape import having, merge_totals, union_all
 from meterhouse.operators.trailing import trailing_blocks, trailing_totals
 from meterhouse.schemas import ALERTS, POWER, READINGS
+from meterhouse.sources.periods import periods_of
 from meterhouse.sources.scratch import materialize
-from meterhouse.sources.tables import Table, days_of
+from meterhouse.sources.tables import Table
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.streaming.runner import accumulate, start_stream
+from meterhouse.streaming.tables import StreamTable
 
 ALERT_SUMMARY = "live.alert_summary"
 ALERT_CONTEXTS = "live.alert_contexts"
@@ -30,25 +32,25 @@ _CONTEXT_KEY = ("alert_id", "device_id", "raised_at")
 def start_alert_summary(staged: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep all and open alerts per severity in `ALERT_SUMMARY`, whichever of an alert's rows comes first.
 
-    A batch recounts only the days on which its alerts were raised; the summary adds up the days.
+    A batch recounts only the hours in which its alerts were raised; the summary adds up the hours.
     """
-    alerts = warehouse.table("live.alerts", [*ALERT_IDENTITY, "raised_at"], "raised_at")
-    days = warehouse.table("live.alert_days", ["security_level", "raised_day"])
+    alerts = StreamTable(warehouse, "live.alerts", [*ALERT_IDENTITY, "raised_at"], "raised_at")
+    hours = StreamTable(warehouse, "live.alert_hours", ["security_level", "raised_hour"])
 
     def update(batch: DataFrame, label: str) -> None:
-        changed = accumulate(alerts, distinct_alerts(batch), {"resolved_at": F.max}, label)
+        changed = accumulate(alerts, materialize(distinct_alerts(batch)), {"resolved_at": F.max}, label)
         recounted = (
-            alerts.read(days_of(changed, "raised_at"))
-            .groupBy("security_level", period_start("raised_at", DAY).alias("raised_day"))
+            alerts.read(periods_of(changed, "raised_at", seconds=HOUR))
+            .groupBy("security_level", hour_start("raised_at").alias("raised_hour"))
             .agg(
                 F.count("*").alias("alert_count"),
                 F.count_if(is_unresolved()).alias("open_count"),
                 F.min(F.when(is_unresolved(), F.col("raised_at"))).alias("oldest_open_at"),
             )
         )
-        days.upsert(recounted, label)
+        hours.upsert(recounted, label)
         merges = {"alert_count": F.sum, "open_count": F.sum, "oldest_open_at": F.min}
-        summary = merge_totals(days.read(), ["security_level"], merges)
+        summary = merge_totals(hours.read(), ["security_level"], merges)
         warehouse.table(ALERT_SUMMARY).replace(summary)
 
     return start_stream(staged, warehouse, "alert_summary", update, every)
@@ -69,17 +71,18 @@ def start_alert_contexts(
 
     A batch computes the contexts of its new alerts, and of the stored ones that its readings reach.
     """
-    events = warehouse.table("live.context_events", day_of="timestamp")
-    contexts = warehouse.table(ALERT_CONTEXTS, _CONTEXT_KEY, "raised_at")
+    events = StreamTable(warehouse, "live.context_events", day_of="timestamp")
+    contexts = StreamTable(warehouse, ALERT_CONTEXTS, _CONTEXT_KEY, "raised_at")
     is_reading = F.col("metric_value").isNotNull()
 
     def update(batch: DataFrame, label: str) -> None:
-        fresh = events.append(batch, label, few_days=True)
+        fresh = events.append(batch, label, in_time_order=True)
         alerts = fresh.where(~is_reading).select("alert_id", "device_id", "timestamp").toDF(*_CONTEXT_KEY)
         if contexts.exists():
             alerts = alerts.union(_alerts_reached_by(fresh.where(is_reading), contexts))
         alerts = materialize(alerts.distinct())
-        energy = events.read(days_of(alerts, "raised_at", shifted("raised_at", -CONTEXT_SECONDS))).where(is_reading)
+        windows = periods_of(alerts, "raised_at", shifted("raised_at", -CONTEXT_SECONDS), seconds=CONTEXT_SECONDS)
+        energy = events.read(windows).where(is_reading)
         contexts.upsert(alert_contexts(alerts, energy), label)
 
     critical = clean(staged_alerts.where(is_critical()).select("alert_id", "device_id", "timestamp"), ALERTS)
@@ -104,7 +107,7 @@ def stream_alert_context(spark: SparkSession, source: str, warehouse: str | None
 
 def _alerts_reached_by(readings: DataFrame, contexts: Table) -> DataFrame:
     """The stored alerts whose context may hold any of these readings."""
-    stored = contexts.read(days_of(readings, "timestamp", shifted("timestamp", CONTEXT_SECONDS)))
+    reach = periods_of(readings, "timestamp", shifted("timestamp", CONTEXT_SECONDS), seconds=CONTEXT_SECONDS)
     blocks = readings.select("device_id", period_number("timestamp", CONTEXT_SECONDS).alias("block")).distinct()
-    windows = trailing_blocks(stored, "raised_at", CONTEXT_SECONDS)
+    windows = trailing_blocks(contexts.read(reach), "raised_at", CONTEXT_SECONDS)
     return skew_join(windows, blocks, ["device_id", "block"], "left_semi").select(*_CONTEXT_KEY)

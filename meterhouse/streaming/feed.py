@@ -18,6 +18,7 @@ from meterhouse.sources.scratch import materialize
 from meterhouse.sources.tables import Table
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.streaming.runner import start_stream
+from meterhouse.streaming.tables import StreamTable
 
 ACCEPTED_READINGS = "live.feed_readings"
 REJECTED_MESSAGES = "quality.rejected_messages"
@@ -41,7 +42,8 @@ def start_feed_ingest(feed: DataFrame, warehouse: Warehouse, every: str | None =
         *COLUMNS[READINGS],
         F.when(status.isNotNull(), F.col("payload")).alias("payload"),
     ]
-    readings, quarantine = warehouse.table(ACCEPTED_READINGS, day_of="received_at"), warehouse.table(REJECTED_MESSAGES)
+    readings = StreamTable(warehouse, ACCEPTED_READINGS, day_of="received_at")
+    quarantine = StreamTable(warehouse, REJECTED_MESSAGES)
 
     def store(batch: DataFrame, label: str) -> None:
         messages = materialize(decode_feed(spread(batch)).select(*columns))
@@ -49,7 +51,10 @@ def start_feed_ingest(feed: DataFrame, warehouse: Warehouse, every: str | None =
         rejected = messages.where("status != 'accepted'")
         run_together(
             warehouse.spark,
-            [partial(readings.append, accepted, label, few_days=True), partial(quarantine.append, rejected, label)],
+            [
+                partial(readings.append, accepted, label, in_time_order=True),
+                partial(quarantine.append, rejected, label),
+            ],
         )
 
     return start_stream(feed, warehouse, "feed_ingest", store, every)
@@ -64,7 +69,8 @@ def start_closed_hours(
     clock runs ahead close the hours of all. Only open hours are kept as state. A reading that is
     received, or delivered, after its hour has closed goes to `LATE_READINGS`.
     """
-    open_hours = warehouse.table(_OPEN_HOURS)
+    open_hours, clock, late = (StreamTable(warehouse, name) for name in (_OPEN_HOURS, _FEED_CLOCK, LATE_READINGS))
+    closed_hours = StreamTable(warehouse, CLOSED_HOURS, day_of="event_hour")
     closing = F.unix_micros(shifted("event_hour", HOUR + grace_seconds))
 
     def publish(batch: DataFrame, label: str) -> None:
@@ -72,7 +78,7 @@ def start_closed_hours(
         if open_hours.latest_label() == label:
             return
         messages = materialize(decode_feed(spread(batch)).select(*_MESSAGE, *COLUMNS[READINGS]))
-        earlier, now = _advance_clock(warehouse.table(_FEED_CLOCK), messages, label)
+        earlier, now = _advance_clock(clock, messages, label)
         readings = messages.dropna(subset=["device_id", "timestamp"]).withColumn("event_hour", hour_start("timestamp"))
         is_late = closing <= F.greatest(F.unix_micros("received_at"), earlier)
         totals = readings.where(~is_late).groupBy("device_id", "event_hour").agg(*climate_totals())
@@ -83,8 +89,8 @@ def start_closed_hours(
         run_together(
             warehouse.spark,
             [
-                partial(warehouse.table(CLOSED_HOURS, day_of="event_hour").append, closed, label, few_days=True),
-                partial(warehouse.table(LATE_READINGS).append, readings.where(is_late), label),
+                partial(closed_hours.append, closed, label, in_time_order=True),
+                partial(late.append, readings.where(is_late), label),
             ],
         )
         open_hours.replace(totals.where(closing > now), label)

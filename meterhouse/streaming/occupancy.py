@@ -1,24 +1,27 @@
 """Sessions during which a room was in use, from the stream of motion readings.
 
 Triggers are condensed into bursts: those of one device within one slot as long as the session gap.
-A burst never spans two sessions, so sessions are built from bursts alone.
+A burst never spans two sessions, so sessions are built from bursts alone. A device's share of a
+stored session is kept as one long burst, and so a batch never looks at earlier triggers.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterhouse.functions.clock import MINUTE, period_number, shifted
+from meterhouse.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, period_number, shifted
 from meterhouse.model.cleaning import clean
 from meterhouse.model.fleet import open_fleet
 from meterhouse.model.readings import measured
 from meterhouse.operators.joins import skew_join
 from meterhouse.operators.runs import with_period_start
 from meterhouse.schemas import MOTION, READINGS
-from meterhouse.sources.scratch import materialize
-from meterhouse.sources.tables import Table, days_since
+from meterhouse.sources.periods import periods_of
+from meterhouse.sources.scratch import materialize, releasing_scratch
+from meterhouse.sources.tables import Table
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.streaming.runner import start_stream
+from meterhouse.streaming.tables import StreamTable
 
 SESSIONS = "live.occupancy_sessions"
 # Triggers that are at most this far apart belong to one session.
@@ -31,43 +34,51 @@ def motion_bursts(triggers: DataFrame, devices: DataFrame) -> DataFrame:
         triggers.groupBy("device_id", period_number("timestamp", SESSION_GAP_SECONDS).alias("slot"))
         .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count("*").alias("triggers"))
         .join(devices.dropna(subset="room_id"), "device_id")
+        .drop("slot")
     )
 
 
-def sessions_of(bursts: DataFrame) -> DataFrame:
-    """Chain each room's bursts into sessions. A room has one row per slot to sort, however many devices it has."""
-    slots = _spans(bursts, "room_id", "slot")
+def chain_bursts(bursts: DataFrame) -> DataFrame:
+    """Each device's `triggers` in each session of its room, with the session's `first` and `last` instant.
+
+    A room has one row per slot to sort, however many devices it has.
+    """
+    slotted = bursts.withColumn("slot", period_number("first", SESSION_GAP_SECONDS))
+    slots = slotted.groupBy("room_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     chained = with_period_start(slots, ["room_id"], "first", "last", SESSION_GAP_SECONDS, slice_seconds=None)
-    return (
-        skew_join(bursts, chained.select("room_id", "slot", "period_start"), ["room_id", "slot"])
-        .groupBy("room_id", F.col("period_start").alias("session_start"))
-        .agg(
-            F.max("last").alias("session_end"),
-            F.sum("triggers").alias("trigger_count"),
-            F.count_distinct("device_id").alias("device_count"),
-        )
-    )
+    end = F.max("last").over(Window.partitionBy("room_id", "period_start"))
+    sessions = chained.select("room_id", "slot", F.col("period_start").alias("first"), end.alias("last"))
+    shares = skew_join(slotted.drop("first", "last"), sessions, ["room_id", "slot"])
+    return shares.groupBy("room_id", "device_id", "first", "last").agg(F.sum("triggers").alias("triggers"))
+
+
+def sessions_of(shares: DataFrame) -> DataFrame:
+    """One row per session, from the rows of `chain_bursts`."""
+    sessions = shares.groupBy("room_id", F.col("first").alias("session_start"), F.col("last").alias("session_end"))
+    return sessions.agg(F.sum("triggers").alias("trigger_count"), F.count("*").alias("device_count"))
 
 
 def start_occupancy_sessions(
     staged: DataFrame, devices: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep `SESSIONS` current; `devices` gives each device's one room. A late trigger may unite two sessions."""
-    bursts = warehouse.table("live.motion_bursts", day_of="last")
-    # Keyed by its end, a session that new triggers may reach lies in their days' files or later ones.
-    sessions = warehouse.table(SESSIONS, ["room_id", "session_end"], "session_end")
+    rooms = materialize(devices.select("device_id", "room_id"))
+    shares = StreamTable(warehouse, "live.session_shares", ["room_id", "device_id", "filed_at"], "filed_at")
+    sessions = StreamTable(warehouse, SESSIONS, ["room_id", "session_end"], "session_end")
 
     def update(batch: DataFrame, label: str) -> None:
-        fresh = bursts.append(motion_bursts(batch, devices), label)
-        if sessions.exists():
-            _rebuild_around(fresh, bursts, sessions, label)
-        else:
-            sessions.upsert(sessions_of(fresh), label)
+        fresh = materialize(motion_bursts(batch, rooms))
+        stale = materialize(_within_reach(fresh, shares)) if shares.exists() else fresh.limit(0)
+        current = materialize(chain_bursts(fresh.unionByName(stale)))
+        # The shares come last, so a replay finds either the batch done or their old state.
+        sessions.upsert(sessions_of(current), label, instead_of=sessions_of(stale))
+        shares.upsert(_filed(current), label, instead_of=_filed(stale))
 
     triggers = measured(clean(staged, READINGS), MOTION).where("metric_value > 0").select("device_id", "timestamp")
     return start_stream(triggers, warehouse, "occupancy_sessions", update, every)
 
 
+@releasing_scratch
 def stream_occupancy_sessions(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Turn the stream of motion readings into sessions during which a room was in use."""
     fleet = open_fleet(spark, source, warehouse)
@@ -76,20 +87,24 @@ def stream_occupancy_sessions(spark: SparkSession, source: str, warehouse: str |
     return fleet.warehouse.read(SESSIONS)
 
 
-def _rebuild_around(fresh: DataFrame, bursts: Table, sessions: Table, label: str) -> None:
-    """Replace the sessions within reach of the fresh bursts by those that all bursts of that stretch give."""
-    reach = _spans(fresh, "room_id").select(
-        "room_id",
-        shifted("first", -SESSION_GAP_SECONDS).alias("since"),
-        shifted("last", SESSION_GAP_SECONDS).alias("until"),
-    )
-    nearby = sessions.read(days_since(reach, "since")).join(reach, "room_id")
-    stale = materialize(nearby.where("session_end >= since AND session_start <= until"))
-    edges = fresh.select("room_id", "first", "last").union(stale.select("room_id", "session_start", "session_end"))
-    stretches = _spans(edges, "room_id").toDF("room_id", "since", "until")
-    inside = skew_join(bursts.read(days_since(edges, "first")), stretches, "room_id")
-    sessions.upsert(sessions_of(inside.where("first >= since AND last <= until")), label, instead_of=stale)
+def _filed(shares: DataFrame) -> DataFrame:
+    """A row for each day of a session, at its last instant there. A trigger finds it later on its own day."""
+    day = F.explode(F.sequence(period_number("first", DAY), period_number("last", DAY)))
+    day_end = F.timestamp_micros((F.col("day") + 1) * DAY * MICROS_PER_SECOND - 1)
+    return shares.withColumn("day", day).withColumn("filed_at", F.least("last", day_end)).drop("day")
+
 
+def _within_reach(fresh: DataFrame, shares: Table) -> DataFrame:
+    """All shares of the stored sessions that the fresh bursts may touch."""
+    since, until = shifted("first", -SESSION_GAP_SECONDS), shifted("last", SESSION_GAP_SECONDS)
+    days = fresh.withColumn("day", F.explode(F.sequence(period_number(since, DAY), period_number(until, DAY))))
+    reach = days.groupBy("room_id", "day").agg(F.min(since).alias("since"), F.max(until).alias("until"))
 
-def _spans(bursts: DataFrame, *keys: str) -> DataFrame:
-    return bursts.groupBy(*keys).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    slots_per_day = DAY // SESSION_GAP_SECONDS
+    slots = F.sequence(period_number(F.min("since"), SESSION_GAP_SECONDS), (F.col("day") + 1) * slots_per_day - 1)
+    rest_of_days = reach.groupBy("day").agg(slots.alias("slots")).select(F.explode("slots").alias("slot"))
+    slot_start = F.timestamp_seconds(F.col("slot") * SESSION_GAP_SECONDS)
+    wanted = periods_of(rest_of_days, slot_start, seconds=SESSION_GAP_SECONDS)
+    stored = shares.read(wanted, keys=fresh.select("room_id")).withColumn("day", period_number("filed_at", DAY))
+    nearby = skew_join(stored, reach, ["room_id", "day"]).where("last >= since AND first <= until")
+    return nearby.select(*fresh.columns).distinct()

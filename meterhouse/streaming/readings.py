@@ -15,10 +15,11 @@ from meterhouse.operators.joins import skew_join
 from meterhouse.operators.reshape import having
 from meterhouse.parallel import run_together
 from meterhouse.schemas import COLUMNS, POWER, READINGS
-from meterhouse.sources.scratch import materialize
-from meterhouse.sources.tables import days_of
+from meterhouse.sources.periods import periods_of
+from meterhouse.sources.scratch import materialize, releasing_scratch
 from meterhouse.sources.warehouse import FACT_KEY, Warehouse
-from meterhouse.streaming.runner import accumulate, start_stream, untimed
+from meterhouse.streaming.runner import accumulate, start_stream, typed_or_untimed, untimed
+from meterhouse.streaming.tables import StreamTable
 
 LIVE_FACTS = "live.fact_telemetry_hourly"
 UNIQUE_READINGS = "live.unique_readings"
@@ -41,17 +42,19 @@ def start_hourly_facts(
     Unrounded totals are stored beside the facts, so that rounding never compounds over batches.
     Devices and rooms are taken to stand still for the life of the table.
     """
-    placements = star.device_placements(devices, rooms)
-    totals = warehouse.table("live.device_hour_totals", ["device_id", "event_hour"], "event_hour")
-    facts = warehouse.table(LIVE_FACTS, FACT_KEY, "event_hour")
+    placements = materialize(star.device_placements(devices, rooms))
+    totals = StreamTable(warehouse, "live.device_hour_totals", ["device_id", "event_hour"], "event_hour")
+    facts = StreamTable(warehouse, LIVE_FACTS, FACT_KEY, "event_hour")
+    set_aside = StreamTable(warehouse, UNTIMED_FACT_READINGS)
 
-    def update(batch: DataFrame, label: str) -> None:
-        changed = accumulate(totals, star.device_hour_totals(timed(clean(batch, READINGS))), star.TOTAL_MERGES, label)
-        facts.upsert(star.finish_facts(changed, placements), label, few_days=True)
+    def update(groups: DataFrame, label: str) -> None:
+        fresh = groups.dropna(subset=totals.key).drop("untimed", "copies")
+        facts.upsert(star.finish_facts(accumulate(totals, fresh, star.TOTAL_MERGES, label), placements), label)
 
     def store(batch: DataFrame, label: str) -> None:
-        set_aside = partial(warehouse.table(UNTIMED_FACT_READINGS).append, untimed(batch), label)
-        run_together(warehouse.spark, [partial(update, batch, label), set_aside])
+        groups = materialize(star.device_hour_totals(typed_or_untimed(batch), "untimed", copies=F.count("untimed")))
+        writes = [partial(update, groups, label), partial(set_aside.append, untimed(groups), label)]
+        run_together(warehouse.spark, writes)
 
     return start_stream(staged, warehouse, "hourly_facts", store, every)
 
@@ -59,21 +62,23 @@ def start_hourly_facts(
 def start_deduplication(staged: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each different typed reading to `UNIQUE_READINGS` once.
 
-    A copy has the time of its original, so it is found in that day's files however late it comes.
+    A copy has the time of its original, so it is found in that minute's rows however late it comes.
     """
-    table = warehouse.table(UNIQUE_READINGS, day_of="timestamp")
+    table = StreamTable(warehouse, UNIQUE_READINGS, day_of="timestamp")
+    set_aside = StreamTable(warehouse, UNTIMED_UNIQUE_READINGS)
 
-    def append_new(batch: DataFrame, label: str) -> None:
-        fresh = having(clean(batch, READINGS), "timestamp").distinct()
+    def append_new(groups: DataFrame, label: str) -> None:
+        fresh = groups.dropna(subset="timestamp").select(*COLUMNS[READINGS])
         if table.exists():
-            fresh = materialize(fresh)
-            seen = table.read(days_of(fresh, "timestamp"))
+            seen = table.read(periods_of(fresh, "timestamp", seconds=MINUTE))
             fresh = skew_join(fresh, seen, COLUMNS[READINGS], "left_anti", nulls_match=True)
-        table.append(fresh, label, few_days=True)
+        table.append(fresh, label)
 
     def store(batch: DataFrame, label: str) -> None:
-        set_aside = partial(warehouse.table(UNTIMED_UNIQUE_READINGS).append, untimed(batch), label)
-        run_together(warehouse.spark, [partial(append_new, batch, label), set_aside])
+        readings = typed_or_untimed(batch)
+        groups = materialize(readings.groupBy(*readings.columns).agg(F.count("*").alias("copies")))
+        writes = [partial(append_new, groups, label), partial(set_aside.append, untimed(groups), label)]
+        run_together(warehouse.spark, writes)
 
     return start_stream(staged, warehouse, "deduplication", store, every)
 
@@ -83,7 +88,7 @@ def start_device_state(staged: DataFrame, warehouse: Warehouse, every: str | Non
 
     This state grows with the fleet and not with time, so Spark's state store holds it.
     """
-    table = warehouse.table(DEVICE_STATE, ["device_id", "metric_type"])
+    table = StreamTable(warehouse, DEVICE_STATE, ["device_id", "metric_type"])
     reading = F.struct(F.col("timestamp").alias("latest_at"), F.col("metric_value").alias("latest_value"))
     states = (
         having(timed(clean(staged.dropna(subset="metric_type"), READINGS)), "metric_value")
@@ -121,15 +126,18 @@ def start_city_load(
     staged: DataFrame, homes: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Add each batch's energy to the sliding windows in `CITY_LOAD`; `homes` gives each device's city."""
-    table = warehouse.table(CITY_LOAD, ["city", "window_start", "window_end"], "window_start")
+    table = StreamTable(warehouse, CITY_LOAD, ["city", "window_start", "window_end"], "window_start")
+    cities = materialize(homes.select("device_id", "city"))
 
     def add(batch: DataFrame, label: str) -> None:
-        accumulate(table, window_loads(batch, homes), {"reading_count": F.sum, "total_kwh": F.sum}, label)
+        loads = materialize(window_loads(batch, cities))
+        accumulate(table, loads, {"reading_count": F.sum, "total_kwh": F.sum}, label)
 
     energy = measured(clean(staged, READINGS), POWER).select("device_id", "timestamp", "metric_value")
     return start_stream(energy, warehouse, "city_load", add, every)
 
 
+@releasing_scratch
 def stream_fact_hourly(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Keep an hourly fact table current while readings stream in, late ones included."""
     fleet = open_fleet(spark, source, warehouse)
@@ -152,6 +160,7 @@ def stream_device_state(spark: SparkSession, source: str, warehouse: str | None
     return fleet.warehouse.read(DEVICE_STATE)
 
 
+@releasing_scratch
 def stream_sliding_load(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Watch each city's grid load over the last hour, refreshed every fifteen minutes."""
     fleet = open_fleet(spark, source, warehouse)

@@ -3,14 +3,16 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterhouse.model.cleaning import cleaned
-from meterhouse.operators.joins import skew_join
+from meterhouse.functions.clock import HOUR
+from meterhouse.model.cleaning import clean
 from meterhouse.operators.reshape import Aggregate, merge_totals
-from meterhouse.schemas import READINGS
-from meterhouse.sources.scratch import materialize, scratch_scope
-from meterhouse.sources.tables import Table, days_of
+from meterhouse.schemas import COLUMNS, READINGS, text_schema
+from meterhouse.sources.periods import periods_of
+from meterhouse.sources.scratch import scratch_scope
+from meterhouse.sources.tables import Table
 from meterhouse.sources.warehouse import Warehouse
 
 
@@ -37,15 +39,23 @@ def start_stream(
 
 
 def accumulate(table: Table, totals: DataFrame, merges: Mapping[str, Aggregate], label: str) -> DataFrame:
-    """Merge a batch's totals, one row per key, into a table partitioned by day, and return the changed rows."""
+    """Merge a batch's totals, one row per key, into a table with a time, and return the changed rows.
+
+    Only the batch's hours are read, and only its keys shuffled. The totals are read several times.
+    """
     if table.exists():
-        fresh = materialize(totals)
-        stored = table.read(days_of(fresh, table.day_of))
-        touched = skew_join(stored, fresh.select(*table.key), table.key, "left_semi", nulls_match=True)
-        totals = merge_totals(touched.unionByName(fresh), table.key, merges).select(*fresh.columns)
+        stored = table.read(periods_of(totals, table.day_of, seconds=HOUR), keys=totals.select(*table.key))
+        totals = merge_totals(stored.unionByName(totals), table.key, merges).select(*totals.columns)
     return table.upsert(totals, label)
 
 
-def untimed(staged_readings: DataFrame) -> DataFrame:
-    """The staged readings that have no readable time, as they came."""
-    return staged_readings.where(cleaned(READINGS, "timestamp").isNull())
+def typed_or_untimed(staged_readings: DataFrame) -> DataFrame:
+    """The typed readings. Those without a readable time keep their staged text, as JSON in `untimed`."""
+    typed = clean(staged_readings.withColumn("untimed", F.struct(*COLUMNS[READINGS])), READINGS)
+    return typed.withColumn("untimed", F.when(F.col("timestamp").isNull(), F.to_json("untimed")))
+
+
+def untimed(groups: DataFrame) -> DataFrame:
+    """The staged readings without a time, from rows that have so many `copies` of each `untimed` one."""
+    readings = groups.dropna(subset="untimed").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return readings.select(F.from_json("untimed", text_schema(COLUMNS[READINGS])).alias("staged")).select("staged.*")

@@ -1,17 +1,22 @@
 """Merges give the same tables whatever the batches, their order, and the stops in between."""
 
 import json
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from meterhouse.definitions import definition
 from meterhouse.plans.changes import readings
-from meterhouse.plans.changes.devices import apply_device_changes
+from meterhouse.plans.changes.devices import apply_device_changes, device_history
+from meterhouse.plans.health.firmware import firmware_patch_exposure
 from meterhouse.plans.layers.core import clean_telemetry
+from meterhouse.plans.layers.refresh import build_layers
+from meterhouse.plans.layers.star import fact_telemetry_hourly
 from meterhouse.schemas import COLUMNS, READINGS
+from meterhouse.streaming.readings import stream_fact_hourly
 from tests import awkward
-from tests.building import add_file, device, reading, room, stopped_before_publishing, write_source
-from tests.comparing import assert_rows, assert_same, at, run_sql
+from tests.building import add_file, device, reading, room, rounding_ties, stopped_before_publishing, write_source
+from tests.comparing import assert_rows, assert_same, at, rows_of, run_sql
 
 
 def message(number, *fields, **named):
@@ -62,6 +67,80 @@ def test_only_touched_hours_are_written(spark, warehouse, corrected):
     assert_rows(facts.select("hour_of_day", "total_power_kwh"), [(11, 1.0), (None, 3.0)])
 
 
+def test_neither_a_prior_build_nor_a_compaction_forces_a_rebuild(spark, warehouse, corrected):
+    fact_telemetry_hourly(spark, corrected, warehouse.root.path)
+    readings.refresh_fact_incremental(spark, corrected, warehouse.root.path)
+    for name in warehouse.table_names():
+        warehouse.open(name).compact()
+    add_file(corrected, "telemetry_feed", [message(2, "D1", "2026-01-03 13:00", reading_id="t")])
+    facts = readings.refresh_fact_incremental(spark, corrected, warehouse.root.path)
+
+    assert_rows(facts.select("hour_of_day", "total_power_kwh"), [(11, 1.0), (12, 2.0), (13, 1.0)])
+    writes = warehouse.facts().writes()
+    assert [write.kind for write in writes] == ["replace", "upsert", "compact", "upsert"]
+    assert_rows(warehouse.facts().read_writes(writes[-1:]).select("hour_of_day"), [(13,)])
+    assert_rows(warehouse.read(readings.APPLIED_MESSAGES).select("message_id"), [(1,), (2,)])
+
+
+def test_facts_of_other_readings_are_rebuilt(spark, warehouse, corrected):
+    fact_telemetry_hourly(spark, corrected, warehouse.root.path)
+    add_file(corrected, "stg_telemetry_readings", [reading("D1", "2026-01-01 05:00", reading_id="u")])
+    facts = readings.refresh_fact_incremental(spark, corrected, warehouse.root.path)
+    assert_rows(facts.select("hour_of_day"), [(5,), (11,), (12,)])
+
+
+def test_ties_round_alike_in_a_batch_in_increments_and_in_a_stream(spark, tmp_path):
+    groups = {f"D{number}": group for number, group in enumerate(rounding_ties())}
+    fleet = {"stg_devices": [device(name, "R1") for name in groups], "stg_rooms": [room("R1")]}
+    values = [
+        (name, metric, f"{value:f}")
+        for name in groups
+        for metric in ("Temperature", "Power_Usage")
+        for value in groups[name]
+    ]
+    sent = [(name, "2026-01-01", metric, value, str(number)) for number, (name, metric, value) in enumerate(values)]
+    feed = [message(number, *row) for number, row in enumerate(sent[1::2])]
+    source = write_source(
+        tmp_path, **fleet, stg_telemetry_readings=[reading(*row) for row in sent[::2]], telemetry_feed=feed
+    )
+
+    incremental = readings.refresh_fact_incremental(spark, source)
+    stream_fact_hourly(spark, source, str(tmp_path / "streamed"))
+    add_file(source, "stg_telemetry_readings", [reading(*row) for row in sent[1::2]])
+
+    def rounded(value, step):
+        return float(value.quantize(Decimal(step), ROUND_HALF_UP))
+
+    expected = {
+        (name, rounded(sum(group) / 4, "0.01"), rounded(sum(group), "0.0001")) for name, group in groups.items()
+    }
+    assert ("D0", 0.2, 0.8115) in expected
+    for facts in (
+        incremental, stream_fact_hourly(spark, source, str(tmp_path / "streamed")), fact_telemetry_hourly(spark, source)
+    ):
+        assert set(rows_of(facts.select("device_id", "avg_temperature_c", "total_power_kwh"))) == expected
+
+
+def test_reports_on_a_warehouse_show_merged_device_changes(spark, warehouse, tmp_path):
+    upgrade = (1, at("2026-02-01"), "upsert", "D1", "R1", "F2", *[None] * 4)
+    source = write_source(
+        tmp_path,
+        stg_devices=[(name, "R1", "F1", *[None] * 4) for name in ("D1", "D2", "D3")],
+        stg_firmware_releases=[("F1", "1", "2025-01-01", None, "false"), ("F2", "2", "2026-01-01", None, "true")],
+        device_changes=[upgrade, (2, at("2026-02-01"), "delete", "D3", *[None] * 6)],
+    )
+    root = warehouse.root.path
+    build_layers(spark, source, root)
+    apply_device_changes(spark, source, root)
+    for _ in range(2):
+        assert_rows(
+            firmware_patch_exposure(spark, root).select("device_id", "status"), [("D1", "current"), ("D2", "exposed")]
+        )
+        warehouse.core("devices").compact()
+    add_file(root, "device_changes", [upgrade])
+    assert_rows(device_history(spark, root).where("device_id = 'D1'").select("firmware_id"), [("F1",), ("F2",)])
+
+
 def test_the_feed_is_applied_again_after_a_rebuild_of_the_readings(spark, warehouse, corrected):
     readings.refresh_fact_incremental(spark, corrected, warehouse.root.path)
     clean_telemetry(spark, corrected, warehouse.root.path)

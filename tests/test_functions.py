@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from meterhouse.functions import clock, exact, json_text, parsing, text
+from meterhouse.functions import clock, dates, exact, json_text, parsing, text
 from meterhouse.model.star import fact_key_text
 from tests import building, plain
 from tests.building import frame
@@ -82,7 +82,7 @@ def test_instants_and_mixed_dates(spark, ansi, zone):
 
 
 def test_slash_dates_are_day_first_where_possible(spark):
-    days = apply(spark, parsing.read_mixed_day, ["03/04/2021 09:00", "04/23/2021", "2021-03-04", "31/02/2021", None])
+    days = apply(spark, dates.read_day, ["03/04/2021 09:00", "04/23/2021", "2021-03-04", "31/02/2021", None])
     assert days == [date(2021, 4, 3), date(2021, 4, 23), date(2021, 3, 4), None, None]
 
 
@@ -126,55 +126,90 @@ def test_sums_and_means_round_as_decimals_do(spark):
         [Decimal(draw.randrange(-size, size) * 5).scaleb(-places) for _ in range(draw.randint(1, 4))]
         for size, places in [(9, 3), (10**4, 3), (10**4, 5), (10**12, 5), (10**9, 9)] * 600
     ]
+    groups += building.rounding_ties() + [[Decimal("0.00005"), Decimal(tiny)] for tiny in ("1e-27", "-1e-27")]
     rows = [(number, float(value)) for number, group in enumerate(groups) for value in group]
-    parts = [F.sum(part(F.col("value"))) for part in (exact.whole_part, exact.billionths_part)]
+    sums = {name: F.sum(part) for name, part in exact.parts(F.col("value")).items()}
     results = frame(spark, "number int, value double", rows).groupBy("number")
-    results = results.agg(exact.rounded_quotient(*parts, F.count("*"), 2), exact.rounded_quotient(*parts, 1, 4))
+    results = results.agg(
+        exact.rounded_mean(sums, F.count("*"), 2), exact.rounded_sum(sums, 4), exact.rounded_sum(sums, 4, 7)
+    )
 
     def rounded(value, step):
         return float(value.quantize(Decimal(step), ROUND_HALF_UP))
 
     assert sorted(rows_of(results)) == [
-        (number, rounded(sum(group) / len(group), "0.01"), rounded(sum(group), "0.0001"))
+        (number, rounded(sum(group) / len(group), "0.01"), *(rounded(sum(group) * times, "0.0001") for times in (1, 7)))
         for number, group in enumerate(groups)
     ]
 
 
+def test_the_mean_of_finite_values_is_finite(spark):
+    rows = [(number, value) for number, value in enumerate([1e308, -sys.float_info.max, None]) for _ in range(3)]
+    sums = {name: F.sum(part) for name, part in exact.parts(F.col("value")).items()}
+    means = frame(spark, "number int, value double", rows).groupBy("number").agg(
+        exact.rounded_mean(sums, F.count("value"), 2)
+    )
+    assert sorted(rows_of(means)) == [(0, 1e308), (1, -sys.float_info.max), (2, None)]
+
+
+def test_billions_of_values_still_round_exactly(spark):
+    count = 3 * 10**9
+
+    def mean(change):
+        sums = {name: part * count for name, part in exact.parts(F.lit(20.495)).items()}
+        return exact.rounded_mean(sums | {"attos": change}, F.lit(count), 2)
+
+    assert apply(spark, mean, [0, -1], "long") == [20.5, 20.49]
+
+
 OBJECTS = [
     '{"a": 1.50, "b": "x\\"b\\": 1,\\u00e9\\n"}',
     '{"b":-0,"other":{"a":[1,{"b":2}]},"a":1E+3 }',
     ' {"a": 1, "b": true, "a": null}\n',
     '{"a": 1e999, "b": 123456789012345678901234567890}',
     "{}",
+    '{"\\u0061": 1.50, "b": [1.50, 1e3, {"a" : 1.50, "\\u00e9 ]": "🙂 \\/"}, [ ], null]}',
+    '{"a": "[1, 2]", "b": {"b": "x"}, "": ""}',
+]
+HUGE_OBJECTS = [
+    f'{{"a": {"9" * 1200}, "other": 1.{"0" * 1200}}}',
+    f'{{"{"k" * 60_000}": 1, "b": 1.0}}',
+    f'{{"{"k" * 60_000}": 1, "b": 01}}',
+    f'{{"other": {"[" * 1100}{"]" * 1100}, "a": {"[ " * 1100}{"]" * 1100}}}',
 ]
 JSON_NOISE = '{}[]",:\\ 01.e-\t\'x'
 
 
 def fields_of(item):
-    return {key: plain.json_text(item.get(key)) for key in "ab"}
-
-
-def is_flat(items):
-    return not any(isinstance(item.get(key), dict | list) for item in items if isinstance(item, dict) for key in "ab")
+    return None if item is None else {key: item.get(key) for key in "ab"}
 
 
 def test_json_objects_are_strict_and_keep_their_spelling(spark):
     broken = ['{"a": NaN}', '{"a": 1}]}', '{"a": 1},{"a": 2}', '{"a": 1}],"pair":[{}', "null", "[{}]", '""', ""]
-    values = [value for value in mutations(OBJECTS + broken, JSON_NOISE) if is_flat([plain.json_value(value)])]
+    values = mutations(OBJECTS + broken, JSON_NOISE) + HUGE_OBJECTS
 
     def expected(value):
-        item = plain.json_value(value)
-        return fields_of(item) if isinstance(item, dict) else None
+        return fields_of(plain.json_object(value))
 
+    assert_agrees(spark, lambda value: json_text.read_line(value, ["a", "b"]), expected, values)
     assert_agrees(spark, lambda value: json_text.read_object(value, ["a", "b"], verbatim=["a", "b"]), expected, values)
 
 
 def test_json_arrays_are_accepted_or_refused_whole(spark):
     arrays = [f"[{', '.join(OBJECTS)}]", f"[{OBJECTS[0]}]", "[ ]", "[{}, null]", "[{}, 1]", "[[{}]]", '[""]', "{}"]
-    values = [value for value in mutations(arrays, JSON_NOISE) if is_flat(plain.json_file(value) or [])]
+    values = mutations(arrays, JSON_NOISE) + [f"[{{}}, {item}]" for item in HUGE_OBJECTS]
 
     def expected(value):
         items = plain.json_file(value)
         return None if items is None else [fields_of(item) for item in items]
 
     assert_agrees(spark, lambda value: json_text.read_objects(value, ["a", "b"]), expected, values)
+
+
+def test_json_keys_are_listed_in_full(spark):
+    values = [f"[{item}, {OBJECTS[0]}]" for item in OBJECTS + HUGE_OBJECTS if plain.json_object(item) is not None]
+
+    def expected(value):
+        return list(dict.fromkeys(key for item in plain.json_file(value) for key in item))
+
+    assert_agrees(spark, json_text.keys_of_objects, expected, values)

@@ -1,6 +1,7 @@
 """Delivered files against Python's CSV and JSON readers. The corrupted files are made up for the tests."""
 
 import random
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,13 +9,14 @@ import pytest
 from meterhouse.definitions import definition
 from meterhouse.errors import MissingInputError, RejectedDataError
 from meterhouse.plans.layers import staging
+from meterhouse.plans.layers.migration import carry_extra_columns
 from meterhouse.plans.layers.refresh import refresh_warehouse
 from meterhouse.plans.quality.deliveries import landing_schema_drift
 from meterhouse.schemas import COLUMNS, READINGS, staged_name
-from meterhouse.sources.exports import as_text, read_csv_export, read_json_export
+from meterhouse.sources import listing
 from meterhouse.sources.landing import MANIFEST
 from tests import plain
-from tests.building import frame, write_source
+from tests.building import deliver, write_source
 from tests.comparing import assert_rows, assert_same, rows_of, run_sql
 
 TABLE_OF = {file_name: table for table, file_name in MANIFEST.items()}
@@ -33,6 +35,8 @@ ODD_FILES = [
     ("telemetry_readings.json", '[{"reading_id": "whole"}, {"reading_id": "cut'),
     ("telemetry_readings.json", '[{"reading_id": "r"}] []'),
     ("telemetry_readings.json", '{"reading_id": "r"}'),
+    ("telemetry_readings.json", '[{"metric\\u005fvalue": 1.50, "version": 2.0, "": [1.50, 1e3]}, {"a.b%": null}]'),
+    ("device_alert_logs.json", f'[{{"{"k" * 60_000}": 1, "error_code": {"9" * 1200}}}]'),
     ("device_alert_logs.json", "[]"),
     ("device_alert_logs.json", "[{}]"),
 ]
@@ -46,7 +50,7 @@ def read_plainly(file_name, content):
     if items is None:
         return None
     columns = COLUMNS[TABLE_OF[file_name]]
-    texts = [{name: str(plain.json_text(item.get(name))) for name in columns} for item in items]
+    texts = [{name: str(item.get(name)) for name in columns} for item in items]
     return {key for item in items for key in item}, texts
 
 
@@ -127,11 +131,21 @@ def test_refresh_gives_the_facts_of_the_delivered_records(spark, source, staged,
     assert_same(refresh_warehouse(spark, source), expected)
 
 
-def deliver(folder, files):
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content)
-    return str(folder)
+def test_extra_columns_reach_core_only_on_request(spark, source, files, readable, staged, warehouse):
+    contents, extras, expected = {file[0]: file[3] for file in files}, defaultdict(set), Counter()
+    for _, _, name, header, _ in readable:
+        extras[name] |= set(header) - set(COLUMNS[TABLE_OF[name]])
+    for file_id, _, name, header, records in readable:
+        table, is_json = TABLE_OF[name], name.endswith(".json")
+        for record, item in zip(records, plain.json_file(contents[file_id]) if is_json else records, strict=True):
+            for column in extras[name]:
+                value = str(item.get(column)) if is_json and column in header else item.get(column)
+                expected[table, column, record.get(COLUMNS[table][0]), value] += 1
+    assert_rows(
+        carry_extra_columns(spark, source, warehouse.root.path), [(*row, count) for row, count in expected.items()]
+    )
+    assert {"%44evice_id", "x", "version%", "%", "a%2eb%25"} < set(warehouse.core(READINGS).read().columns)
+    assert_rows(warehouse.staged(READINGS).read().select(*COLUMNS[READINGS]), staged["stg_telemetry_readings"])
 
 
 def test_ingest_from_folders_of_raw_files(spark, warehouse, tmp_path):
@@ -139,6 +153,8 @@ def test_ingest_from_folders_of_raw_files(spark, warehouse, tmp_path):
         "site 1+%/rooms.csv": b"room_id\r\nR1\r\n",
         "site 1+%/devices.csv": b"",
         "deep/er/rooms.csv": b"room_id\nR\xff\n",
+        "_b/rooms.csv": b"room_id\nR2",
+        "_b/.c/rooms.csv": b"room_id\nR3",
         "deep/er/notes.txt": b"ignored",
     }
     staging.ingest_raw_files(spark, deliver(tmp_path / "in", files), warehouse.root.path)
@@ -147,6 +163,8 @@ def test_ingest_from_folders_of_raw_files(spark, warehouse, tmp_path):
         [
             (f"{tmp_path}/in/site 1+%", "stg_rooms", "loaded", 1, None),
             (f"{tmp_path}/in/site 1+%", "stg_devices", "unreadable", 0, "no header"),
+            (f"{tmp_path}/in/_b", "stg_rooms", "loaded", 1, None),
+            (f"{tmp_path}/in/_b/.c", "stg_rooms", "loaded", 1, None),
             (f"{tmp_path}/in/deep/er", "stg_rooms", "unreadable", 0, "not UTF-8 text"),
         ],
     )
@@ -168,39 +186,12 @@ def test_absent_files_keep_their_table_and_strict_mode_keeps_all(spark, warehous
     assert_rows(warehouse.read(staging.DELIVERY_LOG).select("reason").dropna(), [("unclosed quote",)])
 
 
+def test_a_file_too_large_for_one_task_is_sent_to_the_bulk_loader(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "MAX_FILE_BYTES", 5)
+    with pytest.raises(RejectedDataError, match="ingest_exports"):
+        staging.ingest_raw_files(spark, deliver(tmp_path, {"rooms.csv": b"room_id\nR1"}))
+
+
 def test_a_missing_source_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError):
         staging.ingest_raw_files(spark, str(tmp_path / "nowhere"))
-
-
-def test_csv_exports_keep_padding_and_null_the_tokens(spark, tmp_path):
-    folder = deliver(tmp_path, {"a.csv": b'id,note.text\r\n007,"x ""q"""\r\n 8 ,NA\r\n9,"a\nb"\r\n\r\n'})
-    rows = read_csv_export(spark, folder, quoted_line_breaks=True)
-    assert rows.columns == ["id", "note.text"]
-    assert_rows(rows, [("007", 'x "q"'), (" 8 ", None), ("9", "a\nb")])
-
-
-def test_json_exports_as_arrays_and_as_lines(spark, tmp_path):
-    arrays = deliver(tmp_path / "arrays", {"a.json": b'[{"b": 3.10, "a": null},\n{"a": "x"}]'})
-    lines = deliver(tmp_path / "lines", {"a.json": b'{"b": 3.10, "a": null}\n{"a": "x"}'})
-    assert_rows(read_json_export(spark, arrays, arrays=True), [(None, "3.10"), ("x", None)])
-    assert_rows(read_json_export(spark, lines, ["b", "a"]), [("3.10", None), (None, "x")])
-
-
-def test_bulk_exports_replace_only_their_own_tables(spark, warehouse, tmp_path):
-    files = {
-        "telemetry_readings.jsonl/part-1": b'{"reading_id": "r1", "metric_value": 1.50}\n',
-        "telemetry_readings.jsonl/part-2": b'{"reading_id": "r2", "metric_value": null}\n',
-        "rooms.csv": ",".join(reversed(COLUMNS["rooms"])).encode() + b"\nZ1,90,NA,Hall,P1,R1\n",
-    }
-    counts = staging.ingest_exports(spark, deliver(tmp_path / "in", files), warehouse.root.path)
-    assert_rows(counts, [("stg_telemetry_readings", 2), ("stg_rooms", 1)])
-    assert_rows(warehouse.staged("rooms").read(), [("R1", "P1", "Hall", None, "90", "Z1")])
-    readings = warehouse.staged(READINGS).read()
-    assert_rows(readings.select("reading_id", "metric_value"), [("r1", "1.50"), ("r2", "None")])
-
-
-def test_any_table_can_be_turned_into_text(spark):
-    rows = frame(spark, "count long, flag boolean", [(1, None)])
-    assert_rows(as_text(rows), [("1", None)])
-    assert_rows(as_text(rows, "None"), [("1", "None")])

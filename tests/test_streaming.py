@@ -1,15 +1,18 @@
 """Streams end with the result of their SQL, whatever the batches and however often they are stopped."""
 
 import json
+from datetime import timedelta
+from functools import partial
 
 import pytest
 
 from meterhouse.definitions import definition
 from meterhouse.jobs import all_jobs
+from meterhouse.parallel import run_together
 from meterhouse.sources.inputs import stream_input
 from meterhouse.streaming import alerts, feed, occupancy, readings
 from tests import awkward
-from tests.building import add_file, device, reading, stopped_before_publishing, write_source
+from tests.building import add_file, device, reading, room, rows_moved, stopped_before_publishing, write_source
 from tests.comparing import assert_rows, assert_same, at, run_sql
 
 READINGS, ALERTS, FEED = "stg_telemetry_readings", "stg_device_alert_logs", "telemetry_feed"
@@ -54,6 +57,23 @@ def test_three_batches_with_a_stop_in_the_second(spark, warehouse, tmp_path, nam
         assert_same(warehouse.read(SET_ASIDE[name]).select("reading_id"), run_sql(source, untimed))
 
 
+def test_the_rows_that_a_batch_reads_do_not_grow_with_history(spark, warehouse, tmp_path):
+    jobs = [readings.stream_fact_hourly, readings.stream_dedupe_readings, occupancy.stream_occupancy_sessions]
+    devices = [device(f"D{number}", f"R{number}") for number in range(30)]
+    source = write_source(tmp_path, stg_devices=devices, stg_rooms=[room(row[1]) for row in devices])
+    read = []
+    for batch in range(32):
+        now, reset_clock = (at(start) + timedelta(minutes=10 * batch) for start in ("2026-01-09 20:00", "2026-01-01"))
+        times = [(row[0], now) for row in devices] + [("D1", now - timedelta(hours=1)), ("D2", reset_clock)]
+        add_file(source, READINGS, [reading(sender, str(time), "Motion_Detected") for sender, time in times])
+        before = rows_moved(spark)[0]
+        results = run_together(spark, [partial(job, spark, source, warehouse.root.path) for job in jobs])
+        read.append(rows_moved(spark)[0] - before)
+    assert sum(read[24:]) < 1.25 * sum(read[8:16]), read
+    for job, result in zip(jobs, results, strict=True):
+        assert_same(result, run_sql(source, definition(job.__name__)))
+
+
 def test_a_late_trigger_unites_two_sessions_across_midnight(spark, warehouse, tmp_path):
     source = write_source(tmp_path, stg_devices=[device("D1", "R1"), device("D2", "R1")])
 

@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 
 from meterhouse.errors import MissingInputError
+from meterhouse.sources.periods import periods_of
 from meterhouse.sources.scratch import materialize, scratch_folder, scratch_scope
-from meterhouse.sources.tables import days_of, days_since
+from meterhouse.streaming.tables import FOLD_PARTS, StreamTable
 from tests.building import frame, stopped_before_publishing
-from tests.comparing import assert_rows, at
+from tests.comparing import assert_rows, assert_same, at
 
 MONDAY, TUESDAY = at("2026-03-02 23:59"), at("2026-03-03 00:00")
 
@@ -45,9 +46,9 @@ def test_upserts_supersede_all_rows_of_a_key_even_on_other_days(keyed, rows):
     keyed.upsert(rows(("a", MONDAY), (None, None)))
     keyed.upsert(rows(("a", TUESDAY)))
     assert_rows(keyed.read(), [("a", TUESDAY), ("b", MONDAY), ("b", MONDAY), (None, None)])
-    assert_rows(keyed.read(days_of(rows(("", MONDAY), ("", None)), "time")), [*[("b", MONDAY)] * 2, (None, None)])
-    assert_rows(keyed.read(days_since(rows(("", TUESDAY)), "time")), [("a", TUESDAY)])
-    assert_rows(keyed.read(days_of(rows(), "time")), [])
+    assert_rows(keyed.read(periods_of(rows(("", MONDAY), ("", None)), "time")), [*[("b", MONDAY)] * 2, (None, None)])
+    assert_rows(keyed.read(periods_of(rows(("", TUESDAY)), "time", seconds=60)), [("a", TUESDAY)])
+    assert_rows(keyed.read(periods_of(rows(), "time")), [])
 
 
 def test_reading_some_days_opens_no_other_files(warehouse, rows):
@@ -55,7 +56,7 @@ def test_reading_some_days_opens_no_other_files(warehouse, rows):
     table.append(rows(("a", MONDAY), ("b", TUESDAY)))
     (other_day,) = Path(table.path_of(1)).glob("*2026-03-03/*.parquet")
     other_day.write_bytes(b"spoiled for the test")
-    assert_rows(table.read(days_of(rows(("", MONDAY)), "time")), [("a", MONDAY)])
+    assert_rows(table.read(periods_of(rows(("", MONDAY)), "time")), [("a", MONDAY)])
 
 
 def test_a_replayed_append_stores_nothing_even_after_compaction(warehouse, rows):
@@ -72,6 +73,7 @@ def test_deletions_survive_compaction_and_stay_out_of_the_catalog(spark, warehou
     keyed.replace(rows(("a", MONDAY), ("b", MONDAY), ("c", MONDAY)))
     keyed.upsert(rows(("a", TUESDAY)), instead_of=keyed.read().where("id < 'c'"))
     warehouse.table("analytics.nothing", day_of="time").replace(rows())
+    keyed.compact()
     assert warehouse.register_in_catalog("test_") == ["test_core.things", "test_analytics.nothing"]
     assert len(keyed.live_writes()) == 1
     assert keyed.read(with_deleted=True).count() == 3
@@ -79,6 +81,33 @@ def test_deletions_survive_compaction_and_stay_out_of_the_catalog(spark, warehou
     assert spark.table("test_analytics.nothing").dtypes == [("id", "string"), ("time", "timestamp")]
 
 
+def test_a_name_in_the_catalog_follows_every_write(spark, warehouse, keyed, rows):
+    warehouse.register_in_catalog("following_")
+    steps = [
+        lambda: keyed.replace(rows(("a", MONDAY), ("b", MONDAY), (None, MONDAY), (None, None))),
+        lambda: keyed.upsert(rows(("a", TUESDAY), ("c", MONDAY))),
+        lambda: keyed.upsert(rows(("c", None)), instead_of=rows(("b", MONDAY))),
+        keyed.compact,
+        lambda: keyed.upsert(rows()),
+        lambda: keyed.replace(rows(("d", MONDAY))),
+    ]
+    for step in steps:
+        step()
+        assert_same(spark.table("following_core.things"), keyed.read())
+
+
+def test_a_stream_folds_its_table_without_changing_the_rows(warehouse, rows):
+    table, expected = StreamTable(warehouse, "live.things", ["id", "time"], "time"), {}
+    for batch in range(18):
+        key, gone = (str(batch % 3), MONDAY if batch % 5 else TUESDAY), (str(batch % 4), MONDAY)
+        table.upsert(rows(key).selectExpr("*", f"{batch} AS batch"), f"batch-{batch}", instead_of=rows(gone))
+        expected.pop(gone, None)
+        expected[key] = batch
+    assert_rows(warehouse.read("live.things"), [(*key, batch) for key, batch in expected.items()])
+    assert len(warehouse.open("live.things").parts()) < 2 * FOLD_PARTS
+    assert table.path_of(1) in table.superseded_folders()
+
+
 def test_a_scratch_scope_gives_back_only_its_own_files(spark, rows):
     def on_disk(table):
         return [Path(uri.removeprefix("file:")).exists() for uri in table.inputFiles()]
