@@ -93,7 +93,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     texts = docs.select(*key(), whole_text())
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
     items = settle(items.withColumn("order", F.xxhash64("item_id", "text")))
-    items = with_running(items, [], ["order"], F.shiftright("order", 56), earlier=before(F.sum, F.octet_length("text") + 8))
+    earlier_bytes = before(F.sum, F.octet_length("text") + 8)
+    items = with_running(items, [], ["order"], F.shiftright("order", 56), earlier=earlier_bytes)
     items = settle(items.withColumn("block", F.floor(F.coalesce("earlier", F.lit(0)) / matching.block_bytes)))
     found = []
     for number in range((items.agg(F.max("block")).first()[0] or 0) + 1):
@@ -128,7 +129,8 @@ def _corpus_counts(hashes: np.ndarray, texts: DataFrame, seed_words: int) -> np.
             np.add.at(counts, _hits(terms(batch["text"]), shared_index.value, seed_words)[1], 1)
         yield {"ngram": np.flatnonzero(counts), "count": counts[counts > 0]}
 
-    totals = map_partitions(texts.select("text"), count, "ngram long, count long").groupBy("ngram").sum("count").toArrow()
+    counted = map_partitions(texts.select("text"), count, "ngram long, count long")
+    totals = counted.groupBy("ngram").sum("count").toArrow()
     shared_index.destroy()
     return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), size)
 

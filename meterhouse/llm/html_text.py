@@ -40,13 +40,13 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words in a class, id or role that mark a page's furniture, and words that make a name describe a layout.
+# Words in a class, id or role that mark a page's furniture, and words that make it a layout or a topic.
 _FURNITURE = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
-_LAYOUT = frozenset("has no with without".split())
+_LAYOUT = frozenset("category has no tag with without".split())
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = ".,;:!?。，、！？"
 
@@ -58,11 +58,16 @@ class _Block(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element: the path of the block that it is or is in, and what holds for its content."""
+    """An open element: the path of the block that it is or is in, and what holds for its content.
+
+    Nothing within a `muted` element is content. Within `furniture` only a `main` element is, and
+    within an `aside` form or page header also an `article`, since sites wrap whole pages in these.
+    """
 
     tag: str
     path: int
     muted: bool = False
+    furniture: bool = False
     aside: bool = False
     in_article: bool = False
 
@@ -109,7 +114,7 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        if not (element.muted or element.aside):
+        if not (element.muted or element.furniture or element.aside):
             self._pieces.append(data)
             self._path = element.path
             self._linked += len(data.strip()) if self._open_tags["a"] else 0
@@ -122,14 +127,13 @@ class _Page(HTMLParser):
             path = self._paths.setdefault((path, tag, attributes.get("class", "")), len(self.parents))
             if path == len(self.parents):
                 self.parents.append(parent.path)
-        muted = parent.muted or tag in _NO_CONTENT
+        muted, furniture = parent.muted or tag in _NO_CONTENT, parent.furniture and tag != "main"
         if attributes and tag not in ("html", "body", "main"):
-            names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-            muted = muted or "hidden" in attributes or _is_furniture(names, attributes.get("style", ""))
-        # Some sites wrap a whole page in a form, and an article's own header holds its title.
+            muted = muted or "hidden" in attributes or bool(_HIDDEN.search(attributes.get("style", "")))
+            furniture = furniture or any(_is_furniture(attributes.get(name, "")) for name in ("class", "id", "role"))
         article = tag in ("article", "main")
         aside = not article and (parent.aside or tag == "form" or (tag == "header" and not parent.in_article))
-        return _Element(tag, path, muted, aside, article or parent.in_article)
+        return _Element(tag, path, muted, furniture, aside, article or parent.in_article)
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
@@ -138,9 +142,9 @@ class _Page(HTMLParser):
 
 
 @lru_cache(maxsize=4096)
-def _is_furniture(names: str, style: str) -> bool:
+def _is_furniture(names: str) -> bool:
     spelled = (re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower()) for name in names.split())
-    return bool(_HIDDEN.search(style)) or any(_LAYOUT.isdisjoint(words) and _FURNITURE & {*words} for words in spelled)
+    return any(_LAYOUT.isdisjoint(words) and _FURNITURE & {*words} for words in spelled)
 
 
 @dataclass(frozen=True)
@@ -167,9 +171,11 @@ class PathRatios:
             linked[path] += in_links
             marks[path] += sum(map(text.count, _PUNCTUATION)) * (1 - in_links / len(text))
         by_length, by_marks = (self._smoothed(totals, blocks, page.parents) for totals in (lengths, marks))
-        scores = [self.length_weight * a + (1 - self.length_weight) * b for a, b in zip(by_length, by_marks, strict=True)]
+        weight = self.length_weight
+        scores = [weight * length + (1 - weight) * mark for length, mark in zip(by_length, by_marks, strict=True)]
         least = self.threshold * max(scores)
-        return "\n\n".join(text for path, text, _ in page.blocks if scores[path] >= least and lengths[path] > linked[path])
+        content = {path for path, score in enumerate(scores) if score >= least and lengths[path] > linked[path]}
+        return "\n\n".join(block.text for block in page.blocks if block.path in content)
 
     def _smoothed(self, totals: list[float], blocks: list[float], parents: list[int]) -> list[float]:
         # The geometric mean of the total and the mean, so that many short paragraphs beat one long teaser.

@@ -55,7 +55,9 @@ def _suffix_array(segments: Sequence[Segment], min_bytes: int) -> list[tuple[byt
     A repeat starts where two segments part on the way left from their anchors. Sorting the reversed
     left parts gives all such distances. A segment with copies is entered twice, and so repeats itself.
     """
-    entries = [(number, data, anchor) for number, (data, anchor, copies) in enumerate(segments) for _ in range(min(copies, 2))]
+    entries = [
+        (number, data, anchor) for number, (data, anchor, copies) in enumerate(segments) for _ in range(min(copies, 2))
+    ]
     lefts = sorted(data[:anchor][::-1] for _, data, anchor in entries)
     distances = {_common_prefix(one, other) for one, other in pairwise(lefts)}
     return sorted(

@@ -190,7 +190,8 @@ def _unsettled(postings: DataFrame, roots: DataFrame) -> tuple[DataFrame, float]
     grouped = grouped.withColumn("group", F.coalesce("root", "node")).drop("root")
     size = F.col("count").cast("double")
     mixed = grouped.groupBy("shingle", "group").count().groupBy("shingle")
-    mixed = mixed.agg(F.max_by("group", "count").alias("main"), ((F.sum(size) ** 2 - F.sum(size**2)) / 2).alias("pairs"))
+    pairs = (F.sum(size) ** 2 - F.sum(size**2)) / 2
+    mixed = mixed.agg(F.max_by("group", "count").alias("main"), pairs.alias("pairs"))
     mixed = settle(mixed.where("pairs > 0"))
     return settle(skew_join(grouped, mixed.drop("pairs"), "shingle")), mixed.agg(F.sum("pairs")).first()[0] or 0
 
@@ -207,11 +208,13 @@ def _links(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> Dat
     """Of postings that meet an `other` under the first order, the nodes that pass all filters and link."""
     reachable = similarity.suffices(F.least("room", "other.room"), F.col("size"), F.col("other.size"))
     candidates = pairs.where(reachable & (F.col("group") != F.col("other.group")))
-    candidates = candidates.select(F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b"))
+    both = "node", "other.node"
+    candidates = candidates.select(F.greatest(*both).alias("a"), F.least(*both).alias("b"))
 
     def with_both(nodes: DataFrame, *columns: str) -> DataFrame:
         for side in "ab":
-            nodes = skew_join(nodes, profiles.select(F.col("node").alias(side), F.struct(*columns).alias(f"of_{side}")), side)
+            described = profiles.select(F.col("node").alias(side), F.struct(*columns).alias(f"of_{side}"))
+            nodes = skew_join(nodes, described, side)
         return nodes
 
     overlaps = F.zip_with("of_a.further", "of_b.further", F.arrays_overlap)

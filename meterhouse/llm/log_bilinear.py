@@ -22,7 +22,8 @@ class Shape(NamedTuple):
     @property
     def sizes(self) -> list[int]:
         """The numbers of weights: input embeddings, context matrices, output embeddings and biases."""
-        return [self.inputs * self.dimensions, self.context * self.dimensions**2, self.outputs * self.dimensions, self.outputs]
+        rows = self.inputs, self.context * self.dimensions, self.outputs
+        return [*(count * self.dimensions for count in rows), self.outputs]
 
 
 class LogBilinear:

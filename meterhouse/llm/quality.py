@@ -100,7 +100,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, control: RiskControl = Ris
 
 def without_poor_quality(docs: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:
     """The documents that `judge_quality` keeps. They are read twice, which spares shuffling the texts."""
-    return _judged(_measured(docs, control), quality_levels(docs, labels, control), control).where("kept").select("row.*")
+    judged = _judged(_measured(docs, control), quality_levels(docs, labels, control), control)
+    return judged.where("kept").select("row.*")
 
 
 def quality_levels(docs: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:
@@ -203,6 +204,7 @@ def _judged(measured: DataFrame, levels: DataFrame, control: RiskControl) -> Dat
     pool_level = levels.where("pooled").agg(F.max("level")).first()[0] or 0
     own_levels = levels.where("NOT pooled").select("stratum", "level")
     level = F.coalesce("level", F.lit(pool_level))
-    failed = F.array_compact(F.array(*(F.when(rule.level(control.levels) <= level, rule.name) for rule in control.rules)))
+    names = (F.when(rule.level(control.levels) <= level, rule.name) for rule in control.rules)
+    failed = F.array_compact(F.array(*names))
     judged = skew_join(measured, own_levels, "stratum", "left", nulls_match=True).withColumn("failed_rules", failed)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))

@@ -89,7 +89,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fitting: Fitting = Fitting(
     telling = _telling_terms(examples, fitting)
     index = HashIndex(telling)
     features = text_function(lambda texts: {"places": _features(texts, index).to_arrow()}, "places array<int>")
-    rows = examples.select(F.xxhash64("text", "toxic").alias("order"), "toxic", features(F.col("text")).places.alias("places"))
+    places = features(F.col("text")).places.alias("places")
+    rows = examples.select(F.xxhash64("text", "toxic").alias("order"), "toxic", places)
     rows = settle(rows).orderBy("order").limit(fitting.max_examples).toArrow()
     toxic = rows["toxic"].to_numpy().astype(float)
     return _fit(telling, Ragged.from_arrow(rows["places"].combine_chunks()), toxic, fitting)
@@ -111,10 +112,12 @@ def _telling_terms(examples: DataFrame, fitting: Fitting) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches, _TEXT_PER_COUNT):
             sets = [terms(part["text"], _STEM_BYTES).distinct() for part in text_slices([batch])]
-            hashes, lengths = (np.concatenate(each) for each in zip(*((s.values, s.lengths) for s in sets), strict=True))
+            hashes = np.concatenate([part.values for part in sets])
+            lengths = np.concatenate([part.lengths for part in sets])
             distinct, texts = np.unique(hashes, return_counts=True)
             in_toxic = np.searchsorted(distinct, hashes[np.repeat(batch["toxic"].to_numpy(False), lengths)])
-            yield {"term": distinct.view(np.int64), "texts": texts, "toxic": np.bincount(in_toxic, minlength=len(texts))}
+            toxic = np.bincount(in_toxic, minlength=len(texts))
+            yield {"term": distinct.view(np.int64), "texts": texts, "toxic": toxic}
 
     def log_likelihood(toxic: Column, texts: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / texts)).otherwise(0) for part in (toxic, texts - toxic))
@@ -123,7 +126,8 @@ def _telling_terms(examples: DataFrame, fitting: Fitting) -> np.ndarray:
     toxic, texts = F.sum("toxic"), F.sum("texts")
     split = log_likelihood(toxic, texts) + log_likelihood(all_toxic - toxic, all_texts - texts)
     evidence = 2 * (split - log_likelihood(all_toxic, all_texts))
-    tested = map_partitions(examples, count, "term long, texts long, toxic long").groupBy("term").agg(evidence.alias("evidence"))
+    counts = map_partitions(examples, count, "term long, texts long, toxic long")
+    tested = counts.groupBy("term").agg(evidence.alias("evidence"))
     best = tested.where(F.col("evidence") >= fitting.min_evidence).orderBy(F.desc("evidence"), "term")
     return best.limit(fitting.max_terms).toArrow()["term"].to_numpy().view(np.uint64)
 

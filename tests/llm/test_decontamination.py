@@ -39,7 +39,9 @@ def test_alignments_equal_the_textbook_recurrence(pairs):
 def test_seeds_find_what_aligning_everything_finds(spark, matching):
     draw = random.Random(11)
     items = [prose(draw, draw.randint(25, 60)) for _ in range(6)]
-    texts = [f"{prose(draw, 30)} {edited(draw, draw.choice(items), draw.randrange(9))} {prose(draw, 30)}" for _ in range(60)]
+    texts = [
+        f"{prose(draw, 30)} {edited(draw, draw.choice(items), draw.randrange(9))} {prose(draw, 30)}" for _ in range(60)
+    ]
     texts += [f"{prose(draw, 30)} {' '.join(item.split()[:kept])}" for item in items for kept in (7, 20)]
 
     def expected(text):

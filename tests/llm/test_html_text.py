@@ -18,7 +18,7 @@ SURROUNDINGS = {
     "code": '<title>A title.</title><style>p {}</style><script>write("<p>No, no.</p>")</script><!-- <p>No. -->%s',
     "forms": f"%s<form><p>{FIRST}<input><button>Send</button><select><option>One</select></form>",
     "hidden": f'<div hidden>{BODY}</div><div style="display: none">{BODY}</div>%s',
-    "wrapped": '<body class="sidebar"><form><div class="with-sidebar"><main>%s</main></div></form>',
+    "wrapped": '<body class="sidebar"><form><div class="content-sidebar"><main><div class="tag-ads">%s</form>',
 }
 
 
@@ -34,7 +34,8 @@ def test_short_blocks_share_in_the_paragraphs_beside_them():
 
 
 def test_a_block_is_decoded_once_and_keeps_its_inline_parts():
-    page = "<p> Fish &amp;\n\tchi<b>ps, &lt;b&gt; &amp;amp; &#233;&#x4E2D;<br>and <a href=x>peas</a>.<br><p>More.<br> <br>End."
+    page = "<p> Fish &amp;\n\tchi<b>ps, &lt;b&gt; &amp;amp; &#233;&#x4E2D;<br>and <a href=x>peas</a>."
+    page += "<br><p>More.<br> <br>End."
     assert PathRatios().main_text(page) == "Fish & chips, <b> &amp; é中 and peas.\n\nMore.\n\nEnd."
 
 
@@ -48,6 +49,8 @@ def test_every_row_gets_a_text(spark):
         ("<div>" * 20_000 + FIRST, FIRST),
         (BODY * 10_000, "\n\n".join([FIRST, SECOND] * 10_000)),
     ] * 2
-    pages = frame(spark, "page_id long, url string, html string, text int", [(None, None, html, 1) for html, _ in cases])
+    pages = frame(
+        spark, "page_id long, url string, html string, text int", [(None, None, html, 1) for html, _ in cases]
+    )
     assert_rows(extract_pages(pages), [(None, None, text, len(text)) for _, text in cases])
     assert_rows(extract_pages(pages.limit(0)), [])

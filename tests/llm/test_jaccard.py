@@ -44,7 +44,9 @@ def test_groups_equal_those_of_all_pairs(spark, similarity):
     long = prose(draw, 150_000)
     texts += [long, edited(draw, long, 50)]
     draw.shuffle(texts)
-    rows = [*enumerate(texts), (None, passage), (None, "no id at all"), (7, "the same id"), (-1, "twice"), (-1, "twice")]
+    rows = [
+        *enumerate(texts), (None, passage), (None, "no id at all"), (7, "the same id"), (-1, "twice"), (-1, "twice")
+    ]
     assert_rows(near_duplicate_groups(documents(spark, rows), similarity), by_brute_force(rows, similarity))
 
 

@@ -43,7 +43,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     lines = "\n".join(prose(draw, 6) for _ in range(40))
     kept = [*clean, lines, f"{prose(draw, 400)}\n{lines}"]
     junk = prose(draw, 50).replace(" ", "### ")
-    dropped = [junk, None, "too short", clean[0], edited(draw, clean[1], 2), f"{prose(draw, 90)} {edited(draw, ITEM, 3)}"]
+    dropped = [
+        junk, None, "too short", clean[0], edited(draw, clean[1], 2), f"{prose(draw, 90)} {edited(draw, ITEM, 3)}"
+    ]
     labels = [*((number, 1, 0) for number in range(100)), (len(kept), 0, 0)]
 
     pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, enumerate(kept + dropped), labels))

@@ -59,7 +59,9 @@ def test_each_stratum_gets_the_level_that_its_labels_support(spark):
     assert rows_of(verdicts.where("NOT kept").select("failed_rules").distinct()) == [(["symbols"],)]
     evidence = quality_levels(docs, labels).drop("level")
     assert_rows(
-        evidence, [("prose", False, 150, 0, 0.95**150), ("code", False, 150, 0, 0.95**150), (None, True, 100, 0, 0.95**100)]
+        evidence, [
+            ("prose", False, 150, 0, 0.95**150), ("code", False, 150, 0, 0.95**150), (None, True, 100, 0, 0.95**100)
+        ]
     )
 
 

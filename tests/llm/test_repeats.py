@@ -27,13 +27,17 @@ def by_counting_windows(rows, size):
         yield doc_id, len(text), [{"start": run[0], "end": run[-1] + 1} for run in runs], kept
 
 
-@pytest.mark.parametrize("search", [RepeatSearch(), RepeatSearch(bucket_rows=4), RepeatSearch(min_bytes=12, bucket_rows=30)])
+@pytest.mark.parametrize(
+    "search", [RepeatSearch(), RepeatSearch(bucket_rows=4), RepeatSearch(min_bytes=12, bucket_rows=30)]
+)
 def test_removal_equals_counting_every_window(spark, search):
     draw, size = random.Random(search.bucket_rows), search.min_bytes
     passage = prose(draw, 150)
     texts = [*ODD_TEXTS, "ab" * size, "c" * size, "d" * (size + 1), prose(draw, 30_000) + passage]
     texts += [edited(draw, passage, draw.randrange(8)) for _ in range(60)]
-    texts += [prose(draw, 20) + passage[draw.randrange(300) : draw.randrange(300, 600)] + prose(draw, 9) for _ in range(60)]
+    texts += [
+        prose(draw, 20) + passage[draw.randrange(300) : draw.randrange(300, 600)] + prose(draw, 9) for _ in range(60)
+    ]
     texts += ["".join(draw.choices("xy", k=300)) for _ in range(10)]
     for length in (size - 1, size, size + 1):
         shared = "".join(draw.choices("0123456789", k=length))
