@@ -8,7 +8,7 @@ from meterhouse.learning.evaluation import report_score
 from meterhouse.model.fleet import open_fleet
 from meterhouse.model.readings import hourly_energy
 from meterhouse.schemas import READINGS
-from meterhouse.sources.scratch import materialize
+from meterhouse.sources.scratch import materialize, releasing_scratch
 from meterhouse.sources.warehouse import Warehouse
 
 MODEL = "models.daily_rhythms"
@@ -61,6 +61,7 @@ def backtest_forecast(readings: DataFrame, warehouse: Warehouse, cutoff: str) ->
     return forecasts
 
 
+@releasing_scratch
 def forecast_device_load(
     spark: SparkSession, source: str, warehouse: str | None = None, *, cutoff: str = "2026-04-03"
 ) -> DataFrame:

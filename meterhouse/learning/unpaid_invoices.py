@@ -9,7 +9,7 @@ from meterhouse.model.fleet import open_fleet
 from meterhouse.model.invoices import is_unpaid
 from meterhouse.operators.joins import skew_join
 from meterhouse.operators.reshape import having
-from meterhouse.sources.scratch import materialize
+from meterhouse.sources.scratch import materialize, releasing_scratch
 from meterhouse.sources.warehouse import Warehouse
 
 MODEL = "models.unpaid_invoice_weights"
@@ -62,6 +62,7 @@ def predict_invoice_risks(invoices: DataFrame, customers: DataFrame, warehouse:
     return risks
 
 
+@releasing_scratch
 def predict_unpaid_invoices(
     spark: SparkSession, source: str, warehouse: str | None = None, *, cutoff: str = "2026-02-01"
 ) -> DataFrame:

@@ -77,7 +77,7 @@ def catch_up_facts(warehouse: Warehouse, devices: DataFrame, rooms: DataFrame) -
     if not now.descends_from(reflected):
         facts.replace(hourly_facts(readings.read(), devices, rooms), now.label)
     elif pending := [write for write in log.writes() if write.kind == "append" and write.version > reflected.merge]:
-        touched = log.read_writes(pending)
+        touched = log.read_writes(pending) if pending[0] in log.live_writes() else log.read()
         hours = periods_of(touched, "event_hour", seconds=HOUR)
         current = readings.read(hours).withColumn("event_hour", hour_start("timestamp"))
         fresh = hourly_facts(skew_join(current, touched, _DEVICE_HOUR, "left_semi", nulls_match=True), devices, rooms)

@@ -1,10 +1,11 @@
 """A warehouse whose tables SQL users reach by name, through every refresh."""
 
+import threading
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.model.fleet import open_fleet
+from meterhouse.model.fleet import Fleet, open_fleet
 from meterhouse.operators.reshape import literal_rows, spread
 from meterhouse.parallel import run_together
 from meterhouse.plans.changes.devices import merge_changes
@@ -15,6 +16,9 @@ from meterhouse.sources.inputs import read_input
 from meterhouse.sources.scratch import releasing_scratch
 from meterhouse.sources.warehouse import MAIN_LAYERS
 
+# All threads of an application share its catalog, and two warehouses can't hold the same names at once.
+_naming = threading.Lock()
+
 
 @releasing_scratch
 def publish_catalog(spark: SparkSession, source: str, warehouse: str | None = None, *, prefix: str = "") -> DataFrame:
@@ -22,8 +26,12 @@ def publish_catalog(spark: SparkSession, source: str, warehouse: str | None = No
 
     The layers are first built from the source's staged tables, unless the warehouse has its facts already.
     """
-    fleet = open_fleet(spark, source, warehouse)
-    target = fleet.warehouse
+    with _naming:
+        return _refresh_by_name(open_fleet(spark, source, warehouse), prefix)
+
+
+def _refresh_by_name(fleet: Fleet, prefix: str) -> DataFrame:
+    spark, target = fleet.spark, fleet.warehouse
     target.register_in_catalog(prefix)
     if not target.facts().exists():
         stage_tables(fleet.staged_for_load(), target)
@@ -32,7 +40,7 @@ def publish_catalog(spark: SparkSession, source: str, warehouse: str | None = No
     counting = " UNION ALL ".join(f"SELECT '{name}', count(*) FROM {prefix}{name}" for name in names)
     before = dict(spark.sql(counting).collect())
 
-    feed, edits = (read_input(spark, source, name) for name in ("telemetry_feed", "device_changes"))
+    feed, edits = (read_input(spark, fleet.source, name) for name in ("telemetry_feed", "device_changes"))
     merges = [partial(merge_feed, spread(feed), target), partial(merge_changes, edits, target.core("devices"))]
     run_together(spark, merges)
     run_layers(target, layers=["analytics"])

@@ -11,7 +11,7 @@ from meterhouse.operators.running import through, with_running
 from meterhouse.operators.timeseries import fill_hours, interpolate_hourly, resample_hourly, series_slice
 from meterhouse.plans.reports.operations import store_reports
 from meterhouse.schemas import ALERTS, READINGS
-from meterhouse.sources.scratch import materialize
+from meterhouse.sources.scratch import materialize, releasing_scratch
 
 TREND_VALUES = ("average_temp", "aggregate_power")
 
@@ -73,6 +73,7 @@ def store_charts(fleet: Fleet) -> dict[str, DataFrame]:
     return store_reports(fleet, "chart", charts)
 
 
+@releasing_scratch
 def chart_report(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Store the gap-free power and temperature trend and the alerts by severity, and return them as one table."""
     charts = store_charts(open_fleet(spark, source, warehouse))

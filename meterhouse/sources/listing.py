@@ -1,6 +1,6 @@
 """Folder trees that are listed and read by the executors.
 
-Spark's own file sources hold every path on the driver, hide names that start with `_` or `.`, and
+Spark's own file sources gather every path in one process, hide names that start with `_` or `.`, and
 give no row for an empty file. A delivery can afford none of that.
 """
 

@@ -9,16 +9,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from meterhouse.schemas import INPUT_SCHEMAS
-
 
 def connect(source: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each input table in the folder."""
     connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        path = Path(source) / f"{name}.parquet"
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(source).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
@@ -57,7 +53,13 @@ def at(text: str) -> datetime:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).partition("[")[0].removeprefix("large_")) for field in table.schema]
+    return [(field.name, _type_name(field.type)) for field in table.schema]
+
+
+def _type_name(kind: pa.DataType) -> str:
+    if pa.types.is_list(kind):
+        return f"list of {_type_name(kind.value_type)}"
+    return str(kind).partition("[")[0].removeprefix("large_")
 
 
 def _agree(one: object, other: object) -> bool:

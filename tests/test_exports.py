@@ -45,7 +45,7 @@ def csv_record(lines, first):
 
 def records_of(file_name, lines):
     """Each record of an export as a dictionary, or None if it is refused."""
-    lines = [lines[0].removeprefix("﻿"), *lines[1:]]
+    lines = [lines[0].removeprefix("\ufeff"), *lines[1:]]
     if file_name.endswith(".jsonl"):
         objects = [plain.json_object(line) for line in lines if line.strip(" \t")]
         return [
@@ -74,7 +74,7 @@ def test_every_record_is_staged_or_refused(spark, sample_data, warehouse, tmp_pa
     pieces = ["a", " ", ",", ",", '"', '"', '"', '""', '","', "\r", "NA"]
     for file in range(150):
         noise = ["".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(25)]
-        texts = ["﻿room_name,room_id,extra,floor_number"] * (file % 8 > 0) + noise
+        texts = ["\ufeffroom_name,room_id,extra,floor_number"] * (file % 8 > 0) + noise
         lines += [(10**9 + place * 20_000 + file, f"odd{file}", "rooms.csv", text) for place, text in enumerate(texts)]
 
     files, staged, refused = defaultdict(list), defaultdict(list), Counter()
