@@ -1,8 +1,10 @@
-"""How the operators read, identify and store documents."""
+"""How the operators read and identify documents."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.joins import skew_join
+
 # The columns by which results find their way back to a document. Neither is ever null.
 KEY = ["key_id", "key_text"]
 
@@ -30,3 +32,12 @@ def key() -> list[Column]:
 def boxed(docs: DataFrame, *columns: Column) -> DataFrame:
     """The documents as one struct `row`, where none of their names can clash, beside working columns."""
     return docs.select(F.struct("*").alias("row"), *columns)
+
+
+def with_findings(texts: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join whole texts with a small row per document, by `KEY`.
+
+    The findings grow with the corpus and so are never broadcast. Hashing each partition's share of
+    them spares sorting the texts.
+    """
+    return skew_join(texts, findings.hint("shuffle_hash"), KEY, how)

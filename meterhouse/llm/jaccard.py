@@ -4,8 +4,8 @@ Under any one order of all shingles, two sets that are similar enough share a sh
 first few. Candidates come from an index of the prefixes under the first order, and must share prefix
 shingles under every further order before their sets are compared (Rong et al., 2013).
 
-The result is the connected groups, so a link between documents that are already connected is never
-looked for. That keeps large groups linear:
+`jaccard_join` gives every link. Deduplication needs only the connected groups, and never looks for a
+link between documents that are already connected. That keeps large groups linear:
 
 1. Documents with too many shingles of their own are ruled out, and equal sets become one node.
 2. Each node is compared with one pivot per prefix shingle. This connects the bulk of each group.
@@ -17,6 +17,7 @@ Shingles are compared by 64-bit hashes.
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.arrays import Ragged, folded_words, mix, shingles
-from meterhouse.llm.documents import KEY, boxed, doc_id, key, whole_text
+from meterhouse.llm.documents import KEY, boxed, doc_id, key, whole_text, with_findings
 from meterhouse.llm.steps import settle
 from meterhouse.llm.tasks import Columns, map_partitions, text_slices
 from meterhouse.operators.components import least_connected
 from meterhouse.operators.joins import skew_join
+from meterhouse.operators.reshape import pin
 
 # Pivots are tried again while they find links and more pairs than this wait per indexed shingle.
 _PAIRS_PER_POSTING = 8
@@ -57,9 +59,35 @@ class Similarity:
         """How many shingles of a set of this size a partner may lack. A prefix has one more."""
         return size * (100 - self.percent) // 100
 
-    def suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        """Whether sets of these sizes link if they have this many shingles in common."""
-        return 100 * overlap.cast("long") >= self.percent * (size + other_size - overlap)
+    def suffices(self, overlap: Column, sizes: Column) -> Column:
+        """Whether two sets link whose `sizes` add up to this and that have `overlap` shingles in common."""
+        return 100 * overlap.cast("long") >= self.percent * (sizes - overlap)
+
+
+class Join(NamedTuple):
+    """`members` gives each `doc_id` its `class_id`, the least id with the same set.
+
+    `links` has each linked pair of classes once: `class_id`, a greater `other_id`, and their `jaccard` similarity.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
+def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Join:
+    """All links between different sets, under the rules of `near_duplicate_groups`.
+
+    Copies aren't expanded, but a group of different texts that are all alike has a link for each pair.
+    """
+    members, profiles = _nodes(docs, similarity)
+    classes = settle(members.groupBy("node").agg(F.min("doc_id").alias("class_id")))
+    links = _links(_remaining_pairs(_postings(profiles).withColumn("main", F.lit(-1))), profiles, similarity)
+    named = skew_join(skew_join(links, classes.toDF("a", "one"), "a"), classes.toDF("b", "other"), "b")
+    ends = F.array_sort(F.array("one", "other"))
+    return Join(
+        skew_join(members, classes, "node").select("doc_id", "class_id"),
+        named.select(ends[0].alias("class_id"), ends[1].alias("other_id"), "jaccard"),
+    )
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -82,14 +110,19 @@ def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
 
 def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's key, `doc_id` and `n_shingles`, with a number that its `group` shares."""
+    members, profiles = _nodes(docs, similarity)
+    rooted = skew_join(members, _connect(profiles, similarity), "node", "left")
+    return rooted.select(*KEY, "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "node").alias("group"))
+
+
+def _nodes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each row with the `node` that stands for its set, and the `_profiles` of the nodes."""
     sets = _shingle_sets(docs.select(*key(), doc_id(), whole_text()), similarity)
     first_of_equals = sets.dropna(subset="digest").groupBy("digest").agg(F.min("row").alias("node"))
     first_of_equals = settle(first_of_equals)
     nodes = sets.withColumnRenamed("row", "node").dropna(subset="digest").join(first_of_equals, "node", "left_semi")
-    roots = _connect(settle(_profiles(nodes, similarity)), similarity)
     members = skew_join(sets.drop("shingles"), first_of_equals, "digest", "left")
-    members = skew_join(members.withColumn("node", F.coalesce("node", "row")), roots, "node", "left")
-    return members.select(*KEY, "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "node").alias("group"))
+    return members.withColumn("node", F.coalesce("node", "row")), settle(_profiles(nodes, similarity))
 
 
 def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -104,7 +137,7 @@ def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
             named = {name: batch[name] for name in (*KEY, "doc_id")}
             yield named | {"size": sets.lengths, "shingles": kept.to_arrow(), "digest": digests}
 
-    counted = skew_join(texts, settle(_own_shingles(texts, similarity)), KEY, "left")
+    counted = with_findings(texts, settle(_own_shingles(texts, similarity)))
     schema = "key_id long, key_text int, doc_id long, size long, shingles array<long>, digest binary"
     return settle(map_partitions(counted, describe, schema).withColumn("row", F.monotonically_increasing_id()))
 
@@ -157,14 +190,20 @@ def _profiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return map_partitions(hopeful, describe, schema)
 
 
-def _connect(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `root` of each `node` that is linked to a lesser one."""
+def _postings(profiles: DataFrame) -> DataFrame:
+    """A row for each `shingle` of each indexed prefix, with the `previous` one. Each node is its own `group`."""
     previous = F.array_prepend(F.slice("prefix", 1, F.size("prefix") - 1), F.lit(None).cast("long"))
     entries = F.arrays_zip(F.col("prefix").alias("shingle"), previous.alias("previous"))
     postings = profiles.select("node", "size", F.size("shared").alias("n_shared"), F.posexplode(entries))
     # If this is the first shingle that two nodes share, neither can overlap by more than its room.
     postings = postings.select("col.*", "node", "size", (F.col("n_shared") - F.col("pos")).alias("room"))
-    postings, roots = postings.withColumn("group", F.col("node")), None
+    return postings.withColumn("group", F.col("node"))
+
+
+def _connect(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `root` of each `node` that is linked to a lesser one."""
+    postings = _postings(profiles)
+    roots = postings.select("node", F.col("node").alias("root")).limit(0)
     affordable = _PAIRS_PER_POSTING * (profiles.agg(F.sum(F.size("prefix"))).first()[0] or 0)
     while True:
         # The node with the fewest rarer shingles is the most central one, such as the original of edited copies.
@@ -173,12 +212,15 @@ def _connect(profiles: DataFrame, similarity: Similarity) -> DataFrame:
         postings = skew_join(postings, pivots.where("nodes > 1").drop("nodes"), "shingle").where("node != other.node")
         postings = settle(postings)
         links = _links(postings, profiles, similarity)
-        roots = least_connected(links.union(roots) if roots else links)
+        roots = _united(roots, links)
         postings, waiting = _unsettled(postings.drop("other"), roots)
         if waiting <= affordable or links.isEmpty():
             break
-    links = _links(_remaining_pairs(postings), profiles, similarity) if waiting else None
-    return least_connected(links.union(roots)) if links and not links.isEmpty() else roots
+    return _united(roots, _links(_remaining_pairs(postings), profiles, similarity)) if waiting else roots
+
+
+def _united(roots: DataFrame, links: DataFrame) -> DataFrame:
+    return roots if links.isEmpty() else least_connected(links.select("a", "b").union(roots))
 
 
 def _unsettled(postings: DataFrame, roots: DataFrame) -> tuple[DataFrame, float]:
@@ -206,7 +248,7 @@ def _remaining_pairs(postings: DataFrame) -> DataFrame:
 
 def _links(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Of postings that meet an `other` under the first order, the nodes that pass all filters and link."""
-    reachable = similarity.suffices(F.least("room", "other.room"), F.col("size"), F.col("other.size"))
+    reachable = similarity.suffices(F.least("room", "other.room"), F.col("size") + F.col("other.size"))
     candidates = pairs.where(reachable & (F.col("group") != F.col("other.group")))
     both = "node", "other.node"
     candidates = candidates.select(F.greatest(*both).alias("a"), F.least(*both).alias("b"))
@@ -219,6 +261,9 @@ def _links(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> Dat
 
     overlaps = F.zip_with("of_a.further", "of_b.further", F.arrays_overlap)
     filtered = with_both(candidates.distinct(), "further").where(~F.array_contains(overlaps, False)).select("a", "b")
-    common = F.size(F.array_intersect("of_a.shared", "of_b.shared"))
-    linked = similarity.suffices(common, F.col("of_a.size"), F.col("of_b.size"))
-    return settle(with_both(filtered, "size", "shared").where(linked).select("a", "b"))
+    common = F.size(F.array_intersect("of_a.shared", "of_b.shared")).alias("common")
+    compared = with_both(filtered, "size", "shared").select(
+        "a", "b", common, (F.col("of_a.size") + F.col("of_b.size")).alias("sizes")
+    )
+    linked = pin(compared, "common").where(similarity.suffices(F.col("common"), F.col("sizes")))
+    return settle(linked.selectExpr("a", "b", "common / (sizes - common) AS jaccard"))

@@ -1,16 +1,16 @@
 """Running vectorised Python inside Spark tasks, on slices of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,12 +23,14 @@ Columns = Mapping[str, object]
 # Text per slice. The arrays derived from it then stay within the processor's caches.
 SLICE_BYTES = 1 << 20
 
+_shipping, _shipped = threading.Lock(), WeakSet()
+
 
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn each partition's batches into rows, which `function` gives as arrays by column name."""
-    _ship_package(rows.sparkSession.sparkContext)
+    _ship_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,7 +41,7 @@ def map_partitions(
 
 def text_function(function: Callable[[pa.Array], Columns], schema: str) -> Callable[[Column], Column]:
     """A column function that gives a struct for each text, with the fields that `function` computes."""
-    _ship_package(SparkContext.getOrCreate())
+    _ship_package(SparkSession.active())
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -65,13 +67,16 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema=schema)
 
 
-@lru_cache(maxsize=1)
-def _ship_package(context: SparkContext) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Send the library's code to the executors once, so that they needn't have it installed."""
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for path in package.rglob("*.py"):
-            archive.writestr(path.relative_to(package.parent).as_posix(), path.read_bytes())
-    folder = scratch_folder(SparkSession.active())
-    folder.write_file(f"{package.name}-tasks.zip", content.getvalue())
-    context.addPyFile((folder / f"{package.name}-tasks.zip").uri())
+    with _shipping:
+        if spark.sparkContext in _shipped:
+            return
+        package, content = Path(__file__).parents[1], io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for path in package.rglob("*.py"):
+                archive.writestr(path.relative_to(package.parent).as_posix(), path.read_bytes())
+        folder, name = scratch_folder(spark), f"{package.name}-tasks.zip"
+        folder.write_file(name, content.getvalue())
+        spark.sparkContext.addPyFile((folder / name).uri())
+        _shipped.add(spark.sparkContext)

@@ -8,7 +8,7 @@ from unittest import mock
 import pytest
 
 from meterhouse.llm import jaccard
-from meterhouse.llm.jaccard import Similarity, near_duplicate_groups
+from meterhouse.llm.jaccard import Similarity, jaccard_join, near_duplicate_groups
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 
@@ -50,6 +50,18 @@ def test_groups_equal_those_of_all_pairs(spark, similarity):
     assert_rows(near_duplicate_groups(documents(spark, rows), similarity), by_brute_force(rows, similarity))
 
 
+def test_the_join_has_every_link_between_different_sets(spark):
+    draw = random.Random(2)
+    originals = [prose(draw, 80) for _ in range(4)]
+    texts = [edited(draw, draw.choice(originals), draw.randrange(4)) for _ in range(150)]
+    sets = [set(zip(*(text.split()[step:] for step in range(5)), strict=False)) for text in texts]
+    classes = list(map(sets.index, sets))
+    pairs = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(set(classes)), 2)]
+    members, links = jaccard_join(documents(spark, enumerate(texts)))
+    assert_rows(members, enumerate(classes))
+    assert_rows(links, [pair for pair in pairs if pair[2] >= 0.75])
+
+
 def test_a_large_group_of_near_copies_takes_few_comparisons(spark):
     draw = random.Random(1)
     original = prose(draw, 120)

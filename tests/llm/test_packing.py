@@ -17,7 +17,7 @@ from meterhouse.llm.packing import Harmonic, Piece, pack
 from meterhouse.llm.tokens import Encoder
 from tests.llm.corpus import ODD_TEXTS, documents, plain_ids, prose, tokenizer_path
 
-TRICKY = [*"aJZéÿßİΣµ×'s.,!|<1 \t\n\x0b\x1c\x85\xa0̌́漢🙂", "<|endoftext|>", "<|ENDOFTEXT|>", "'LL"]
+TRICKY = [*"aJZéÿßİΣµ×'s.,!|<1 \t\n\x0b\x1c\x85\xa0\u030c\u0301漢🙂", "<|endoftext|>", "<|ENDOFTEXT|>", "'LL"]
 
 
 @cache
