@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.reuse import once
-from meterhouse.llm.documents import KEY, boxed, doc_id, key
+from meterhouse.llm.documents import KEY, boxed, doc_id, key, with_findings
 from meterhouse.llm.steps import settle
 from meterhouse.operators.joins import skew_join
 
@@ -41,14 +41,16 @@ class Chunking:
 
         def describe(first: Column, following: Column) -> Column:
             size = following - first
-            return F.struct(first.alias("first"), size.alias("n_lines"), F.xxhash64(F.slice(lines, first, size)).alias("hash"))
+            content_hash = F.xxhash64(F.slice(lines, first, size))
+            return F.struct(first.alias("first"), size.alias("n_lines"), content_hash.alias("hash"))
 
         def between(cuts: Column) -> Column:
             return F.zip_with(F.array_prepend(cuts, 1), F.array_append(cuts, F.size(lines) + 1), describe)
 
         def of_filled(numbers: Column) -> Column:
             hashes = F.transform(numbers, lambda number: F.xxhash64(F.get(lines, number - 1)))
-            cuts = once(once(hashes, self._rolling), lambda rolling: F.filter(numbers, partial(self._follows_end, rolling)))
+            rolled = once(hashes, self._rolling)
+            cuts = once(rolled, lambda rolling: F.filter(numbers, partial(self._follows_end, rolling)))
             return F.when(F.size(numbers) >= self.min_lines, once(cuts, between))
 
         numbered = F.transform(lines, lambda line, place: F.when(F.btrim(line, F.lit(_BLANKS)) != "", place + 1))
@@ -88,7 +90,7 @@ def without_repeated_lines(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
 
 def _deduplicated(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    rows = skew_join(boxed(docs, *key()), _later_copies(docs, chunking), KEY, "left")
+    rows = with_findings(boxed(docs, *key()), _later_copies(docs, chunking))
     text, chunks = F.col("row.text").cast("string"), F.coalesce("chunks", F.array())
     removed_lines = F.aggregate(chunks, F.lit(0).cast("long"), lambda total, chunk: total + chunk.n_lines)
     result = F.struct(
@@ -110,11 +112,13 @@ def _later_copies(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
     def with_bytes(lines: Column) -> Column:
         def spell(chunk: Column) -> Column:
-            return chunk.withField("bytes", F.array_join(F.slice(lines, chunk.first, chunk.n_lines), "\n").cast("binary"))
+            content = F.array_join(F.slice(lines, chunk.first, chunk.n_lines), "\n")
+            return chunk.withField("bytes", content.cast("binary"))
 
         return F.transform("chunks", spell)
 
-    spelled = skew_join(texts, suspects, KEY).select(*KEY, F.inline_outer(once(_lines(F.col("text")), with_bytes)))
+    spelled = with_findings(texts, suspects, "inner")
+    spelled = spelled.select(*KEY, F.inline_outer(once(_lines(F.col("text")), with_bytes)))
     # Grouping by the bytes compares them. Each task sends one row for all its copies of a chunk.
     originals = spelled.groupBy("bytes").agg(F.min(F.struct(*KEY, "first")).alias("place")).select("place.*")
     copies = suspects.select(*KEY, F.inline("chunks")).join(originals, [*KEY, "first"], "left_anti")
@@ -128,7 +132,8 @@ def _by_document(chunks: DataFrame) -> DataFrame:
 def _remaining_text(lines: Column) -> Column:
     starts = F.array_prepend(F.transform("chunks", lambda chunk: chunk.first + chunk.n_lines), 1)
     ends = F.array_append(F.col("chunks.first"), F.size(lines) + 1)
-    return F.array_join(F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start, end - start))), "\n")
+    kept = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start, end - start))
+    return F.array_join(F.flatten(kept), "\n")
 
 
 def _lines(text: Column) -> Column:
