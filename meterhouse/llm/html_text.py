@@ -12,6 +12,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
+from operator import mul
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,6 +32,7 @@ _NO_CONTENT = frozenset(
     "aside audio button canvas dialog footer iframe label menu nav noscript object script select style svg "
     "template textarea title video".split()
 )
+_SCOPES, _HEADINGS = ("article", "main"), ("h1", "h2", "h3", "h4", "h5", "h6")
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -51,6 +53,14 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECAS
 _PUNCTUATION = ".,;:!?。，、！？"
 
 
+class _Path(NamedTuple):
+    """A path's last `tag`, the number of its `parent`, and whether it leads through an `article` or `main`."""
+
+    parent: int
+    tag: str
+    scope: str
+
+
 class _Block(NamedTuple):
     path: int
     text: str
@@ -69,17 +79,16 @@ class _Element(NamedTuple):
     muted: bool = False
     furniture: bool = False
     aside: bool = False
-    in_article: bool = False
 
 
 class _Page(HTMLParser):
-    """A page as its text `blocks`, and the `parents` of their paths. A parent has a lower number."""
+    """A page as its text `blocks`, its `paths`, each after its parent, and its number of `articles`."""
 
     def __init__(self, html: str):
         super().__init__()
         self.blocks: list[_Block] = []
-        self.parents = [0]
-        self._paths: dict[tuple[int, str, str], int] = {}
+        self.paths, self.articles = [_Path(0, "", "")], 0
+        self._numbers: dict[tuple[int, str, str], int] = {}
         self._open, self._open_tags = [_Element("", 0)], Counter()
         self._pieces, self._linked, self._after_break = [], 0, False
         self.feed(html.replace("<![", "<!"))
@@ -122,18 +131,18 @@ class _Page(HTMLParser):
 
     def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
         parent = self._open[-1]
-        path = parent.path
+        path, scope = parent.path, self.paths[parent.path].scope
         if tag not in _INLINE:
-            path = self._paths.setdefault((path, tag, attributes.get("class", "")), len(self.parents))
-            if path == len(self.parents):
-                self.parents.append(parent.path)
+            path = self._numbers.setdefault((path, tag, attributes.get("class", "")), len(self.paths))
+            if path == len(self.paths):
+                self.paths.append(_Path(parent.path, tag, tag if tag in _SCOPES else scope))
         muted, furniture = parent.muted or tag in _NO_CONTENT, parent.furniture and tag != "main"
         if attributes and tag not in ("html", "body", "main"):
             muted = muted or "hidden" in attributes or bool(_HIDDEN.search(attributes.get("style", "")))
             furniture = furniture or any(_is_furniture(attributes.get(name, "")) for name in ("class", "id", "role"))
-        article = tag in ("article", "main")
-        aside = not article and (parent.aside or tag == "form" or (tag == "header" and not parent.in_article))
-        return _Element(tag, path, muted, furniture, aside, article or parent.in_article)
+        aside = tag not in _SCOPES and (parent.aside or tag == "form" or (tag == "header" and not scope))
+        self.articles += tag == "article" != scope and not (muted or furniture)
+        return _Element(tag, path, muted, furniture, aside)
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
@@ -152,41 +161,64 @@ class PathRatios:
     """A path is content if its fused score reaches `threshold`, where the page's best has 1.
 
     In smoothing, a path passes its ratios on in full to its siblings. Every further step down the
-    tree keeps `inward` of them, and every step up `outward`. `length_weight` is the share of the
-    length ratio in the fused score, beside punctuation. Paths mostly made of links are never content.
+    tree keeps `inward` of them, and every step up `outward`, unless it stays within an article. If a
+    page marks one `article`, or else a `main` element, the ratios of other paths count `unmarked`.
+    `length_weight` is the share of the length ratio in the fused score, beside punctuation. A heading
+    goes with the content right after it, and other paths that are mostly links are never content.
     """
 
-    threshold: float = 0.3
+    threshold: float = 0.5
     inward: float = 0.85
     outward: float = 0.2
+    unmarked: float = 0.03
     length_weight: float = 0.7
 
     def main_text(self, html: str) -> str:
         """The blocks on the content paths of one page."""
         page = _Page(html)
-        blocks, lengths, linked, marks = ([0.0] * len(page.parents) for _ in range(4))
+        content, kept, is_content = self._content_paths(page), [], False
+        for block in reversed(page.blocks):
+            is_content = block.path in content or (
+                is_content and page.paths[block.path].tag in _HEADINGS and not block.linked
+            )
+            kept += [block.text] * is_content
+        return "\n\n".join(reversed(kept))
+
+    def _content_paths(self, page: _Page) -> set[int]:
+        blocks, lengths, linked, marks = ([0.0] * len(page.paths) for _ in range(4))
         for path, text, in_links in page.blocks:
             blocks[path] += 1
             lengths[path] += len(text) - in_links
             linked[path] += in_links
             marks[path] += sum(map(text.count, _PUNCTUATION)) * (1 - in_links / len(text))
-        by_length, by_marks = (self._smoothed(totals, blocks, page.parents) for totals in (lengths, marks))
-        weight = self.length_weight
-        scores = [weight * length + (1 - weight) * mark for length, mark in zip(by_length, by_marks, strict=True)]
+        # Dividing by the root of the number of blocks lets many short paragraphs beat one long teaser.
+        marked = ("article",) if page.articles == 1 else _SCOPES if any(
+            path.tag == "main" for path in page.paths
+        ) else ()
+        weights = [
+            (1 if path.scope in marked else self.unmarked) / max(count, 1) ** 0.5
+            for path, count in zip(page.paths, blocks, strict=True)
+        ]
+        by_length, by_marks = (
+            self._smoothed(list(map(mul, totals, weights)), page.paths) for totals in (lengths, marks)
+        )
+        share = self.length_weight
+        scores = [share * length + (1 - share) * mark for length, mark in zip(by_length, by_marks, strict=True)]
         least = self.threshold * max(scores)
-        content = {path for path, score in enumerate(scores) if score >= least and lengths[path] > linked[path]}
-        return "\n\n".join(block.text for block in page.blocks if block.path in content)
+        return {path for path, score in enumerate(scores) if score >= least and lengths[path] > linked[path]}
 
-    def _smoothed(self, totals: list[float], blocks: list[float], parents: list[int]) -> list[float]:
-        # The geometric mean of the total and the mean, so that many short paragraphs beat one long teaser.
-        ratios = [total / max(count, 1) ** 0.5 for total, count in zip(totals, blocks, strict=True)]
+    def _smoothed(self, ratios: list[float], paths: list[_Path]) -> list[float]:
+        """Each path's ratio or the most that reaches it from another, as a share of the highest."""
         offered = ratios.copy()
-        for path in range(len(parents) - 1, 0, -1):
-            offered[parents[path]] = max(offered[parents[path]], ratios[path], self.outward * offered[path])
+        for number in range(len(paths) - 1, 0, -1):
+            parent = paths[number].parent
+            passing = 1 if paths[parent].scope == "article" else self.outward
+            offered[parent] = max(offered[parent], ratios[number], passing * offered[number])
         scores = offered.copy()
-        for path in range(1, len(parents)):
-            scores[path] = max(scores[path], offered[parents[path]])
-            offered[path] = max(offered[path], self.inward * offered[parents[path]])
+        for number, path in enumerate(paths):
+            scores[number] = max(scores[number], offered[path.parent])
+            passing = 1 if paths[path.parent].scope == "article" else self.inward
+            offered[number] = max(offered[number], passing * offered[path.parent])
         best = max(ratios) or 1
         return [score / best for score in scores]
 

@@ -33,6 +33,18 @@ def test_short_blocks_share_in_the_paragraphs_beside_them():
     assert PathRatios().main_text(page).split("\n\n") == ["Ice", FIRST, "Bread", "Coal", "Yes."]
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_title_above_the_body_belongs_to_it(tag):
+    page = f"<div>Gazette</div><{tag} class=a><h1>Ice</h1><div>{BODY}</div></{tag}><div><h2>More</h2><ul>{LINKS}</ul></div>"
+    assert PathRatios().main_text(page).split("\n\n") == ["Ice", FIRST, SECOND]
+
+
+def test_one_marked_article_outweighs_longer_text_but_several_teasers_do_not():
+    assert PathRatios().main_text(f"<article><p>{FIRST}</article><div><div>{BODY * 9}</div></div>") == FIRST
+    teasers = "<article><p>Thaw is near.</article>" * 3
+    assert PathRatios().main_text(f"<div class=a>{BODY}</div><div>{teasers}</div>") == f"{FIRST}\n\n{SECOND}"
+
+
 def test_a_block_is_decoded_once_and_keeps_its_inline_parts():
     page = "<p> Fish &amp;\n\tchi<b>ps, &lt;b&gt; &amp;amp; &#233;&#x4E2D;<br>and <a href=x>peas</a>."
     page += "<br><p>More.<br> <br>End."
