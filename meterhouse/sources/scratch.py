@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,4 +66,4 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 @cache
 def _single_machine_root() -> str:
-    return Path(tempfile.mkdtemp(prefix="meterhouse-")).as_uri()
+    return "file:" + tempfile.mkdtemp(prefix="meterhouse-")

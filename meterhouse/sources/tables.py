@@ -93,11 +93,7 @@ class Table:
 
     def parts(self) -> list[Part]:
         """The files that hold the current rows, oldest first."""
-        *earlier, latest = self.live_writes()
-        listed = self._note(latest).get("parts")
-        if listed is None:
-            return [part for write in (*earlier, latest) for part in self._parts_of(write.version)]
-        return [Part(*part) for part in listed]
+        return [Part(*part) for part in self._note(self.live_writes()[-1])["parts"]]
 
     def latest_label(self) -> str | None:
         """The label of the latest write that has one."""
