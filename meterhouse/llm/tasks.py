@@ -34,7 +34,8 @@ def map_partitions(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_as_batch(columns, arrow_schema) for columns in function(batches))
+        yield from (_as_batch(columns, arrow_schema) for columns in function(batches))
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -49,7 +50,8 @@ def text_function(function: Callable[[pa.Array], Columns], schema: str) -> Calla
         parts = (function(texts[part]) for part in _slices(texts, SLICE_BYTES))
         return pa.concat_arrays([_as_batch(columns, arrow_schema).to_struct_array() for columns in parts])
 
-    return F.arrow_udf(run, fields)
+    # Otherwise Spark would copy the call into each filter on it, and start another worker for each copy.
+    return F.arrow_udf(run, fields).asNondeterministic()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Token ids from a file of the `tokenizers` library."""
 
 import string
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -18,8 +19,8 @@ ID_TYPE = np.dtype("<u4")
 # A plain word is a run of these ASCII and Latin-1 letters, followed by any number of these marks.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = "!#$%&*,.:;?"
-# Words whose ids each worker remembers. Others are encoded again whenever a slice holds them.
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 690_000, 40
+# The room in which a worker remembers words and their ids. Others are encoded again in every slice.
+_MEMORY_BYTES = 24 << 20
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[pa.Array], Ragged]:
@@ -36,6 +37,27 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Cal
     return encode
 
 
+class _Memory:
+    """The ids of the words that came first. Arrow arrays hold them in a fifth of the room of a dictionary."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode = encode
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        distinct = words.cast(pa.string()).dictionary_encode()
+        places = pc.index_in(self._known["word"], distinct.dictionary)
+        found = places.drop_null().to_numpy()
+        missing = np.flatnonzero(np.bincount(found, minlength=len(distinct.dictionary)) == 0)
+        new_words = distinct.dictionary.take(missing)
+        new_ids = pa.array(map(self._encode, new_words.to_numpy(False)), pa.binary())
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+        if len(missing) and self._known.nbytes < _MEMORY_BYTES:
+            self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_ids})])
+        in_order = pc.inverse_permutation(np.concatenate([found, missing]))
+        return ids.take(in_order).take(distinct.indices).cast(pa.large_binary())
+
+
 class Encoder:
     """Gives the ids that a tokenizer gives, several times faster if it is of the word-wise kind.
 
@@ -49,7 +71,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._spellings = {ord(letter): self._spelling(letter) for letter in _LETTERS}
-        self._known = {"": b""}
+        self._heads, self._tails = _Memory(self._encode_word), _Memory(self._encode_word)
         probe = self._probe()
         self.word_wise = self._encode_words(pa.array([probe])).values.tobytes() == self._encode_text(probe)
 
@@ -64,25 +86,16 @@ class Encoder:
         words = split.flatten().dictionary_encode()
         stems = pc.ascii_rtrim(words.dictionary, _MARKS)
         plain = pc.equal(pc.utf8_ltrim(stems, _LETTERS), "")
-        heads = self._look_up(pc.if_else(plain, pc.utf8_lower(stems), words.dictionary))
-        tails = self._look_up(pc.if_else(plain, pc.utf8_ltrim(words.dictionary, _LETTERS), ""))
+        heads = self._heads.look_up(pc.if_else(plain, pc.utf8_lower(stems), words.dictionary))
+        tails = self._tails.look_up(pc.if_else(plain, pc.utf8_ltrim(words.dictionary, _LETTERS), ""))
         ids = _as_ids(pc.binary_join_element_wise(heads, tails, pa.scalar(b"", heads.type)).take(words.indices))
         return Ragged(ids.values, ids.bounds[bounds_of(split.value_lengths().to_numpy())])
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        distinct, known = words.dictionary_encode(), self._known.get
-        encoded = [known(word) or self._learn(word) for word in distinct.dictionary.to_numpy(False).tolist()]
-        return pa.array(encoded, pa.large_binary()).take(distinct.indices)
-
-    def _learn(self, word: str) -> bytes:
-        if word.strip(_LETTERS):
-            ids = self._encode_text(word)
-        else:
-            pieces = self._model.tokenize(word.translate(self._spellings)) if word else ()
-            ids = b"".join([piece.id.to_bytes(ID_TYPE.itemsize, "little") for piece in pieces])
-        if len(self._known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-            self._known[word] = ids
-        return ids
+    def _encode_word(self, word: str) -> bytes:
+        if not word or word.strip(_LETTERS):
+            return self._encode_text(word)
+        ids = [piece.id for piece in self._model.tokenize(word.translate(self._spellings))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_text(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
