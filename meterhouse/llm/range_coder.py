@@ -1,7 +1,7 @@
 """An adaptive context-mixing range coder for blocks of token ids.
 
 Three models predict each id. Order 0 counts the ids of the block so far. Orders 1 and 2 each name
-the id that has been following the last one or two, with a confidence. Their predictions are mixed
+the id that last followed the latest one or two, with a confidence. Their predictions are mixed
 linearly, by weights that are chosen by the confidences and learned by online expectation-
 maximisation. The mixture's cumulative distribution is the sum of the three, so an id is coded in a
 single step. All arithmetic is on integers, and gives the same bytes on any machine.
@@ -28,12 +28,15 @@ MAX_BLOCK_IDS = 1 << 14
 
 _HEADER = struct.Struct("<III")
 _FULL_RANGE, _LEAST_RANGE, _WORD_BITS = 1 << 62, 1 << 30, 32
+# Chances are whole numbers out of 2**24, so that the models work in 32 bits. Order 0 always keeps 1/128.
+_CHANCE_BITS = 24
+_CERTAIN = 1 << _CHANCE_BITS
+# A weight starts from its model's confidence, and never quite falls to zero.
+_FIRST_WEIGHTS = (np.array([0.001, 0.06, 0.25, 0.45]) * _CERTAIN).astype(np.int32)
+_LEAST_WEIGHT, _LEARNING_SHIFT, _STATES = _CERTAIN >> 10, 4, 32
+# The weights learn from every id at first, and from every so many once they have settled.
+_SETTLING_IDS, _LEARNING_STRIDE = 256, 5
 _PAIR_SLOTS = 1 << 11
-# Weights are in 65536ths. They start from a model's confidence, and never quite fall to zero.
-_FIRST_WEIGHTS, _LEAST_WEIGHT, _LEARNING_SHIFT = np.array([64, 4096, 16384, 30000]), 64, 4
-_STATES = 32
-# What a miss (first four) or a hit (last four) adds to a confidence of 0 to 3.
-_CONFIDENCE_STEPS = np.array([0, 0, -1, -1, 1, 1, 1, 0])
 
 
 class CorruptBlockError(WarehouseError):
@@ -49,57 +52,59 @@ class _Mixture:
 
     def __init__(self, alphabet_sizes: np.ndarray, decoding: bool):
         lanes, symbols = len(alphabet_sizes), int(alphabet_sizes.sum())
-        self._sizes, self._base = alphabet_sizes, bounds_of(alphabet_sizes)[:-1]
+        self._sizes, self._base = alphabet_sizes.astype(np.int32), bounds_of(alphabet_sizes)[:-1]
         self._symbols = ranges(np.zeros(lanes, np.int64), alphabet_sizes).astype(np.uint16) if decoding else None
-        self._counts = np.ones(symbols, np.int32)
-        self._table = np.zeros(symbols + lanes * _PAIR_SLOTS, np.int32)
-        self._pair_base = symbols + np.arange(lanes) * _PAIR_SLOTS
-        self._slots, self._checks = np.stack([self._base, self._pair_base]), np.zeros((2, lanes), np.int64)
-        self._last = np.zeros(lanes, np.int64)
+        # A symbol's count, cumulative count and successor lie side by side, and so share a cache line.
+        self._table = np.zeros(3 * symbols + lanes * _PAIR_SLOTS, np.int32)
+        self._counts, self._summed = self._table[1 : 3 * symbols : 3], self._table[2 : 3 * symbols : 3]
+        self._counts[:] = 1
+        self._pair_base = 3 * symbols + np.arange(lanes) * _PAIR_SLOTS
+        self._slots, self._checks = np.stack([3 * self._base, self._pair_base]), np.zeros((2, lanes), np.int32)
+        self._last = np.zeros(lanes, np.int32)
         states = np.arange(_STATES)
-        self._weights = np.tile(_FIRST_WEIGHTS[np.concatenate([states >> 3, states >> 1 & 3])], lanes)
-        self._weight_base = np.arange(2 * lanes).reshape(lanes, 2).T.copy() * _STATES
+        self._weights = np.repeat(_FIRST_WEIGHTS[np.stack([states >> 3, states >> 1 & 3], axis=1)], lanes)
+        self._weight_base = np.arange(2 * lanes).reshape(2, lanes)
         self._step = self._next_summing = 0
 
-    def predict(self, spans: np.ndarray) -> None:
-        """Share out each lane's current range among the three models."""
+    def predict(self) -> None:
+        """Share out each lane's certainty among the three models."""
         if self._step == self._next_summing:
             self._sum_counts()
-        entries = self._table.take(self._slots).astype(np.int64) ^ self._checks
-        entries *= entries < 1 << 16
-        self._entries, self._guesses, self._confidence = entries, entries >> 2, entries & 3
-        agree = self._guesses[0] == self._guesses[1]
-        self._states = self._weight_base + ((self._confidence[0] << 3) + (self._confidence[1] << 1) + agree)
-        self._chosen = self._weights.take(self._states)
-        self._masses = self._chosen * ((spans - (spans >> 7)) >> 16)
-        self._unit = (spans - self._masses[0] - self._masses[1]) // self._totals
+        entries = self._table.take(self._slots) ^ self._checks
+        entries[1] *= entries[1] < 1 << 16
+        self._guesses, self._confidence = entries >> 2, entries & 3
+        state = (self._confidence[0] << 3) + (self._confidence[1] << 1) + (self._guesses[0] == self._guesses[1])
+        self._states = self._weight_base + state * self._weight_base.size
+        self._masses = self._weights.take(self._states)
+        self._unit = (_CERTAIN - self._masses[0] - self._masses[1]) // self._totals
 
     def symbol_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold these points."""
-        starts = self._unit * (self._summed.take(self._base + self._guesses) >> 16)
+        starts = self._unit * (self._summed[self._base + self._guesses] >> 16)
         in_order = self._guesses[0] <= self._guesses[1]
         starts[0] += self._masses[1] * ~in_order
         starts[1] += self._masses[0] * in_order
-        passed = np.minimum(np.maximum(points - starts, 0), self._masses)
-        counted = (points - passed[0] - passed[1]) // self._unit
-        counted = np.minimum(np.maximum(counted, 0), self._totals - 1)
-        return self._by_count.take(self._count_base + counted).astype(np.int64)
+        passed = np.minimum(np.maximum(points, starts) - starts, self._masses)
+        counted = np.minimum((points - passed[0] - passed[1]) // self._unit, self._totals - 1)
+        return self._by_count.take(self._count_base + counted).astype(np.int32)
 
     def take(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of the symbols' intervals. The models then learn from them."""
         places = self._base + symbols
-        summed, hits = self._summed.take(places).astype(np.int64), (self._guesses == symbols).astype(np.int64)
-        below, gained = self._masses * (self._guesses < symbols), self._masses * hits
+        summed, differences = self._summed[places], self._guesses - symbols
+        # These masks have all bits set where a guess was lower than the symbol, and where it was right.
+        lower, hits = differences >> 31, (np.abs(differences) - 1) >> 31
+        below, gained = self._masses & lower, self._masses & hits
         starts = self._unit * (summed >> 16) + below[0] + below[1]
         widths = self._unit * (summed & 0xFFFF) + gained[0] + gained[1]
 
-        shares = gained // ((widths >> 16) + 1) + _LEAST_WEIGHT
-        self._weights[self._states] = self._chosen + ((shares - self._chosen) >> _LEARNING_SHIFT)
-        outcome = self._confidence + 4 * hits
-        entries = np.where(outcome > 1, self._entries + _CONFIDENCE_STEPS.take(outcome), (symbols << 2) + 1)
-        self._table[self._slots] = (entries | self._checks).astype(np.int32)
+        if self._step < _SETTLING_IDS or self._step % _LEARNING_STRIDE == 0:
+            shares = gained * np.int64(_CERTAIN - (_CERTAIN >> 7) - 2 * _LEAST_WEIGHT) // widths + _LEAST_WEIGHT
+            self._weights[self._states] = self._masses + ((shares.astype(np.int32) - self._masses) >> _LEARNING_SHIFT)
+        surer = hits & (self._confidence - (self._confidence >> 1 & self._confidence))
+        self._table[self._slots] = self._checks + surer + ((symbols << 2) + 1)
         self._counts[places] += 1
-        self._slots[0] = places
+        self._slots[0] = 3 * places
         self._slots[1] = self._pair_base + ((symbols + self._last * 1265) & (_PAIR_SLOTS - 1))
         self._checks[1] = self._last << 16
         self._last, self._step = symbols, self._step + 1
@@ -107,12 +112,13 @@ class _Mixture:
 
     def _sum_counts(self) -> None:
         """Renew the cumulative counts of order 0, ever more rarely as they settle."""
-        running = np.cumsum(self._counts, dtype=np.int32) - self._counts
+        counts = self._counts.copy()
+        running = np.cumsum(counts, dtype=np.int32) - counts
         self._totals, self._count_base = self._sizes + self._step, running[self._base].astype(np.int64)
-        self._summed = (running - np.repeat(running[self._base], self._sizes)) << 16 | self._counts
+        self._summed[:] = (running - np.repeat(running[self._base], self._sizes)) << 16 | counts
         if self._symbols is not None:
-            self._by_count = np.repeat(self._symbols, self._counts)
-        self._next_summing = self._step + max(128, self._step * 2 // 3)
+            self._by_count = np.repeat(self._symbols, counts)
+        self._next_summing = self._step + max(200, self._step)
 
 
 def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
@@ -129,12 +135,14 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     spans, cursors = np.full(lanes, _FULL_RANGE), np.arange(lanes)
     coded, ends = [b""] * lanes, set(lengths.tolist())
     for step, column in enumerate(symbols.T.copy(), 1):
-        mixture.predict(spans)
-        starts, spans = mixture.take(column.astype(np.int64))
-        sums[cursors] += starts
-        narrow = spans < _LEAST_RANGE
-        spans <<= narrow * _WORD_BITS
-        cursors += narrow * lanes
+        mixture.predict()
+        starts, widths = mixture.take(column.astype(np.int32))
+        spans >>= _CHANCE_BITS
+        sums[cursors] += spans * starts
+        spans *= widths
+        narrow = (spans - _LEAST_RANGE) >> 63
+        spans <<= narrow & _WORD_BITS
+        cursors += narrow & lanes
         for lane in np.flatnonzero(lengths == step) if step in ends else ():
             coded[lane] = _block_bytes(blocks[lane], alphabets[lane], sums[lane : cursors[lane] + 1 : lanes])
     return coded
@@ -148,14 +156,18 @@ def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
     points = words[cursors - 2].astype(np.int64) << _WORD_BITS | words[cursors - 1]
     spans, symbols = np.full(len(blocks), _FULL_RANGE), np.empty((max(lengths), len(blocks)), np.uint16)
     for row in symbols:
-        mixture.predict(spans)
-        row[:] = found = mixture.symbol_at(points)
-        starts, spans = mixture.take(found)
-        narrow = spans < _LEAST_RANGE
-        shifts = narrow * _WORD_BITS
-        points = (points - starts) << shifts | words.take(cursors, mode="clip") * narrow
+        mixture.predict()
+        spans >>= _CHANCE_BITS
+        # The mask keeps damaged blocks, and lanes that are past their end, within their tables.
+        row[:] = found = mixture.symbol_at((points // spans).astype(np.int32) & (_CERTAIN - 1))
+        starts, widths = mixture.take(found)
+        points -= spans * starts
+        spans *= widths
+        narrow = (spans - _LEAST_RANGE) >> 63
+        shifts = narrow & _WORD_BITS
+        points = points << shifts | words.take(cursors, mode="clip") & narrow
         spans <<= shifts
-        cursors += narrow
+        cursors -= narrow
     decoded = [alphabet.take(symbols[: lengths[lane], lane]) for lane, alphabet in enumerate(alphabets)]
     if tuple(map(zlib.crc32, decoded)) != checksums:
         raise CorruptBlockError("a block's ids don't match its checksum")
@@ -172,8 +184,10 @@ def _ranked(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _block_bytes(ids: np.ndarray, alphabet: np.ndarray, sums: np.ndarray) -> bytes:
-    planes = np.diff(alphabet, prepend=0).astype(ID_TYPE).view(np.uint8).reshape(-1, ID_TYPE.itemsize).T
-    deflated = zlib.compress(planes.tobytes(), 1)
+    gaps = alphabet.astype(ID_TYPE)
+    gaps[1:] -= gaps[:-1]
+    deflater = zlib.compressobj(wbits=9, memLevel=5, strategy=zlib.Z_RLE)
+    deflated = deflater.compress(gaps.view(np.uint8).reshape(-1, ID_TYPE.itemsize).T.copy()) + deflater.flush()
     sums = np.ascontiguousarray(sums)
     low, high = (int.from_bytes(half.astype(">u4").tobytes()) for half in (sums, sums >> _WORD_BITS))
     code = (low + (high << _WORD_BITS)).to_bytes(4 * len(sums) + 4)
@@ -184,7 +198,7 @@ def _block_parts(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
     try:
         length, alphabet_bytes, checksum = _HEADER.unpack_from(block)
         planes = np.frombuffer(zlib.decompress(block[_HEADER.size : _HEADER.size + alphabet_bytes]), np.uint8)
-        gaps = np.frombuffer(planes.reshape(ID_TYPE.itemsize, -1).T.tobytes(), ID_TYPE)
+        gaps = planes.reshape(ID_TYPE.itemsize, -1).T.ravel().view(ID_TYPE)
         code = np.frombuffer(block, ">u4", offset=_HEADER.size + alphabet_bytes)
     except (struct.error, zlib.error, ValueError) as error:
         raise CorruptBlockError(f"a block can't be read: {error}") from error
