@@ -15,6 +15,7 @@ Shingles are compared by 64-bit hashes.
 """
 
 import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -32,8 +33,10 @@ from meterhouse.operators.components import least_connected
 from meterhouse.operators.joins import skew_join
 from meterhouse.operators.reshape import pin
 
-# Pivots are tried again while they find links and more pairs than this wait per indexed shingle.
+# Pivots are tried again while they halve the waiting pairs and more than this many wait per posting.
 _PAIRS_PER_POSTING = 8
+# Links that are contracted together, in about 100 MB, before the distributed search for components.
+_LINKS_PER_BLOCK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -81,7 +84,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Join
     """
     members, profiles = _nodes(docs, similarity)
     classes = settle(members.groupBy("node").agg(F.min("doc_id").alias("class_id")))
-    links = _links(_remaining_pairs(_postings(profiles).withColumn("main", F.lit(-1))), profiles, similarity)
+    postings = _postings(profiles).withColumn("main", F.lit(-1))
+    links = _links(_remaining_pairs(postings, similarity), profiles, similarity)
     named = skew_join(skew_join(links, classes.toDF("a", "one"), "a"), classes.toDF("b", "other"), "b")
     ends = F.array_sort(F.array("one", "other"))
     return Join(
@@ -205,43 +209,83 @@ def _connect(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     postings = _postings(profiles)
     roots = postings.select("node", F.col("node").alias("root")).limit(0)
     affordable = _PAIRS_PER_POSTING * (profiles.agg(F.sum(F.size("prefix"))).first()[0] or 0)
+    earlier = math.inf
     while True:
         # The node with the fewest rarer shingles is the most central one, such as the original of edited copies.
         central = F.min(F.struct(F.col("size") - F.col("room"), "node", "size", "room", "group"))
         pivots = postings.groupBy("shingle").agg(central.alias("other"), F.count("*").alias("nodes"))
         postings = skew_join(postings, pivots.where("nodes > 1").drop("nodes"), "shingle").where("node != other.node")
         postings = settle(postings)
-        links = _links(postings, profiles, similarity)
-        roots = _united(roots, links)
-        postings, waiting = _unsettled(postings.drop("other"), roots)
-        if waiting <= affordable or links.isEmpty():
+        roots = _united(roots, _links(postings, profiles, similarity))
+        postings, waiting = _unsettled(postings.drop("other"), roots, similarity)
+        if not affordable < waiting < earlier / 2:
             break
-    return _united(roots, _links(_remaining_pairs(postings), profiles, similarity)) if waiting else roots
+        earlier = waiting
+    if not waiting:
+        return roots
+    return _united(roots, _links(_remaining_pairs(postings, similarity), profiles, similarity))
 
 
 def _united(roots: DataFrame, links: DataFrame) -> DataFrame:
-    return roots if links.isEmpty() else least_connected(links.select("a", "b").union(roots))
+    """The roots after further links. Making stars of each block of links first spares passes over all of them."""
+    edges, block = links.select("a", "b").union(roots), _LINKS_PER_BLOCK
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        ends = np.empty((2, 0), np.int64)
+        for batch in batches:
+            ends = np.hstack([ends, [batch["a"].to_numpy(), batch["b"].to_numpy()]])
+            if ends.shape[1] >= block:
+                yield _stars(ends)
+                ends = ends[:, :0]
+        yield _stars(ends)
+
+    return least_connected(map_partitions(edges.coalesce(edges.count() // block + 1), contract, "node long, root long"))
 
 
-def _unsettled(postings: DataFrame, roots: DataFrame) -> tuple[DataFrame, float]:
-    """The postings of shingles that several groups hold, and the number of pairs between groups there.
+def _stars(ends: np.ndarray) -> Columns:
+    """Each node of some links with the least one that these connect it to, by hooking and pointer jumping."""
+    nodes, places = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (roots[places[0]] != roots[places[1]]).any():
+        np.minimum.at(roots, roots[places].max(axis=0), roots[places].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return {"node": nodes, "root": nodes[roots]}
+
+
+def _unsettled(postings: DataFrame, roots: DataFrame, similarity: Similarity) -> tuple[DataFrame, float]:
+    """The postings of shingles that several groups hold, and the number of pairs that wait there.
 
     Each posting names its `group` and the `main` one, which has most postings of that shingle.
     """
     grouped = skew_join(postings.drop("main"), roots, "node", "left")
     grouped = grouped.withColumn("group", F.coalesce("root", "node")).drop("root")
-    size = F.col("count").cast("double")
-    mixed = grouped.groupBy("shingle", "group").count().groupBy("shingle")
-    pairs = (F.sum(size) ** 2 - F.sum(size**2)) / 2
-    mixed = mixed.agg(F.max_by("group", "count").alias("main"), pairs.alias("pairs"))
+    counts = grouped.groupBy("shingle", "group").agg(
+        F.count("*").alias("count"), F.count_if(_is_cramped(similarity)).alias("cramped")
+    )
+    sizes = (F.col(name).cast("decimal(13,0)") for name in ("count", "cramped"))
+    pairs, hopeless = ((F.sum(size) * F.sum(size) - F.sum(size * size)) / 2 for size in sizes)
+    waiting = (pairs - hopeless).cast("double")
+    mixed = counts.groupBy("shingle").agg(F.max_by("group", "count").alias("main"), waiting.alias("pairs"))
     mixed = settle(mixed.where("pairs > 0"))
     return settle(skew_join(grouped, mixed.drop("pairs"), "shingle")), mixed.agg(F.sum("pairs")).first()[0] or 0
 
 
-def _remaining_pairs(postings: DataFrame) -> DataFrame:
+def _is_cramped(similarity: Similarity) -> Column:
+    """Whether a posting lacks the room for a partner of its own size.
+
+    Two such can't link and never meet, which spares all pairs among texts that share a template but
+    differ too much besides.
+    """
+    return ~similarity.suffices(F.col("room"), 2 * F.col("size"))
+
+
+def _remaining_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
     """Each posting outside its shingle's main group, beside every `other` one that it has yet to meet."""
-    others = postings.select("shingle", F.struct("node", "size", "room", "group", "previous").alias("other"))
-    pairs = skew_join(postings.where("group != main"), others, "shingle")
+    cramped = _is_cramped(similarity)
+    meets = F.explode(F.when(cramped, F.lit([False])).otherwise(F.lit([False, True]))).alias("cramped")
+    others = postings.select("shingle", meets, F.struct("node", "size", "room", "group", "previous").alias("other"))
+    pairs = skew_join(postings.where("group != main").withColumn("cramped", cramped), others, ["shingle", "cramped"])
     # Nodes with the same previous shingle have met there.
     return pairs.where("(other.group = main OR other.node < node) AND (previous = other.previous) IS NOT TRUE")
 
@@ -253,17 +297,16 @@ def _links(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> Dat
     both = "node", "other.node"
     candidates = candidates.select(F.greatest(*both).alias("a"), F.least(*both).alias("b"))
 
-    def with_both(nodes: DataFrame, *columns: str) -> DataFrame:
-        for side in "ab":
-            described = profiles.select(F.col("node").alias(side), F.struct(*columns).alias(f"of_{side}"))
-            nodes = skew_join(nodes, described, side)
-        return nodes
+    def with_profile(nodes: DataFrame, side: str, *columns: str) -> DataFrame:
+        described = profiles.select(F.col("node").alias(side), F.struct(*columns).alias(f"of_{side}"))
+        return skew_join(nodes, described, side)
 
+    # Whole sets travel only with the pairs that pass under every order.
+    prefixed = with_profile(with_profile(candidates.distinct(), "a", "further"), "b", "further", "size", "shared")
     overlaps = F.zip_with("of_a.further", "of_b.further", F.arrays_overlap)
-    filtered = with_both(candidates.distinct(), "further").where(~F.array_contains(overlaps, False)).select("a", "b")
+    filtered = prefixed.where(~F.array_contains(overlaps, False)).drop("of_a")
     common = F.size(F.array_intersect("of_a.shared", "of_b.shared")).alias("common")
-    compared = with_both(filtered, "size", "shared").select(
-        "a", "b", common, (F.col("of_a.size") + F.col("of_b.size")).alias("sizes")
-    )
+    sizes = (F.col("of_a.size") + F.col("of_b.size")).alias("sizes")
+    compared = with_profile(filtered, "a", "size", "shared").select("a", "b", common, sizes)
     linked = pin(compared, "common").where(similarity.suffices(F.col("common"), F.col("sizes")))
     return settle(linked.selectExpr("a", "b", "common / (sizes - common) AS jaccard"))

@@ -9,6 +9,7 @@ import pytest
 
 from meterhouse.llm import jaccard
 from meterhouse.llm.jaccard import Similarity, jaccard_join, near_duplicate_groups
+from tests.building import settings
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 
@@ -28,8 +29,11 @@ def by_brute_force(rows, similarity):
     return [(rows[at][0], len(sets[at]), min(ids[at], default=None), len(groups[at])) for at in range(len(rows))]
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(shingle_words=2, percent=60, orders=1)])
-def test_groups_equal_those_of_all_pairs(spark, similarity):
+@pytest.mark.parametrize(
+    ("similarity", "links_per_block"), [(Similarity(), 10**6), (Similarity(shingle_words=2, percent=60, orders=1), 20)]
+)
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, similarity, links_per_block):
+    monkeypatch.setattr(jaccard, "_LINKS_PER_BLOCK", links_per_block)
     draw = random.Random(similarity.percent)
     texts, passage = [*ODD_TEXTS, *ODD_TEXTS], prose(draw, 40)
     for _ in range(25):
@@ -47,7 +51,8 @@ def test_groups_equal_those_of_all_pairs(spark, similarity):
     rows = [
         *enumerate(texts), (None, passage), (None, "no id at all"), (7, "the same id"), (-1, "twice"), (-1, "twice")
     ]
-    assert_rows(near_duplicate_groups(documents(spark, rows), similarity), by_brute_force(rows, similarity))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        assert_rows(near_duplicate_groups(documents(spark, rows), similarity), by_brute_force(rows, similarity))
 
 
 def test_the_join_has_every_link_between_different_sets(spark):
@@ -62,10 +67,11 @@ def test_the_join_has_every_link_between_different_sets(spark):
     assert_rows(links, [pair for pair in pairs if pair[2] >= 0.75])
 
 
-def test_a_large_group_of_near_copies_takes_few_comparisons(spark):
+def test_large_groups_of_near_copies_and_of_one_template_take_few_comparisons(spark):
     draw = random.Random(1)
-    original = prose(draw, 120)
+    original, template = prose(draw, 120), prose(draw, 84)
     texts = [*(edited(draw, original, 2) for _ in range(1500)), *[original] * 500]
+    texts += [f"{template} own{number} {prose(draw, 19)}" for number in range(1000)]
     compared, links = [], jaccard._links
 
     def counting(pairs, *arguments):
@@ -74,5 +80,5 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark):
 
     with mock.patch.object(jaccard, "_links", counting):
         groups = near_duplicate_groups(documents(spark, enumerate(texts)))
-    assert_rows(groups.select("component_id", "component_size").distinct(), [(0, 2000)])
+    assert_rows(groups.where("component_size > 1").select("component_id", "component_size").distinct(), [(0, 2000)])
     assert sum(compared) < 10 * len(texts)
