@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm.arrays import BYTE_MASKS, GOLDEN, Ragged, Texts
-from meterhouse.llm.documents import KEY, doc_id, key
+from meterhouse.llm.documents import KEY, doc_id, key, with_findings
 from meterhouse.llm.intervals import Repeat, Segment, maximal_repeats
 from meterhouse.llm.steps import settle
 from meterhouse.llm.tasks import Columns, map_partitions, text_slices
@@ -65,7 +65,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     texts = _as_bytes(docs)
     spans = _search(_shared_segments(texts, search), search, search.choices, _covered, _merged)
     spans = spans.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    found = skew_join(texts, settle(spans), KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
+    found = with_findings(texts, settle(spans)).withColumn("spans", F.coalesce("spans", F.array()))
     starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length("text"))
     pieces = F.zip_with(starts, ends, lambda start, end: F.substring("text", start + 1, end - start).cast("string"))
     kept = F.array_join(pieces, "").cast("binary")
@@ -153,7 +153,7 @@ def _shared_segments(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     buckets = map_partitions(texts.drop("doc_id"), without_bytes, placed).groupBy("bucket")
     buckets = buckets.agg(F.count("*").alias("segments"), *(F.min(name).alias(name) for name in (*KEY, "start")))
     alone = buckets.where("segments = 1").groupBy(*KEY).agg(F.collect_list("start").alias("alone"))
-    marked = skew_join(texts, alone, KEY, "left").withColumn("alone", F.coalesce("alone", F.array()))
+    marked = with_findings(texts, alone).withColumn("alone", F.coalesce("alone", F.array()))
     segments = map_partitions(marked, with_bytes, f"{placed}, doc_id long, data binary, anchor int")
     return segments.withColumn("copies", F.lit(1).cast("long"))
 
@@ -185,7 +185,7 @@ def _search(
     """What `report` says of all buckets, as spans of the documents. A segment has up to `choices` windows."""
     segments = settle(segments)
     crowded = settle(segments.groupBy("bucket").count().where(F.col("count") > search.bucket_rows).drop("count"))
-    found = _scan(skew_join(segments, crowded, "bucket", "left_anti"), search, report)
+    found = settle(_scan(skew_join(segments, crowded, "bucket", "left_anti"), search, report))
     if crowded.isEmpty():
         return condense(found)
 
@@ -198,7 +198,7 @@ def _search(
     inside = _search(_narrowed(distinct, band, search.min_bytes), search, band, report, condense)
     members = members.select(*stand_in, F.struct(*KEY, "doc_id").alias("owner"), F.col("start").alias("shift"))
     moved = {name: F.col(name) + F.col("shift") for name in ("start", "end")}
-    spread = skew_join(members, inside, KEY).withColumns(moved).select("owner.*", "repeat", "start", "end")
+    spread = skew_join(members.distinct(), inside, KEY).withColumns(moved).select("owner.*", "repeat", "start", "end")
     return condense(found.unionByName(spread))
 
 
