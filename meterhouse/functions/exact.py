@@ -7,6 +7,7 @@ integers. That holds every digit of any double from 1e-10 on. Results are exact
 billion values whose whole units add up to less than 2**53, and beyond that size as exact as a double.
 """
 
+import math
 import sys
 from collections.abc import Mapping
 
@@ -40,8 +41,8 @@ def parts(value: Column) -> dict[str, Column]:
     return {
         "whole": whole / _HEADROOM,
         "nanos": digits(F.rint((value - whole) * _BILLION).cast("long"), nanos.cast("long")),
-        "attos": digits(F.lit(0), _divided(finer, _BILLION)),
-        "rontos": digits(F.lit(0), finer % _BILLION),
+        "attos": _divided(digits(F.lit(0), finer), _BILLION),
+        "rontos": digits(F.lit(0), finer) % _BILLION,
     }
 
 
@@ -53,7 +54,7 @@ def rounded_sum(sums: Mapping[str, Column], places: int, times: Column | int = 1
 def rounded_mean(sums: Mapping[str, Column], count: Column, places: int) -> Column:
     """The summed parts over their count, to `places` decimals with halves away from zero. It is always finite."""
     mean = _rounded(sums["whole"], _half_billionths(sums, 1), F.greatest(count, F.lit(1)), places)
-    return F.when(count > 0, F.least(F.greatest(mean, F.lit(-sys.float_info.max)), F.lit(sys.float_info.max)))
+    return F.when(F.abs(mean) < math.inf, mean).otherwise(F.signum(sums["whole"]) * sys.float_info.max)
 
 
 def round_half_away(value: Column, places: int) -> Column:
@@ -71,14 +72,15 @@ def _half_billionths(sums: Mapping[str, Column], times: Column | int) -> Column:
 def _rounded(whole: Column, half_billionths: Column, divisor: Column, places: int) -> Column:
     scale = 10**places
     quotient = F.rint(whole / divisor * _HEADROOM)
-    rest = (whole * _HEADROOM - quotient * divisor).cast("long") * (2 * _BILLION) + half_billionths
+    remainder = F.when(F.abs(quotient) < _HOLDS_NO_DECIMALS, (whole * _HEADROOM - quotient * divisor).cast("long"))
+    rest = remainder * (2 * _BILLION) + half_billionths
     half_step = divisor.cast("long") * (_BILLION // scale)
     # Halves go up in a positive result and down in a negative one.
     shifted = rest + half_step - (quotient * scale + rest / (2 * half_step) < 0).cast("long")
     last_places = _divided(shifted - F.pmod(shifted, 2 * half_step), 2 * half_step)
     # Adding zero turns a negative zero into a plain one.
     rounded = (quotient * scale + last_places) / scale + 0.0
-    return F.when(F.abs(quotient) < _HOLDS_NO_DECIMALS, rounded).otherwise(quotient)
+    return F.coalesce(rounded, quotient)
 
 
 def _divided(dividend: Column, divisor: Column | int) -> Column:
