@@ -71,13 +71,23 @@ class Ragged(NamedTuple):
 
     def distinct(self) -> "Ragged":
         """Each row as a sorted set."""
+        ordered, is_new = self._sorted()
+        return ordered.where(is_new[:-1])
+
+    def counted(self) -> tuple["Ragged", np.ndarray]:
+        """Each row as a sorted set, and how often each of these values stood in its row."""
+        ordered, is_new = self._sorted()
+        return ordered.where(is_new[:-1]), np.diff(np.flatnonzero(is_new))
+
+    def _sorted(self) -> tuple["Ragged", np.ndarray]:
+        """The rows in order, and a mark where each run of equal values starts and after the last one."""
         ordered = Ragged(self.values.copy(), self.bounds)
         for row in ordered.rows():
             row.sort()
         is_new = np.ones(len(self.values) + 1, bool)
         is_new[1:-1] = ordered.values[1:] != ordered.values[:-1]
         is_new[self.bounds] = True
-        return ordered.where(is_new[:-1])
+        return ordered, is_new
 
     def to_arrow(self) -> pa.Array:
         """The rows as lists. Hashes become signed, since Spark has no unsigned type."""

@@ -4,8 +4,10 @@ Besides a weight, every term has a short vector of factors, and each pair of ter
 product of their vectors. The model can so learn that an insult and the name of a group are harmless
 apart and toxic together, which no sum of weights can say.
 
-A text's terms are its distinct words and their first bytes, which stand in for stems. Spark counts
-them over the labelled sample and keeps those that go with a label. The machine is fitted on these.
+A text's terms are its distinct words and their first bytes, which stand in for stems. One that is
+dense in its text counts again in higher grades, since a long text holds almost any word by chance.
+Spark counts the terms over the labelled sample and keeps those that go with a label. The machine is
+fitted on these.
 """
 
 from collections.abc import Iterator
@@ -23,7 +25,10 @@ from meterhouse.llm.steps import settle
 from meterhouse.llm.tasks import Columns, map_partitions, text_function, text_slices
 
 _STEM_BYTES = 4, 5, 6
-_TEXT_PER_COUNT = 4 << 20
+# The share of its text's words from which a term has each grade. The lowest bits of its hash hold the grade.
+_GRADES = np.array([0, 1 / 512, 1 / 128])
+_UNGRADED = ~np.uint64(3)
+_TEXT_PER_COUNT = 2 << 20
 # The learning rates of the bias, the weights and the factors.
 _RATES = 1.0, 2.0, 0.2
 
@@ -40,9 +45,9 @@ class Fitting:
 
     max_examples: int = 40_000
     max_terms: int = 1024
-    min_evidence: float = 12.0
+    min_evidence: float = 18.0
     factors: int = 4
-    sparsity: float = 0.3
+    sparsity: float = 0.1
     shrinkage: float = 1.0
     steps: int = 600
     batch: int = 2048
@@ -65,8 +70,8 @@ class FactorizationMachine(NamedTuple):
 
     def toxicity(self, text: Column) -> Column:
         """A text's score from 0 to 1. One without known terms, such as a null or empty one, gets the bias."""
-        index = HashIndex(self.terms)
-        return text_function(lambda texts: {"score": self.chances(_features(texts, index))}, "score double")(text).score
+        known = _Vocabulary(self.terms)
+        return text_function(lambda texts: {"score": self.chances(known.places(texts))}, "score double")(text).score
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row, repeated or not: `doc_id` and the `score` of its whole text."""
@@ -87,8 +92,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fitting: Fitting = Fitting(
     examples = settle(alike.groupBy("likeness", "toxic").agg(F.min("text").alias("text")).drop("likeness"))
 
     telling = _telling_terms(examples, fitting)
-    index = HashIndex(telling)
-    features = text_function(lambda texts: {"places": _features(texts, index).to_arrow()}, "places array<int>")
+    known = _Vocabulary(telling)
+    features = text_function(lambda texts: {"places": known.places(texts).to_arrow()}, "places array<int>")
     places = features(F.col("text")).places.alias("places")
     rows = examples.select(F.xxhash64("text", "toxic").alias("order"), "toxic", places)
     rows = settle(rows).orderBy("order").limit(fitting.max_examples).toArrow()
@@ -102,32 +107,55 @@ def _min_hashes(texts: pa.Array) -> Columns:
     return {"min_hash": [row.view(np.int64).min() if len(row) else 0 for row in shingles(words, 5).rows()]}
 
 
-def _features(texts: pa.Array, index: HashIndex) -> Ragged:
+def _graded_terms(texts: pa.Array, among: HashIndex | None = None) -> tuple[Ragged, np.ndarray]:
+    """Each text's distinct terms, or those `among` some, and how many grades each of them reaches."""
     hashed = terms(texts, _STEM_BYTES)
-    places = index.find(hashed.values).astype(np.int32)
-    return Ragged(places, hashed.bounds).where(places >= 0).distinct()
+    hashed, n_words = Ragged(hashed.values & _UNGRADED, hashed.bounds), hashed.lengths // (1 + len(_STEM_BYTES))
+    found, counts = (hashed.where(among.find(hashed.values) >= 0) if among else hashed).counted()
+    return found, np.searchsorted(_GRADES, counts / n_words[found.owners], "right")
+
+
+class _Vocabulary:
+    """Finds some graded terms in texts. Only their words and stems are ever counted."""
+
+    def __init__(self, graded: np.ndarray):
+        self._graded, self._plain = HashIndex(graded), HashIndex(np.unique(graded & _UNGRADED))
+
+    def places(self, texts: pa.Array) -> Ragged:
+        """For each text, the places of those that it has."""
+        found, grades = _graded_terms(texts, self._plain)
+        places = self._graded.find(ranges(found.values.view(np.int64), grades).view(np.uint64)).astype(np.int32)
+        return Ragged(places, bounds_of(found.totals(grades))).where(places >= 0)
 
 
 def _telling_terms(examples: DataFrame, fitting: Fitting) -> np.ndarray:
+    grades = range(len(_GRADES))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches, _TEXT_PER_COUNT):
-            sets = [terms(part["text"], _STEM_BYTES).distinct() for part in text_slices([batch])]
-            hashes = np.concatenate([part.values for part in sets])
-            lengths = np.concatenate([part.lengths for part in sets])
-            distinct, texts = np.unique(hashes, return_counts=True)
-            in_toxic = np.searchsorted(distinct, hashes[np.repeat(batch["toxic"].to_numpy(False), lengths)])
-            toxic = np.bincount(in_toxic, minlength=len(texts))
-            yield {"term": distinct.view(np.int64), "texts": texts, "toxic": toxic}
+            sets, reached = zip(*(_graded_terms(part["text"]) for part in text_slices([batch])), strict=True)
+            distinct, places = np.unique(np.concatenate([part.values for part in sets]), return_inverse=True)
+            in_toxic = np.repeat(batch["toxic"].to_numpy(False), np.concatenate([part.lengths for part in sets]))
+            counts, reached = {"term": distinct.view(np.int64)}, np.concatenate(reached)
+            for grade in grades:
+                counts[f"texts_{grade}"] = np.bincount(places[reached > grade], minlength=len(distinct))
+                counts[f"toxic_{grade}"] = np.bincount(places[in_toxic & (reached > grade)], minlength=len(distinct))
+            yield counts
 
     def log_likelihood(toxic: Column, texts: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / texts)).otherwise(0) for part in (toxic, texts - toxic))
 
+    def evidence(grade: int) -> Column:
+        toxic, texts = F.sum(f"toxic_{grade}"), F.sum(f"texts_{grade}")
+        split = log_likelihood(toxic, texts) + log_likelihood(all_toxic - toxic, all_texts - texts)
+        return 2 * (split - log_likelihood(all_toxic, all_texts))
+
     all_toxic, all_texts = map(F.lit, examples.agg(F.count_if("toxic"), F.count("*")).first())
-    toxic, texts = F.sum("toxic"), F.sum("texts")
-    split = log_likelihood(toxic, texts) + log_likelihood(all_toxic - toxic, all_texts - texts)
-    evidence = 2 * (split - log_likelihood(all_toxic, all_texts))
-    counts = map_partitions(examples, count, "term long, texts long, toxic long")
-    tested = counts.groupBy("term").agg(evidence.alias("evidence"))
+    schema = "term long, " + ", ".join(f"texts_{grade} long, toxic_{grade} long" for grade in grades)
+    tested = map_partitions(examples, count, schema).groupBy("term").agg(F.array(*map(evidence, grades)).alias("each"))
+    tested = tested.select("term", "each", F.posexplode("each").alias("grade", "evidence"))
+    # A grade that tells no more than the one below would share its weight, and padding could then hide an insult.
+    tested = tested.where("grade = 0 OR evidence > get(each, grade - 1)").selectExpr("term + grade AS term", "evidence")
     best = tested.where(F.col("evidence") >= fitting.min_evidence).orderBy(F.desc("evidence"), "term")
     return best.limit(fitting.max_terms).toArrow()["term"].to_numpy().view(np.uint64)
 

@@ -34,6 +34,16 @@ def test_pairs_of_terms_are_learned_where_a_linear_model_fails(spark):
     assert machine.score(far_apart).first().score > 0.7
 
 
+def test_a_dense_insult_is_told_from_a_passing_mention(spark):
+    draw = random.Random(11)
+    # Every text holds the word, so only its density can decide.
+    texts = [f"{prose(draw, 600)} {'grobby ' * (1 + 7 * (number % 2))}" for number in range(300)]
+    docs = documents(spark, enumerate(texts))
+    machine = fit_toxicity(docs, frame(spark, LABELS, [(number, number % 2) for number in range(100, 300)]))
+    flagged = machine.score(docs).where("doc_id < 100 AND score >= 0.7").select("doc_id")
+    assert_rows(flagged, [(number,) for number in range(1, 100, 2)])
+
+
 def test_without_usable_labels_every_score_is_one_half(spark):
     docs = documents(spark, enumerate(ODD_TEXTS))
     scores = fit_toxicity(docs, frame(spark, LABELS, [(None, 1), (1, None), (99, 1)])).score(docs)
@@ -45,4 +55,4 @@ def test_held_out_sample_documents_are_told_apart(spark, sample_data):
     scored = toxicity_scores(spark, source).where("held_out").join(read_table(spark, source, "labels"), "doc_id")
     flagged = dict(rows_of(scored.groupBy("toxic").agg(F.avg("predicted"))))
     assert flagged[0] < 0.01
-    assert flagged[1] > 0.75
+    assert flagged[1] > 0.82
