@@ -161,7 +161,11 @@ class Table:
     def compact(self) -> None:
         """Fold all appends and upserts into one folder, so that reading needs no merge."""
         if [write.kind for write in self.live_writes()] not in (["replace"], ["compact"]):
-            self._write(self.read(with_deleted=True), "compact", "")
+            self.retain(self.read(with_deleted=True))
+
+    def retain(self, rows: DataFrame) -> None:
+        """Compact the table to these of its rows. Its load and labels stay, so incremental jobs go on from it."""
+        self._write(rows, "compact", "")
 
     def path_of(self, version: int) -> str:
         """The plain Parquet folder that holds the rows of one write."""
@@ -173,6 +177,11 @@ class Table:
         unneeded = sorted(set(self._versions()) - needed)
         return [self.path_of(version) for version in unneeded if version < self.writes()[-1].version]
 
+    def former_folders(self) -> list[str]:
+        """All folders without current rows, even those of an unfinished write or kept for replaying a step."""
+        current = {part.version for part in self.parts()}
+        return [self.path_of(version) for version in sorted(set(self._versions()) - current)]
+
     def _merged(
         self, base: Sequence[Part], changed: Sequence[Part], relevant: Column, keys: DataFrame | None = None
     ) -> DataFrame:
