@@ -191,10 +191,9 @@ class PathRatios:
             lengths[path] += len(text) - in_links
             linked[path] += in_links
             marks[path] += sum(map(text.count, _PUNCTUATION)) * (1 - in_links / len(text))
+        has_main = any(path.tag == "main" for path in page.paths)
+        marked = ("article",) if page.articles == 1 else _SCOPES if has_main else ()
         # Dividing by the root of the number of blocks lets many short paragraphs beat one long teaser.
-        marked = ("article",) if page.articles == 1 else _SCOPES if any(
-            path.tag == "main" for path in page.paths
-        ) else ()
         weights = [
             (1 if path.scope in marked else self.unmarked) / max(count, 1) ** 0.5
             for path, count in zip(page.paths, blocks, strict=True)
