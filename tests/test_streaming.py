@@ -29,6 +29,20 @@ STREAMS = {
     "stream_open_alerts": ([ALERTS], alerts.ALERT_SUMMARY),
     "stream_alert_context": ([ALERTS, READINGS], alerts.ALERT_CONTEXTS),
 }
+# The streams that look at their earlier results, by the metric that gives them work.
+STATEFUL_STREAMS = {
+    "Motion_Detected": [
+        readings.stream_fact_hourly,
+        readings.stream_dedupe_readings,
+        occupancy.stream_occupancy_sessions,
+    ],
+    "Power_Usage": [
+        readings.stream_device_state,
+        readings.stream_sliding_load,
+        alerts.stream_open_alerts,
+        alerts.stream_alert_context,
+    ],
+}
 SET_ASIDE = {
     "stream_fact_hourly": readings.UNTIMED_FACT_READINGS,
     "stream_dedupe_readings": readings.UNTIMED_UNIQUE_READINGS,
@@ -57,15 +71,19 @@ def test_three_batches_with_a_stop_in_the_second(spark, warehouse, tmp_path, nam
         assert_same(warehouse.read(SET_ASIDE[name]).select("reading_id"), run_sql(source, untimed))
 
 
-def test_the_rows_that_a_batch_reads_do_not_grow_with_history(spark, warehouse, tmp_path):
-    jobs = [readings.stream_fact_hourly, readings.stream_dedupe_readings, occupancy.stream_occupancy_sessions]
+@pytest.mark.parametrize("metric", STATEFUL_STREAMS)
+def test_the_rows_that_a_batch_reads_do_not_grow_with_history(spark, warehouse, tmp_path, metric):
+    jobs = STATEFUL_STREAMS[metric]
     devices = [device(f"D{number}", f"R{number}") for number in range(30)]
-    source = write_source(tmp_path, stg_devices=devices, stg_rooms=[room(row[1]) for row in devices])
+    rooms = [room(f"R{number}", f"P{number}") for number in range(30)]
+    homes = [(f"P{number}", None, None, None, None, f"City {number}", None) for number in range(30)]
+    source = write_source(tmp_path, stg_devices=devices, stg_rooms=rooms, stg_properties=homes)
     read = []
     for batch in range(32):
         now, reset_clock = (at(start) + timedelta(minutes=10 * batch) for start in ("2026-01-09 20:00", "2026-01-01"))
         times = [(row[0], now) for row in devices] + [("D1", now - timedelta(hours=1)), ("D2", reset_clock)]
-        add_file(source, READINGS, [reading(sender, str(time), "Motion_Detected") for sender, time in times])
+        add_file(source, READINGS, [reading(sender, str(time), metric) for sender, time in times])
+        add_file(source, ALERTS, [("A1", sender, str(time), "E1", "Critical", None) for sender, time in times])
         before = rows_moved(spark)[0]
         results = run_together(spark, [partial(job, spark, source, warehouse.root.path) for job in jobs])
         read.append(rows_moved(spark)[0] - before)

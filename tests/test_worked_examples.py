@@ -1,6 +1,7 @@
 """Results worked out by hand, on rows that lie at the edges of each job's rules."""
 
-from datetime import date
+import json
+from datetime import date, timedelta
 
 import pytest
 
@@ -23,6 +24,24 @@ def change(number, time, device_id, room_id, kind="upsert"):
     return number, at(f"2026-01-01 {time}"), kind, *device(device_id, room_id)
 
 
+def alert(alert_id, raised, resolved=None, device_id="D1", level="Info"):
+    return alert_id, device_id, f"2026-01-01 {raised}", "E1", level, resolved and f"2026-01-01 {resolved}"
+
+
+def running(device_id, firmware_id):
+    return device_id, "R1", firmware_id, "plug", None, None, "Online"
+
+
+def sent(device_id, time, metric="Power_Usage", value="1"):
+    return reading(device_id, f"2026-01-01 {time}", metric, value)
+
+
+def hourly(device_id, values, metric="Power_Usage"):
+    """A reading for each hour from midnight on whose value isn't `None`."""
+    times = {hour("00:00") + timedelta(hours=place): value for place, value in enumerate(values) if value is not None}
+    return [reading(device_id, str(time), metric, str(value)) for time, value in times.items()]
+
+
 def hour(time):
     return at(f"2026-01-01 {time}")
 
@@ -32,6 +51,19 @@ def day(number):
 
 
 ONE_HOME = {"stg_properties": [home("P1")], "stg_rooms": [room("R1")], "stg_devices": [device("D1", "R1")]}
+THREE_HOMES = {
+    "stg_properties": [home(f"P{number}") for number in (1, 2, 3)],
+    "stg_rooms": [room(f"R{number}", f"P{number}") for number in (1, 2, 3)],
+    "stg_devices": [device(f"D{number}", f"R{number}") for number in (1, 2, 3)],
+}
+RELEASES = [
+    ("F1", "1.0", "2026-01-01", None, "true"),
+    ("F2", "1.1", "1/1/2026 23:00", None, "true"),
+    ("F3", "1.2", "2/1/2026", None, "TRUE"),
+    ("F3", "1.3", "2026-01-09", None, "true"),
+    ("F4", "1.4", "2026-01-03", None, " true"),
+    ("F5", "1.5", "soon", None, "true"),
+]
 CHANGES = [
     change(1, "09:00", "D1", "R1"),
     change(3, "10:30:20", "D1", "R3"),
@@ -220,3 +252,208 @@ def test_dimensions_and_postcodes(run):
         ],
     )
     assert_rows(run("postcode_distribution", **tables), [("LS1 1AA", 1, 2), ("LS11AA", 1, 0), (None, 0, 0)])
+
+
+def test_alert_rate_by_firmware(run):
+    devices = [running("D1", "F3"), running("D1", "F4"), running("D2", "F3"), running("D3", "F3"), running("D4", None)]
+    alerts = [alert("A1", "10:00"), alert("A1", "never", level=" CRITICAL "), alert("A2", "10:00")]
+    alerts += [alert("A1", "10:00", device_id=sender) for sender in ("D2", "D9")] + [alert(None, "10:00", None, "D3")]
+    tables = {"stg_devices": devices, "stg_firmware_releases": RELEASES, "stg_device_alert_logs": alerts}
+    expected = [("plug", "F3", "1.2", 3, 2, 3, 1, 1.0), ("plug", None, None, 1, 0, 0, 0, 0.0)]
+    assert_rows(run("alert_rate_by_firmware", **tables), expected)
+
+
+def test_firmware_patch_exposure_counts_only_later_days(run):
+    devices = [running("D1", "F1"), running("D2", "F3"), running("D3", "F5"), running("D4", "f1"), running(None, "F1")]
+    assert_rows(
+        run("firmware_patch_exposure", stg_devices=devices, stg_firmware_releases=RELEASES),
+        [
+            ("D1", "F1", day(1), 1, day(2), "exposed"),
+            ("D2", "F3", day(2), 0, None, "current"),
+            ("D3", "F5", None, None, None, "unknown"),
+            ("D4", "f1", None, None, None, "unknown"),
+        ],
+    )
+
+
+def test_alert_resolution_times(run):
+    resolutions = ["10:00", "10:00:30", "10:02", "10:01", None, "09:59"]
+    alerts = [alert(f"A{number}", "10:00", resolved) for number, resolved in enumerate(resolutions)]
+    alerts += [alert("A3", "10:00"), alert("A3", "10:00", "10:10"), alert("A9", "never", "10:00")]
+    result = run("alert_resolution_times", stg_device_alert_logs=alerts)
+    assert_rows(result, [("E1", "Info", 6, 1, 1, 3.125, 0.5, 10.0)])
+
+
+def test_device_fault_periods_join_alerts_that_touch(run):
+    spans = [("01:00", "05:00"), ("02:00", "03:00"), ("05:00", "06:30"), ("06:40", "06:00"), ("06:30:01", None)]
+    alerts = [alert(f"A{number}", *span) for number, span in enumerate([*spans, ("20:00", "21:00")])] * 2
+    assert_rows(
+        run("device_fault_periods", stg_device_alert_logs=[*alerts, alert("A9", "01:00", device_id=None)]),
+        [("D1", hour("01:00"), hour("06:30"), 3, 330.0), ("D1", hour("06:30:01"), None, 2, None)],
+    )
+
+
+def test_device_coverage_calls_a_device_silent_after_more_than_a_day(run):
+    readings = [sent("D1", time) for time in ("07:59", "07:59:30", "10:00", "never")]
+    readings += [sent("D2", "09:59:59"), sent("D3", "never"), reading(None, "2026-01-02 10:00")]
+    assert_rows(
+        run("device_coverage", **THREE_HOMES, stg_telemetry_readings=readings).drop("hardware_status"),
+        [
+            ("D1", hour("07:59"), hour("10:00"), 2, 0.5, "live"),
+            ("D2", hour("09:59:59"), hour("09:59:59"), 1, 1.0, "silent"),
+            ("D3", None, None, 0, None, "never"),
+        ],
+    )
+
+
+def test_reading_before_alert(run):
+    temperatures = [("10:00:10", "9"), ("10:00:10", "21"), ("10:00:10.000001", "30"), ("09:00", "40")]
+    readings = [sent("D1", time, " Temperature", value) for time, value in temperatures]
+    readings += [reading("D1", "2025-06-01", value="2"), sent("D1", "10:00", value="x"), sent(None, "09:00")]
+    alerts = [alert("A1", "10:00:10"), alert("A1", "11:00:10+01:00"), alert(None, "10:00", None, None)]
+    assert_rows(
+        run("reading_before_alert", stg_telemetry_readings=readings, stg_device_alert_logs=alerts),
+        [
+            ("A1", "D1", hour("10:00:10"), hour("10:00:10"), 21.0, at("2025-06-01"), 2.0),
+            (None, None, hour("10:00"), None, None, None, None),
+        ],
+    )
+
+
+def test_reporting_gaps_include_their_start_but_not_their_end(run):
+    readings = [sent("D1", time, None, None) for time in ("01:00", "03:00", "03:00", "05:00:36")]
+    alerts = [alert("A1", "03:00"), alert("A1", "04:00"), alert(None, "04:00"), alert("A2", "05:00:36")]
+    result = run("reporting_gaps", stg_telemetry_readings=readings, stg_device_alert_logs=alerts)
+    assert_rows(result, [("D1", hour("03:00"), hour("05:00:36"), 2.01, 1)])
+
+
+def test_stuck_sensor_runs_compare_numbers_and_need_ten_points(run):
+    readings = hourly("D1", [*["20", "20.0", "2e1"] * 3, "x", None, "19", *["21"] * 9], "Temperature")
+    readings += [sent("D1", "11:00", "Temperature", "20"), sent("D1", "04:30", value="7")]
+    result = run("stuck_sensor_runs", stg_telemetry_readings=readings * 2)
+    assert_rows(result, [("D1", hour("00:00"), hour("11:00"), 10, 20.0)])
+
+
+def test_monthly_billing_summary(run):
+    billed = [("2/1/2026", "10", " SETTLED"), ("1/31/2026", "4", "Late"), ("2026-01-09", "2", None)]
+    billed += [("1/2/2026", "£3", "Late"), ("2026-04-01", "-1", ""), ("31/2/2026", "50", "Late")]
+    invoices = [(f"I{number}", "C9", start, None, *rest) for number, (start, *rest) in enumerate(billed)]
+    assert_rows(
+        run("monthly_billing_summary", stg_invoices=invoices * 2),
+        [
+            (day(1), None, 3, 0, 16.0, 4.0, 4.0),
+            (date(2026, 2, 1), None, 1, 1, 0.0, 0.0, 4.0),
+            (date(2026, 4, 1), None, 1, 0, -1.0, -1.0, 3.0),
+        ],
+    )
+
+
+def test_hvac_zone_temperatures_weigh_rooms_equally(run):
+    rooms = [room("R1"), room("R2"), room("R3", "P2")]
+    devices = [device("D1", "R1"), device("D2", "R1"), device("D3", "R2"), device("D4", "R3")]
+    degrees = {"D1": [18, 18], "D2": [20, 20], "D3": [23], "D4": [30, 30]}
+    readings = [row for sender, values in degrees.items() for row in hourly(sender, values, "Temperature")]
+    result = run("hvac_zone_temperatures", stg_rooms=rooms, stg_devices=devices, stg_telemetry_readings=readings)
+    assert_rows(result, [("P1", "Z1", hour("00:00"), 2, 19.0, 23.0, 21.0)])
+
+
+def test_power_temperature_fit_needs_a_day_of_hours_with_both(run):
+    readings = [row for sender in ("D1", "D2", "D3") for row in hourly(sender, range(24), "Temperature")]
+    readings += hourly("D1", range(100, 0, -2)) + hourly("D2", [5] * 24) + hourly("D3", range(23))
+    result = run("power_temperature_fit", **THREE_HOMES, stg_telemetry_readings=readings)
+    assert_rows(result, [("P1", 24, -2.0, 100.0, -1.0), ("P2", 24, 0.0, 5.0, None)])
+
+
+def test_property_daily_summary_gives_a_tied_peak_to_the_earlier_hour(run):
+    tables = ONE_HOME | {"stg_properties": [home("P1")] * 2, "stg_devices": [device("D1", "R1"), device("D2", "R1")]}
+    readings = hourly("D1", [None, 0.3, 0.1]) + hourly("D2", [None, None, 0.2])
+    readings += hourly("D2", [*[None] * 24, 20, 23], "Temperature")
+    result = run("property_daily_summary", **tables, stg_telemetry_readings=readings)
+    assert_rows(result, [("P1", day(1), 2, 0.6, None, 0.3, 1), ("P1", day(2), 1, None, 21.5, None, None)])
+
+
+def test_rolling_power_anomalies_look_back_by_the_clock(run):
+    # Twelve hours with a mean of 10 and a sample deviation of 2.
+    baseline = [14, 6, 12, 8, 11, 9, 11, 9, 10, 10, 10, 10]
+    readings = hourly("D1", [*baseline, *[None] * 12, 3]) + hourly("D2", [*baseline, *[None] * 13, 3])
+    readings += hourly("D3", [*baseline, 15.9]) + hourly("D4", [*[10] * 12, 99])
+    result = run("rolling_power_anomalies", stg_telemetry_readings=readings)
+    assert_rows(result, [("D1", at("2026-01-02"), 3.0, 12, 10.0, 2.0, -3.5)])
+
+
+def test_smooth_device_load_forgets_across_an_outage(run):
+    assert_rows(
+        run("smooth_device_load", stg_telemetry_readings=hourly("D1", [10, 0, "x", 18])),
+        [("D1", hour("00:00"), 10.0, 10.0), ("D1", hour("01:00"), 0.0, 8.0), ("D1", hour("03:00"), 18.0, 11.6)],
+    )
+
+
+def test_top_energy_intensity(run):
+    rooms = [room("R1"), room("R2", "P2"), room("R3", "P3", "0"), room("R4", "P1", "+300"), room("R5", "P2", "-50")]
+    readings = hourly("D1", [5, 3]) + hourly("D2", ["2.00000001"]) + hourly("D3", [9]) + [sent("D2", "never")]
+    result = run("top_energy_intensity", **THREE_HOMES | {"stg_rooms": rooms}, stg_telemetry_readings=readings)
+    assert_rows(result, [("Leeds", 1, "P1", 8.0, 400, 0.02), ("Leeds", 2, "P2", 2.00000001, 100, 0.0200000001)])
+
+
+def test_vacant_room_energy(run):
+    tables = ONE_HOME | {"stg_devices": [device("D1", "R1"), device("D2", "R1")]}
+    readings = hourly("D1", [1, 2, 4, 8, *[None] * 20, 16])
+    readings += hourly("D1", [0, 0], "Motion_Detected") + hourly("D2", [1, None, "x", -1], "Motion_Detected")
+    result = run("vacant_room_energy", **tables, stg_telemetry_readings=readings)
+    assert_rows(result, [("R1", day(1), 1, 2, 1.0, 10.0, 4.0)])
+
+
+def test_normalize_units(run):
+    given = [("Temperature ", "212", " FAHRENHEIT"), ("Power_Usage", "250", "wh"), ("Power_Usage", "x", "kWh")]
+    given += [("Temperature", "20", "Wh"), ("temperature", "20", "Celsius")]
+    readings = [reading("D1", None, metric, value, unit=unit) for metric, value, unit in given]
+    assert_rows(
+        run("normalize_units", stg_telemetry_readings=readings).drop("reading_id", "device_id", "timestamp"),
+        [
+            ("Temperature", 100.0, "Celsius", "converted"),
+            ("Power_Usage", 0.25, "kWh", "converted"),
+            ("Power_Usage", None, "kWh", "standard"),
+            ("Temperature", None, "Celsius", "unknown"),
+        ],
+    )
+
+
+def test_parse_postcodes(run):
+    homes = [home("P1", postcode=code) for code in (" qv1a2bd", "m 1\u00a01ae", "LS1 1A", None)]
+    assert_rows(
+        run("parse_postcodes", stg_properties=homes).drop("property_id"),
+        [
+            ("QV1A2BD", True, "QV1A 2BD", "QV", "QV1A", "QV1A 2"),
+            ("M 1\u00a01AE", True, "M1 1AE", "M", "M1", "M1 1"),
+            ("LS1 1A", False, None, None, None, None),
+            (None, False, None, None, None, None),
+        ],
+    )
+
+
+def test_reconcile_readings(run):
+    tables = {
+        "stg_rooms": [room("R1"), room("R2"), room("R2"), room(None)],
+        "stg_devices": [device("D1", "R1"), device("D1", "R9"), *[device("D2", "R2")] * 3, device("D3", None)],
+    }
+    readings = [sent(sender, "10:00") for sender in ("D1", "D2", "D3")]
+    readings += [reading("D2", "2026-01-01", reading_id=None), sent(None, "never")]
+    assert_rows(
+        run("reconcile_readings", **tables, stg_telemetry_readings=readings),
+        [
+            (day(1), "loaded", 1, 1),
+            (day(1), "multiplied", 2, 6),
+            (day(1), "unknown_room", 1, 0),
+            (None, "unknown_device", 1, 0),
+        ],
+    )
+
+
+def test_feed_delay_profile(run):
+    times = ["10:00:01", "10:00", "08:00", "07:59:59.5", "never"]
+    payloads = [*(json.dumps({"timestamp": f"2026-01-01 {time}"}) for time in times), "{}", "[]", None]
+    feed = [(number, hour("10:00"), payload) for number, payload in enumerate(payloads)] + [(9, hour("11:59"), "{")]
+    assert_rows(
+        run("feed_delay_profile", telemetry_feed=feed),
+        [(hour("10:00"), 8, 2, 2, 1, 1, 0.0, 7200.5, 7200.5), (hour("11:00"), 1, 1, 0, 0, 0, None, None, None)],
+    )
