@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from meterhouse.errors import WarehouseError
 from meterhouse.functions.dates import DateSpelling
 from meterhouse.jobs import all_jobs, summary
+from meterhouse.plans.layers.erasure import FOLDERS_TO_PURGE, erase_customers
 from meterhouse.plans.layers.refresh import LAYERS, run_layers
 from meterhouse.session import open_session
 from meterhouse.sources.warehouse import Warehouse
@@ -78,6 +79,10 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("warehouse")
     compact.add_argument("tables", nargs="+", metavar="layer.table")
 
+    erase = add("erase", _erase)
+    erase.add_argument("warehouse")
+    erase.add_argument("customers", help="a Parquet table with the column customer_id")
+
     add("superseded", _list_superseded).add_argument("warehouse")
     return parser
 
@@ -128,6 +133,14 @@ def _compact(options: argparse.Namespace) -> None:
         _warehouse(options).open(name).compact()
 
 
+def _erase(options: argparse.Namespace) -> None:
+    """Erase customers and all that they own from a warehouse that no job is writing to."""
+    warehouse = _warehouse(options)
+    counts = erase_customers(warehouse, warehouse.spark.read.parquet(options.customers))
+    counts.orderBy("layer", "table_name").show(counts.count(), truncate=False)
+    print(f"Older versions hold the rows until the folders in {FOLDERS_TO_PURGE} are removed.")
+
+
 def _list_superseded(options: argparse.Namespace) -> None:
     """List the folders that no reader needs any more, for a retention job to remove."""
     warehouse = _warehouse(options)

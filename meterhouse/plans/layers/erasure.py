@@ -3,7 +3,8 @@
 All ids that must go are found and stored before the first row does, so a stopped erasure still
 knows the children of parents that are gone. Tables are rewritten as new versions. The files of
 older versions still hold the rows: `FOLDERS_TO_PURGE` lists them, and an erasure is complete only
-when the owner's retention job has removed them.
+when the owner's retention job has removed them. Source folders and the checkpoints of streams aren't
+touched, and a later load of an erased customer's rows stores them again.
 """
 
 from functools import partial

@@ -33,6 +33,8 @@ def test_from_raw_files_to_reports(spark, run, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "counts")), [(0, 1, 1)])
     run("compact", root, "quality.unreadable_values")
     assert len(run("superseded", root).splitlines()) == 4
+    spark.sql("SELECT 'C1' AS customer_id").write.parquet(str(tmp_path / "leavers"))
+    assert "|analytics|fact_telemetry_hourly|1|1|" in run("erase", root, tmp_path / "leavers").replace(" ", "")
 
 
 def test_jobs_are_listed_with_what_they_do(run):
