@@ -1,13 +1,11 @@
-"""Removal of repeated runs of lines, found by content-defined chunking. It uses only Spark's own functions.
+"""Removal of repeated runs of lines, found by overlapping chunks. It uses only Spark's own functions.
 
-A rolling hash over the hashes of the last few lines decides where a chunk ends. Copies of a passage
-are therefore cut at the same lines wherever they stand, and share all chunks but the outermost.
-Chunks are first counted by hash. Only those whose hash repeats are then compared byte by byte.
+A chunk starts at every line, so the chunks of a repeated passage cover it from its first line to its
+last, whatever stands around it. Chunks are first counted by hash. Only those whose hash repeats are
+then compared byte by byte, and the confirmed copies are joined into runs.
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,61 +20,41 @@ _BLANKS = " \t\x0b\x0c\r"
 
 @dataclass(frozen=True)
 class Chunking:
-    """How texts are cut. Blank lines play no part in it, and go with the chunk before them.
+    """How texts are cut. Any `min_lines` successive non-blank lines are a chunk, and a text with fewer has none.
 
-    The rolling hash covers `window` lines. A chunk ends where it is lower than at all other lines
-    that are fewer than `min_lines` away. So every chunk has at least `min_lines` lines, about twice
-    as many on average, and a text with fewer has none.
+    Blank lines aren't compared. They go with the line before them, or at the top of a text with the first.
     """
 
-    window: int = 2
     min_lines: int = 2
 
     def __post_init__(self):
-        if not 0 < self.window < 64 or self.min_lines < 1:
-            raise ValueError("the window holds 1 to 63 lines, and a chunk at least one")
+        if self.min_lines < 1:
+            raise ValueError("a chunk holds at least one line")
 
     def chunks(self, lines: Column) -> Column:
         """Each chunk with its `first` line (from 1), its `n_lines` and a `hash`."""
 
-        def describe(first: Column, following: Column) -> Column:
-            size = following - first
-            content_hash = F.xxhash64(F.slice(lines, first, size))
-            return F.struct(first.alias("first"), size.alias("n_lines"), content_hash.alias("hash"))
-
-        def between(cuts: Column) -> Column:
-            return F.zip_with(F.array_prepend(cuts, 1), F.array_append(cuts, F.size(lines) + 1), describe)
-
         def of_filled(numbers: Column) -> Column:
-            hashes = F.transform(numbers, lambda number: F.xxhash64(F.get(lines, number - 1)))
-            rolled = once(hashes, self._rolling)
-            cuts = once(rolled, lambda rolling: F.filter(numbers, partial(self._follows_end, rolling)))
-            return F.when(F.size(numbers) >= self.min_lines, once(cuts, between))
-
-        numbered = F.transform(lines, lambda line, place: F.when(F.btrim(line, F.lit(_BLANKS)) != "", place + 1))
-        return once(F.array_compact(numbered), of_filled)
-
-    def _rolling(self, hashes: Column) -> Column:
-        """A cyclic polynomial: each hash is rotated by its age, and lines before the first are zero."""
+            def describe(number: Column, place: Column) -> Column:
+                first = F.when(place > 0, number).otherwise(1)
+                size = F.coalesce(F.get(numbers, place + self.min_lines), F.size(lines) + 1) - first
+                content = (F.get(lines, F.get(numbers, place + step) - 1) for step in range(self.min_lines))
+                return F.struct(first.alias("first"), size.alias("n_lines"), F.xxhash64(*content).alias("hash"))
 
-        def at(_hash: Column, place: Column) -> Column:
-            recent = (_rotated(F.coalesce(F.get(hashes, place - age), F.lit(0)), age) for age in range(self.window))
-            return reduce(lambda mixed, other: mixed.bitwiseXOR(other), recent)
+            count = F.size(numbers) - self.min_lines + 1
+            return F.when(count > 0, F.transform(F.slice(numbers, 1, count), describe))
 
-        return F.transform(hashes, at)
-
-    def _follows_end(self, rolling: Column, _number: Column, place: Column) -> Column:
-        steps = [sign * distance for distance in range(1, self.min_lines) for sign in (-1, 1)]
-        lower = [F.get(rolling, place - 1) < F.get(rolling, place - 1 + step) for step in steps]
-        return reduce(and_, lower, place.between(self.min_lines, F.size(rolling) - self.min_lines))
+        numbered = F.transform(lines, lambda line, place: F.when(_is_filled(line), place + 1))
+        return once(F.array_compact(numbered), of_filled)
 
 
 def dedup_lines(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Per document: `doc_id`, the remaining `text`, `n_lines`, `n_removed_lines` and `n_removed_chunks`.
 
-    Lines end at `\\n`. Of equal chunks, also within one text, the first by `doc_id` (nulls last) and
-    position stays. A null text has no lines and stays null. Rows that are equal in id and text hold
-    the same position, so they are cut alike and take nothing from each other.
+    Lines end at `\\n`. A chunk goes if an equal one ends before it, by `doc_id` (nulls last) and
+    position, also within one text. Removed chunks that overlap or touch count as one. A null text has
+    no lines and stays null. Rows that are equal in id and text hold the same position, so they are
+    cut alike and take nothing from each other.
     """
     return _deduplicated(docs.select(doc_id(), "text"), chunking).select(
         "row.doc_id", "text", "n_lines", "n_removed_lines", "n_removed_chunks"
@@ -103,7 +81,7 @@ def _deduplicated(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
 
 def _later_copies(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """Per document that has any, the `chunks` that equal an earlier one, in order."""
+    """Per document that has any, the `chunks` that equal an earlier one, in order and joined into runs."""
     texts = docs.select(*key(), F.col("text").cast("string"))
     chunks = texts.select(*KEY, F.inline_outer(once(_lines(F.col("text")), chunking.chunks)))
     chunks = settle(chunks.dropna(subset="hash"))
@@ -112,25 +90,49 @@ def _later_copies(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
     def with_bytes(lines: Column) -> Column:
         def spell(chunk: Column) -> Column:
-            content = F.array_join(F.slice(lines, chunk.first, chunk.n_lines), "\n")
+            content = F.array_join(F.filter(F.slice(lines, chunk.first, chunk.n_lines), _is_filled), "\n")
             return chunk.withField("bytes", content.cast("binary"))
 
-        return F.transform("chunks", spell)
+        return once(F.transform("chunks", spell), with_overlaps)
+
+    def with_overlaps(chunks: Column) -> Column:
+        """Adds the `firsts` of each chunk and the equal ones that start in it, which would cut into an original."""
+
+        def add(chunk: Column, place: Column) -> Column:
+            near = F.array(*(F.get(chunks, place + step) for step in range(chunking.min_lines)))
+            equal = F.filter(near, lambda other: (other.first < _end(chunk)) & (other.bytes == chunk.bytes))
+            return chunk.withField("firsts", equal.first)
+
+        return F.transform(chunks, add)
 
     spelled = with_findings(texts, suspects, "inner")
     spelled = spelled.select(*KEY, F.inline_outer(once(_lines(F.col("text")), with_bytes)))
     # Grouping by the bytes compares them. Each task sends one row for all its copies of a chunk.
-    originals = spelled.groupBy("bytes").agg(F.min(F.struct(*KEY, "first")).alias("place")).select("place.*")
+    originals = spelled.groupBy("bytes").agg(F.min(F.struct(*KEY, "firsts")).alias("place")).select("place.*")
+    originals = originals.select(*KEY, F.explode("firsts").alias("first"))
     copies = suspects.select(*KEY, F.inline("chunks")).join(originals, [*KEY, "first"], "left_anti")
-    return settle(_by_document(copies))
+    return settle(_by_document(copies).withColumn("chunks", once(F.col("chunks"), _runs)))
 
 
 def _by_document(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("first", "n_lines"))).alias("chunks"))
 
 
+def _runs(chunks: Column) -> Column:
+    """Join the sorted chunks that overlap or touch."""
+
+    def apart(place: Column) -> Column:
+        return F.coalesce(_end(F.get(chunks, place - 1)) < F.get(chunks, place).first, F.lit(True))
+
+    def span(opening: Column, closing: Column) -> Column:
+        return opening.withField("n_lines", _end(closing) - opening.first)
+
+    openings = F.filter(chunks, lambda _chunk, place: apart(place))
+    return F.zip_with(openings, F.filter(chunks, lambda _chunk, place: apart(place + 1)), span)
+
+
 def _remaining_text(lines: Column) -> Column:
-    starts = F.array_prepend(F.transform("chunks", lambda chunk: chunk.first + chunk.n_lines), 1)
+    starts = F.array_prepend(F.transform("chunks", _end), 1)
     ends = F.array_append(F.col("chunks.first"), F.size(lines) + 1)
     kept = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start, end - start))
     return F.array_join(F.flatten(kept), "\n")
@@ -140,5 +142,9 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _rotated(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
+def _is_filled(line: Column) -> Column:
+    return F.btrim(line, F.lit(_BLANKS)) != ""
+
+
+def _end(chunk: Column) -> Column:
+    return chunk.first + chunk.n_lines

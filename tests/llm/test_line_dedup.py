@@ -1,11 +1,10 @@
 """Repeated chunks of lines go, wherever they stand."""
 
 import random
-from itertools import pairwise
+from itertools import accumulate, groupby
 from unittest import mock
 
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from meterhouse.llm.line_dedup import Chunking, dedup_lines
@@ -13,33 +12,17 @@ from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
-def chunks_of(lines, chunking):
-    filled, reach = [number for number, line in enumerate(lines) if line.encode().strip()], chunking.min_lines
-    hashes, rolling = [xxhash.xxh64_intdigest(lines[number].encode(), 42) for number in filled], []
-    for end in range(1, len(filled) + 1):
-        mixed = 0
-        for age, value in enumerate(hashes[max(end - chunking.window, 0) : end][::-1]):
-            mixed ^= (value << age | value >> 64 - age) % 2**64
-        rolling.append(mixed - (mixed >> 63 << 64))
-    cuts = [
-        filled[last + 1]
-        for last in range(reach - 1, len(filled) - reach)
-        if sum(value <= rolling[last] for value in rolling[last - reach + 1 : last + reach]) == 1
-    ]
-    return [tuple(lines[first:end]) for first, end in pairwise([0, *cuts, len(lines)])]
-
-
 def one_by_one(texts, chunking):
-    seen = set()
+    first_ends, size = {}, chunking.min_lines
     for number, text in enumerate(texts):
-        lines, kept, removed = text.split("\n") if text else [], [], 0
-        for chunk in chunks_of(lines, chunking):
-            if chunk in seen and sum(bool(line.encode().strip()) for line in chunk) >= chunking.min_lines:
-                removed += 1
-            else:
-                kept += chunk
-            seen.add(chunk)
-        yield number, text and "\n".join(kept), len(lines), len(lines) - len(kept), removed
+        lines, repeated = text.split("\n") if text else [], set()
+        filled = [line for line in lines if line.encode().strip()]
+        for start in range(len(filled) - size + 1):
+            if first_ends.setdefault(tuple(filled[start : start + size]), (number, start + size)) <= (number, start):
+                repeated.update(range(start, start + size))
+        gone = [max(count - 1, 0) in repeated for count in accumulate(bool(line.encode().strip()) for line in lines)]
+        kept = [line for line, removed in zip(lines, gone, strict=True) if not removed]
+        yield number, text and "\n".join(kept), len(lines), sum(gone), sum(removed for removed, _ in groupby(gone))
 
 
 def corpus():
@@ -49,7 +32,7 @@ def corpus():
     return [*ODD_TEXTS, *texts, *ODD_TEXTS, "\n".join(draw.choices(passages, k=5000))]
 
 
-@pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=3, min_lines=3), Chunking(min_lines=1)])
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(min_lines=3), Chunking(min_lines=1)])
 def test_the_result_equals_a_pass_in_order(spark, chunking):
     assert_rows(dedup_lines(documents(spark, enumerate(corpus())), chunking), one_by_one(corpus(), chunking))
 
@@ -72,4 +55,23 @@ def test_a_shifted_passage_is_found_and_its_first_copy_stays(spark):
     result = dedup_lines(documents(spark, rows))
     removed = [count for (count,) in rows_of(result.orderBy(F.asc_nulls_last("doc_id")).select("n_removed_lines"))]
     assert removed[:2] == [0, 0]
-    assert min(removed[2:]) > 75
+    assert removed[2:] == [100] * 5
+
+
+def test_passages_of_two_to_eight_lines_go_whole_and_nothing_else_does(spark):
+    draw, texts, expected = random.Random(7), [], []
+
+    def fresh(count):
+        return [prose(draw, 8) for _ in range(count)]
+
+    for size in [*range(2, 9)] * 50:
+        passage, above, below = fresh(size), fresh(draw.randrange(4)), fresh(draw.randrange(4))
+        original = "\n".join(fresh(draw.randrange(4)) + passage + fresh(draw.randrange(4)))
+        texts += [original, "\n".join(above + passage + below)]
+        expected += [original, "\n".join(above + below)]
+    assert_rows(dedup_lines(documents(spark, enumerate(texts))).select("doc_id", "text"), enumerate(expected))
+
+
+def test_a_chunk_that_overlaps_its_first_copy_takes_nothing_from_it(spark):
+    result = dedup_lines(documents(spark, enumerate(["a\na\na", "b\nb\nb\nb\nb", "c\na\n\na\nd"])))
+    assert_rows(result, [(0, "a\na\na", 3, 0, 0), (1, "b\nb", 5, 3, 1), (2, "c\nd", 5, 3, 1)])

@@ -41,7 +41,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     draw = random.Random(18)
     clean = [prose(draw, 200) for _ in range(100)]
     lines = "\n".join(prose(draw, 6) for _ in range(40))
-    kept = [*clean, lines, f"{prose(draw, 400)}\n{lines}"]
+    opening = prose(draw, 400)
+    kept = [*clean, lines, f"{opening}\n{lines}"]
     junk = prose(draw, 50).replace(" ", "### ")
     dropped = [
         junk, None, "too short", clean[0], edited(draw, clean[1], 2), f"{prose(draw, 90)} {edited(draw, ITEM, 3)}"
@@ -50,9 +51,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
     pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, enumerate(kept + dropped), labels))
     tokens = dict(rows_of(pieces.groupBy("doc_id").sum("length")))
-    *whole, with_passage = map(len, plain_ids(kept, 2))
-    assert with_passage - whole[-1] < tokens.pop(len(whole)) < with_passage - whole[-1] / 2
-    assert tokens == dict(enumerate(whole))
+    assert tokens == dict(enumerate(map(len, plain_ids([*clean, lines, opening], 2))))
 
 
 @pytest.mark.parametrize("filled", [True, False])
