@@ -38,3 +38,15 @@ def align(items: Ragged, passages: Ragged) -> tuple[np.ndarray, np.ndarray, np.n
     lasts = np.minimum.reduceat(np.where(best == np.repeat(tops, widths), columns, unit), bounds[:-1])
     restored = np.argsort(order)
     return tops[restored] // unit, tops[restored] % unit, lasts[restored]
+
+
+def score_ceilings(shared: Ragged) -> np.ndarray:
+    """A score that no alignment exceeds, for non-empty passages whose words are marked if their item has them.
+
+    A marked word gains a match at most, and any other costs a mismatch or a gap. The best stretch is
+    the largest rise of their running sum, once each passage is lowered below all before it.
+    """
+    gains = np.where(shared.values, MATCH, max(MISMATCH, GAP))
+    sums = np.cumsum(gains) - MATCH * np.repeat(shared.bounds[:-1], shared.lengths)
+    rises = sums - np.minimum.accumulate(sums - gains)
+    return np.maximum(np.maximum.reduceat(rises, shared.bounds[:-1]), 0)

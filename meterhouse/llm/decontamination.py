@@ -1,10 +1,9 @@
 """Finding benchmark items in training texts by seed and extend.
 
-Every word n-gram of the benchmark is counted in the whole corpus, and the rarer ones of each item
-become its seeds. Where a text holds a seed, the passage around it is aligned with the item by the
-local alignment of Smith and Waterman, which tolerates changed, added and missing words. Case and
-punctuation don't matter. Rarity is relative to the item, so one that leaked a million times keeps
-its seeds.
+Every word n-gram of an item is a seed, so what is found in a text never depends on the other texts.
+Where a text holds a seed, the passage around it is aligned with the item by the local alignment of
+Smith and Waterman, which tolerates changed, added and missing words. Case and punctuation don't
+matter. Common seeds stay cheap, because an upper bound on the score rules out most of their passages.
 
 The benchmark is broadcast in blocks of bounded size, and the corpus is never shuffled.
 """
@@ -19,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.llm.alignment import MATCH, align
-from meterhouse.llm.arrays import HashIndex, Ragged, bounds_of, ngrams, ranges, terms
+from meterhouse.llm.alignment import MATCH, align, score_ceilings
+from meterhouse.llm.arrays import GOLDEN, HashIndex, Ragged, bounds_of, ngrams, ranges, terms
 from meterhouse.llm.documents import KEY, boxed, doc_id, key, whole_text
 from meterhouse.llm.steps import settle
 from meterhouse.llm.tasks import Columns, map_partitions, text_slices
@@ -39,12 +38,11 @@ class Matching:
     A matching word scores 2, and a changed, added or missing one -1. `similarity` is the share of
     an exact copy's score that makes a leak, but a leak never needs the score of more than
     `enough_words` matches, and never gets by with less than `least_words` or the whole item.
-    Seeds have `seed_words` words; shorter items prove nothing and are ignored. Of each item's
-    n-grams, the rarest `seed_share` are seeds. `block_bytes` bounds the benchmark text per broadcast.
+    Seeds have `seed_words` words; shorter items prove nothing and are ignored. `block_bytes` bounds
+    the benchmark text per broadcast.
     """
 
     seed_words: int = 3
-    seed_share: float = 0.75
     similarity: float = 0.5
     least_words: int = 8
     enough_words: int = 20
@@ -57,12 +55,16 @@ class Matching:
 
 
 class _Block(NamedTuple):
-    """Some items and their words. Row `i` of `seeds` has the places in `words` of the n-gram `i` of `index`."""
+    """Some items and their words. Row `i` of `seeds` has the places in `words` of the n-gram `i` of `index`.
+
+    `vocabulary` has the `_item_words` of all items.
+    """
 
     item_ids: pa.Array
     words: Ragged
     index: HashIndex
     seeds: Ragged
+    vocabulary: HashIndex
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -99,40 +101,22 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     found = []
     for number in range((items.agg(F.max("block")).first()[0] or 0) + 1):
         own = items.where(F.col("block") == number).select("item_id", "text").toArrow()
-        found.append(_search(texts, _seeded(own, texts, matching), matching))
+        found.append(_search(texts, _seeded(own, matching.seed_words), matching))
     return reduce(DataFrame.union, found)
 
 
-def _seeded(items: pa.Table, texts: DataFrame, matching: Matching) -> _Block:
+def _seeded(items: pa.Table, seed_words: int) -> _Block:
     words = terms(items["text"].combine_chunks())
-    hashes, whole = ngrams(words, matching.seed_words)
-    places = Ragged(np.arange(len(hashes)), words.bounds).where(whole)
-    distinct, numbers = np.unique(hashes[whole], return_inverse=True)
-    counts = _corpus_counts(distinct, texts, matching.seed_words)[numbers]
-
-    # N-grams that the corpus lacks would be the rarest and find nothing, so the share is of the others.
-    places, counts = places.where(counts > 0), counts[counts > 0]
-    last_seeds = places.bounds[:-1] + np.ceil(matching.seed_share * places.lengths).astype(np.int64) - 1
-    rare = places.values[counts <= counts[np.lexsort((counts, places.owners))][last_seeds[places.owners]]]
-    seeds, repeats = np.unique(hashes[rare], return_counts=True)
-    by_seed = Ragged(rare[np.argsort(hashes[rare], kind="stable")], bounds_of(repeats))
-    return _Block(items["item_id"].combine_chunks(), words, HashIndex(seeds), by_seed)
-
-
-def _corpus_counts(hashes: np.ndarray, texts: DataFrame, seed_words: int) -> np.ndarray:
-    shared_index = texts.sparkSession.sparkContext.broadcast(HashIndex(hashes))
-    size = len(hashes)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(size, np.int64)
-        for batch in text_slices(batches):
-            np.add.at(counts, _hits(terms(batch["text"]), shared_index.value, seed_words)[1], 1)
-        yield {"ngram": np.flatnonzero(counts), "count": counts[counts > 0]}
+    hashes, whole = ngrams(words, seed_words)
+    seeds, repeats = np.unique(hashes[whole], return_counts=True)
+    by_seed = Ragged(np.flatnonzero(whole)[np.argsort(hashes[whole], kind="stable")], bounds_of(repeats))
+    vocabulary = HashIndex(np.unique(_item_words(words.owners, words.values)))
+    return _Block(items["item_id"].combine_chunks(), words, HashIndex(seeds), by_seed, vocabulary)
 
-    counted = map_partitions(texts.select("text"), count, "ngram long, count long")
-    totals = counted.groupBy("ngram").sum("count").toArrow()
-    shared_index.destroy()
-    return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), size)
+
+def _item_words(items: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A hash of each pair of an item's number and a word."""
+    return words + items.astype(np.uint64) * GOLDEN
 
 
 def _hits(words: Ragged, index: HashIndex, seed_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +134,10 @@ def _search(texts: DataFrame, block: _Block, matching: Matching) -> DataFrame:
         block = shared_block.value
         for batch in text_slices(batches):
             words = terms(batch["text"])
-            for owners, items, starts, ends in _passages(words, block, matching.seed_words):
+            for passages in _passages(words, block, matching.seed_words):
+                owners, items, starts, ends = _within_reach(passages, words, block, matching)
+                if not len(items):
+                    continue
                 sizes = block.words.bounds[items + 1] - block.words.bounds[items]
                 scores, firsts, lasts = align(
                     Ragged(block.words.values[ranges(block.words.bounds[items], sizes)], bounds_of(sizes)),
@@ -192,6 +179,14 @@ def _passages(words: Ragged, block: _Block, seed_words: int) -> Iterator[np.ndar
         yield from (merged[:, some] for some in _portions(merged[3] - merged[2], _WORDS_PER_PASS))
 
 
+def _within_reach(passages: np.ndarray, words: Ragged, block: _Block, matching: Matching) -> np.ndarray:
+    """The passages but those that would miss the score of a leak in whatever order the item had its words."""
+    _, items, starts, ends = passages
+    pairs = _item_words(np.repeat(items, ends - starts), words.values[ranges(starts, ends - starts)])
+    ceilings = score_ceilings(Ragged(block.vocabulary.find(pairs) >= 0, bounds_of(ends - starts)))
+    return passages[:, ceilings >= matching.least_scores(block.words.bounds[items + 1] - block.words.bounds[items])]
+
+
 def _portions(sizes: np.ndarray, limit: int) -> list[np.ndarray]:
     """The places of the sizes, in runs that add up to about `limit`."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterhouse.llm.alignment import align
+from meterhouse.llm.alignment import align, score_ceilings
 from meterhouse.llm.arrays import Ragged, bounds_of
 from meterhouse.llm.decontamination import Matching, find_leaks
 from tests.building import frame
@@ -35,6 +35,16 @@ def test_alignments_equal_the_textbook_recurrence(pairs):
         assert score == textbook_score(item, passage) == textbook_score(item, passage[first : last + 1])
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(*[st.lists(st.integers(0, 9), min_size=1, max_size=14)] * 2), min_size=1, max_size=6))
+def test_a_ceiling_is_the_best_stretch_and_no_alignment_exceeds_it(pairs):
+    marks = [np.isin(passage, item) for item, passage in pairs]
+    ceilings = score_ceilings(Ragged(np.concatenate(marks), bounds_of([len(row) for row in marks])))
+    for (item, passage), row, ceiling in zip(pairs, marks, ceilings, strict=True):
+        stretches = (np.where(row[start:end], 2, -1).sum() for end in range(len(row) + 1) for start in range(end + 1))
+        assert textbook_score(item, passage) <= ceiling == max(stretches)
+
+
 @pytest.mark.parametrize("matching", [Matching(), Matching(block_bytes=700)])
 def test_seeds_find_what_aligning_everything_finds(spark, matching):
     draw = random.Random(11)
@@ -55,6 +65,21 @@ def test_seeds_find_what_aligning_everything_finds(spark, matching):
     assert sum(row[1] for row in wanted) > 60
 
 
+def test_many_duplicates_of_a_heavy_edit_are_found_beside_a_verbatim_copy(spark):
+    item = prose(random.Random(13), 38)
+
+    def with_changes(places):
+        return " ".join("other" if place in places else word for place, word in enumerate(item.split()))
+
+    # Made-up edits. The second leaves only one of the item's trigrams.
+    every_fourth, every_third = with_changes(range(3, 38, 4)), with_changes(range(3, 38, 3))
+    rows = [(0, item), *[(1, every_fourth), (2, every_third)] * 2000]
+    leaks = find_leaks(documents(spark, rows), frame(spark, ITEMS, [(1, item)]))
+    counted = leaks.groupBy("doc_id", "contaminated", "score").count()
+    scores = [textbook_score(item.split(), text.split()) for _, text in rows[:3]]
+    assert_rows(counted, [(0, True, scores[0], 1), (1, True, scores[1], 2000), (2, True, scores[2], 2000)])
+
+
 def test_odd_items_and_floods_of_copies(spark):
     draw = random.Random(12)
     item, other = prose(draw, 30), "What is two plus two?"
