@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from meterhouse.llm.language_model import Training, train_language_model
-from meterhouse.llm.log_bilinear import LogBilinear, Shape
+from meterhouse.llm.log_bilinear import Bands, LogBilinear, Shape, TwoLevel, first_weights
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -51,6 +51,21 @@ def test_held_out_text_in_the_learned_order_beats_the_base_and_its_shuffle(spark
     assert shuffled < base < 2 * ordered
 
 
+def test_the_context_tells_equally_rare_words_apart(spark):
+    cycle = [f"w{number}" for number in range(5000)]
+    model = train_language_model(documents(spark, enumerate([" ".join(cycle)] * 200)).repartition(2))
+
+    def scores(texts):
+        return np.ravel(rows_of(model.score(documents(spark, enumerate(texts))).orderBy("doc_id").select("score")))
+
+    # Each pair of texts has the same words, and only the first has them in the learned order.
+    runs = [cycle[first : first + 8] for first in range(0, 5000, 8)]
+    ordered = scores(" ".join(run) for run in runs)
+    swapped = scores(" ".join([*run[:3], run[5], run[4], run[3], *run[6:]]) for run in runs)
+    assert np.mean(ordered > swapped + 1) > 0.95
+    assert len(set(scores(f"w0 w1 w2 {word}" for word in cycle))) > 4900
+
+
 def test_without_training_every_token_is_the_one_unseen(spark):
     scores = train_language_model(documents(spark, [])).score(documents(spark, [(1, "two words")]))
     assert rows_of(scores) == [(1, 3, 0, 0.0, pytest.approx(0, abs=1e-6))]
@@ -65,6 +80,15 @@ def test_chances_add_up_to_one():
     assert np.exp(network.log_chances(np.array([[3, 1]] * 4), np.arange(4))).sum() == pytest.approx(1)
 
 
+def test_the_chances_of_all_words_differ_and_add_up_to_one():
+    unigram = np.array([0.3, 0.2, 0.1, 0.1, 0.1, 0.1, 0.1])
+    bands = Bands(np.array([0, 1, 1, 3, 3, 3, 3]), unigram, SHAPE.outputs)
+    network = TwoLevel(SHAPE, bands, np.random.default_rng(0).normal(size=first_weights(SHAPE, bands, 0).shape))
+    gains = network.log_gains(np.array([[3, 1]] * 7), np.arange(7))
+    assert len(set(gains)) == 7
+    assert unigram @ np.exp(gains) == pytest.approx(1)
+
+
 def test_gradients_are_those_of_the_noise_contrastive_loss():
     draw = np.random.default_rng(1)
     weights, contexts = draw.normal(size=sum(SHAPE.sizes)), draw.integers(5, size=(5, 2))
