@@ -2,7 +2,7 @@
 
 import random
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -90,12 +90,15 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 def rows_moved(spark: SparkSession) -> tuple[int, int]:
     """How many rows the session's tasks have read from files and written to shuffles so far."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    counters = context.env().metricsSystem().getSourcesByName("executor").head().metricRegistry().getCounters()
+    counters = _task_counters(spark)
     return counters["recordsRead"].getCount(), counters["shuffleRecordsWritten"].getCount()
 
 
+def bytes_shuffled(spark: SparkSession) -> int:
+    """How many bytes the session's tasks have written to shuffles so far."""
+    return _task_counters(spark)["shuffleBytesWritten"].getCount()
+
+
 @contextmanager
 def stopped_before_publishing(table: str) -> Iterator[None]:
     """Make the job in the block fail when it has written this table's files but not yet published them."""
@@ -110,5 +113,11 @@ def stopped_before_publishing(table: str) -> Iterator[None]:
         yield
 
 
+def _task_counters(spark: SparkSession) -> Mapping:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.env().metricsSystem().getSourcesByName("executor").head().metricRegistry().getCounters()
+
+
 def _arrow(schema: StructType, rows: Sequence[Sequence]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
