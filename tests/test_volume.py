@@ -104,3 +104,10 @@ def test_the_keys_of_stored_facts_are_not_shuffled(spark, source, warehouse):
     stored = star.replace_facts(warehouse.facts(), facts, "")
     assert bytes_shuffled(spark) - before < len(facts.first().fact_key) * facts.count()
     assert_same(stored, facts)
+
+
+def test_an_incremental_refresh_shuffles_only_the_readings_of_touched_hours(spark, source, without_broadcasts):
+    before = rows_moved(spark)[1]
+    facts = JOBS["refresh_fact_incremental"](spark, source).collect()
+    assert sum(fact.total_readings_sent for fact in facts) == READING_COUNT
+    assert rows_moved(spark)[1] - before < READING_COUNT / 2
