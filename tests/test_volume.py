@@ -111,3 +111,10 @@ def test_an_incremental_refresh_shuffles_only_the_readings_of_touched_hours(spar
     facts = JOBS["refresh_fact_incremental"](spark, source).collect()
     assert sum(fact.total_readings_sent for fact in facts) == READING_COUNT
     assert rows_moved(spark)[1] - before < READING_COUNT / 2
+
+
+def test_a_merge_does_not_shuffle_untouched_readings(spark, source, without_broadcasts):
+    before = rows_moved(spark)[1]
+    origins = JOBS["merge_feed_readings"](spark, source).groupBy("origin").count()
+    assert_rows(origins, [("staged", READING_COUNT - 20), ("updated", 20)])
+    assert rows_moved(spark)[1] - before < READING_COUNT / 10
