@@ -118,3 +118,7 @@ def test_a_merge_does_not_shuffle_untouched_readings(spark, source, without_broa
     origins = JOBS["merge_feed_readings"](spark, source).groupBy("origin").count()
     assert_rows(origins, [("staged", READING_COUNT - 20), ("updated", 20)])
     assert rows_moved(spark)[1] - before < READING_COUNT / 10
+
+
+def test_stuck_sensors_are_sought_in_more_tasks_as_readings_grow(spark, source, tasks_of):
+    assert max(tasks_of(lambda: JOBS["stuck_sensor_runs"](spark, source).collect())) >= 16
