@@ -122,3 +122,10 @@ def test_a_merge_does_not_shuffle_untouched_readings(spark, source, without_broa
 
 def test_stuck_sensors_are_sought_in_more_tasks_as_readings_grow(spark, source, tasks_of):
     assert max(tasks_of(lambda: JOBS["stuck_sensor_runs"](spark, source).collect())) >= 16
+
+
+def test_an_erasure_does_not_shuffle_the_readings_that_stay(spark, source, without_broadcasts):
+    before = rows_moved(spark)[1]
+    counts = JOBS["erase_closed_accounts"](spark, source).where("table_name = 'telemetry_readings'")
+    assert_rows(counts.select("rows_after"), [(READING_COUNT - READING_COUNT // DEVICE_COUNT,)])
+    assert rows_moved(spark)[1] - before < READING_COUNT / 2
