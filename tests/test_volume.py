@@ -129,3 +129,7 @@ def test_an_erasure_does_not_shuffle_the_readings_that_stay(spark, source, witho
     counts = JOBS["erase_closed_accounts"](spark, source).where("table_name = 'telemetry_readings'")
     assert_rows(counts.select("rows_after"), [(READING_COUNT - READING_COUNT // DEVICE_COUNT,)])
     assert rows_moved(spark)[1] - before < READING_COUNT / 2
+
+
+def test_values_are_profiled_in_more_tasks_as_rows_grow(spark, source, tasks_of):
+    assert max(tasks_of(lambda: JOBS["profile_staging"](spark, source).collect())) >= 20
