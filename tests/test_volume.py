@@ -133,3 +133,10 @@ def test_an_erasure_does_not_shuffle_the_readings_that_stay(spark, source, witho
 
 def test_values_are_profiled_in_more_tasks_as_rows_grow(spark, source, tasks_of):
     assert max(tasks_of(lambda: JOBS["profile_staging"](spark, source).collect())) >= 20
+
+
+def test_copies_are_removed_and_days_gathered_in_one_shuffle(spark, source, monkeypatch):
+    monkeypatch.setattr(sizing, "SHUFFLE_ROWS", READING_COUNT // 4)
+    before = rows_moved(spark)[1]
+    assert JOBS["stream_dedupe_readings"](spark, source).count() == READING_COUNT
+    assert rows_moved(spark)[1] - before < 1.1 * READING_COUNT
