@@ -140,3 +140,10 @@ def test_copies_are_removed_and_days_gathered_in_one_shuffle(spark, source, monk
     before = rows_moved(spark)[1]
     assert JOBS["stream_dedupe_readings"](spark, source).count() == READING_COUNT
     assert rows_moved(spark)[1] - before < 1.1 * READING_COUNT
+
+
+def test_no_task_types_more_than_its_share_of_a_large_file(spark, source, eight_scans):
+    files = JOBS["clean_telemetry"](spark, source).inputFiles()
+    sizes = [pq.read_metadata(file.removeprefix("file://")).num_rows for file in files]
+    assert sum(sizes) == READING_COUNT
+    assert max(sizes) <= READING_COUNT / 4
