@@ -147,3 +147,11 @@ def test_no_task_types_more_than_its_share_of_a_large_file(spark, source, eight_
     sizes = [pq.read_metadata(file.removeprefix("file://")).num_rows for file in files]
     assert sum(sizes) == READING_COUNT
     assert max(sizes) <= READING_COUNT / 4
+
+
+def test_no_task_stages_more_than_its_share_of_a_large_file(spark, source, warehouse, eight_scans):
+    JOBS["build_layers"](spark, source, warehouse.root.path)
+    for name in ("staging.stg_telemetry_readings", "core.telemetry_readings"):
+        sizes = [pq.read_metadata(file.removeprefix("file://")).num_rows for file in warehouse.read(name).inputFiles()]
+        assert sum(sizes) == READING_COUNT
+        assert max(sizes) <= READING_COUNT / 4
