@@ -155,3 +155,7 @@ def test_no_task_stages_more_than_its_share_of_a_large_file(spark, source, wareh
         sizes = [pq.read_metadata(file.removeprefix("file://")).num_rows for file in warehouse.read(name).inputFiles()]
         assert sum(sizes) == READING_COUNT
         assert max(sizes) <= READING_COUNT / 4
+
+
+def test_last_readings_are_sought_in_more_tasks_as_readings_grow(spark, source, tasks_of):
+    assert max(tasks_of(lambda: JOBS["reading_before_alert"](spark, source).collect())) >= 18
