@@ -1,6 +1,7 @@
 """How much the jobs on readings shuffle, and how they divide it among tasks. All readings here are made up."""
 
 import json
+import random
 import uuid
 from datetime import timedelta
 from pathlib import Path
@@ -12,6 +13,8 @@ from meterhouse.jobs import all_jobs
 from meterhouse.model import star
 from meterhouse.model.fleet import open_fleet
 from meterhouse.operators import sieve
+from meterhouse.plans.changes.readings import merge_feed
+from meterhouse.schemas import READINGS
 from meterhouse.sources import sizing
 from meterhouse.sources.scratch import materialize
 from tests.building import bytes_shuffled, device, frame, reading, room, rows_moved, settings, write_source
@@ -120,6 +123,22 @@ def test_a_merge_does_not_shuffle_untouched_readings(spark, source, without_broa
     assert rows_moved(spark)[1] - before < READING_COUNT / 10
 
 
+def test_a_merge_shuffles_only_the_ids_of_new_readings(spark, tmp_path, without_broadcasts):
+    # The units are long and random, so that any shuffle of whole readings shows.
+    units = [random.Random(number).randbytes(500).hex() for number in range(2000)]
+    sent = [*enumerate(units), (0, "corrected"), (1, "sent again")]
+    payloads = [json.dumps({"reading_id": f"r{number}", "unit_of_measure": unit}) for number, unit in sent]
+    fleet = open_fleet(spark, write_source(tmp_path, stg_telemetry_readings=[reading("D1", None, reading_id="r0")]))
+    readings = fleet.warehouse.core(READINGS)
+    readings.replace(fleet.core(READINGS))
+    messages = [(number, at("2026-02-01"), payload) for number, payload in enumerate(payloads)]
+    before = bytes_shuffled(spark)
+    merge_feed(frame(spark, "message_id long, received_at timestamp, payload string", messages), fleet.warehouse)
+    assert bytes_shuffled(spark) - before < sum(map(len, units)) / 2
+    expected = [(f"r{number}", unit, "inserted" if number else "updated") for number, unit in dict(sent).items()]
+    assert_rows(readings.read().select("reading_id", "unit_of_measure", "origin"), expected)
+
+
 def test_stuck_sensors_are_sought_in_more_tasks_as_readings_grow(spark, source, tasks_of):
     assert max(tasks_of(lambda: JOBS["stuck_sensor_runs"](spark, source).collect())) >= 16
 
