@@ -1,6 +1,8 @@
 """Token ids survive the range coder and its files, and damage is noticed."""
 
 import random
+import trace
+import zlib
 from itertools import accumulate
 
 import numpy as np
@@ -44,6 +46,20 @@ def test_each_order_earns_its_keep():
         assert 8 * len(code) / len(block) < bits
 
 
+def test_the_bytes_of_stored_blocks_never_change():
+    lengths = (1, 2, 200, 201, 257, 3000, MAX_BLOCK_IDS)
+    blocks = [np.arange(length) ** 3 // 7 % modulus for length in lengths for modulus in (5, 97, 49_999)]
+    coded = encode_blocks(blocks)
+    assert zlib.crc32(b"".join(coded)) == 438204373
+    assert [ids.tolist() for ids in decode_blocks(coded)] == [block.tolist() for block in blocks]
+
+
+def test_little_of_the_encoding_goes_id_by_id():
+    tracer = trace.Trace(count=True, trace=False)
+    tracer.runfunc(encode_blocks, [np.arange(MAX_BLOCK_IDS) % 97])
+    assert sum(tracer.results().counts.values()) < 20 * MAX_BLOCK_IDS
+
+
 def test_damage_anywhere_in_a_block_is_noticed():
     (code,) = encode_blocks([np.random.default_rng(15).integers(0, 50, 150)])
     # The blocks are spoiled on purpose. The last bytes only refine a number that is already unambiguous.
