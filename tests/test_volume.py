@@ -176,5 +176,9 @@ def test_no_task_stages_more_than_its_share_of_a_large_file(spark, source, wareh
         assert max(sizes) <= READING_COUNT / 4
 
 
+def test_the_layers_add_up_their_facts_in_more_tasks_as_readings_grow(spark, source, tasks_of):
+    assert max(tasks_of(lambda: JOBS["build_layers"](spark, source))) >= 20
+
+
 def test_last_readings_are_sought_in_more_tasks_as_readings_grow(spark, source, tasks_of):
     assert max(tasks_of(lambda: JOBS["reading_before_alert"](spark, source).collect())) >= 18
