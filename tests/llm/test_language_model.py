@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -107,3 +108,49 @@ def test_gradients_are_those_of_the_noise_contrastive_loss():
     numeric = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
     parts = LogBilinear(SHAPE, NOISE, weights).gradients(contexts, outputs, drawn)
     assert np.concatenate([part.ravel() for part in parts]) == pytest.approx(numeric, abs=1e-5)
+
+
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def one_band(words):
+    shape, bands = Shape(5, 1, 2, 16), Bands(np.zeros(words, int), np.full(words, 1 / words), 1)
+    return shape, bands, first_weights(shape, bands, 0)
+
+
+def test_a_step_costs_nothing_for_embeddings_that_do_not_occur():
+    shape = Shape(inputs=5, outputs=50_000, context=2, dimensions=16)
+    network = LogBilinear(shape, np.full(50_000, 1 / 50_000), np.full(sum(shape.sizes), 0.1, np.float32))
+    batch = np.array([[3, 1]]), np.array([7]), np.array([[8, 49_999]]), np.zeros((1, 16), np.float32)
+    assert peak_bytes(lambda: network.step(*batch)) < network.weights.nbytes / 4
+
+
+def test_a_band_is_not_copied_again_for_each_batch_that_is_scored():
+    network, batch = TwoLevel(*one_band(50_000)), (np.array([[3, 1]]), np.array([7]))
+    network.log_gains(*batch)
+    assert peak_bytes(lambda: network.log_gains(*batch)) < network.weights.nbytes / 4
+
+
+def test_scores_follow_further_training():
+    model, batch = one_band(50), (np.array([[3, 1]] * 5000), np.full(5000, 7))
+    network = TwoLevel(*model)
+    untrained = network.log_gains(*batch)
+    network.learn(*batch, np.random.default_rng(0))
+    assert (network.log_gains(*batch) > untrained).all()
+    assert network.log_gains(*batch).tolist() == TwoLevel(*model).log_gains(*batch).tolist()
+
+
+@pytest.mark.parametrize("dimensions", [3, 16])
+def test_the_gradient_of_a_batch_is_the_sum_over_its_examples(dimensions):
+    shape, draw = Shape(inputs=60, outputs=90, context=2, dimensions=dimensions), np.random.default_rng(2)
+    network = LogBilinear(shape, np.full(90, 1 / 90), draw.normal(size=sum(shape.sizes)))
+    batch = draw.integers(60, size=(40, 2)), draw.integers(90, size=40), draw.integers(90, size=(40, 3))
+    singles = [network.gradients(*(column[at : at + 1] for column in batch)) for at in range(40)]
+    for whole, *parts in zip(network.gradients(*batch), *singles, strict=True):
+        assert whole == pytest.approx(sum(parts), abs=1e-9)
