@@ -3,11 +3,12 @@
 import random
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from meterhouse.llm import queries
+from meterhouse.llm import jaccard, queries
 from meterhouse.parallel import run_together
 from tests.building import frame
 from tests.comparing import rows_of
@@ -29,6 +30,17 @@ DOCUMENT_JOBS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def own_settings(spark):
+    """Keeps the limits that a stage leaves on the session away from other tests."""
+    earlier = spark.conf.getAll
+    yield
+    for key, _ in spark.conf.getAll.items() - earlier.items():
+        spark.conf.unset(key)
+        if key in earlier:
+            spark.conf.set(key, earlier[key])
+
+
 def write_corpus(spark, folder, rows, labels):
     docs = frame(spark, DOCUMENTS, [(doc_id, text, None, None, text and len(text) or None) for doc_id, text in rows])
     docs.withColumns({name: F.lit(name) for name in CLASHING}).write.parquet(str(folder / "documents.parquet"))
@@ -73,3 +85,42 @@ def test_odd_rows_clashing_columns_and_empty_tables(spark, tmp_path, filled):
     for table in filtered:
         assert table.schema.equals(docs.toArrow().schema)
         assert all(set(table[name].to_pylist()) <= {name} for name in CLASHING)
+
+
+def test_long_texts_pass_through_a_stage_in_small_batches(spark, tmp_path, monkeypatch):
+    # Made-up texts of random hex digits, 24 MB in all, which one task gets and which hardly compress.
+    draw = random.Random(19)
+    texts = [draw.randbytes(6000).hex(" ", 100) for _ in range(2000)]
+    source = write_corpus(spark, tmp_path, enumerate([*texts, texts[0]]), [])
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    map_partitions = jaccard.map_partitions
+
+    def small(batch):
+        assert batch.nbytes < 3 << 20
+        return batch
+
+    def watching(rows, function, schema):
+        return map_partitions(rows, lambda batches: function(map(small, batches)), schema)
+
+    monkeypatch.setattr(jaccard, "map_partitions", watching)
+    kept = corpus_pipeline.remove_near_duplicates(spark, queries.read_table(spark, source, "documents"), source)
+    kept.write.parquet(str(tmp_path / "kept"))
+    [file] = map(pq.ParquetFile, (tmp_path / "kept").glob("*.parquet"))
+    assert file.read().sort_by("doc_id")["text"].to_pylist() == texts
+    assert max(file.metadata.row_group(group).total_byte_size for group in range(file.num_row_groups)) < 12 << 20
+
+
+def test_a_run_keeps_tighter_limits_and_gives_the_session_its_settings_back(spark, tmp_path, monkeypatch):
+    scan_rows, arrow_bytes = "spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(scan_rows, "16")
+    earlier, meanwhile = spark.conf.getAll, {}
+
+    def breaking(spark, docs, sf_dir):
+        meanwhile.update(spark.conf.getAll)
+        raise RuntimeError("broken stage")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [corpus_pipeline.STAGES[-1], ("breaking", breaking)])
+    with pytest.raises(RuntimeError, match="broken stage"):
+        corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [(0, ITEM)], []))
+    assert (meanwhile.get(scan_rows), meanwhile.get(arrow_bytes)) == ("16", str(2 << 20))
+    assert spark.conf.getAll == earlier
